@@ -1,6 +1,7 @@
 -- uses: sold_lines
 SELECT channel, campaign_phase, coalesce(category, 'UNKNOWN') AS category_code,
-       if(channel = 'EC' AND customer_id = '9999', 'GUEST', coalesce(tier, 'UNKNOWN')) AS loyalty_tier,
+       if(channel = 'EC' AND customer_id = '9999', 'GUEST', coalesce(tier, 'UNKNOWN'))
+           AS loyalty_tier,
        count(*) AS line_count, sum(net)::DECIMAL(28, 2) AS ncr
 FROM (
     SELECT *,

@@ -19,6 +19,7 @@ WITH silent AS (
     FROM store_snapshots GROUP BY store_id, sku
 )
 SELECT *, (
-    SELECT count(*) FROM series WHERE store_id = r.store_id AND began < first_date AND ended > last_date
+    SELECT count(*) FROM series
+    WHERE store_id = r.store_id AND began < first_date AND ended > last_date
 ) AS skus_affected
 FROM runs r

@@ -96,7 +96,7 @@ def store_stockout_episodes(
 def atp_semi_additive_rollup(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """The retailer's own available-to-promise stock per warehouse and month, never summed in time."""
+    """Own available-to-promise stock per warehouse and month, never summed across dates."""
     stock = Warehouse(spark, source_dir, **options)[inventory.warehouse_inventory]
     own = stock.where(F.col("owner_seller_id").isNull()).withColumn("atp", or_zero("atp_qty"))
     return rollup_semi_additive(own, ["warehouse_id"], "snapshot_date", "atp")

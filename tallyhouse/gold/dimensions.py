@@ -136,10 +136,10 @@ def dim_customer(records: DataFrame) -> DataFrame:
 
 
 @gold_table(
-    reads=[customers.current_customers, customers.customer_master, customers.identity_matches],
+    reads=[customers.current_customers, customers.customer_master, customers.merge_links],
     grain=["master_id"],
 )
-def dim_master_customer(accounts: DataFrame, master: DataFrame, matches: DataFrame) -> DataFrame:
+def dim_master_customer(accounts: DataFrame, master: DataFrame, links: DataFrame) -> DataFrame:
     """One row per person: the best-known name, the latest loyalty tier and identity confidence.
 
     Confidence is the score of the member that is least firmly tied in, and 1 for a lone account.
@@ -148,7 +148,7 @@ def dim_master_customer(accounts: DataFrame, master: DataFrame, matches: DataFra
     return (
         master.select("account_id", "master_id", "best_name")
         .join(accounts, "account_id")
-        .join(matches.where("is_merged"), "account_id", "left")
+        .join(customers.best_partners(links), "account_id", "left")
         .groupBy("master_id", "best_name")
         .agg(
             *named(

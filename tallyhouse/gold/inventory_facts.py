@@ -1,7 +1,6 @@
 """Facts about stock. The snapshots are semi-additive: never sum them across dates."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key, surrogate_keys
 from tallyhouse.operators.governance import CERTAINTY, CLASSIFICATION, REASONS

@@ -123,11 +123,9 @@ def learn_cart_abandonment(
     warehouse = Warehouse(spark, source_dir, **options)
     policy, events = warehouse.policy, warehouse[clickstream.page_events]
     place = F.struct(*clickstream.EVENT_ORDER)
-    carts = materialise(
-        clickstream.summarise_sessions(
-            events, policy, first_cart=F.min(F.when(clickstream.is_event(*policy.events.cart), place))
-        ).where("has_cart")
-    )
+    first_cart = F.min(F.when(clickstream.is_event(*policy.events.cart), place))
+    sessions = clickstream.summarise_sessions(events, policy, first_cart=first_cart)
+    carts = materialise(sessions.where("has_cart"))
     lead_ups = (
         lookup(events, carts.select("session_id", "first_cart"), "session_id", "inner")
         .where(place <= F.col("first_cart"))

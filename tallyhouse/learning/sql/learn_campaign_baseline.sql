@@ -7,12 +7,14 @@ fits AS (
         SELECT DISTINCT store_id, unnest(range(213)) AS day_no FROM store_receipts
         WHERE store_id IS NOT NULL AND sale_date BETWEEN '2024-01-01' AND '2024-07-31'
     )
-    LEFT JOIN (SELECT *, sale_date - DATE '2024-01-01' AS day_no FROM daily) USING (store_id, day_no)
+    LEFT JOIN (SELECT *, sale_date - DATE '2024-01-01' AS day_no FROM daily)
+        USING (store_id, day_no)
     GROUP BY store_id
 )
 SELECT store_id, slope AS daily_trend,
        list_sum([intercept + slope * day_no FOR day_no IN range(220, 241)]) AS expected_ncr,
-       coalesce(earned, 0)::DECIMAL(28, 2) AS actual_ncr, actual_ncr - expected_ncr AS incremental_ncr,
+       coalesce(earned, 0)::DECIMAL(28, 2) AS actual_ncr,
+       actual_ncr - expected_ncr AS incremental_ncr,
        'ESTIMATED' AS metric_certainty_level
 FROM fits
 LEFT JOIN (

@@ -62,8 +62,10 @@ def contact_day_figures(page_events: DataFrame, ad_events: DataFrame, policy: Po
         .groupBy("event_date")
         .agg(*named(has_view=F.max("is_view"), has_contact=~F.min("is_view")))
         .agg(
-            F.count_if(F.col("has_view") & F.col("has_contact")).alias("contact_followup_numerator"),
-            F.count_if("has_view").alias("product_view_days_denominator"),
+            *named(
+                contact_followup_numerator=F.count_if(F.col("has_view") & F.col("has_contact")),
+                product_view_days_denominator=F.count_if("has_view"),
+            )
         )
     )
 
@@ -88,8 +90,9 @@ def follow_up_figures(page_events: DataFrame, ad_events: DataFrame, policy: Poli
     is_followed = (F.col("last_that_date") >= F.col("event_ts")) | (
         F.col("first_next_date") <= add_hours("event_ts", 24)
     )
+    views = page_events.dropna(subset=["sku", "session_id"])
     return (
-        lookup(page_events.dropna(subset=["sku", "session_id"]), bounds, ["visitor_id", "event_date"])
+        lookup(views, bounds, ["visitor_id", "event_date"])
         .groupBy("session_id")
         .agg(F.bool_or(is_followed).alias("is_followed"))
         .agg(*named(followed_sessions=F.count_if("is_followed"), view_sessions=F.count("*")))

@@ -127,7 +127,7 @@ def kpi_browse_online_buy_in_store(
 def kpi_browse_then_contact_seller(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """How often browsing the shop goes with contacting a classifieds seller, by date and session."""
+    """How often browsing the shop goes with contacting a seller, by date and by session."""
     warehouse = Warehouse(spark, source_dir, **options)
     pages, ads = warehouse[clickstream.page_events], warehouse[classifieds.ad_events]
     figures = combine_figures(

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialise
 
+MIN_NODES_TO_RETIRE = 1_000_000
+
 
 def link_to_smallest(df: DataFrame, keys: Sequence[str], member: str, into: str) -> DataFrame:
     """Link the members of each group to its smallest one, which itself gets no row.
@@ -24,19 +27,47 @@ def link_to_smallest(df: DataFrame, keys: Sequence[str], member: str, into: str)
     return lookup(df, smallest, keys, "inner").where(F.col(member) != F.col(into))
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Every ``node`` that is linked to another, with the smallest node of its ``component``."""
+def connected_components(
+    edges: DataFrame, left: str, right: str, min_nodes_to_retire: int = MIN_NODES_TO_RETIRE
+) -> DataFrame:
+    """Every ``node`` that is linked to another, with the smallest node of its ``component``.
+
+    Most components are finished after a pass or two. In a large graph they are then set aside, so
+    that the passes which long chains need no longer shuffle them.
+    """
     links = materialise(
         edges.where(F.col(left) != F.col(right))
         .select(*named(node=F.greatest(left, right), parent=F.least(left, right)))
         .distinct()
     )
-    while not _only_stars(links):
+    finished = []
+    while True:
+        nodes = _nodes(links)
+        node_count, restless_count = nodes.agg(F.count("*"), F.count_if("is_restless")).first()
+        if restless_count == 0:
+            break
+        if node_count >= max(min_nodes_to_retire, 4 * restless_count):
+            open_parents = materialise(_open_parents(links, nodes))
+            finished.append(lookup(links, open_parents, "parent", "left_anti"))
+            links = lookup(links, open_parents, "parent", "left_semi")
         links = materialise(_join_parents(_skip_to_grandparents(links)))
 
-    leaves = links.select("node", F.col("parent").alias("component"))
-    roots = links.select(*named(node="parent", component="parent")).distinct()
-    return leaves.unionByName(roots)
+    stars = stack([links, *finished])
+    leaves = stars.select("node", F.col("parent").alias("component"))
+    return stack([leaves, stars.select(*named(node="parent", component="parent")).distinct()])
+
+
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each node, and whether it has a parent and another edge, which no node of a star has."""
+    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
+    is_restless = (F.sum("is_child") > 0) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_restless.alias("is_restless"))
+
+
+def _open_parents(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that are no star's root yet, because they or a child of theirs are restless."""
+    unsettled = lookup(links, nodes.where("is_restless").select("node"), "node", "left_semi")
+    return unsettled.select(F.explode(F.array("parent", "node")).alias("parent")).distinct()
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:
@@ -56,10 +87,3 @@ def _join_parents(links: DataFrame) -> DataFrame:
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
     joined = lookup(links, _smallest_parents(links), "node", "inner")
     return joined.select(*named(node=child, parent="smallest")).distinct()
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node with a parent has no other edge, so that its parent is its root."""
-    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    degrees = ends.groupBy("end").agg(*named(edges=F.count("*"), parents=F.sum("is_child")))
-    return degrees.where((F.col("parents") > 0) & (F.col("edges") > 1)).isEmpty()

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import first_match, is_true
 
 REASONS = "anomaly_reason_code"
+# Those of a row's reasons that no resolution has settled, and that therefore wait for a person.
+OPEN_REASONS = "open_reason_code"
 CERTAINTY = "metric_certainty_level"
 CLASSIFICATION = "b_classification"
 
@@ -57,42 +59,49 @@ def original(column: str) -> str:
     return f"{column}_original"
 
 
-def has_reason(reason: str) -> Column:
+def has_reason(reason: str | Column, among: str = REASONS) -> Column:
     """Whether a row carries this whole reason code."""
-    return is_true(F.find_in_set(F.lit(reason), F.col(REASONS)) > 0)
+    return is_true(F.find_in_set(F.lit(reason), F.col(among)) > 0)
 
 
 def flag_anomalies(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the governance columns, with the reason code of every rule that a row breaks."""
     found = [F.when(rule.matches, rule.reason) for rule in rules]
     if REASONS in df.columns:
-        known = F.coalesce(F.split(REASONS, ","), F.array())
-        found = [F.array_union(known, F.array(*found))]
+        known, still_open = _codes(REASONS), _codes(OPEN_REASONS)
+        new = F.array_except(F.array(*found), known)
+        codes = {REASONS: _comma_joined(known, new), OPEN_REASONS: _comma_joined(still_open, new)}
+        return _with_status(df.withColumns(codes))
+
     unresolved = {
-        "resolution_applied": F.lit(False),
+        OPEN_REASONS: F.col(REASONS),
         "resolution_method": F.lit(None).cast("string"),
         CLASSIFICATION: F.lit(None).cast("string"),
         CERTAINTY: F.lit(CONFIRMED),
     }
     missing = {name: value for name, value in unresolved.items() if name not in df.columns}
-    return _with_status(df.withColumns({REASONS: _comma_joined(found), **missing}))
+    return _with_status(df.withColumn(REASONS, _comma_joined(*found)).withColumns(missing))
 
 
 def resolve_anomalies(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Apply each rule to the rows that carry its code. Where two set a column, the first wins."""
-    hits = [(has_reason(rule.reason), rule) for rule in rules]
     cases: dict[str, list[tuple[Column, Any]]] = {}
-    for hit, rule in hits:
+    methods, settled = [], []
+    for rule in rules:
+        hit = has_reason(rule.reason)
+        methods.append(F.when(hit, rule.method))
+        settled.append(F.when(hit if rule.settles is None else hit & rule.settles, rule.reason))
         for column, value in {**rule.corrects, **rule.marks}.items():
             cases.setdefault(column, []).append((hit, value))
 
-    methods = F.array_distinct(F.array(*(F.when(hit, rule.method) for hit, rule in hits)))
-    left_open = [(hit & ~rule.settles, False) for hit, rule in hits if rule.settles is not None]
+    is_flagged = F.col("anomaly_flag")
+    still_open = F.array_except(_codes(OPEN_REASONS), F.array(*settled))
+    applied = F.array_union(_codes("resolution_method"), F.array(*methods))
     resolved = _uncorrected(flagged, rules).withColumns(
         {
             **{column: first_match(found, F.col(column)) for column, found in cases.items()},
-            "resolution_method": F.when(F.col("anomaly_flag"), _comma_joined([methods])),
-            "resolution_applied": first_match(left_open, F.col("anomaly_flag")),
+            "resolution_method": F.when(is_flagged, _comma_joined(applied)),
+            OPEN_REASONS: F.when(is_flagged, _comma_joined(still_open)),
         }
     )
     return _with_status(resolved)
@@ -114,13 +123,21 @@ def _uncorrected(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.withColumns(copies) if copies else df
 
 
-def _comma_joined(parts: Sequence[Column]) -> Column:
+def _codes(column: str) -> Column:
+    return F.coalesce(F.split(column, ","), F.array())
+
+
+def _comma_joined(*parts: Column) -> Column:
     return F.nullif(F.concat_ws(",", *parts), F.lit(""))
 
 
 def _with_status(df: DataFrame) -> DataFrame:
-    is_flagged = F.col(REASONS).isNotNull()
-    cases = [(F.col("resolution_applied"), "RESOLVED"), (is_flagged, "FLAGGED")]
+    reasons, still_open = F.col(REASONS), F.col(OPEN_REASONS)
+    statuses = [(still_open.isNotNull(), "FLAGGED"), (reasons.isNotNull(), "RESOLVED")]
     return df.withColumns(
-        {"anomaly_flag": is_flagged, "data_quality_status": first_match(cases, "CLEAN")}
+        {
+            "anomaly_flag": reasons.isNotNull(),
+            "resolution_applied": ~still_open.eqNullSafe(reasons),
+            "data_quality_status": first_match(statuses, "CLEAN"),
+        }
     )

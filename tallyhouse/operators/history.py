@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
+from tallyhouse.operators.hot_keys import find_hot_keys
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sequences import has_hot_key, with_neighbours
+from tallyhouse.operators.sequences import with_neighbours
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,12 +34,12 @@ def scd2(
     Of records at one instant, the highest ``sequence`` counts. A version is valid from
     ``valid_from`` until just before ``valid_to``, which is null for the current one.
     """
-    split = has_hot_key(changes, [key])
+    hot_keys = find_hot_keys(changes, [key])
     states = changes.groupBy(key, F.col(changed_at).alias("valid_from")).agg(
         F.max_by(F.struct(*tracked), sequence).alias("state")
     )
     compared = with_neighbours(
-        states, [key], ["valid_from"], before={"previous": F.col("state")}, split=split
+        states, [key], ["valid_from"], before={"previous": F.col("state")}, hot_keys=hot_keys
     )
     versions = with_neighbours(
         compared.where(~F.col("state").eqNullSafe(F.col("previous"))).drop("previous"),
@@ -46,7 +47,7 @@ def scd2(
         ["valid_from"],
         after={"valid_to": F.col("valid_from")},
         position="version_no",
-        split=split,
+        hot_keys=hot_keys,
     )
     return versions.select(
         key,

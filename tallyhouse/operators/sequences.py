@@ -8,29 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.hot_keys import HotKeys, find_hot_keys
 from tallyhouse.session import materialise
 
-MAX_GROUP_ROWS_SETTING = "spark.tallyhouse.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
-
-_PROBE_ROWS_PER_HOT_KEY = 200
 _SLICE = "_slice"
 _ROWS_BEFORE = "_rows_before"
 
 
-def has_hot_key(df: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> bool:
-    """Whether some non-null key holds more than about ``max_rows`` rows.
-
-    The limit is at most ``spark.tallyhouse.maxGroupRows``. Large limits are tested on a sample,
-    which is enough because the answer only chooses between plans that give the same result.
-    """
-    limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    limit = min(limit, max_rows or limit)
-    fraction = min(1.0, _PROBE_ROWS_PER_HOT_KEY / limit)
-    probed = df.select(*keys).where(all_present(keys)).sample(fraction=fraction, seed=0)
-    return not probed.groupBy(*keys).count().where(F.col("count") > limit * fraction).isEmpty()
-
-
 def with_neighbours(
     df: DataFrame,
     keys: Sequence[str],
@@ -39,7 +23,7 @@ def with_neighbours(
     before: Mapping[str, Column] | None = None,
     after: Mapping[str, Column] | None = None,
     position: str | None = None,
-    split: bool | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add what precedes and follows each row among the rows with the same ``keys``.
 
@@ -47,15 +31,17 @@ def with_neighbours(
     and each of ``after`` that on a later row. ``position`` counts rows from 1. A row with a null
     key belongs to no group and gets nulls.
 
-    Even groups take one window. If a group is hot, or ``split`` says so, the table is cut into
-    equal ranges of ``keys`` and ``order`` that are scanned in parallel and then stitched together.
+    Ordinary groups take one window. The rows of ``hot_keys``, which are looked for if not given,
+    are cut into equal ranges of ``order`` that are scanned in parallel and then stitched together.
     """
     before, after = before or {}, after or {}
-    grouped = df.where(all_present(keys)).withColumns({**before, **after})
-    if split is None:
-        split = has_hot_key(df, keys)
-    scan = _scan_in_slices if split else _scan
-    scanned = scan(grouped, keys, order, list(before), list(after), position)
+    hot_keys = hot_keys or find_hot_keys(df, keys)
+    wanted = (keys, order, list(before), list(after), position)
+    scanned = hot_keys.route(
+        df.where(all_present(keys)).withColumns({**before, **after}),
+        ordinary=lambda rows: _scan(rows, *wanted),
+        hot=lambda rows: _scan_in_slices(rows, *wanted),
+    )
     return stack([scanned, df.where(~all_present(keys))])
 
 
@@ -100,7 +86,7 @@ def _scan_in_slices(
     if position:
         stitched[position] = (F.col(position) + or_zero(_ROWS_BEFORE)).cast("int")
     joined = scanned.join(F.broadcast(carried), [*keys, _SLICE], "left")
-    return joined.withColumns(stitched).select(*scanned.columns)
+    return joined.withColumns(stitched).select(*scanned.columns).drop(_SLICE)
 
 
 def _carry_across_slices(

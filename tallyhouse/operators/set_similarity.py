@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join whose work stays linear even among crowds of near copies.
+"""An exact Jaccard self-join for short texts, such as names and addresses.
 
 1. Identical token sets collapse into one.
 2. With tokens ordered from rare to common, two similar sets must share their first common tokens

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present, is_true, named
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.hot_keys import find_hot_keys
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sequences import has_hot_key, with_neighbours
+from tallyhouse.operators.sequences import with_neighbours
 
 MAX_VERSIONS_TO_COMPARE = 100
 
+_MICROSECOND = timedelta(microseconds=1)
+
 
 def asof_join(
     rows: DataFrame,
@@ -61,19 +64,25 @@ def point_in_time_join(
 ) -> DataFrame:
     """Attach the record of a change feed that was in force at each row's time.
 
-    While every key has a short history, each row simply tests its key's validity intervals, and
-    a small feed is broadcast so that the rows are not shuffled at all. Long histories would make
-    that quadratic, so they go through :func:`asof_join`.
+    A row simply tests the validity intervals of its key, and a small feed is broadcast so that the
+    rows are not shuffled at all. That would be quadratic for keys with a long history, so their
+    rows go through :func:`asof_join`.
     """
-    if has_hot_key(changes, [key], MAX_VERSIONS_TO_COMPARE):
-        joined = asof_join(rows, changes, [key], row_time, changed_at, ties=[sequence])
-        return joined.drop(changed_at, sequence)
+    long_histories = find_hot_keys(changes, [key], MAX_VERSIONS_TO_COMPARE)
+
+    def by_interval(some: DataFrame) -> DataFrame:
+        until = F.lead(changed_at).over(Window.partitionBy(key).orderBy(changed_at, sequence))
+        versions = long_histories.ordinary_rows(changes).withColumn("_until", until)
+        at = F.col(row_time)
+        in_force = (at >= F.col(changed_at)) & ~is_true(at >= F.col("_until"))
+        return lookup(some, versions, key, where=in_force).drop("_until")
 
-    history = Window.partitionBy(key).orderBy(changed_at, sequence)
-    versions = changes.withColumn("_until", F.lead(changed_at).over(history))
-    at = F.col(row_time)
-    in_force = (at >= F.col(changed_at)) & ~is_true(at >= F.col("_until"))
-    return lookup(rows, versions, key, where=in_force).drop(changed_at, sequence, "_until")
+    def by_timeline(some: DataFrame) -> DataFrame:
+        versions = long_histories.hot_rows(changes)
+        return asof_join(some, versions, [key], row_time, changed_at, ties=[sequence])
+
+    joined = long_histories.route(rows, ordinary=by_interval, hot=by_timeline)
+    return joined.drop(changed_at, sequence)
 
 
 def _place_among_events(
@@ -115,8 +124,10 @@ def _attach(
     tolerance: timedelta | None,
     row_columns: Sequence[str],
 ) -> DataFrame:
-    matched = placed.withColumn("_match", event)
-    if tolerance is not None:
-        is_close = _distance(F.col("_match"), event_time) <= tolerance // timedelta(microseconds=1)
-        matched = matched.withColumn("_match", F.when(is_close, F.col("_match")))
-    return matched.select(*row_columns, "_match.*")
+    distance = _distance(F.col("_match"), event_time)
+    is_close = distance.isNotNull() if tolerance is None else distance <= tolerance // _MICROSECOND
+    return (
+        placed.withColumn("_match", event)
+        .withColumn("_match", F.when(is_close, F.col("_match")))
+        .select(*row_columns, "_match.*")
+    )

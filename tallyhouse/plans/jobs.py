@@ -37,7 +37,7 @@ def gold_star_schema_build(
 def gold_partial_rebuild(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Publish facts from Silver as flagged, correct Silver and rebuild only the facts it changes."""
+    """Store facts from flagged Silver, correct Silver and rebuild only the facts it changes."""
     warehouse = Warehouse(spark, source_dir, **options)
     feeds = feeds_of(FACTS)
     governed = [feed for feed in feeds if isinstance(feed, GovernedTable)]

@@ -14,7 +14,8 @@ FROM (
     UNION ALL SELECT ['revenue_leakage'], 'CONFIRMED', true, 2
     UNION ALL SELECT ['campaign_incremental_revenue'], 'CONFIRMED', true, 1
     UNION ALL SELECT ['estimated_classified_gmv'], 'ESTIMATED', false, 1
-    UNION ALL SELECT ['atp_sku_loc_date'], 'CONFIRMED', NULL, count(*) FROM silver_warehouse_inventory
+    UNION ALL SELECT ['atp_sku_loc_date'], 'CONFIRMED', NULL, count(*)
+    FROM silver_warehouse_inventory
     UNION ALL SELECT ['stockout_rate', 'oversell_count'], 'CONFIRMED', NULL, count(*)
     FROM kpi_stockout_and_oversell
     UNION ALL SELECT ['seller_risk_score_distribution'], 'CONFIRMED', NULL, count(*)

@@ -53,9 +53,13 @@ class Table:
     def path(self) -> str:
         return f"{self.layer}/{self.name}"
 
-    def __call__(self, *inputs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    def compute(self, inputs: Sequence[DataFrame], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+        """Its rows, given those of each table in ``reads``."""
         return _call(self.build, inputs, policy)
 
+    def __call__(self, *inputs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+        return self.compute(inputs, policy)
+
     def __repr__(self) -> str:
         return f"<table {self.path}>"
 
@@ -71,6 +75,9 @@ class GovernedTable(Table):
     def flagged(self) -> Table:
         return self.reads[0]
 
+    def __call__(self, *inputs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+        return self.compute([self.flagged.compute(inputs, policy)], policy)
+
 
 def table(
     layer: str, *, reads: Sequence[Table], grain: Sequence[str] = (), dated_by: str | None = None

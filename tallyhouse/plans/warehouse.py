@@ -139,6 +139,6 @@ class Warehouse:
             if table.layer == BRONZE:
                 plan = read_extract(self.spark, self.source_dir, table.name)
             else:
-                plan = table(*inputs, policy=self.policy)
+                plan = table.compute(inputs, self.policy)
             self._plans.setdefault((table, inputs), plan)
         return self._plans[table, inputs]

@@ -26,7 +26,7 @@ TIME_COLUMNS = (
 def standardise_timestamps(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Every time text of the extracts as a UTC instant, marked where it is missing or unreadable."""
+    """Every time text of the extracts as a UTC instant, marked if missing or unreadable."""
     warehouse = Warehouse(spark, source_dir, **options)
     texts = {}
     for table, column in TIME_COLUMNS:

@@ -12,14 +12,16 @@ WITH parents(parent_table, parent_column, also_named) AS (
     JOIN (SELECT *, unnest(also_named || [parent_column]) AS name FROM parents) USING (name)
     GROUP BY ALL
 ), keys AS (
-    SELECT * FROM held WHERE table_name = parent_table AND name = parent_column AND value IS NOT NULL
+    SELECT * FROM held
+    WHERE table_name = parent_table AND name = parent_column AND value IS NOT NULL
 )
 SELECT c.table_name AS child_table, c.name AS child_column, c.parent_table, c.parent_column,
        count(c.value) AS child_values, count(k.value) AS matched_values,
        matched_values / nullif(child_values, 0) AS containment,
        coalesce(containment >= 0.9, false) AS confirmed,
        if(max(c.holders) FILTER (c.value IS NOT NULL) > 1, 'N:', '1:')
-           || if(c.parent_column IN (SELECT name FROM keys WHERE holders > 1), 'N', '1') AS cardinality
+           || if(c.parent_column IN (SELECT name FROM keys WHERE holders > 1), 'N', '1')
+               AS cardinality
 FROM held c
 LEFT JOIN keys k ON k.name = c.parent_column AND k.value = c.value
 WHERE c.table_name <> c.parent_table

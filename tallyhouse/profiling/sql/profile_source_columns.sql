@@ -2,8 +2,9 @@
 -- uses: source_rows
 WITH cells AS (
     SELECT table_name, column_name, content ->> column_name AS raw, CASE
-        WHEN column_name ~ '.*_(at|ts)' THEN epoch_us(try_cast(raw AS TIMESTAMPTZ))::TEXT
-        WHEN column_name ~ '.*(amount|_tax|_cost|_price)' THEN try_cast(raw AS DECIMAL(18, 2))::TEXT
+        WHEN column_name SIMILAR TO '.*_(at|ts)' THEN epoch_us(try_cast(raw AS TIMESTAMPTZ))::TEXT
+        WHEN column_name SIMILAR TO '.*(amount|_tax|_cost|_price)'
+            THEN try_cast(raw AS DECIMAL(18, 2))::TEXT
         ELSE raw
     END AS value,
     if(json_type(content, column_name) = 'VARCHAR' AND value = raw,

@@ -78,7 +78,7 @@ def profile_source_columns(
 def approx_key_profile(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Estimated distinct values per column of the largest feeds, where exact counts cost too much."""
+    """Estimated distinct values per column of the feeds too large to count exactly."""
     warehouse = Warehouse(spark, source_dir, **options)
     found = {feed.name: profiles.estimate_column_profile(warehouse[feed]) for feed in LARGE_FEEDS}
     return stack_labelled(found, "table_name")

@@ -12,6 +12,7 @@ from tallyhouse.operators.frames import literal_rows, stack, stack_labelled
 from tallyhouse.operators.governance import (
     CONFIRMED,
     ESTIMATED,
+    OPEN_REASONS,
     REASONS,
     certainty,
     has_reason,
@@ -89,14 +90,15 @@ def count_by_reason(tables: Mapping[str, DataFrame]) -> DataFrame:
     A row counts under each of its reason codes, and under CLEAN if it has none. Rows are counted
     per combination of codes first, so only those few combinations are split.
     """
-    marks = {name: df.select(REASONS, "resolution_applied") for name, df in tables.items()}
+    marks = {name: df.select(REASONS, OPEN_REASONS) for name, df in tables.items()}
+    if_settled = F.when(has_reason(F.col("reason"), OPEN_REASONS), 0).otherwise(F.col("count"))
     return (
         stack_labelled(marks, "table_name")
-        .groupBy("table_name", REASONS)
-        .agg(*named(flagged=F.count("*"), resolved=F.count_if("resolution_applied")))
+        .groupBy("table_name", REASONS, OPEN_REASONS)
+        .count()
         .withColumn("reason", F.explode(F.split(F.coalesce(REASONS, F.lit("CLEAN")), ",")))
         .groupBy("table_name", "reason")
-        .agg(*named(flagged=F.sum("flagged"), resolved=F.sum("resolved")))
+        .agg(*named(flagged=F.sum("count"), resolved=F.sum(if_settled)))
     )
 
 

@@ -17,7 +17,8 @@ FROM (
     UNION ALL SELECT 'A5', count(*), sum(atp_qty)::BIGINT, 0
     FROM (SELECT DISTINCT * FROM inventory_snapshots)
     WHERE node_type = 'WAREHOUSE' AND atp_qty > 0 AND physical_qty = 0
-    UNION ALL SELECT 'A6', count(*), sum(physical_qty)::BIGINT, sum(greatest(physical_qty, 0))::BIGINT
+    UNION ALL SELECT 'A6', count(*), sum(physical_qty)::BIGINT,
+        sum(greatest(physical_qty, 0))::BIGINT
     FROM store_snapshots WHERE physical_qty < 0 OR sellable_qty < 0
     UNION ALL SELECT 'A7', count(*), sum(restocked_qty)::BIGINT, 0 FROM rr_returns
     WHERE inspection_status = 'PENDING' AND restocked_qty > 0

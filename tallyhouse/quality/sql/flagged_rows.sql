@@ -25,6 +25,8 @@ FROM (
     UNION ALL SELECT 'COORDINATED_FAKE_LISTING_RING', false FROM listing_fraud_rings
     UNION ALL SELECT anomaly_reason_code, resolution_method = 'ESCALATED_MANUAL_REVIEW'
     FROM silver_shipments
-    UNION ALL SELECT anomaly_reason_code, b_classification = 'UNATTRIBUTED' FROM campaign_attribution
-    UNION ALL SELECT anomaly_reason_code, b_classification = 'MANUAL_REVIEW' FROM match_listing_titles
+    UNION ALL SELECT anomaly_reason_code, b_classification = 'UNATTRIBUTED'
+    FROM campaign_attribution
+    UNION ALL SELECT anomaly_reason_code, b_classification = 'MANUAL_REVIEW'
+    FROM match_listing_titles
 )

@@ -76,12 +76,13 @@ def store_lines_add_up(warehouse: Warehouse) -> Offenders:
 def stock_is_not_summed_across_dates(warehouse: Warehouse) -> Offenders:
     """A view that shows available-to-promise stock has, on every date, just that date's total."""
     stock = warehouse[inventory_facts.fact_warehouse_inventory_snapshot]
+    deducted = stock.select("snapshot_date", (-F.col("atp_qty")).alias("atp_qty"))
     offenders = {}
     for view in VIEWS:
         published = warehouse.spark.table(view.name)
         if "atp_qty" not in published.columns:
             continue
-        balance = stack([published, stock.select("snapshot_date", (-stock.atp_qty).alias("atp_qty"))])
+        balance = stack([published, deducted])
         daily = balance.groupBy("snapshot_date").agg(F.sum("atp_qty").alias("excess"))
         wrong = daily.agg(F.count_if(F.col("excess") != 0).alias("dates_off"))
         offenders[view.name] = wrong.where(F.col("dates_off") > 0)

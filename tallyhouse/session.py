@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import files
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -24,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 encoding, this one has statistics that time filters can skip on.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a task write the months of a year without first sorting all its rows by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 _shared_folder_lock = threading.Lock()
@@ -37,7 +41,10 @@ def build_session(
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
+            # A load plans and compiles hundreds of queries; these three keep that cheap.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             **(settings or {}),
         }
     )
@@ -84,11 +91,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, cutting its lineage.
 
-    The result survives the loss of any executor. Being Parquet, it also gives later steps column
-    pruning and a true size on which to choose their joins.
+    The result survives the loss of any executor and lasts as long as the application. Being
+    Parquet, it also gives later steps column pruning and a true size to choose their joins by.
     """
     path = scratch_folder(df.sparkSession, "step")
     df.write.parquet(path)
+    files.remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

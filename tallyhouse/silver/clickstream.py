@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tallyhouse.bronze import tables as bronze
 from tallyhouse.functions.columns import is_true, named
 from tallyhouse.functions.text import is_blank
-from tallyhouse.functions.times import seconds_between, utc_date
+from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.governance import CERTAINTY, CLASSIFICATION, CONFIRMED, INFERRED, Rule
 from tallyhouse.operators.standardise import within_phases
 from tallyhouse.operators.temporal_joins import asof_join
 from tallyhouse.plans.tables import governed_table, silver_table
 from tallyhouse.policy import Policy
+from tallyhouse.session import materialise
 from tallyhouse.silver import reasons, sales
 
 # What a session takes from its first event.
@@ -70,9 +71,9 @@ def sessions(events: DataFrame, policy: Policy) -> DataFrame:
 
 def summarise_sessions(events: DataFrame, policy: Policy, **measures: Column) -> DataFrame:
     """Reduce shop events to one row per session, with any further aggregate ``measures``."""
-    first_event = F.struct(*named(started_ts="event_ts", first_event_id="event_id"), *SESSION_TRAITS)
+    place = named(started_ts="event_ts", first_event_id="event_id")
     summaries = named(
-        first_event=F.min(first_event),
+        first_event=F.min(F.struct(*place, *SESSION_TRAITS)),
         has_cart=any_event(*policy.events.cart),
         has_checkout=any_event(*policy.events.checkout),
         has_purchase=any_event(*policy.events.purchase),
@@ -87,6 +88,12 @@ def summarise_sessions(events: DataFrame, policy: Policy, **measures: Column) ->
     )
 
 
+@silver_table(reads=[sessions], grain=["session_id"])
+def session_starts(sessions: DataFrame) -> DataFrame:
+    """Who began each session, when and under which tag. Stored, as bridging reads it twice."""
+    return materialise(sessions.select("session_id", "visitor_id", "started_ts", "utm_campaign"))
+
+
 def bridge_orders(orders: DataFrame, sessions: DataFrame, policy: Policy) -> DataFrame:
     """Give each order its visitor's latest session that began within the attribution window."""
     starts = sessions.select(
@@ -118,7 +125,7 @@ def bridge_to_campaign(orders: DataFrame, sessions: DataFrame, policy: Policy) -
 
 
 @governed_table(
-    reads=[sales.coded_orders, sessions], grain=["order_id"], rules=[attribute_to_campaign]
+    reads=[sales.coded_orders, session_starts], grain=["order_id"], rules=[attribute_to_campaign]
 )
 def campaign_orders(orders: DataFrame, sessions: DataFrame, policy: Policy) -> DataFrame:
     """Campaign-time orders without a promo code, with the tagged session that preceded them."""

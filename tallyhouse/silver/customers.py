@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bronze import tables as bronze
-from tallyhouse.functions.columns import all_present, first_match, named
+from tallyhouse.functions.columns import ColumnOrName, all_present, first_match, named
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import blank_to_null, tokens
 from tallyhouse.operators.components import connected_components, link_to_smallest
@@ -25,6 +25,11 @@ RECORD_ORDER = ("changed_at", "record_id")
 MATCH_PASSES = ("LOYALTY_CARD", "EMAIL", "PHONE", "FUZZY")
 
 
+def _current(records: DataFrame, *details: ColumnOrName) -> DataFrame:
+    narrow = records.select("account_id", *RECORD_ORDER, *details)
+    return latest_per_key(narrow, ["account_id"], RECORD_ORDER)
+
+
 def merge_identities() -> Rule:
     """Accounts that are linked closely enough, directly or in a chain, are one customer."""
     return Rule(
@@ -47,23 +52,25 @@ def customer_records(records: DataFrame, policy: Policy) -> DataFrame:
 def current_customers(records: DataFrame) -> DataFrame:
     """Each account's current record, with what the matching passes compare.
 
-    A name or an address alone says too little, so ``identity_tokens`` needs both.
+    A name or an address alone says too little, so ``identity_tokens`` needs both. Matching reads
+    this many times, so it is computed once.
     """
     details = ["account_name", "address", "email", "phone", "loyalty_card_number", "loyalty_tier"]
-    current = latest_per_key(
-        records.select("account_id", *RECORD_ORDER, *details), ["account_id"], RECORD_ORDER
-    ).withColumns({"name_tokens": tokens("account_name"), "address_tokens": tokens("address")})
+    current = _current(records, *details).withColumns(
+        {"name_tokens": tokens("account_name"), "address_tokens": tokens("address")}
+    )
     has_both = (F.size("name_tokens") > 0) & (F.size("address_tokens") > 0)
     both = F.sort_array(F.array_union("name_tokens", "address_tokens"))
-    return current.withColumns(
+    comparable = current.withColumns(
         {
             "loyalty_card_number": blank_to_null("loyalty_card_number"),
             "identity_tokens": F.when(has_both, both),
         }
-    ).drop("name_tokens", "address_tokens")
+    )
+    return materialise(comparable.drop("address", "name_tokens", "address_tokens"))
 
 
-def link_accounts(customers: DataFrame, min_score: float, policy: Policy) -> DataFrame:
+def link_accounts(accounts: DataFrame, min_score: float, policy: Policy) -> DataFrame:
     """Links ``(left_id, right_id, score, pass_no)`` from the passes in :data:`MATCH_PASSES`.
 
     They include each account's best partner and connect all accounts that match, without listing
@@ -71,8 +78,6 @@ def link_accounts(customers: DataFrame, min_score: float, policy: Policy) -> Dat
     """
     exact_keys = ["loyalty_card_number", "email", "phone"]
     exact_scores = F.lit([policy.loyalty_card_score, policy.email_score, policy.phone_score])
-    accounts = materialise(customers.select("account_id", *exact_keys, "identity_tokens"))
-
     keys = accounts.select(
         F.col("account_id").alias("left_id"),
         F.posexplode(F.array(*exact_keys)).alias("pass_no", "key"),
@@ -113,10 +118,17 @@ def identity_matches(customers: DataFrame, policy: Policy) -> DataFrame:
     return matches.withColumn("is_merged", F.col("score") >= policy.identity_merge_score)
 
 
-@governed_table(reads=[current_customers], grain=["account_id"], rules=[merge_identities])
-def customer_master(customers: DataFrame, policy: Policy) -> DataFrame:
+@silver_table(reads=[current_customers])
+def merge_links(customers: DataFrame, policy: Policy) -> DataFrame:
+    """The links between accounts that are firm enough to merge on."""
+    return link_accounts(customers, policy.identity_merge_score, policy)
+
+
+@governed_table(
+    reads=[current_customers, merge_links], grain=["account_id"], rules=[merge_identities]
+)
+def customer_master(customers: DataFrame, links: DataFrame) -> DataFrame:
     """Each account with its master, the smallest id among all accounts linked to it."""
-    links = link_accounts(customers, policy.identity_merge_score, policy)
     components = connected_components(links, "left_id", "right_id")
     accounts = (
         customers.select("account_id", "account_name", *RECORD_ORDER)
@@ -130,21 +142,18 @@ def customer_master(customers: DataFrame, policy: Policy) -> DataFrame:
     return lookup(accounts.select("account_id", "master_id"), groups, "master_id")
 
 
-@silver_table(reads=[bronze.account_records, current_customers], grain=["account_id"])
+@silver_table(reads=[bronze.account_records, customer_records], grain=["account_id"])
 def hashed_account_links(records: DataFrame, customers: DataFrame) -> DataFrame:
     """Each classifieds account, and the customer whose contacts hash to what it holds.
 
     Customers are counted per hash before the join, so a widely shared contact multiplies nothing.
     """
     hashes = ["email_hash", "phone_hash"]
-    accounts = latest_per_key(
-        records.where(F.col("source_system") == CLASSIFIEDS_SYSTEM).select(
-            "account_id", *RECORD_ORDER, *(F.lower(F.trim(name)).alias(name) for name in hashes)
-        ),
-        ["account_id"],
-        RECORD_ORDER,
+    accounts = _current(
+        records.where(F.col("source_system") == CLASSIFIEDS_SYSTEM),
+        *(F.lower(F.trim(name)).alias(name) for name in hashes),
     )
-    hashed = customers.select(
+    hashed = _current(customers, "email", "phone").select(
         "account_id", *named(email_hash=F.md5("email"), phone_hash=F.md5("phone"))
     )
     ways = {"BOTH": hashes, "EMAIL": ["email_hash"], "PHONE": ["phone_hash"]}

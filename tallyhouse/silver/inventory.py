@@ -143,22 +143,25 @@ def warehouse_inventory(snapshots: DataFrame) -> DataFrame:
     )
 
 
-@silver_table(
-    reads=[bronze.inventory_movements, bronze.ref_codes], grain=["movement_id", "node_type"]
-)
-def signed_movements(movements: DataFrame, codes: DataFrame) -> DataFrame:
-    """Store and warehouse movements, each once, with one taxonomy and one sign convention."""
+def sign_movements(movements: DataFrame, codes: DataFrame) -> DataFrame:
+    """Give movements their date, their canonical type and the change in stock that it means."""
     kind, quantity = F.col("movement_type"), F.col("quantity")
     delta = first_match([(kind.isin(*STOCK_IN), quantity), (kind.isin(*STOCK_OUT), -quantity)])
     return (
-        movements.drop("received_at")
-        .distinct()
-        .withColumn("source_code", tidy_code("movement_type"))
+        movements.withColumn("source_code", tidy_code("movement_type"))
         .transform(normalise_codes, "movement_type", codes, movement_code_set())
         .withColumns({"movement_date": utc_date("moved_at"), "quantity_delta": delta})
     )
 
 
+@silver_table(
+    reads=[bronze.inventory_movements, bronze.ref_codes], grain=["movement_id", "node_type"]
+)
+def signed_movements(movements: DataFrame, codes: DataFrame) -> DataFrame:
+    """Store and warehouse movements, each once, with one taxonomy and one sign convention."""
+    return sign_movements(movements.drop("received_at").distinct(), codes)
+
+
 @governed_table(
     reads=[signed_movements],
     grain=["movement_id", "node_type"],

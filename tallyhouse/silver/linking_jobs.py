@@ -63,7 +63,8 @@ def session_order_bridge(
     """Link each web order to its visitor's latest session of the two hours before it."""
     warehouse = Warehouse(spark, source_dir, **options)
     orders = warehouse[sales.placed_orders].select("order_id", "visitor_id", "placed_ts")
-    bridged = clickstream.bridge_orders(orders, warehouse[clickstream.sessions], warehouse.policy)
+    sessions = warehouse[clickstream.session_starts]
+    bridged = clickstream.bridge_orders(orders, sessions, warehouse.policy)
     lag = seconds_between("started_ts", "placed_ts").alias("lag_seconds")
     return bridged.select("order_id", "bridged_session_id", "utm_campaign", lag)
 

@@ -61,7 +61,7 @@ def rekey_guests(policy: Policy) -> Rule:
 
 
 def normalise_tax_basis() -> Rule:
-    """Tills report totals with tax and the web shop without, so only ``amount_excl_tax`` adds up."""
+    """Tills include tax and the web shop does not, so only ``amount_excl_tax`` adds up."""
     return Rule(
         reasons.TAX_BASIS_MISMATCH,
         matches=F.col("amount_excl_tax") != F.col("total_incl_tax"),

@@ -6,7 +6,8 @@ WITH sellers AS (
     SELECT listing_id,
            count(*) FILTER (kind IN ('CHAT', 'CHAT_START', 'PHN_REVEAL', 'OFFER_MADE', 'OFFER_ACC'))
                AS contacts,
-           count(*) FILTER (kind = 'REPORTED') + 2 * count(*) FILTER (kind = 'MODERATED') AS objections
+           count(*) FILTER (kind = 'REPORTED') + 2 * count(*) FILTER (kind = 'MODERATED')
+               AS objections
     FROM clicks
     WHERE site = 'CLASSIFIED'
     GROUP BY listing_id

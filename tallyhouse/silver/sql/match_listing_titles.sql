@@ -7,7 +7,8 @@ best AS (
         SELECT listing_id, p.sku,
                array_to_string(a.words, ' ') AS ad_form, array_to_string(p.words, ' ') AS name_form,
                coalesce(array_to_string(
-                   list_distinct(regexp_extract_all(ad_form || name_form, '[^ -~]')), ''), '') AS wide,
+                   list_distinct(regexp_extract_all(ad_form || name_form, '[^ -~]')), ''), '')
+                       AS wide,
                translate(ad_form, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ!#$%&()*+,-./:;<=>?@') AS ad,
                translate(name_form, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ!#$%&()*+,-./:;<=>?@') AS name
         FROM ads a JOIN current_products p ON list_has_any(a.words, p.words)

@@ -10,5 +10,6 @@ SELECT movement_id, node_type, p.sku, order_id,
 FROM picks p
 LEFT JOIN web_lines l ON l.sku = p.sku AND abs(micros - epoch_us(placed_ts)) <= 86400e6
 QUALIFY row_number() OVER (
-    PARTITION BY movement_id, node_type ORDER BY abs(micros - epoch_us(placed_ts)), placed_ts, order_id
+    PARTITION BY movement_id, node_type ORDER BY abs(micros - epoch_us(placed_ts)), placed_ts,
+        order_id
 ) = 1

@@ -8,6 +8,7 @@ SELECT order_id, placed_ts, status AS order_status, buyer AS customer_id, subtot
        nullif(concat_ws(',', if(zeroed, 'ZEROED_CANCELLED_REVENUE', NULL),
                         if(guest, 'REKEYED_GUEST_BUCKET', NULL)), '') AS resolution_method
 FROM (
-    SELECT *, status = 'CANCELLED' AND subtotal_excl_tax > 0 AS zeroed, customer_id = '9999' AS guest
+    SELECT *, status = 'CANCELLED' AND subtotal_excl_tax > 0 AS zeroed,
+        customer_id = '9999' AS guest
     FROM web_orders
 )

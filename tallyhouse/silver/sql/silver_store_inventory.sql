@@ -1,7 +1,8 @@
 -- uses: store_snapshots
 WITH days AS (
     SELECT store_id, sku,
-           unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY))::DATE AS day
+           unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY))::DATE
+               AS day
     FROM store_snapshots
     GROUP BY store_id, sku
 )

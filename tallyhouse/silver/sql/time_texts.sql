@@ -1,16 +1,16 @@
 -- The instant of every time text that occurs in the extracts.
 SELECT text, CASE
-    WHEN t ~ '\d{9,10}' THEN make_timestamp(try_cast(t AS BIGINT) * 1000000)
-    WHEN t ~ '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ' THEN try_strptime(t, '%Y-%m-%dT%H:%M:%SZ')
-    WHEN t ~ '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-](0\d|1[0-7]):[0-5]\d'
+    WHEN t SIMILAR TO '\d{9,10}' THEN make_timestamp(try_cast(t AS BIGINT) * 1000000)
+    WHEN t SIMILAR TO '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ' THEN try_strptime(t, '%Y-%m-%dT%H:%M:%SZ')
+    WHEN t SIMILAR TO '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-](0\d|1[0-7]):[0-5]\d'
         THEN try_strptime(t, '%Y-%m-%dT%H:%M:%S%z') AT TIME ZONE 'UTC'
-    WHEN t ~ '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'
+    WHEN t SIMILAR TO '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'
         THEN try_strptime(t, '%Y-%m-%d %H:%M:%S') - INTERVAL 330 MINUTE
-    WHEN t ~ '\d{4}\.\d\d\.\d\d \d\d:\d\d'
+    WHEN t SIMILAR TO '\d{4}\.\d\d\.\d\d \d\d:\d\d'
         THEN try_strptime(t, '%Y.%m.%d %H:%M') - INTERVAL 330 MINUTE
-    WHEN t ~ '\d\d?/\d\d?/\d{4} \d\d:\d\d'
+    WHEN t SIMILAR TO '\d\d?/\d\d?/\d{4} \d\d:\d\d'
         THEN try_strptime(t, '%d/%m/%Y %H:%M') - INTERVAL 330 MINUTE
-    WHEN t ~ '\d\d-[A-Z]{3}-\d{4}' THEN try_strptime(t, '%d-%b-%Y')
+    WHEN t SIMILAR TO '\d\d-[A-Z]{3}-\d{4}' THEN try_strptime(t, '%d-%b-%Y')
 END AS ts
 FROM (
     SELECT text, upper(trim(text, ' ')) AS t

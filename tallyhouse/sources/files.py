@@ -1,4 +1,4 @@
-"""Small marker files on any file system that Spark can write to."""
+"""Marker files and scratch folders on any file system that Spark can write to."""
 
 import uuid
 
@@ -31,8 +31,14 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
         raise OSError(f"Could not create {file}")
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this run has just written removed when the application ends."""
+    file_system, path = _locate(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def read_text(spark: SparkSession, file: str) -> str:
-    """The contents of a file made by :func:`create_text`."""
+    """The contents of a small text file."""
     file_system, path = _locate(spark, file)
     stream = file_system.open(path)
     try:

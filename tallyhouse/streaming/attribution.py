@@ -18,6 +18,7 @@ from tallyhouse.policy import Policy
 from tallyhouse.silver import clickstream, sales
 from tallyhouse.streaming.runner import StreamingJob, StreamOptions
 
+_ORDER = ("order_id", "visitor_id", "placed_ts")
 _DECISION = ("order_id", "attributed_session_id", "session_start")
 
 
@@ -31,7 +32,7 @@ def _evidence(orders: DataFrame, events: DataFrame, policy: Policy) -> DataFrame
     )
     return stack(
         [
-            undecided.select("visitor_id", "order_id", "placed_ts"),
+            undecided.select(*_ORDER),
             sessions.where("ever_tagged").select(
                 "visitor_id", "session_id", "started_ts", "utm_campaign"
             ),
@@ -57,7 +58,7 @@ def stream_campaign_attribution(
             else:
                 replaced = rows_of_keys(evidence.read(batch_id), changed, ["session_id"])
                 relevant = rows_of_keys(evidence.read(), stack([changed, replaced]), ["visitor_id"])
-            orders = relevant.dropna(subset="order_id").select("order_id", "visitor_id", "placed_ts")
+            orders = relevant.dropna(subset="order_id").select(*_ORDER)
             decided = clickstream.bridge_to_campaign(orders, relevant, policy)
             attributions.upsert(decided.select(*_DECISION), batch_id)
 

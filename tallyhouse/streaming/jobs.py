@@ -22,10 +22,10 @@ def stream_inventory_ledger(
     """Land stock movements as they come, and keep daily totals in which each counts once."""
     keys = ["node_type", "node_id", "sku", "movement_date"]
     with StreamingJob("inventory_ledger", spark, source_dir, **options) as job:
-        job.append("bronze", job.read_with_lineage(bronze.inventory_movements))
-        movements = inventory.signed_movements(
-            job.read(bronze.inventory_movements), job.warehouse[bronze.ref_codes]
-        )
+        ledger = bronze.inventory_movements
+        job.append("bronze", job.read_with_lineage(ledger))
+        once = job.read(ledger).dropDuplicates(list(ledger.grain))
+        movements = inventory.sign_movements(once, job.warehouse[bronze.ref_codes])
         totals = (
             movements.withColumn("sku", or_unknown("sku"))
             .groupBy(*keys)

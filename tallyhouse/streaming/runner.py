@@ -18,6 +18,8 @@ STREAMING_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping this metric costs an extra lookup for every key that is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -79,7 +81,8 @@ class StreamingJob:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append a stream to a Parquet folder, each row exactly once."""
-        self._start(name, rows.writeStream.format("parquet").option("path", f"{self._folder}/{name}"))
+        path = f"{self._folder}/{name}"
+        self._start(name, rows.writeStream.format("parquet").option("path", path))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> UpsertTable:
         """Keep a table equal to a streaming aggregate."""

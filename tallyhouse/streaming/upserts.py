@@ -57,4 +57,4 @@ class UpsertTable:
     def _batches(self, kind: str, after: int, before: float) -> list[int]:
         begun = files.list_names(self.store.spark, f"{self.store.root}/{self.name}/{kind}")
         in_range = (int(name) for name in begun if after < int(name) < before)
-        return [batch_id for batch_id in in_range if self.store.location(self._part(kind, batch_id))]
+        return [number for number in in_range if self.store.location(self._part(kind, number))]

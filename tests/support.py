@@ -1,4 +1,4 @@
-"""Helpers for building small inputs and comparing results."""
+"""Helpers for building small inputs and comparing results. All records in the tests are made up."""
 
 import math
 import os
@@ -18,6 +18,38 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
 
+_CODE_ENTRIES = [
+    ("EC_STATUS", "CNL", "CANCELLED", None),
+    ("EC_STATUS", "DLV", "DELIVERED", None),
+    ("EC_STATUS", "NEW", "PLACED", None),
+    ("POS_STATUS", "VOID", "CANCELLED", None),
+    ("POS_STATUS", "NEW", "PARKED", None),
+    ("STORE_MOVEMENT", "PICK", "PICK", None),
+    ("WAREHOUSE_MOVEMENT", "PCK", "PICK", None),
+    ("STEP", "PRODUCT_VIEW", "PRODUCT_VIEW", "PRODUCT"),
+    ("STEP", "ADD_TO_CART", "ADD_TO_CART", "CART"),
+    ("STEP", "PURCHASE", "PURCHASE", "PURCHASE"),
+    ("CATEGORY", "KETTLE", "KETTLE", "KITCHEN"),
+    ("CATEGORY", "KITCHEN", "KITCHEN", "HOME"),
+    ("STORE", "S1", "S1", "WEST"),
+]
+CODES = [
+    dict(code_id=number, code_set=code_set, code=code, canonical_code=canonical, parent_code=parent)
+    for number, (code_set, code, canonical, parent) in enumerate(_CODE_ENTRIES)
+]
+
+_NEW_YEAR = datetime(2024, 1, 1)
+# Values for the columns that are never null, where a test has no reason to choose them.
+_FILLERS = {
+    "pc_products": {"changed_at": _NEW_YEAR},
+    "account_records": {"source_system": "EC", "changed_at": _NEW_YEAR, "received_at": _NEW_YEAR},
+    "order_events": {"source_system": "DC", "received_at": _NEW_YEAR},
+    "inventory_movements": {"node_type": "STORE", "node_id": "S1", "received_at": _NEW_YEAR},
+    "inventory_snapshots": {"node_type": "STORE", "node_id": "S1", "sku": "A"},
+    "listings": {"site": "CLASSIFIED", "created_at": _NEW_YEAR},
+    "web_events": {"site": "SHOP", "event_ts": _NEW_YEAR, "received_at": _NEW_YEAR},
+}
+
 
 def data_dir(scale: str) -> str:
     """The folder of sample extracts at a scale such as ``sf0.01``."""
@@ -62,7 +94,8 @@ def run_sql(sql: str, source_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SOURCE_SCHEMAS:
             path = Path(source_dir) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return pa.table(database.sql(sql))
 
 
@@ -98,11 +131,16 @@ def _as_stored(value: Any) -> Any:
 
 
 def extract_table(name: str, records: Sequence[Mapping[str, Any]]) -> pa.Table:
-    """Rows of a source table. A column that a record leaves out is null."""
+    """Rows of a source table. Ids count from 1 unless given, and other columns default to null."""
     schema = to_arrow_schema(StructType.fromDDL(SOURCE_SCHEMAS[name]))
     unknown = {column for record in records for column in record} - set(schema.names)
     assert not unknown, f"{name} has no {unknown}"
-    return pa.Table.from_pylist([_as_stored(dict(record)) for record in records], schema)
+    fillers = _FILLERS.get(name, {})
+    completed = [
+        {schema.names[0]: number, "order_number": f"EC-{number}", **fillers, **record}
+        for number, record in enumerate(records, start=1)
+    ]
+    return pa.Table.from_pylist(_as_stored(completed), schema)
 
 
 def write_extracts(folder: Path, **tables: Sequence[Mapping[str, Any]]) -> str:
