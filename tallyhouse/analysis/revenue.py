@@ -1,6 +1,5 @@
-"""Where revenue comes from, where it goes and what the campaign added."""
+"""Where revenue comes from and where it goes."""
 
-from dataclasses import replace
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import MONEY_TOTAL, total, total_or_zero
 from tallyhouse.functions.text import or_unknown
-from tallyhouse.functions.times import in_phase, phase_name
+from tallyhouse.functions.times import phase_name
 from tallyhouse.marts.finance import daily_revenue
 from tallyhouse.marts.views import labelled
 from tallyhouse.operators.frames import aggregate_into_rows
@@ -47,33 +46,6 @@ def revenue_waterfall(
     )
 
 
-def campaign_lift(spark: SparkSession, source_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Confirmed revenue per calendar day in each phase, against that of the baseline."""
-    warehouse = Warehouse(spark, source_dir, **options)
-    calendar = warehouse.policy.calendar
-    traded = [
-        replace(phase, last=min(phase.last, calendar.last_trading_day)) for phase in calendar.phases
-    ]
-    revenues = [total_or_zero(F.when(in_phase("sale_date", p), F.col("net"))) for p in traded]
-    rates = [
-        F.try_divide(revenue.cast("double"), F.lit(phase.days))
-        for phase, revenue in zip(traded, revenues, strict=True)
-    ]
-    return aggregate_into_rows(
-        warehouse[sales.sale_lines],
-        [
-            named(
-                campaign_phase=F.lit(phase.name),
-                calendar_days=F.lit(phase.days),
-                ncr=revenue,
-                ncr_per_day=rate,
-                lift_ratio=F.try_divide(rate, rates[0]),
-            )
-            for phase, revenue, rate in zip(traded, revenues, rates, strict=True)
-        ],
-    )
-
-
 def revenue_by_category_and_tier(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:

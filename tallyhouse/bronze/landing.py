@@ -28,7 +28,7 @@ def land_extracts(warehouse: Warehouse) -> DataFrame:
     """Replace every Bronze table by its extract, then store and return the row parity report.
 
     Rows are expected as the source folder's manifest lists them. Without one, the extracts
-    themselves are counted.
+    themselves are counted. Failures come first.
     """
     spark, ingested_at = warehouse.spark, datetime.now(UTC)
     extracts, landed = {}, {}
@@ -48,4 +48,5 @@ def land_extracts(warehouse: Warehouse) -> DataFrame:
     else:
         expected = literal_rows(spark, manifest.items(), _MANIFEST_SCHEMA)
     counts = row_counts(landed, rows_with_lineage=all_present(LINEAGE_COLUMNS))
-    return warehouse.save_report("bronze_parity", row_count_parity(counts, expected))
+    parity = warehouse.save_report("bronze_parity", row_count_parity(counts, expected))
+    return parity.orderBy("validation_status", "table_name")

@@ -17,6 +17,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("source_dir", help="the folder of Parquet extracts")
     run.add_argument("--warehouse-dir", help="where tables and stream checkpoints are kept")
+    run.add_argument("--schema-prefix", help="also publish tables as PREFIX_<layer>.<table>")
     run.add_argument("--output", help="write the result to this new Parquet folder")
     run.add_argument("--show", type=int, default=30, help="rows to print if there is no --output")
     return parser
@@ -34,7 +35,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session(f"tallyhouse {arguments.job}")
-    result = JOBS[arguments.job](spark, arguments.source_dir, warehouse_dir=arguments.warehouse_dir)
+    result = JOBS[arguments.job](
+        spark,
+        arguments.source_dir,
+        warehouse_dir=arguments.warehouse_dir,
+        schema_prefix=arguments.schema_prefix,
+    )
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

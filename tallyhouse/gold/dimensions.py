@@ -38,14 +38,13 @@ LOOKUPS = {
 
 
 @gold_table(reads=[], grain=["date_iso"])
-def dim_date(policy: Policy) -> DataFrame:
+def dim_date(spark: SparkSession, policy: Policy) -> DataFrame:
     """Every day of the reporting year. It serves each role that a date plays in a fact."""
     calendar = policy.calendar
     days = F.explode(F.sequence(F.lit(calendar.first_day), F.lit(calendar.last_day)))
     fiscal_day = F.add_months("date_iso", 1 - calendar.fiscal_start_month)
     return (
-        SparkSession.active()
-        .range(1, numPartitions=1)
+        spark.range(1, numPartitions=1)
         .select(days.alias("date_iso"))
         .withColumns(
             {

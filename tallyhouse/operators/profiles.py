@@ -152,6 +152,7 @@ def confirm_foreign_keys(
             .agg((F.min("row") != F.max("row")).alias("is_repeated"))
         )
 
+    # A value has at most one holder per key column, so the collected lists are short.
     is_parent = F.col("column_no") == F.col("parent_no")
     figures = (
         stack(occurrences(table) for table in dict.fromkeys(ref.table for ref in numbers))

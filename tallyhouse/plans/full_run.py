@@ -86,7 +86,7 @@ def run_stages(warehouse: Warehouse, stop_after: str | None = None) -> list[str]
     for stage in STAGES:
         if stage.name in finished:
             log.info("Stage %s is already finished", stage.name)
-            warehouse.attach(stage.stores)
+            warehouse.require(stage.stores)
             if stage.stores is VIEWS:
                 publish_views(warehouse)
         else:

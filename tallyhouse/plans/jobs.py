@@ -1,4 +1,4 @@
-"""Jobs that span layers. Each first stores what it needs of the layers below it."""
+"""Jobs that span layers. Each reads the stored layer below it, and builds whatever that lacks."""
 
 from typing import Unpack
 
@@ -28,23 +28,27 @@ def warehouse_full_run(
 def gold_star_schema_build(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Store Silver, build the star schema from it and count each table's rows and grain values."""
+    """Build the star schema from stored Silver, and count each table's rows and grain values."""
     warehouse = Warehouse(spark, source_dir, **options)
-    warehouse.refresh_all([*feeds_of(STAR), *STAR])
+    missing = warehouse.attach(feeds_of(STAR))
+    warehouse.refresh_all([*missing, *STAR])
     return describe_star(warehouse)
 
 
 def gold_partial_rebuild(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Store facts from flagged Silver, correct Silver and rebuild only the facts it changes."""
+    """Correct flagged Silver, then rebuild only the facts that it feeds and prove no row moved.
+
+    Facts that are not stored yet are first built from Silver as it is before the corrections.
+    """
     warehouse = Warehouse(spark, source_dir, **options)
     feeds = feeds_of(FACTS)
     governed = [feed for feed in feeds if isinstance(feed, GovernedTable)]
-    warehouse.refresh_all(feed.flagged if feed in governed else feed for feed in feeds)
+    warehouse.require(feed.flagged if feed in governed else feed for feed in feeds)
     for feed in governed:
         warehouse.provide(feed, warehouse[feed.flagged])
-    warehouse.refresh_all(FACTS)
+    warehouse.require(FACTS)
 
     correct_tables(warehouse, governed)
     return rebuild_facts(warehouse, governed)
@@ -53,9 +57,9 @@ def gold_partial_rebuild(
 def publish_kpi_marts(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Store Gold, publish the 28 KPI views over it and list them with their labels and rows."""
+    """Publish the 28 KPI views over stored Gold, and list them with their labels and rows."""
     warehouse = Warehouse(spark, source_dir, **options)
-    warehouse.refresh_all(GOLD_FEEDS)
+    warehouse.require(GOLD_FEEDS)
     publish_views(warehouse)
     return describe_views(warehouse)
 
@@ -63,8 +67,8 @@ def publish_kpi_marts(
 def gold_validation_suite(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Store Gold, publish the marts and report each of the ten checks as passed or failed."""
+    """Run the ten checks on stored Gold and its marts, and report each as passed or failed."""
     warehouse = Warehouse(spark, source_dir, **options)
-    warehouse.refresh_all(GOLD_TABLES)
+    warehouse.require(GOLD_TABLES)
     publish_views(warehouse)
     return validate(warehouse).drop("check_name")

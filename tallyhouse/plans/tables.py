@@ -38,8 +38,9 @@ class Table:
         name: Its name within that layer.
         grain: The columns that identify a row.
         build: Makes its rows from those of ``reads``; None for a source table.
-        reads: The tables it is made from.
+        reads: The tables it is made from. Without any, ``build`` is given the session.
         dated_by: The date column by whose month it is partitioned when stored.
+        is_costly: Whether it is cheaper to store once than to compute for each of its readers.
     """
 
     layer: str
@@ -48,6 +49,7 @@ class Table:
     build: Builder | None = None
     reads: tuple["Table", ...] = ()
     dated_by: str | None = None
+    is_costly: bool = False
 
     @property
     def path(self) -> str:
@@ -80,10 +82,10 @@ class GovernedTable(Table):
 
 
 def table(
-    layer: str, *, reads: Sequence[Table], grain: Sequence[str] = (), dated_by: str | None = None
+    layer: str, *, reads: Sequence[Table], grain: Sequence[str] = (), **storage: Any
 ) -> Callable[[Builder], Table]:
-    """Declare the decorated function as the table of its name."""
-    return lambda build: Table(layer, build.__name__, tuple(grain), build, tuple(reads), dated_by)
+    """Declare the decorated function as the table of its name; see :class:`Table`."""
+    return lambda build: Table(layer, build.__name__, tuple(grain), build, tuple(reads), **storage)
 
 
 silver_table = partial(table, SILVER)
@@ -91,7 +93,11 @@ gold_table = partial(table, GOLD)
 
 
 def governed_table(
-    *, reads: Sequence[Table], grain: Sequence[str], rules: Sequence[Callable[..., Rule]]
+    *,
+    reads: Sequence[Table],
+    grain: Sequence[str],
+    rules: Sequence[Callable[..., Rule]],
+    **storage: Any,
 ) -> Callable[[Builder], GovernedTable]:
     """Declare a Silver table that the decorated function standardises and ``rules`` correct."""
 
@@ -105,7 +111,8 @@ def governed_table(
         def flag(*inputs: DataFrame, policy: Policy) -> DataFrame:
             return flag_anomalies(_call(standardise, inputs, policy), rules_under(policy))
 
-        flagged = Table(SILVER_FLAGGED, standardise.__name__, tuple(grain), flag, tuple(reads))
-        return GovernedTable(SILVER, flagged.name, flagged.grain, resolve, (flagged,))
+        name = standardise.__name__
+        flagged = Table(SILVER_FLAGGED, name, tuple(grain), flag, tuple(reads), **storage)
+        return GovernedTable(SILVER, name, tuple(grain), resolve, (flagged,))
 
     return declare

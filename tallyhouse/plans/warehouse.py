@@ -1,7 +1,8 @@
 """One job's view of the warehouse."""
 
 import threading
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
 from concurrent.futures import Future
 from functools import partial
 from typing import TypedDict
@@ -32,6 +33,7 @@ class Options(TypedDict, total=False):
     """The optional arguments of every job; see :class:`Warehouse`."""
 
     warehouse_dir: str | None
+    schema_prefix: str | None
     policy: Policy
 
 
@@ -46,6 +48,7 @@ class Warehouse:
         spark: The session to run in.
         source_dir: The folder of Parquet extracts.
         warehouse_dir: Where tables are stored; by default a new folder in ``spark.checkpoint.dir``.
+        schema_prefix: If given, stored tables can be queried as ``<prefix>_<layer>.<table>``.
         policy: The business settings.
     """
 
@@ -54,23 +57,25 @@ class Warehouse:
         spark: SparkSession,
         source_dir: str,
         warehouse_dir: str | None = None,
+        schema_prefix: str | None = None,
         policy: Policy = DEFAULT_POLICY,
     ):
         apply_defaults(spark)
         self.spark = spark
-        self.source_dir = source_dir
+        self.source_dir = str(source_dir)
         self.policy = policy
         self.grain_counts: dict[Table, GrainCount] = {}
         self._root = warehouse_dir
         self._root_lock = threading.Lock()
+        self._schema_prefix = schema_prefix
         self._provided: dict[Table, DataFrame] = {}
-        self._plans: dict[tuple[Table, tuple[DataFrame, ...]], DataFrame] = {}
+        self._plans: dict[tuple[Table, tuple], DataFrame] = {}
 
     @property
     def store(self) -> TableStore:
         with self._root_lock:
             self._root = self._root or scratch_folder(self.spark, "warehouse")
-        return TableStore(self.spark, self._root)
+        return TableStore(self.spark, self._root, self._schema_prefix)
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._provided[table] if table in self._provided else self._plan(table)
@@ -79,10 +84,19 @@ class Warehouse:
         """From now on, take ``rows`` as the contents of ``table``."""
         self._provided[table] = rows.drop(*LINEAGE_COLUMNS) if table.layer == BRONZE else rows
 
-    def attach(self, tables: Iterable[Table]) -> None:
-        """From now on, read these tables as an earlier job stored them."""
+    def attach(self, tables: Iterable[Table]) -> list[Table]:
+        """From now on, read these tables as they were last stored. Return those that never were."""
+        missing = []
         for table in tables:
-            self.provide(table, self.store.read(table.path))
+            if self.store.location(table.path):
+                self.provide(table, self.store.read(table.path))
+            else:
+                missing.append(table)
+        return missing
+
+    def require(self, tables: Iterable[Table]) -> None:
+        """Read these tables as they were last stored, first building any that never was."""
+        self.refresh_all(self.attach(tables))
 
     def refresh(self, table: Table, expected_rows: int | None = None) -> DataFrame:
         """Compute a table, replace its stored copy and return that.
@@ -101,8 +115,14 @@ class Warehouse:
     def refresh_all(
         self, tables: Iterable[Table], expected_rows: Mapping[Table, int] | None = None
     ) -> None:
-        """Refresh several tables side by side. One that is made from another waits for it."""
-        outcomes = {table: Future() for table in tables}
+        """Refresh several tables side by side. One that is made from another waits for it.
+
+        A costly step that several of them would each compute is stored once as well.
+        """
+        wanted = list(tables)
+        uses = Counter(step for table in wanted for step in self._steps_of(table, wanted))
+        shared = [step for step, count in uses.items() if step.is_costly and count > 1]
+        outcomes = {table: Future() for table in [*shared, *wanted]}
 
         def refresh_when_ready(table: Table) -> None:
             try:
@@ -130,11 +150,19 @@ class Warehouse:
     def _audit(self, table: Table, expected_rows: int | None, written: DataFrame) -> None:
         if table.layer == GOLD:
             self.grain_counts[table] = assert_grain(written, table.grain, table.name)
-        if expected_rows is not None and (actual_rows := written.count()) != expected_rows:
-            raise ParityError(f"{table.path} has {actual_rows} rows instead of {expected_rows}")
+        if expected_rows is None:
+            return
+        rows = self.grain_counts[table].rows if table.layer == GOLD else written.count()
+        if rows != expected_rows:
+            raise ParityError(f"{table.path} has {rows} rows instead of {expected_rows}")
+
+    def _steps_of(self, table: Table, stored: Collection[Table]) -> set[Table]:
+        """The tables that are computed on the way to this one, rather than read."""
+        computed = (step for step in table.reads if not (step in stored or step in self._provided))
+        return {step for parent in computed for step in (parent, *self._steps_of(parent, stored))}
 
     def _plan(self, table: Table) -> DataFrame:
-        inputs = tuple(self[parent] for parent in table.reads)
+        inputs = tuple(self[parent] for parent in table.reads) or (self.spark,)
         if (table, inputs) not in self._plans:
             if table.layer == BRONZE:
                 plan = read_extract(self.spark, self.source_dir, table.name)

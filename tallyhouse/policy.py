@@ -4,7 +4,7 @@ Override any of them with ``dataclasses.replace(DEFAULT_POLICY, ...)`` and pass
 job as ``policy``.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -53,6 +53,11 @@ class Calendar:
             Phase("POST", self.campaign_end + ONE_DAY, self.last_day),
         )
 
+    @property
+    def trading_phases(self) -> tuple[Phase, ...]:
+        """The phases, of which the last ends with trading rather than with the year."""
+        return replace(self, last_day=self.last_trading_day).phases
+
 
 @dataclass(frozen=True)
 class TimeFormat:

@@ -123,12 +123,17 @@ def summarise_anomalies(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _save_summary(warehouse: Warehouse, name: str, summary: DataFrame) -> DataFrame:
+    stored = warehouse.save_report(name, summary)
+    return stored.orderBy("category", F.length("anomaly_code"), "anomaly_code")
+
+
 def discover_anomalies(warehouse: Warehouse, also_store: Sequence[Table] = ()) -> DataFrame:
     """Store every governed table flagged but uncorrected, then store and return the counts."""
     warehouse.refresh_all([*FLAGGED, *also_store])
     summary = summarise_anomalies({table.name: warehouse[table] for table in FLAGGED})
     affected = summary.withColumnRenamed("total_flagged", "affected_rows")
-    return warehouse.save_report("anomaly_discovery", affected.drop("successfully_resolved"))
+    return _save_summary(warehouse, "anomaly_discovery", affected.drop("successfully_resolved"))
 
 
 def correct_tables(warehouse: Warehouse, tables: Sequence[GovernedTable]) -> None:
@@ -141,7 +146,7 @@ def resolve_all_anomalies(warehouse: Warehouse) -> DataFrame:
     """Correct every flagged table, then store and return flagged against resolved rows."""
     correct_tables(warehouse, GOVERNED)
     summary = summarise_anomalies({table.name: warehouse[table] for table in GOVERNED})
-    return warehouse.save_report("anomaly_resolution", summary)
+    return _save_summary(warehouse, "anomaly_resolution", summary)
 
 
 def _impact(reason: str, before: str, after: Column, level: str = CONFIRMED) -> Column:

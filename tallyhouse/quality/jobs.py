@@ -22,9 +22,9 @@ def anomaly_discovery_summary(
 def anomaly_resolution_run(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Store flagged Silver, correct it with an audit trail, and count flagged and resolved rows."""
+    """Correct stored flagged Silver with an audit trail, and count flagged and resolved rows."""
     warehouse = Warehouse(spark, source_dir, **options)
-    warehouse.refresh_all(anomalies.FLAGGED)
+    warehouse.require(anomalies.FLAGGED)
     return anomalies.resolve_all_anomalies(warehouse)
 
 
@@ -36,9 +36,9 @@ def anomaly_impact(spark: SparkSession, source_dir: str, **options: Unpack[Optio
 def silver_quality_report(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Store six Silver tables and profile them: reasons, completeness and nulls in key columns."""
+    """Profile six stored Silver tables: reasons, completeness and nulls in key columns."""
     warehouse = Warehouse(spark, source_dir, **options)
-    warehouse.refresh_all(silver_report.ORIGINS)
+    warehouse.require(silver_report.ORIGINS)
     return silver_report.profile_silver(warehouse)
 
 

@@ -19,6 +19,7 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # What the jobs rely on. Each applies only where the cluster has not chosen a value itself.
 DEFAULT_SETTINGS = {

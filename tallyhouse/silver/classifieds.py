@@ -92,7 +92,10 @@ def shared_photos(ads: DataFrame, policy: Policy) -> DataFrame:
 
 
 @governed_table(
-    reads=[ads, shared_photos], grain=["listing_id"], rules=[link_relistings, flag_listing_rings]
+    reads=[ads, shared_photos],
+    grain=["listing_id"],
+    rules=[link_relistings, flag_listing_rings],
+    is_costly=True,
 )
 def classified_listings(ads: DataFrame, photos: DataFrame) -> DataFrame:
     """Ads, each with the closed ad that it repeats and whether other sellers use its photo."""

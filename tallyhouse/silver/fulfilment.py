@@ -157,7 +157,7 @@ def shipments(events: DataFrame) -> DataFrame:
     )
 
 
-@silver_table(reads=[sales.placed_orders, timed_events], grain=["order_id"])
+@silver_table(reads=[sales.placed_orders, timed_events], grain=["order_id"], is_costly=True)
 def order_timeline(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Each web order with its milestones as the feeds stamped them."""
     milestones = events.groupBy(F.col("order_ref").alias("order_number")).agg(

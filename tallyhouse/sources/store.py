@@ -8,6 +8,7 @@ be rebuilt from itself. Nothing is ever deleted here; see :meth:`TableStore.supe
 
 import json
 import re
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,13 +17,21 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
 
+# Tables are published side by side, and a metastore lets only one of them create their schema.
+_catalog_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class TableStore:
-    """The tables under one root folder, each named like ``silver/ec_orders``."""
+    """The tables under one root folder, each named like ``silver/ec_orders``.
+
+    With a ``schema_prefix``, publishing also points the catalog view ``<prefix>_silver.ec_orders``
+    at the new copy, so that SQL users never deal with folders.
+    """
 
     spark: SparkSession
     root: str
+    schema_prefix: str | None = None
 
     def replace(
         self,
@@ -41,6 +50,8 @@ class TableStore:
         if audit:
             audit(written)
         files.create_text(self.spark, f"{folder}.json", rows.schema.json())
+        if self.schema_prefix:
+            self._point_view_at(name, folder, written)
         return written
 
     def read(self, name: str) -> DataFrame:
@@ -61,6 +72,17 @@ class TableStore:
         current = max(self._versions(name, ".json"), default=0)
         return [self._folder(name, older) for older in self._versions(name) if older < current]
 
+    def _point_view_at(self, name: str, folder: str, written: DataFrame) -> None:
+        layer, _, table = name.partition("/")
+        schema = f"`{self.schema_prefix}_{layer}`"
+        if written.inputFiles():
+            query = f"SELECT * FROM parquet.`{folder}`"
+        else:
+            query = f"SELECT inline(CAST(array() AS array<{written.schema.simpleString()}>))"
+        with _catalog_lock:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.`{table}` AS {query}")
+
     def _folder(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
 

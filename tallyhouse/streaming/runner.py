@@ -1,6 +1,7 @@
 """What the streaming jobs share: their sources, sinks and checkpoints."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Self, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.plans.tables import Table
 from tallyhouse.plans.warehouse import Options, Warehouse
-from tallyhouse.session import apply_defaults
+from tallyhouse.session import SHUFFLE_PARTITIONS, apply_defaults, is_local
 from tallyhouse.sources.extracts import stream_extract, with_lineage
+from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.upserts import UpsertTable
 
 STREAMING_SETTINGS = {
@@ -23,6 +25,22 @@ STREAMING_SETTINGS = {
 }
 
 
+@contextmanager
+def _state_sized_for(spark: SparkSession) -> Iterator[None]:
+    """Give a local session that chose no partition count one state store per core, not 200.
+
+    Adaptive execution cannot merge the partitions of a stateful query.
+    """
+    if not is_local(spark) or spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 class StreamOptions(Options, total=False):
     """The optional arguments of a streaming job, which include the size of its micro-batches."""
 
@@ -47,8 +65,7 @@ class StreamingJob:
         apply_defaults(spark, STREAMING_SETTINGS)
         self.warehouse = Warehouse(spark, source_dir, **options)
         self.policy = self.warehouse.policy
-        self._name = f"streams/{name}"
-        self._folder = f"{self.warehouse.store.root}/{self._name}"
+        self._folder = f"{self.warehouse.store.root}/streams/{name}"
         self._files_per_batch = files_per_batch
         self._queries: list[StreamingQuery] = []
 
@@ -77,7 +94,7 @@ class StreamingJob:
 
     def table(self, name: str, like: DataFrame, keys: Sequence[str]) -> UpsertTable:
         """A table of this job with the columns of ``like``."""
-        return UpsertTable(self.warehouse.store, f"{self._name}/{name}", like.schema, keys)
+        return UpsertTable(TableStore(self.warehouse.spark, self._folder), name, like.schema, keys)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append a stream to a Parquet folder, each row exactly once."""
@@ -98,4 +115,5 @@ class StreamingJob:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         checkpointed = writer.option("checkpointLocation", f"{self._folder}/checkpoints/{name}")
-        self._queries.append(checkpointed.trigger(availableNow=True).start())
+        with _state_sized_for(self.warehouse.spark):
+            self._queries.append(checkpointed.trigger(availableNow=True).start())

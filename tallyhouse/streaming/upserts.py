@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import literal_rows, stack
 from tallyhouse.operators.history import latest_per_key
 from tallyhouse.sources import files
 from tallyhouse.sources.store import TableStore
@@ -47,7 +47,7 @@ class UpsertTable:
             for batch_id in batch_ids
         ]
         if len(parts) <= 1:
-            return parts[0] if parts else self.store.spark.createDataFrame([], self.schema)
+            return parts[0] if parts else literal_rows(self.store.spark, [], self.schema.toDDL())
         revisions = stack(part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts))
         return latest_per_key(revisions, self.keys, ["_age"]).select(*self.schema.names)
 

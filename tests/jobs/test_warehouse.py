@@ -54,6 +54,12 @@ def test_a_stopped_load_resumes_and_a_finished_one_starts_over(spark, load):
     assert again.store.read("bronze/web_events").select("_ingest_timestamp").distinct().count() == 1
 
 
+def test_a_stored_warehouse_is_validated_without_its_extracts(spark, load, tmp_path):
+    source, root = load[0]
+    results = JOBS["gold_validation_suite"](spark, str(tmp_path / "gone"), warehouse_dir=root)
+    assert_matches_sql(results, reference_sql("gold_validation_suite"), source)
+
+
 def test_a_load_stops_when_rows_are_missing(spark, extracts):
     source = extracts()
     (Path(source) / "row_counts.json").write_text(json.dumps({"EC_ORDERS": 1, "listings": 0}))

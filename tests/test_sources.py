@@ -47,6 +47,13 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, store):
     assert store.read("t").dtypes == [("id", "bigint"), ("part", "string")]
 
 
+def test_sql_users_see_the_current_copy_by_name(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), schema_prefix="shop")
+    for size in (2, 0, 3):
+        store.replace("gold/sales", spark.range(size).selectExpr("id", "'x' AS part"), ["part"])
+        assert rows(spark.sql("SELECT count(part) FROM shop_gold.sales")) == [(size,)]
+
+
 def test_steps_are_stored_in_the_folder_that_the_cluster_names(spark):
     files = materialise(spark.range(5)).inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_DIR) in file for file in files)
