@@ -1,4 +1,6 @@
-"""Deterministic surrogate keys, which let a fact name a dimension row without looking it up."""
+"""Hashes: surrogate keys, by which a fact names a dimension row unseen, and row fingerprints."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +25,8 @@ def surrogate_key(*parts: ColumnOrName) -> Column:
 def surrogate_keys(**natural_keys: ColumnOrName) -> list[Column]:
     """The surrogate key of each natural key, aliased to its keyword."""
     return [surrogate_key(natural).alias(name) for name, natural in natural_keys.items()]
+
+
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row that, unlike a plain one, also tells which of its values are null."""
+    return F.xxhash64(*columns, *(F.isnull(name) for name in columns))

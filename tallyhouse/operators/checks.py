@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import GrainError, ParityError
 from tallyhouse.functions.columns import named
+from tallyhouse.functions.keys import row_fingerprint
 from tallyhouse.functions.numbers import MONEY, ONE_CENT, or_zero
 from tallyhouse.operators.frames import literal_rows, stack
 
@@ -54,8 +55,7 @@ def assert_same_rows(copy: DataFrame, source: DataFrame, name: str = "The table"
     """Raise :class:`ParityError` unless two tables agree in row count and in a checksum of rows."""
 
     def signed(df: DataFrame, sign: int) -> DataFrame:
-        nulls = [F.col(column).isNull() for column in source.columns]
-        row_hash = F.xxhash64(*source.columns, *nulls).cast("decimal(20,0)")
+        row_hash = row_fingerprint(source.columns).cast("decimal(20,0)")
         return df.select(*named(rows=F.lit(sign), checksum=row_hash * sign))
 
     balance = stack([signed(copy, 1), signed(source, -1)])
@@ -82,15 +82,17 @@ def assert_grain(df: DataFrame, grain: Sequence[str], name: str = "The table") -
 
 def grain_violations(df: DataFrame, grain: Sequence[str]) -> DataFrame:
     """One row that counts breaches of the grain, and tells exact repeats from conflicting rows."""
-    variants = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    groups = variants.groupBy(*grain).agg(*named(_rows=F.sum("_copies"), _variants=F.count("*")))
+    content = row_fingerprint(df.columns)
+    groups = df.groupBy(*grain).agg(
+        *named(_rows=F.count("*"), _in_conflict=F.min(content) != F.max(content))
+    )
     duplicate_groups = F.count_if(F.col("_rows") > 1)
     return groups.agg(
         *named(
             row_count=or_zero(F.sum("_rows")),
             duplicate_groups=duplicate_groups,
             excess_rows=or_zero(F.sum(F.col("_rows") - 1)),
-            conflicting_groups=F.count_if(F.col("_variants") > 1),
+            conflicting_groups=F.count_if("_in_conflict"),
             passed=duplicate_groups == 0,
         )
     )

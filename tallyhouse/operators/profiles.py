@@ -1,6 +1,8 @@
 """Column profiles and foreign key discovery, each in one scan of every table."""
 
+import re
 from collections.abc import Mapping, Sequence
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.columns import is_true, named
+from tallyhouse.functions.keys import row_fingerprint
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import tidy_code
 from tallyhouse.operators.frames import aggregate_into_rows, literal_rows, stack
@@ -27,53 +30,65 @@ def _scalar_fields(df: DataFrame) -> list[T.StructField]:
     return [field for field in df.schema if isinstance(field.dataType, T.AtomicType)]
 
 
-def _as_text(value: Column, data_type: T.DataType) -> Column:
-    is_instant = isinstance(data_type, T.TimestampType)
-    return (F.unix_micros(value) if is_instant else value).cast("string")
+def _comparable(field: T.StructField) -> tuple[str, Column]:
+    """A column's values in as common a type as keeps their order, and the name of that type."""
+    if isinstance(field.dataType, T.TimestampType):
+        return "bigint", F.unix_micros(field.name)
+    if isinstance(field.dataType, T.IntegralType):
+        return "bigint", F.col(field.name).cast("bigint")
+    return field.dataType.simpleString(), F.col(field.name)
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
+def _value_counts(df: DataFrame, numbers: Mapping[str, int]) -> DataFrame:
+    """How often each column, by its number, holds each value.
+
+    Columns of one type share a ``slot_`` for their values, which keeps the shuffled rows narrow.
+    """
+    values = {field.name: _comparable(field) for field in _scalar_fields(df)}
+    empty = {kind: F.lit(None).cast(kind) for kind, _ in values.values()}
+    slots = ["slot_" + re.sub(r"\W", "_", kind) for kind in empty]
+    labels = [F.lit(name) for name in ("column_no", *slots)]
+
+    def cell(name: str, kind: str, value: Column) -> Column:
+        contents = [F.lit(numbers[name]), *(empty | {kind: value}).values()]
+        return F.named_struct(*chain.from_iterable(zip(labels, contents, strict=True)))
+
+    cells = F.array(*(cell(name, *value) for name, value in values.items()))
+    return df.select(F.inline(cells)).groupBy("column_no", *slots).count()
+
+
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact nulls, distinct values and range of every scalar column, and whether it is a key.
 
-    Extremes are found in the column's own type and then written as text, instants as epoch
+    Extremes are found in the column's own order and then written as text, instants as epoch
     microseconds.
     """
-    fields = _scalar_fields(df)
-    data_types = dict.fromkeys(field.dataType for field in fields)
-    slots = {f"slot_{number}": data_type for number, data_type in enumerate(data_types)}
-
-    def cell(number: int, field: T.StructField) -> Column:
-        """A value in the slot of its type, so that all columns can share one narrow shuffle."""
-        values = {
-            slot: F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)
-            for slot, kind in slots.items()
-        }
-        return F.struct(*named(column_no=F.lit(number), **values))
-
-    def extreme(aggregate) -> Column:
-        return F.coalesce(*(_as_text(aggregate(slot), kind) for slot, kind in slots.items()))
-
-    cells = df.select(F.inline(F.array(*(cell(*entry) for entry in enumerate(fields)))))
-    has_value = F.array_contains(F.array(*(F.col(slot).isNotNull() for slot in slots)), True)
-    figures = (
-        cells.groupBy(*cells.columns)
-        .count()
-        .groupBy("column_no")
-        .agg(
-            *named(
-                row_count=F.sum("count"),
-                null_count=F.sum(F.when(~has_value, F.col("count"))),
-                distinct_count=F.count_if(has_value),
-                min_value=extreme(F.min),
-                max_value=extreme(F.max),
-            )
+    counter = count()
+    numbers = {
+        table: {field.name: next(counter) for field in _scalar_fields(df)}
+        for table, df in tables.items()
+    }
+    counts = stack(_value_counts(df, numbers[table]) for table, df in tables.items())
+    slots = [name for name in counts.columns if name.startswith("slot_")]
+    has_value = F.array_max(F.array(*map(F.isnotnull, slots)))
+    figures = counts.groupBy("column_no").agg(
+        *named(
+            row_count=F.sum("count"),
+            null_count=F.sum(F.when(~has_value, F.col("count"))),
+            distinct_count=F.count_if(has_value),
+            min_value=F.coalesce(*(F.min(slot).cast("string") for slot in slots)),
+            max_value=F.coalesce(*(F.max(slot).cast("string") for slot in slots)),
         )
     )
-    names = enumerate(field.name for field in fields)
-    columns = literal_rows(df.sparkSession, names, "column_no int, column_name string")
+    columns = literal_rows(
+        counts.sparkSession,
+        [(table, *column) for table in tables for column in numbers[table].items()],
+        "table_name string, column_name string, column_no int",
+    )
     return columns.join(figures, "column_no", "left").select(
+        "table_name",
         "column_name",
-        *(or_zero(count).alias(count) for count in ("row_count", "null_count", "distinct_count")),
+        *(or_zero(name).alias(name) for name in ("row_count", "null_count", "distinct_count")),
         is_true(F.col("distinct_count") == F.col("row_count")).alias("is_candidate_key"),
         "min_value",
         "max_value",
@@ -146,7 +161,7 @@ def confirm_foreign_keys(
         ]
         return (
             tables[table]
-            .select(F.struct(*row_keys[table]).alias("row"), F.inline(F.array(*cells)))
+            .select(row_fingerprint(row_keys[table]).alias("row"), F.inline(F.array(*cells)))
             .dropna(subset="value")
             .groupBy("column_no", "parent_no", "value")
             .agg((F.min("row") != F.max("row")).alias("is_repeated"))

@@ -71,8 +71,7 @@ def profile_source_columns(
 ) -> DataFrame:
     """Exact nulls, distinct values and range of every source column, and whether it is a key."""
     warehouse = Warehouse(spark, source_dir, **options)
-    found = {name: profiles.profile_columns(warehouse[table]) for name, table in _SOURCES.items()}
-    return stack_labelled(found, "table_name")
+    return profiles.profile_columns({name: warehouse[table] for name, table in _SOURCES.items()})
 
 
 def approx_key_profile(

@@ -1,6 +1,9 @@
 """Every job whose result SQL can state gives exactly what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from tallyhouse.job_index import JOBS
 from tallyhouse.operators.hot_keys import MAX_GROUP_ROWS_SETTING
@@ -20,9 +23,30 @@ JOBS_THAT_ORDER_GROUPS = [
 ]
 
 
+def compare(spark: SparkSession, name: str, source: str) -> None:
+    assert_matches_sql(JOBS[name](spark, source), reference_sql(name), source)
+
+
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory) -> str:
-    return write_extracts(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+def sources(tmp_path_factory) -> dict[str, str]:
+    odd = write_extracts(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+    return {"odd_rows": odd, "sample": data_dir("sf0.01")}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sources):
+    """Runs the selected comparisons ahead of their tests, a few at a time in separate sessions."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["source"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, source): pool.submit(compare, spark.newSession(), name, sources[source])
+        for name, source in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 def test_only_estimates_and_learned_scores_lack_sql():
@@ -30,17 +54,12 @@ def test_only_estimates_and_learned_scores_lack_sql():
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
+@pytest.mark.parametrize("source", ["odd_rows", "sample"])
+def test_job_matches_its_sql(comparisons, name, source):
+    comparisons[name, source].result()
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_ORDER_GROUPS)
-def test_when_groups_count_as_hot(spark, odd_dir, name):
+def test_job_matches_its_sql_when_groups_count_as_hot(spark, sources, name):
     with settings(spark, {MAX_GROUP_ROWS_SETTING: 3}):
-        assert_matches_sql(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_extracts(spark, name):
-    sample = data_dir("sf0.01")
-    assert_matches_sql(JOBS[name](spark, sample), reference_sql(name), sample)
+        compare(spark, name, sources["odd_rows"])

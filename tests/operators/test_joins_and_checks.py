@@ -148,10 +148,11 @@ def test_profiles_order_by_type_and_count_empty_text(spark):
         [(9, "", None, [1]), (10, "", None, None)],
         "id int, text string, flag boolean, list array<int>",
     )
-    assert rows(profile_columns(frame)) == [
-        ("flag", 2, 2, 0, False, None, None),
-        ("id", 2, 0, 2, True, "9", "10"),
-        ("text", 2, 0, 1, False, "", ""),
+    profile = rows(profile_columns({"full": frame, "void": frame.select("id").limit(0)}))
+    assert profile == [
+        ("full", "flag", 2, 2, 0, False, None, None),
+        ("full", "id", 2, 0, 2, True, "9", "10"),
+        ("full", "text", 2, 0, 1, False, "", ""),
+        ("void", "id", 0, 0, 0, False, None, None),
     ]
-    assert rows(estimate_column_profile(frame)) == [row[:4] for row in rows(profile_columns(frame))]
-    assert rows(profile_columns(frame.limit(0)))[1] == ("id", 0, 0, 0, False, None, None)
+    assert rows(estimate_column_profile(frame)) == [row[1:5] for row in profile[:3]]
