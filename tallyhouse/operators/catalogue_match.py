@@ -1,17 +1,22 @@
 """The best catalogue entry for each free text, among the entries that share a token with it.
 
-Each distinct token set is matched once, in two passes. The first looks only behind its rarest
-known token, which usually leads to the right entry and so sets a high bar. The second lets the
-other tokens try to reach that bar, skipping whatever provably cannot, so the result is exact.
-Candidates are discarded inside the join and only the best are ever shuffled.
+Texts are compared in their normal ``form``: their distinct tokens, sorted and joined by spaces.
+Each distinct form is matched once, in two passes. The first looks only behind its rarest known
+token, which usually leads to the right entry and so sets a high ``bar``. The second lets the other
+tokens try to reach that bar, skipping whatever provably cannot, so the result is exact. Candidates
+are discarded inside the join and only the best are ever shuffled.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.text import edit_similarity, tokens
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import shuffle_partitions
 
 # Keeps a bound that is met exactly from being missed through floating-point rounding.
 _SLACK = 1e-9
@@ -21,33 +26,52 @@ _LETTER_REPEATS = 6
 _LETTER_BITS = 39
 
 
+@dataclass(frozen=True)
+class _Scorer:
+    """How to score a text against an entry, and how to tell early that it is not worth it.
+
+    Attributes:
+        score: The similarity, over the text's columns and the entry's, which start with ``entry_``.
+        floor: The lowest score that counts.
+        token_may_reach: False if no entry first met through this token can reach the bar.
+        entry_reaches: Whether the score reaches the bar.
+        traits: Further columns that both sides derive from their form.
+    """
+
+    score: Column
+    floor: float
+    token_may_reach: Column
+    entry_reaches: Column
+    traits: Mapping[str, Column] = field(default_factory=dict)
+
+
 def best_by_token_overlap(
     rows: DataFrame, text: str, catalogue: DataFrame, key: str, name: str
 ) -> DataFrame:
-    """Add ``best_key`` and ``best_score``: the entry with the largest share of its name's tokens
-    in the text. Ties go to the smallest key, and both are null if no entry shares a token.
+    """Add the ``best_key`` and ``best_score`` by the share of a name's tokens that a text holds.
+
+    Ties go to the smallest key, and both are null if no entry shares a token.
     """
-    score = F.size(F.array_intersect("_tokens", "entry_tokens")) / F.size("entry_tokens")
-    return _best_entry(
-        rows,
-        text,
-        _postings(catalogue, key, name),
+    score = F.size(F.array_intersect("tokens", "entry_tokens")) / F.size("entry_tokens")
+    scorer = _Scorer(
         score,
         floor=0.0,
         token_may_reach=F.col("tokens_left") + _SLACK >= F.col("bar") * F.col("shortest_entry"),
         entry_reaches=score >= F.col("bar"),
     )
+    return _best_entry(rows, text, _postings(catalogue, key, name, scorer), scorer)
 
 
 def best_by_edit_similarity(
     rows: DataFrame, text: str, catalogue: DataFrame, key: str, name: str, floor: float
 ) -> DataFrame:
-    """Add ``best_key`` and ``best_score``: the entry whose sorted tokens need the fewest edits per
-    code point to become the text's. Ties go to the smallest key, and both are null below ``floor``.
+    """Add the ``best_key`` and ``best_score`` by the edit similarity of the normal forms.
+
+    Ties go to the smallest key, and both are null if no entry reaches ``floor``.
     """
     edits = F.floor((1 - F.col("bar")) * F.greatest("length", "entry_length") + _SLACK).cast("int")
-    # One edit changes the letter counts and the length by at most 2 in all. Testing that on bit
-    # masks rules out nine candidates in ten at a hundredth of the cost of their edit distance.
+    # One edit changes the letter counts and the length by at most 2 in all. That is tested on bit
+    # masks first, and spares most candidates the far dearer edit distance.
     differences = sum(
         (
             F.bit_count(F.col("letters")[level].bitwiseXOR(F.col("entry_letters")[level]))
@@ -56,23 +80,23 @@ def best_by_edit_similarity(
         start=F.abs(F.col("length") - F.col("entry_length")),
     )
     within_edits = F.call_function("levenshtein", F.col("form"), F.col("entry_form"), edits) >= 0
-    return _best_entry(
-        rows,
-        text,
-        _postings(catalogue, key, name),
+    scorer = _Scorer(
         edit_similarity("form", "entry_form"),
-        floor=floor,
+        floor,
         token_may_reach=F.col("bar") < 1,
         entry_reaches=(differences <= 2 * edits) & within_edits,
+        traits={"length": F.length("form"), "letters": _letter_masks("form")},
     )
+    return _best_entry(rows, text, _postings(catalogue, key, name, scorer), scorer)
 
 
-def _letter_masks(text: Column) -> Column:
+def _letter_masks(text: str) -> Column:
     """Bit masks of the letters that occur in a text at least once, twice and so on."""
 
     def count_letter(masks: Column, bit: Column) -> Column:
-        seen_before = [bit, *(masks[level].bitwiseAND(bit) for level in range(_LETTER_REPEATS - 1))]
-        return F.array(*(masks[level].bitwiseOR(seen) for level, seen in enumerate(seen_before)))
+        levels = [masks[level] for level in range(_LETTER_REPEATS)]
+        gains = [bit, *(level.bitwiseAND(bit) for level in levels[:-1])]
+        return F.array(*(level.bitwiseOR(gain) for level, gain in zip(levels, gains, strict=True)))
 
     def bit_of(letter: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % _LETTER_BITS)
@@ -81,58 +105,60 @@ def _letter_masks(text: Column) -> Column:
     return F.aggregate(F.transform(F.split(text, ""), bit_of), none, count_letter)
 
 
-def _with_form(df: DataFrame, sorted_tokens: str, prefix: str = "") -> DataFrame:
-    """Add the normal ``form`` of a token set, with its ``length`` and ``letters``."""
-    form = F.array_join(sorted_tokens, " ")
-    traits = {"form": form, "length": F.length(form), "letters": _letter_masks(form)}
-    return df.withColumns({prefix + name: trait for name, trait in traits.items()})
+def _normal_form(text: str) -> Column:
+    return F.array_join(tokens(text), " ")
 
 
-def _postings(catalogue: DataFrame, key: str, name: str) -> DataFrame:
-    """One row per token of each distinct name, which its smallest key stands for."""
-    entries = catalogue.groupBy(tokens(name).alias("entry_tokens")).agg(F.min(key).alias("key"))
-    described = _with_form(entries, "entry_tokens", "entry_")
-    return described.withColumn("token", F.explode("entry_tokens"))
+def _described(forms: DataFrame, scorer: _Scorer) -> DataFrame:
+    return forms.withColumns({"tokens": F.array_remove(F.split("form", " "), ""), **scorer.traits})
 
 
-def _best_entry(
-    rows: DataFrame,
-    text: str,
-    postings: DataFrame,
-    score: Column,
-    floor: float,
-    token_may_reach: Column,
-    entry_reaches: Column,
-) -> DataFrame:
-    tokenised = rows.withColumn("_tokens", tokens(text))
+def _postings(catalogue: DataFrame, key: str, name: str, scorer: _Scorer) -> DataFrame:
+    """One row per ``token`` of each distinct name, which its smallest key stands for."""
+    forms = catalogue.groupBy(_normal_form(name).alias("form")).agg(F.min(key).alias("key"))
+    entries = _described(forms, scorer)
+    entries = entries.toDF(*(f"entry_{column}" for column in entries.columns))
+    return entries.withColumn("token", F.explode_outer("entry_tokens"))
+
+
+def _best_entry(rows: DataFrame, text: str, postings: DataFrame, scorer: _Scorer) -> DataFrame:
+    formed = rows.withColumn("_form", _normal_form(text))
     vocabulary = postings.groupBy("token").agg(
         *named(entries=F.count("*"), shortest_entry=F.min(F.size("entry_tokens")))
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("entries", "token", "shortest_entry")))
     queries = (
-        tokenised.select("_tokens")
-        .distinct()
-        .withColumn("token", F.explode_outer("_tokens"))
+        _described(formed.select(F.col("_form").alias("form")).distinct(), scorer)
+        .withColumn("token", F.explode_outer("tokens"))
         .transform(lookup, vocabulary, "token", "inner")
-        .groupBy("_tokens")
+        .groupBy("form")
         .agg(rarest_first.alias("known"))
+        # Few bytes make much work here, so these partitions must not be merged for being small.
+        .repartition(shuffle_partitions(rows.sparkSession), "form", "known")
     )
 
-    with_bar = (
-        _with_form(queries, "_tokens")
-        .withColumns({"token": F.col("known")[0]["token"], "bar": F.lit(floor)})
-        .transform(lookup, postings, "token", where=entry_reaches)
-        .groupBy(*queries.columns)
-        .agg(F.greatest(F.max(F.when(F.col("key").isNotNull(), score)), F.lit(floor)).alias("bar"))
+    # Ordered so that the smallest has the highest score and, among those, the smallest key.
+    candidate = F.when(
+        F.col("entry_key").isNotNull(), F.struct(*named(cost=-scorer.score, key="entry_key"))
+    )
+    seeded = (
+        _described(queries, scorer)
+        .withColumns({"token": F.col("known")[0]["token"], "bar": F.lit(scorer.floor)})
+        .transform(lookup, postings, "token", where=scorer.entry_reaches)
+        .groupBy("form", "known")
+        .agg(F.min(candidate).alias("seed"))
+        .withColumn("bar", F.coalesce(-F.col("seed.cost"), F.lit(scorer.floor)))
     )
+    is_worth_trying = (F.col("rank") > 0) & scorer.token_may_reach
+    is_rival = ~F.col("entry_key").eqNullSafe(F.col("seed.key")) & scorer.entry_reaches
     best = (
-        _with_form(with_bar, "_tokens")
+        _described(seeded, scorer)
         .select("*", F.posexplode("known").alias("rank", "probe"))
         .select("*", "probe.*", (F.size("known") - F.col("rank")).alias("tokens_left"))
-        .where((F.col("rank") == 0) | token_may_reach)
-        .transform(lookup, postings, "token", "inner", where=entry_reaches)
-        .groupBy("_tokens")
-        .agg(F.min(F.struct((-score).alias("cost"), "key")).alias("best"))
-        .select("_tokens", *named(best_key="best.key", best_score=-F.col("best.cost")))
+        .withColumn("token", F.when(is_worth_trying, F.col("token")))
+        .transform(lookup, postings, "token", where=is_rival)
+        .groupBy("form")
+        .agg(F.min(F.least("seed", candidate)).alias("best"))
+        .select(*named(_form="form", best_key="best.key", best_score=-F.col("best.cost")))
     )
-    return lookup(tokenised, best, "_tokens").drop("_tokens")
+    return lookup(formed, best, "_form").drop("_form")

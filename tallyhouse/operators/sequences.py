@@ -9,7 +9,7 @@ from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.hot_keys import HotKeys, find_hot_keys
-from tallyhouse.session import SHUFFLE_PARTITIONS, materialise
+from tallyhouse.session import materialise, shuffle_partitions
 
 _SLICE = "_slice"
 _ROWS_BEFORE = "_rows_before"
@@ -74,7 +74,7 @@ def _scan_in_slices(
     after: list[str],
     position: str | None,
 ) -> DataFrame:
-    slices = int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    slices = shuffle_partitions(df.sparkSession)
     # Range bounds are sampled anew by every plan, so the slices are stored before they are used.
     sliced = materialise(
         df.repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id())

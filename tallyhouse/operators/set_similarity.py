@@ -41,17 +41,20 @@ def link_similar_sets(
     Every link has a Jaccard similarity of at least ``threshold``, which must exceed 0.5. Where
     many records all resemble each other not every pair is listed, but the links always include
     each record's best partner (ties to the smallest id) and connect exactly the records that all
-    pairs would. ``tokens`` holds sorted, distinct tokens; empty sets match nothing.
+    pairs would. ``tokens`` holds sorted, distinct tokens without spaces; empty sets match nothing.
     """
     least = Fraction(str(threshold))
     if not Fraction(1, 2) < least <= 1:
         raise ValueError(f"The threshold must be above 0.5 and at most 1, not {threshold}")
 
-    members = records.select(*named(id=record_id, tokens=tokens)).where(F.size("tokens") > 0)
-    copies = link_to_smallest(members, ["tokens"], "id", "right_id").select(
+    # Sets are grouped as text, which Spark sorts and hashes much faster than arrays.
+    members = records.where(F.size(tokens) > 0).select(
+        *named(id=record_id, text=F.array_join(tokens, " "))
+    )
+    copies = link_to_smallest(members, ["text"], "id", "right_id").select(
         F.col("id").alias("left_id"), "right_id", F.lit(1.0).alias("similarity")
     )
-    distinct_sets = members.groupBy("tokens").agg(F.min("id").alias("id"))
+    distinct_sets = members.groupBy("text").agg(*named(id=F.min("id"), tokens=F.split("text", " ")))
     sets = materialise(_rarest_first(distinct_sets, least))
 
     candidates = _candidates(sets, least, crowded_block_size)
@@ -60,14 +63,14 @@ def link_similar_sets(
         candidates = lookup(candidates, details, f"{side}_id", "inner")
     overlap = F.size(F.array_intersect("left_shared", "right_shared"))
     similarity = overlap / (F.col("left_size") + F.col("right_size") - overlap)
-    similar = candidates.where(_is_enough(overlap, "left_size", "right_size", least))
+    similar = candidates.where(overlap >= _overlap_needed("left_size", "right_size", least))
     return stack([copies, similar.select("left_id", "right_id", similarity.alias("similarity"))])
 
 
-def _is_enough(overlap: Column, size: str, other_size: str, least: Fraction) -> Column:
-    """Whether sets of these sizes reach the threshold with this overlap, in whole numbers."""
+def _overlap_needed(size: str, other_size: str, least: Fraction) -> Column:
+    """How many tokens two sets of these sizes must share to reach the threshold."""
     sizes = F.col(size).cast("long") + F.col(other_size)
-    return overlap.cast("long") * (least.numerator + least.denominator) >= sizes * least.numerator
+    return F.ceil(sizes * least.numerator / (least.numerator + least.denominator))
 
 
 def _rarest_first(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -89,36 +92,38 @@ def _rarest_first(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _signatures(sets: DataFrame, least: Fraction) -> DataFrame:
-    """The blocks of each set, and the overlap it can ``reach`` with a partner first met there.
+    """Each ``opening`` that could be the first tokens which a set has in common with a partner.
 
-    A pair is found from its larger set, so a set ``is_target`` only in blocks from which it can
-    reach a partner of at least its own size.
+    From there their overlap can ``reach`` at most the opening and the ``rest`` after it. A pair is
+    found from its larger set, so a set ``is_target`` only where that is enough for a partner of at
+    least its own size.
     """
     size, shared, spare = F.col("size"), F.col("shared"), F.col("spare")
     is_long = size > _MAX_SIZE_FOR_PAIR_SIGNATURES
-    openers = sets.withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
-    first, second = F.col("first"), F.col("second")
 
-    singles = openers.where(is_long).select(
-        "id",
-        "size",
-        *named(block=F.xxhash64(shared[first]), reach=F.size(shared) - first, is_target=is_long),
-    )
-    pairs = (
-        openers.where(size.between(2, int(_MAX_SIZE_FOR_PAIR_SIGNATURES / least)))
-        .withColumn("second", F.explode(F.sequence(first + 1, spare + 1)))
-        .select(
+    def signed(openers: DataFrame, places: list[str], may_be_target: Column) -> DataFrame:
+        opening = [shared[F.col(place)] for place in places]
+        skipped = F.col(places[-1]) + 1 - len(places)
+        reach = F.size(shared) - skipped
+        return openers.select(
             "id",
             "size",
             *named(
-                block=F.xxhash64(shared[first], shared[second]),
-                reach=F.size(shared) - second + 1,
-                is_target=~is_long,
+                block=F.xxhash64(*opening),
+                opening=F.array(*opening),
+                rest=F.slice(shared, F.col(places[-1]) + 2, size),
+                reach=reach,
+                spare=spare - skipped,
+                is_target=may_be_target & (reach >= _overlap_needed("size", "size", least)),
             ),
         )
+
+    firsts = sets.withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
+    seconds = firsts.where(size.between(2, int(_MAX_SIZE_FOR_PAIR_SIGNATURES / least))).withColumn(
+        "second", F.explode(F.sequence(F.col("first") + 1, spare + 1))
     )
-    reaches_own_size = _is_enough(F.col("reach"), "size", "size", least)
-    return stack([singles, pairs]).withColumn("is_target", F.col("is_target") & reaches_own_size)
+    singles = signed(firsts.where(is_long), ["first"], is_long)
+    return stack([singles, signed(seconds, ["first", "second"], ~is_long)])
 
 
 def _candidates(sets: DataFrame, least: Fraction, crowded_block_size: int) -> DataFrame:
@@ -126,20 +131,23 @@ def _candidates(sets: DataFrame, least: Fraction, crowded_block_size: int) -> Da
     targets = signatures.where("is_target").select(
         "block", *named(right_id="id", right_size="size", right_reach="reach")
     )
-    crowded = targets.groupBy("block").count().where(F.col("count") > crowded_block_size)
+    crowded = (
+        targets.groupBy("block")
+        .agg(*named(targets=F.count("*"), smallest_target=F.min("right_size")))
+        .where(F.col("targets") > crowded_block_size)
+    )
     is_enumerable = F.col("size") <= _largest_enumerable_size(least)
 
     is_smaller = F.struct(*named(size="right_size", id="right_id")) < F.struct("size", "id")
-    in_reach = _is_enough(F.least("reach", "right_reach"), "size", "right_size", least)
+    in_reach = F.least("reach", "right_reach") >= _overlap_needed("size", "right_size", least)
     direct = (
         lookup(signatures, crowded, "block", "left_anti", where=is_enumerable)
         .join(targets, "block")
         .where(is_smaller & in_reach)
         .select(F.col("id").alias("left_id"), "right_id")
     )
-    in_crowds = lookup(signatures.where(is_enumerable), crowded, "block", "left_semi")
-    grouped = _best_per_intersection(sets.join(in_crowds, "id", "left_semi"), least)
-    return stack([direct, grouped]).distinct()
+    crowds = lookup(signatures.where(is_enumerable), crowded, "block", "inner")
+    return stack([direct, _best_per_intersection(crowds, least)]).distinct()
 
 
 def _largest_enumerable_size(least: Fraction) -> int:
@@ -151,7 +159,7 @@ def _largest_enumerable_size(least: Fraction) -> int:
     return next(too_large, _MAX_INTERSECTIONS_PER_SET) - 1
 
 
-def _best_per_intersection(sets: DataFrame, least: Fraction) -> DataFrame:
+def _best_per_intersection(crowds: DataFrame, least: Fraction) -> DataFrame:
     """Pair each set with the smallest set that contains each of its possible intersections.
 
     Given their intersection, two sets are the more similar the smaller they are. So if any set
@@ -163,8 +171,14 @@ def _best_per_intersection(sets: DataFrame, least: Fraction) -> DataFrame:
         return F.concat(chosen, F.transform(growable, lambda some: F.array_append(some, token)))
 
     nothing = F.array(F.array()).cast("array<array<string>>")
-    holders = sets.withColumn("lacking", F.explode(F.aggregate("shared", nothing, with_token)))
-    holders = holders.select("id", "size", F.array_except("shared", "lacking").alias("common"))
+    spare_in_block = F.col("reach") - _overlap_needed("size", "smallest_target", least)
+    common = F.concat_ws(" ", "opening", F.array_except("rest", "lacking"))
+    holders = (
+        crowds.withColumn("spare", F.least("spare", spare_in_block))
+        .where(F.col("spare") >= 0)
+        .withColumn("lacking", F.explode(F.aggregate("rest", nothing, with_token)))
+        .select("id", "size", *named(common=common, overlap=F.col("reach") - F.size("lacking")))
+    )
     smallest = (
         holders.groupBy("common")
         .agg(F.min(F.struct(*named(right_size="size", right_id="id"))).alias("best"))
@@ -173,6 +187,6 @@ def _best_per_intersection(sets: DataFrame, least: Fraction) -> DataFrame:
     return (
         lookup(holders, smallest, "common", "inner")
         .where(F.col("id") != F.col("right_id"))
-        .where(_is_enough(F.size("common"), "size", "right_size", least))
+        .where(F.col("overlap") >= _overlap_needed("size", "right_size", least))
         .select(F.col("id").alias("left_id"), "right_id")
     )

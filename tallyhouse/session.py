@@ -66,6 +66,11 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.conf.get("spark.master")) is not None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names.
 
