@@ -7,7 +7,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.gold import dimensions, incremental
+from tallyhouse.gold import dimensions, incremental, lookups
 from tallyhouse.operators.frames import stack_labelled
 from tallyhouse.plans.warehouse import Options, Warehouse
 from tallyhouse.silver import clickstream, customers, inventory, sales, sellers
@@ -36,7 +36,7 @@ def dim_date_coverage(
 
 def dim_lookups(spark: SparkSession, source_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Conform the small dimensions, from stores and promotions to movement types."""
-    return Warehouse(spark, source_dir, **options).refresh(dimensions.dim_lookups)
+    return Warehouse(spark, source_dir, **options).refresh(lookups.dim_lookups)
 
 
 def dim_product_history(

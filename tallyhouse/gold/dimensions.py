@@ -1,11 +1,9 @@
-"""The conformed dimensions. Every key is the hash of a natural code."""
-
-from typing import NamedTuple
+"""The date, product, customer and seller dimensions. Every key is the hash of a natural code."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import first_match, named
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.keys import surrogate_key, surrogate_keys
 from tallyhouse.functions.times import phase_name
 from tallyhouse.operators.history import scd2
@@ -15,28 +13,6 @@ from tallyhouse.policy import Policy
 from tallyhouse.silver import catalogue, customers, sellers
 
 
-class Lookup(NamedTuple):
-    """A small dimension: the code sets it is made of, and what their ``parent_code`` means."""
-
-    code_sets: tuple[str, ...]
-    parent: str | None = None
-
-
-LOOKUPS = {
-    "dim_store": Lookup(("STORE",), "region"),
-    "dim_warehouse": Lookup(("WAREHOUSE",), "region"),
-    "dim_promotion": Lookup(("PROMOTION",), "promotion_type"),
-    "dim_channel": Lookup(("CHANNEL",), "channel_group"),
-    "dim_payment_method": Lookup(("PAYMENT_METHOD",), "payment_system"),
-    "dim_delivery_method": Lookup(("DELIVERY_METHOD",)),
-    "dim_listing_condition": Lookup(("CONDITION",)),
-    "dim_return_reason": Lookup(("RETURN_REASON",), "fault"),
-    "dim_step": Lookup(("STEP",), "funnel_stage"),
-    "dim_seller_risk_tier": Lookup(("RISK_TIER",)),
-    "dim_movement_type": Lookup(("STORE_MOVEMENT", "WAREHOUSE_MOVEMENT")),
-}
-
-
 @gold_table(reads=[], grain=["date_iso"])
 def dim_date(spark: SparkSession, policy: Policy) -> DataFrame:
     """Every day of the reporting year. It serves each role that a date plays in a fact."""
@@ -60,43 +36,6 @@ def dim_date(spark: SparkSession, policy: Policy) -> DataFrame:
     )
 
 
-@gold_table(reads=[catalogue.code_lists], grain=["code_set", "code"])
-def dim_lookups(codes: DataFrame) -> DataFrame:
-    """The members of all :data:`LOOKUPS` in one table.
-
-    Where a dimension joins the lists of several systems, the key includes the list's name, so
-    that equal codes stay apart.
-    """
-    code_set = F.col("code_set")
-    names = ((code_set.isin(*lookup.code_sets), name) for name, lookup in LOOKUPS.items())
-    joined_sets = [name for sets, _ in LOOKUPS.values() if len(sets) > 1 for name in sets]
-    key = F.when(code_set.isin(*joined_sets), surrogate_key("code_set", "code"))
-    return codes.select(
-        "code_set",
-        "code",
-        *named(dimension_name=first_match(names), member_key=key.otherwise(surrogate_key("code"))),
-        "canonical_code",
-        "code_name",
-        "parent_code",
-        "sla_min_days",
-        "sla_max_days",
-    ).dropna(subset="dimension_name")
-
-
-def lookup_dimension(lookups: DataFrame, name: str) -> DataFrame:
-    """One of :data:`LOOKUPS` as a dimension of its own, with the key name that facts use."""
-    subject, parent = name.removeprefix("dim_"), LOOKUPS[name].parent
-    return lookups.where(F.col("dimension_name") == name).select(
-        F.col("member_key").alias(f"{subject}_key"),
-        "code_set",
-        "code",
-        "canonical_code",
-        F.col("code_name").alias(f"{subject}_name"),
-        *([F.col("parent_code").alias(parent)] if parent else []),
-        *(["sla_min_days", "sla_max_days"] if name == "dim_delivery_method" else []),
-    )
-
-
 @gold_table(reads=[catalogue.product_changes, catalogue.code_lists], grain=["sku", "version_no"])
 def dim_product(changes: DataFrame, codes: DataFrame) -> DataFrame:
     """Type 2: each version of a product, with its cost and three-level category.

@@ -4,14 +4,14 @@ from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.gold import dimensions, engagement_facts, inventory_facts, sales_facts
+from tallyhouse.gold import dimensions, engagement_facts, inventory_facts, lookups, sales_facts
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.plans.tables import Table
 from tallyhouse.plans.warehouse import Warehouse
 
 DIMENSIONS = (
     dimensions.dim_date,
-    dimensions.dim_lookups,
+    lookups.dim_lookups,
     dimensions.dim_product,
     dimensions.dim_customer,
     dimensions.dim_seller,

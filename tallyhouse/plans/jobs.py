@@ -10,6 +10,7 @@ from tallyhouse.plans.full_run import GOLD_TABLES, headline_figures, run_stages
 from tallyhouse.plans.tables import GovernedTable
 from tallyhouse.plans.warehouse import Options, Warehouse
 from tallyhouse.quality.anomalies import correct_tables
+from tallyhouse.quality.coverage import star_key_coverage
 from tallyhouse.quality.validation import validate
 
 
@@ -72,3 +73,13 @@ def gold_validation_suite(
     warehouse.require(GOLD_TABLES)
     publish_views(warehouse)
     return validate(warehouse).drop("check_name")
+
+
+def gold_key_coverage(
+    spark: SparkSession, source_dir: str, **options: Unpack[Options]
+) -> DataFrame:
+    """For every dimension key of every stored fact, count the rows that find no member."""
+    warehouse = Warehouse(spark, source_dir, **options)
+    warehouse.require(STAR)
+    report = warehouse.save_report("key_coverage", star_key_coverage(warehouse))
+    return report.orderBy("fact", "key_column")

@@ -1,5 +1,6 @@
 """One job's view of the warehouse."""
 
+import logging
 import threading
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
@@ -19,6 +20,8 @@ from tallyhouse.session import apply_defaults, scratch_folder, side_by_side
 from tallyhouse.sources.extracts import LINEAGE_COLUMNS, read_extract
 from tallyhouse.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 MONTH_PARTITION = "partition_month"
 
 
@@ -110,6 +113,7 @@ class Warehouse:
             partition_by = [MONTH_PARTITION]
         audit = partial(self._audit, table, expected_rows)
         self.provide(table, self.store.replace(table.path, rows, partition_by, audit))
+        log.info("Replaced %s", table.path)
         return self[table]
 
     def refresh_all(

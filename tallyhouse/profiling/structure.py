@@ -88,8 +88,9 @@ def discover_foreign_keys(
 ) -> DataFrame:
     """Propose foreign keys from column names, confirm them by their values and give cardinality."""
     warehouse = Warehouse(spark, source_dir, **options)
-    tables = {name: warehouse[table] for name, table in _SOURCES.items()}
-    row_keys = {name: table.grain for name, table in _SOURCES.items()}
+    feeds = [table for table in bronze.SOURCES if table is not bronze.ref_codes]
+    tables = {table.name: warehouse[table] for table in feeds}
+    row_keys = {table.name: table.grain for table in feeds}
     proposals = profiles.propose_foreign_keys(tables, PARENT_KEYS, KEY_SYNONYMS)
     return profiles.confirm_foreign_keys(tables, proposals, row_keys)
 

@@ -25,7 +25,7 @@ def _with_dependencies(name: str) -> dict[str, str]:
 
 
 def has_reference_sql(name: str) -> bool:
-    """Whether SQL can state this job's result; it cannot for estimates and learned scores."""
+    """Whether a job has a statement. Estimates and learned scores, for one, cannot."""
     return name in _files()
 
 

@@ -33,6 +33,12 @@ def movement_code_set() -> Column:
     return F.concat("node_type", F.lit("_MOVEMENT"))
 
 
+def direction(movement_type: str) -> Column:
+    """1 for a canonical type that brings stock in, -1 for one that takes it out, else null."""
+    kind = F.col(movement_type)
+    return first_match([(kind.isin(*STOCK_IN), 1), (kind.isin(*STOCK_OUT), -1)])
+
+
 def is_unreferenced_pick() -> Column:
     """Whether stock was picked without saying for which order."""
     return (F.col("movement_type") == "PICK") & is_blank("reference_number")
@@ -145,8 +151,7 @@ def warehouse_inventory(snapshots: DataFrame) -> DataFrame:
 
 def sign_movements(movements: DataFrame, codes: DataFrame) -> DataFrame:
     """Give movements their date, their canonical type and the change in stock that it means."""
-    kind, quantity = F.col("movement_type"), F.col("quantity")
-    delta = first_match([(kind.isin(*STOCK_IN), quantity), (kind.isin(*STOCK_OUT), -quantity)])
+    delta = direction("movement_type") * F.col("quantity")
     return (
         movements.withColumn("source_code", tidy_code("movement_type"))
         .transform(normalise_codes, "movement_type", codes, movement_code_set())

@@ -12,7 +12,8 @@ from tallyhouse.functions.text import is_blank, or_unknown
 from tallyhouse.operators.frames import stack, stack_labelled
 from tallyhouse.operators.governance import CERTAINTY, apply_rules
 from tallyhouse.silver import fulfilment, inventory, sales
-from tallyhouse.silver.clickstream import any_event, in_shop_session, is_event
+from tallyhouse.silver.clickstream import in_shop_session, is_event
+from tallyhouse.streaming.repeats import first_arrivals
 from tallyhouse.streaming.runner import StreamingJob, StreamOptions
 
 
@@ -24,20 +25,15 @@ def stream_inventory_ledger(
     with StreamingJob("inventory_ledger", spark, source_dir, **options) as job:
         ledger = bronze.inventory_movements
         job.append("bronze", job.read_with_lineage(ledger))
-        once = job.read(ledger).dropDuplicates(list(ledger.grain))
-        movements = inventory.sign_movements(once, job.warehouse[bronze.ref_codes])
-        totals = (
-            movements.withColumn("sku", or_unknown("sku"))
-            .groupBy(*keys)
-            .agg(
-                *named(
-                    movement_count=F.count("*"),
-                    net_quantity=or_zero(F.sum("quantity_delta")),
-                    unreferenced_picks=F.count_if(inventory.is_unreferenced_pick()),
-                )
-            )
-        )
-        table = job.upsert("daily_totals", totals, keys)
+        movements = inventory.sign_movements(job.read(ledger), job.warehouse[bronze.ref_codes])
+        shares = {
+            "movement_count": F.lit(1).cast("long"),
+            "net_quantity": or_zero("quantity_delta"),
+            "unreferenced_picks": is_true(inventory.is_unreferenced_pick()).cast("long"),
+        }
+        entries = movements.withColumns({"sku": or_unknown("sku"), **shares})
+        once = first_arrivals(entries.select("movement_id", *keys, *shares)).drop("movement_id")
+        table = job.upsert("daily_totals", once, keys, dict.fromkeys(shares, F.sum))
     return table.read()
 
 
@@ -78,21 +74,27 @@ def stream_abandoned_carts(
 ) -> DataFrame:
     """Keep the list of sessions that filled a cart and have not purchased, however late they do."""
     with StreamingJob("abandoned_carts", spark, source_dir, **options) as job:
+        kinds = job.policy.events
         events = job.read(bronze.web_events).where(in_shop_session())
-        is_cart = is_true(is_event(*job.policy.events.cart))
-        # Only cart events are counted, so only their ids need to be remembered.
-        once = stack([events.where(is_cart).dropDuplicates(["event_id"]), events.where(~is_cart)])
-        sessions = once.groupBy("session_id").agg(
-            *named(
-                first_cart_ts=F.min(F.when(is_cart, F.col("event_ts"))),
-                last_event_ts=F.max("event_ts"),
-                cart_events=F.count_if(is_cart),
-                reached_checkout=any_event(*job.policy.events.checkout),
-                has_purchase=any_event(*job.policy.events.purchase),
-            )
+        events = events.select("session_id", "event_id", "event_type_code", "event_ts")
+        is_cart = is_true(is_event(*kinds.cart))
+        # Only cart events are counted, so repeats of the others do no harm.
+        once = stack([first_arrivals(events.where(is_cart)), events.where(~is_cart)])
+        traits = {
+            "first_cart_ts": (F.min, F.when(is_cart, F.col("event_ts"))),
+            "last_event_ts": (F.max, F.col("event_ts")),
+            "cart_events": (F.sum, is_cart.cast("long")),
+            "reached_checkout": (F.bool_or, is_true(is_event(*kinds.checkout))),
+            "has_purchase": (F.bool_or, is_true(is_event(*kinds.purchase))),
+        }
+        table = job.upsert(
+            "sessions",
+            once.select("session_id", *(share.alias(name) for name, (_, share) in traits.items())),
+            ["session_id"],
+            {name: combine for name, (combine, _) in traits.items()},
         )
-        table = job.upsert("carts", sessions.where(F.col("cart_events") > 0), ["session_id"])
-    return table.read().where(~F.col("has_purchase")).drop("has_purchase")
+    is_abandoned = (F.col("cart_events") > 0) & ~F.col("has_purchase")
+    return table.read().where(is_abandoned).drop("has_purchase")
 
 
 def stream_daily_revenue(

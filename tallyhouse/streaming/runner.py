@@ -13,7 +13,7 @@ from tallyhouse.plans.warehouse import Options, Warehouse
 from tallyhouse.session import SHUFFLE_PARTITIONS, apply_defaults, is_local
 from tallyhouse.sources.extracts import stream_extract, with_lineage
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming.upserts import UpsertTable
+from tallyhouse.streaming.upserts import Combiners, UpsertTable
 
 STREAMING_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -92,18 +92,23 @@ class StreamingJob:
         """As :meth:`read`, with the time of the micro-batch and the file of each row."""
         return with_lineage(self.read(source), F.current_timestamp())
 
-    def table(self, name: str, like: DataFrame, keys: Sequence[str]) -> UpsertTable:
+    def table(
+        self, name: str, like: DataFrame, keys: Sequence[str], combiners: Combiners | None = None
+    ) -> UpsertTable:
         """A table of this job with the columns of ``like``."""
-        return UpsertTable(TableStore(self.warehouse.spark, self._folder), name, like.schema, keys)
+        store = TableStore(self.warehouse.spark, self._folder)
+        return UpsertTable(store, name, like.schema, keys, combiners)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append a stream to a Parquet folder, each row exactly once."""
         path = f"{self._folder}/{name}"
         self._start(name, rows.writeStream.format("parquet").option("path", path))
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> UpsertTable:
-        """Keep a table equal to a streaming aggregate."""
-        table = self.table(name, rows, keys)
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], combiners: Combiners | None = None
+    ) -> UpsertTable:
+        """Keep a table equal to a streaming aggregate, or to the ``combiners`` of a stream."""
+        table = self.table(name, rows, keys, combiners)
         self.on_updates(name, rows, table.upsert)
         return table
 

@@ -1,13 +1,12 @@
 """A stored table that micro-batches upsert into without rewriting it each time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import literal_rows, stack
+from tallyhouse.operators.frames import literal_rows, stack_labelled
 from tallyhouse.operators.history import latest_per_key
 from tallyhouse.sources import files
 from tallyhouse.sources.store import TableStore
@@ -15,24 +14,29 @@ from tallyhouse.sources.store import TableStore
 _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
 
+Combiners = Mapping[str, Callable[[str], Column]]
+
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Each batch stores just the rows that it changed, and reading takes the latest per key.
+    """Each batch stores rows for just the keys that it touched, and reading merges them.
 
-    Every ``compact_every`` batches the changes are folded into a snapshot, which bounds the cost
-    of reading. A batch that is replayed after a failure replaces its own earlier changes.
+    A key's latest row wins, unless ``combiners`` names an aggregate, such as ``sum`` or ``min``,
+    for each other column. Every ``compact_every`` batches the changes are folded into a snapshot,
+    which bounds the cost of reading. A batch that is replayed replaces its own earlier changes.
     """
 
     store: TableStore
     name: str
     schema: StructType
     keys: Sequence[str]
+    combiners: Combiners | None = None
     compact_every: int = 20
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, one per key, and return them as stored."""
-        stored = self.store.replace(self._part(_CHANGES, batch_id), rows)
+        """Store a batch, which needs ``combiners`` if it has several rows per key."""
+        changes = self._combined(rows) if self.combiners else rows
+        stored = self.store.replace(self._part(_CHANGES, batch_id), changes)
         if (batch_id + 1) % self.compact_every == 0:
             self.store.replace(self._part(_SNAPSHOTS, batch_id), self.read())
         return stored
@@ -48,8 +52,14 @@ class UpsertTable:
         ]
         if len(parts) <= 1:
             return parts[0] if parts else literal_rows(self.store.spark, [], self.schema.toDDL())
-        revisions = stack(part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts))
-        return latest_per_key(revisions, self.keys, ["_age"]).select(*self.schema.names)
+        revisions = stack_labelled(dict(enumerate(parts)), "_revision")
+        if self.combiners:
+            return self._combined(revisions)
+        return latest_per_key(revisions, self.keys, ["_revision"]).select(*self.schema.names)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        merged = (combine(name).alias(name) for name, combine in self.combiners.items())
+        return rows.groupBy(*self.keys).agg(*merged)
 
     def _part(self, kind: str, batch_id: int) -> str:
         return f"{self.name}/{kind}/{batch_id:09d}"

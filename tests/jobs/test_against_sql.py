@@ -49,8 +49,15 @@ def comparisons(request, spark, sources):
     pool.shutdown(cancel_futures=True)
 
 
-def test_only_estimates_and_learned_scores_lack_sql():
-    assert all(name.startswith(("approx_", "learn_")) for name in JOBS.keys() - EXACT_JOBS)
+def test_the_jobs_without_sql_are_those_with_tests_of_their_own():
+    assert JOBS.keys() - EXACT_JOBS == {
+        "approx_campaign_reach",
+        "approx_delivery_percentiles",
+        "approx_key_profile",
+        "gold_key_coverage",
+        "learn_cart_abandonment",
+        "learn_late_delivery_risk",
+    }
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)

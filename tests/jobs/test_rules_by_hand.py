@@ -9,8 +9,8 @@ import pytest
 from tallyhouse.analysis.revenue import revenue_waterfall
 from tallyhouse.analysis.stock import store_snapshot_outages
 from tallyhouse.gold.dimension_jobs import dim_lookups
-from tallyhouse.gold.dimensions import lookup_dimension
 from tallyhouse.gold.fact_jobs import fact_store_sale_line
+from tallyhouse.gold.lookups import dim_store
 from tallyhouse.marts import jobs as kpis
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.policy import DEFAULT_POLICY
@@ -261,6 +261,6 @@ def test_trust_tiers_include_their_bounds(spark):
 
 def test_a_fact_reaches_its_dimension_without_a_lookup(spark, extracts):
     source = extracts(pos_transactions=[dict(store_id="S1", txn_lines=[dict(sku="A")])])
-    stores = lookup_dimension(dim_lookups(spark, source), "dim_store")
+    stores = dim_store(dim_lookups(spark, source))
     lines = fact_store_sale_line(spark, source)
     assert rows(lines.join(stores, "store_key"), "region") == [("WEST",)]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyhouse.job_index import JOBS
 from tallyhouse.operators.frames import literal_rows
@@ -128,12 +129,20 @@ def test_a_late_first_event_moves_an_attribution_to_another_visitor(after_arriva
     assert (first[0], revised[0]) == (1, 2)
 
 
-def test_upserts_survive_compaction_and_replay(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("combiners", "before_the_fourth", "at_the_end"),
+    [(None, [0, 1, 2, 2], [3, 4, 2, 4]), ({"value": F.sum}, [0, 1, 2, 3], [3, 5, 2, 10])],
+    ids=["latest wins", "summed"],
+)
+def test_upserts_survive_compaction_and_replay(
+    spark, tmp_path, combiners, before_the_fourth, at_the_end
+):
     def batch(number):
-        return literal_rows(spark, [(number % 3, number), (9, number)], "key int, value int")
+        return literal_rows(spark, [(number % 3, number), (3, number)], "key int, value bigint")
 
-    table = UpsertTable(TableStore(spark, str(tmp_path)), "t", batch(0).schema, ["key"], 2)
-    for number in (0, 1, 1, 2, 3, 4):
+    store = TableStore(spark, str(tmp_path))
+    table = UpsertTable(store, "t", batch(0).schema, ["key"], combiners, compact_every=2)
+    for number in (0, 0, 1, 1, 2, 3, 4):
         table.upsert(batch(number), number)
-    assert rows(table.read()) == [(0, 3), (1, 4), (2, 2), (9, 4)]
-    assert rows(table.read(before_batch=3)) == [(0, 0), (1, 1), (2, 2), (9, 2)]
+    assert rows(table.read()) == list(enumerate(at_the_end))
+    assert rows(table.read(before_batch=3)) == list(enumerate(before_the_fourth))

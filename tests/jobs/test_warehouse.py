@@ -1,6 +1,7 @@
 """Whole loads: resuming, rerunning, refusing bad data and checks that can really fail."""
 
 import json
+from collections import defaultdict
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bronze import tables as bronze
 from tallyhouse.errors import CertaintyError, GrainError, ParityError
-from tallyhouse.gold import dimension_jobs, dimensions, incremental, inventory_facts, sales_facts
-from tallyhouse.gold.star import STAR, rebuild_facts
+from tallyhouse.gold import dimensions, incremental, inventory_facts, lookups, sales_facts
+from tallyhouse.gold.star import FACTS, STAR, rebuild_facts
 from tallyhouse.job_index import JOBS
 from tallyhouse.marts import finance, stock
 from tallyhouse.marts.publish import VIEWS, publish_views
@@ -22,7 +23,7 @@ from tallyhouse.quality.anomalies import GOVERNED
 from tallyhouse.reference_sql import reference_sql
 from tallyhouse.silver import customers, sales, sellers
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, at, by_key, rows, write_extracts
+from tests.support import assert_matches_sql, at, by_key, data_dir, rows, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -172,10 +173,40 @@ def test_a_fact_that_loses_rows_or_breaks_its_grain_is_not_published(loaded):
 
 
 def test_movements_find_their_type_in_the_dimension(loaded):
-    types = dimensions.lookup_dimension(loaded[dimensions.dim_lookups], "dim_movement_type")
-    typed = loaded[inventory_facts.fact_inventory_transaction].join(types, "movement_type_key")
-    found = typed.select("node_type", "code", "movement_type").distinct()
-    assert rows(found) == [("STORE", "PICK", "PICK"), ("WAREHOUSE", "PCK", "PICK")]
+    movements = loaded[inventory_facts.fact_inventory_transaction]
+    used = loaded[lookups.dim_movement_type].join(movements, "movement_type_key", "left_semi")
+    assert rows(used, "node_type", "code", "movement_type", "direction") == [
+        ("STORE", "PICK", "PICK", -1),
+        ("WAREHOUSE", "PCK", "PICK", -1),
+    ]
+
+
+def test_the_small_dimensions_share_out_all_members(spark):
+    warehouse = Warehouse(spark, data_dir("sf0.001"))
+    sizes = warehouse.count_rows(lookups.SMALL_DIMENSIONS)
+    assert min(sizes.values()) > 0
+    assert sum(sizes.values()) == warehouse[lookups.dim_lookups].count()
+
+
+def test_key_coverage_equals_a_count_by_hand(spark, load, loaded):
+    members = defaultdict(set)
+    for dimension, key in rows(loaded[lookups.dim_lookups], "dimension_name", "member_key"):
+        members[f"{dimension.removeprefix('dim_')}_key"].add(key)
+    for subject in ("date", "product", "customer", "seller"):
+        stored = loaded.store.read(f"gold/dim_{subject}")
+        members[f"{subject}_key"] = {key for (key,) in rows(stored, f"{subject}_key")}
+    members["node_key"] = members["store_key"] | members["warehouse_key"]
+
+    expected = []
+    for fact in FACTS:
+        for column, values in loaded[fact].toArrow().to_pydict().items():
+            if column.endswith("_key"):
+                known = members["date_key" if column.endswith("date_key") else column]
+                orphans = [value for value in values if value and value not in known]
+                counts = len(values), values.count(None), len(orphans), len(set(orphans))
+                expected.append((fact.name, column, *counts))
+    source, root = load[0]
+    assert rows(JOBS["gold_key_coverage"](spark, source, warehouse_dir=root)) == sorted(expected)
 
 
 @pytest.mark.parametrize("label", ["metric_certainty_level", "is_confirmed_transaction"])
@@ -212,7 +243,7 @@ def test_seller_batches_can_come_in_any_order_and_keep_stored_scores(spark, load
 
 def test_batches_merge_into_the_customers_of_a_full_load(spark, load):
     source, root = load[0]
-    merged = dimension_jobs.dim_customer_history_merge(spark, source, warehouse_dir=root)
+    merged = JOBS["dim_customer_history_merge"](spark, source, warehouse_dir=root)
     assert_matches_sql(merged, reference_sql("dim_customer_history_merge"), source)
 
 

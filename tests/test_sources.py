@@ -6,7 +6,10 @@ import pytest
 
 from tallyhouse.bronze import tables as bronze
 from tallyhouse.bronze.text_landing import land_text_export
+from tallyhouse.bronze.transfer import transfer_table
 from tallyhouse.cli import main
+from tallyhouse.errors import ParityError
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import CHECKPOINT_DIR, materialise, shared_folder
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.sources.jdbc import embedded_database, read_table, write_table
@@ -85,6 +88,21 @@ def test_rows_return_from_a_database_unchanged_at_any_chunk_size(spark, extracts
             assert rows(received) == rows(sent)
 
 
+def test_rows_inserted_twice_are_noticed_and_sent_again(spark, extracts, monkeypatch):
+    warehouse = Warehouse(spark, extracts(inventory_movements=[dict(sku="A"), dict(sku="B")]))
+    doubled = iter([True, True, False])
+
+    def write_unreliably(df, *target):
+        write_table(df.union(df) if next(doubled) else df, *target)
+
+    monkeypatch.setattr("tallyhouse.sources.jdbc.write_table", write_unreliably)
+    with embedded_database(spark) as database:
+        with pytest.raises(ParityError):
+            transfer_table(warehouse, bronze.inventory_movements, database, 10, retries=0)
+        extracted = transfer_table(warehouse, bronze.inventory_movements, database, 10)
+    assert rows(extracted, "sku") == [("A",), ("B",)]
+
+
 def test_malformed_csv_records_are_quarantined_with_their_text(store, tmp_path):
     # The last two records are deliberately corrupted for the test.
     records = [
