@@ -14,6 +14,8 @@ MAX_GROUP_ROWS_SETTING = "spark.tallyhouse.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
 _PROBED_ROWS_PER_HOT_KEY = 200
+# Up to this many hot keys are kept as a list. More are stored as a table.
+_MAX_KEYS_TO_LIST = 20
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -39,7 +41,8 @@ class HotKeys:
         """Put every row through exactly one of two plans that give the same columns."""
         if self.values is None:
             return ordinary(df)
-        return ordinary(self.ordinary_rows(df)).unionByName(hot(self.hot_rows(df)))
+        stored = materialise(df)
+        return ordinary(self.ordinary_rows(stored)).unionByName(hot(self.hot_rows(stored)))
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> HotKeys:
@@ -53,4 +56,9 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], max_rows: int | None = Non
     fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / limit)
     probed = df.select(*keys).where(all_present(keys)).sample(fraction=fraction, seed=0)
     hot = probed.groupBy(*keys).count().where(F.col("count") > limit * fraction).drop("count")
-    return HotKeys(keys, None if hot.isEmpty() else materialise(hot))
+    listed = hot.limit(_MAX_KEYS_TO_LIST + 1).toArrow()
+    if listed.num_rows == 0:
+        return HotKeys(keys, None)
+    if listed.num_rows > _MAX_KEYS_TO_LIST:
+        return HotKeys(keys, materialise(hot))
+    return HotKeys(keys, df.sparkSession.createDataFrame(listed, hot.schema))

@@ -35,14 +35,17 @@ def with_neighbours(
     are cut into equal ranges of ``order`` that are scanned in parallel and then stitched together.
     """
     before, after = before or {}, after or {}
-    hot_keys = hot_keys or find_hot_keys(df, keys)
     wanted = (keys, order, list(before), list(after), position)
-    scanned = hot_keys.route(
-        df.where(all_present(keys)).withColumns({**before, **after}),
-        ordinary=lambda rows: _scan(rows, *wanted),
-        hot=lambda rows: _scan_in_slices(rows, *wanted),
+    has_key = all_present(keys)
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.where(has_key).withColumns({**before, **after})
+
+    return (hot_keys or find_hot_keys(df, keys)).route(
+        df,
+        ordinary=lambda rows: stack([_scan(grouped(rows), *wanted), rows.where(~has_key)]),
+        hot=lambda rows: _scan_in_slices(grouped(rows), *wanted),
     )
-    return stack([scanned, df.where(~all_present(keys))])
 
 
 def _nearest(window: WindowSpec, before: list[str], after: list[str]) -> dict[str, Column]:

@@ -16,7 +16,8 @@ from tallyhouse.operators.hot_keys import find_hot_keys
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sequences import with_neighbours
 
-MAX_VERSIONS_TO_COMPARE = 100
+# Testing this many intervals costs a row about as much as being shuffled and sorted would.
+MAX_VERSIONS_TO_COMPARE = 1000
 
 _MICROSECOND = timedelta(microseconds=1)
 

@@ -16,7 +16,7 @@ from tallyhouse.gold.star import FACTS, STAR, rebuild_facts
 from tallyhouse.job_index import JOBS
 from tallyhouse.marts import finance, stock
 from tallyhouse.marts.publish import VIEWS, publish_views
-from tallyhouse.plans.full_run import STAGES, run_stages
+from tallyhouse.plans.full_run import run_stages
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import validation
 from tallyhouse.quality.anomalies import GOVERNED
@@ -25,6 +25,33 @@ from tallyhouse.silver import customers, sales, sellers
 from tests.odd_rows import odd_tables
 from tests.support import assert_matches_sql, at, by_key, data_dir, rows, write_extracts
 
+# The views whose figures each scorecard shows, and the columns that it names differently.
+SCORECARDS = {
+    "kpi_revenue_by_channel_phase": "gsv ncr confirmed_gmv",
+    "kpi_revenue_leakage": "revenue_leakage",
+    "kpi_margin_by_channel": "gross_margin_by_channel net_margin_after_fulfilment",
+    "kpi_estimated_classified_gmv": "estimated_classified_gmv",
+    "kpi_campaign_incremental_revenue": "campaign_incremental_revenue",
+    "kpi_available_to_promise": "atp_sku_loc_date",
+    "kpi_stockout_and_oversell": "stockout_rate oversell_count",
+    "kpi_inventory_accuracy": "inventory_accuracy_rate",
+    "kpi_returns": "return_to_restock_cycle_time open_box_conversion_rate boris_count",
+    "kpi_cart_and_checkout": "cart_abandonment_rate checkout_conversion_rate",
+    "kpi_browse_online_buy_in_store": "browse_online_buy_in_store_rate",
+    "kpi_browse_then_contact_seller": "browse_online_contact_classified_rate",
+    "kpi_fulfilment": "bopis_pickup_readiness_time on_time_delivery_rate payment_failure_rate",
+    "kpi_classified_health": "active_listing_count listing_contact_rate relisting_rate "
+    "duplicate_listing_inflation_factor validated_report_rate",
+    "kpi_seller_risk_distribution": "seller_risk_score_distribution",
+}
+SCORECARD_NAMES = {
+    "confirmed_gmv": "ncr",
+    "gross_margin_numerator": "margin_numerator",
+    "net_margin_numerator": "margin_numerator",
+    "active_listing_denominator": "active_listings",
+    "listing_denominator": "total_listings",
+}
+
 
 @pytest.fixture(scope="module")
 def load(spark, tmp_path_factory):
@@ -38,7 +65,7 @@ def load(spark, tmp_path_factory):
 @pytest.fixture
 def loaded(spark, load) -> Warehouse:
     warehouse = Warehouse(spark, *load[0])
-    warehouse.attach(table for stage in STAGES for table in stage.stores)
+    assert warehouse.attach([*GOVERNED, *STAR, *VIEWS]) == []
     publish_views(warehouse)
     return warehouse
 
@@ -74,57 +101,16 @@ def test_correcting_corrected_silver_changes_nothing(loaded):
 
 
 @pytest.mark.parametrize("view", VIEWS, ids=lambda view: view.name)
-def test_a_published_view_holds_the_figures_of_its_scorecard(spark, loaded, view):
-    overall, by_channel = "channel = 'ALL'", "channel <> 'ALL'"
-    scorecard, condition, renamed = {
-        "vw_gsv": ("revenue_by_channel_phase", by_channel, None),
-        "vw_ncr": ("revenue_by_channel_phase", by_channel, None),
-        "vw_confirmed_gmv": ("revenue_by_channel_phase", overall, "ncr AS confirmed_gmv"),
-        "vw_revenue_leakage": ("revenue_leakage", None, None),
-        "vw_gross_margin_by_channel": (
-            "margin_by_channel",
-            by_channel,
-            "margin_numerator AS gross_margin_numerator",
-        ),
-        "vw_net_margin_after_fulfilment": (
-            "margin_by_channel",
-            overall,
-            "margin_numerator AS net_margin_numerator",
-        ),
-        "vw_estimated_classified_gmv": ("estimated_classified_gmv", None, None),
-        "vw_campaign_incremental_revenue": ("campaign_incremental_revenue", None, None),
-        "vw_atp_sku_loc_date": ("available_to_promise", None, None),
-        "vw_stockout_rate": ("stockout_and_oversell", None, None),
-        "vw_oversell_count": ("stockout_and_oversell", None, None),
-        "vw_inventory_accuracy_rate": ("inventory_accuracy", None, None),
-        "vw_return_to_restock_cycle_time": ("returns", None, None),
-        "vw_open_box_conversion_rate": ("returns", None, None),
-        "vw_boris_count": ("returns", None, None),
-        "vw_cart_abandonment_rate": ("cart_and_checkout", None, None),
-        "vw_checkout_conversion_rate": ("cart_and_checkout", None, None),
-        "vw_browse_online_buy_in_store_rate": ("browse_online_buy_in_store", None, None),
-        "vw_browse_online_contact_classified_rate": ("browse_then_contact_seller", None, None),
-        "vw_bopis_pickup_readiness_time": ("fulfilment", None, None),
-        "vw_on_time_delivery_rate": ("fulfilment", None, None),
-        "vw_payment_failure_rate": ("fulfilment", None, None),
-        "vw_active_listing_count": ("classified_health", None, None),
-        "vw_listing_contact_rate": (
-            "classified_health",
-            None,
-            "active_listings AS active_listing_denominator",
-        ),
-        "vw_relisting_rate": ("classified_health", None, "total_listings AS listing_denominator"),
-        "vw_duplicate_listing_inflation_factor": ("classified_health", None, None),
-        "vw_seller_risk_score_distribution": ("seller_risk_distribution", None, None),
-        "vw_validated_report_rate": ("classified_health", None, None),
-    }[view.name]
-    figures = spark.table(view.name).drop("metric_certainty_level")
-    sql = f"""
-        SELECT {", ".join(figures.columns)}
-        FROM (SELECT *, {renamed or 0} FROM ({reference_sql(f"kpi_{scorecard}")}))
-        WHERE {condition or "true"}
-    """
-    assert_matches_sql(figures, sql, loaded.source_dir)
+def test_a_stored_view_holds_the_figures_of_its_scorecard(spark, load, view):
+    name = view.name.removeprefix("vw_")
+    (scorecard,) = (scorecard for scorecard, names in SCORECARDS.items() if name in names.split())
+    warehouse = Warehouse(spark, *load[0])
+    figures = warehouse.store.read(view.path).drop("metric_certainty_level")
+    columns = ", ".join(f"{SCORECARD_NAMES.get(c, c)} AS {c}" for c in figures.columns)
+    sql = f"SELECT {columns} FROM ({reference_sql(scorecard)})"
+    if "channel" in scorecard:
+        sql += " WHERE channel <> 'ALL'" if "channel" in columns else " WHERE channel = 'ALL'"
+    assert_matches_sql(figures, sql, warehouse.source_dir)
 
 
 def test_every_check_fails_on_the_fault_it_is_for(spark, loaded):

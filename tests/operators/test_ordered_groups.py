@@ -35,6 +35,7 @@ def test_only_large_non_null_groups_are_hot(spark):
     frame = spark.range(900_000).withColumn("key", key)
     assert rows(find_hot_keys(frame, ["key"]).values) == [(-1,)]
     assert find_hot_keys(frame.where("key >= 0"), ["key"]).values is None
+    assert find_hot_keys(frame, ["key"], max_rows=200).values.count() == 1001
 
 
 def test_neighbours_and_positions(spark, either_plan):
@@ -143,6 +144,22 @@ def test_point_in_time_join_with_short_and_long_histories(spark, either_plan):
     assert by_key(joined, "id", "state") == {n: in_force(k, s) for n, k, s, _ in sales}
 
 
+def test_a_very_long_history_is_not_compared_version_by_version(spark, capsys):
+    changes = spark.range(50_000).select(
+        F.lit("hot").alias("key"),
+        F.timestamp_seconds(F.col("id") * 2).alias("changed_at"),
+        F.col("id").alias("change_id"),
+        F.col("id").alias("state"),
+    )
+    sales = spark.range(60_000).select(
+        "id", F.lit("hot").alias("key"), F.timestamp_seconds("id").alias("at")
+    )
+    joined = point_in_time_join(sales, changes, "key", "at", "changed_at", "change_id")
+    assert rows(joined, "id", "state") == [(second, second // 2) for second in range(60_000)]
+    joined.explain()
+    assert "_earlier" in capsys.readouterr().out
+
+
 def test_versions_open_only_on_real_changes(spark, either_plan):
     changes = [record for record in random_records(8, 400, range(80)) if record[1]]
     frame = timed_frame(spark, changes, ["id", "key", "changed_at", "state"])
