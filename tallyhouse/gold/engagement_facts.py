@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.functions.keys import surrogate_keys
-from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.times import seconds_between, utc_date
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.governance import CERTAINTY, CONFIRMED, REASONS, certainty
 from tallyhouse.operators.sequences import with_neighbours
+from tallyhouse.operators.snapshots import fill_snapshot_gaps
 from tallyhouse.operators.standardise import with_code_attributes
 from tallyhouse.plans.tables import gold_table
 from tallyhouse.policy import Policy
@@ -129,33 +129,44 @@ def fact_classified_listing_snapshot(listings: DataFrame) -> DataFrame:
 def fact_listing_daily_snapshot(ads: DataFrame, events: DataFrame, policy: Policy) -> DataFrame:
     """One open ad on one day, with its age and engagement.
 
-    Events are counted per day first, so even a viral ad has just one row per date.
+    Only an ad's first and last date and those with events are shuffled, one row each however
+    viral it is. The many quiet days between them are filled in afterwards.
     """
     last_date = F.least(utc_date("closed_at"), F.lit(policy.calendar.last_trading_day))
-    last_age = F.datediff(last_date, "created_date")
-    ages = F.explode(F.when(last_age >= 0, F.sequence(F.lit(0), last_age)))
-    open_days = (
-        ads.select("*", *surrogate_keys(seller_key="seller_id"))
-        .withColumn("age_days", ages)
-        .withColumn("snapshot_date", F.date_add("created_date", F.col("age_days")))
-    )
-    engagement = events.groupBy("listing_id", F.col("event_date").alias("snapshot_date")).agg(
-        F.count_if(clickstream.is_event("VIEW")).alias("views"),
-        F.count_if(clickstream.is_event(*policy.events.contact)).alias("contacts"),
+    spans = ads.select(
+        "listing_id",
+        "created_date",
+        last_date.alias("last_date"),
+        "asking_price",
+        *surrogate_keys(seller_key="seller_id"),
     )
+    ends = F.explode(F.array("created_date", "last_date")).alias("event_date")
     so_far = Window.partitionBy("listing_id").orderBy("snapshot_date")
-    return open_days.join(engagement, ["listing_id", "snapshot_date"], "left").select(
+    notable_days = (
+        stack([events, spans.select("listing_id", ends)])
+        .groupBy("listing_id", F.col("event_date").alias("snapshot_date"))
+        .agg(
+            F.count_if(clickstream.is_event("VIEW")).alias("view_count"),
+            F.count_if(clickstream.is_event(*policy.events.contact)).alias("contact_count"),
+        )
+        .join(spans, "listing_id")
+        .where(F.col("snapshot_date").between(F.col("created_date"), F.col("last_date")))
+        .withColumn("contacts_to_date", F.sum("contact_count").over(so_far))
+    )
+    return fill_snapshot_gaps(notable_days, ["listing_id"], "snapshot_date").select(
         "listing_id",
         "snapshot_date",
+        *surrogate_keys(date_key="snapshot_date"),
         "seller_key",
-        "age_days",
+        F.datediff("snapshot_date", "created_date").alias("age_days"),
         "asking_price",
-        *named(
-            view_count=or_zero("views"),
-            contact_count=or_zero("contacts"),
-            contacts_to_date=F.sum(or_zero("contacts")).over(so_far),
+        *(
+            F.when(F.col("is_reconstructed"), 0).otherwise(F.col(count)).alias(count)
+            for count in ("view_count", "contact_count")
         ),
-    ).select("*", *surrogate_keys(date_key="snapshot_date"), certainty(CONFIRMED))
+        "contacts_to_date",
+        certainty(CONFIRMED),
+    )
 
 
 @gold_table(

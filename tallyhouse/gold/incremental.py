@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_midnight
 from tallyhouse.gold.dimensions import dim_customer, dim_seller, seller_members
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.history import rows_of_keys, rows_of_other_keys, scd1
 from tallyhouse.silver.customers import RECORD_ORDER, customer_records
 from tallyhouse.sources.store import TableStore
@@ -53,9 +54,13 @@ def upsert_seller_batch(store: TableStore, batch: DataFrame) -> DataFrame:
     Scores that a full build has stored stay with their sellers; new sellers have none yet.
     """
     updates = seller_members(batch)
-    is_new = store.location(dim_seller.path) is None
-    stored = updates.limit(0) if is_new else store.read(dim_seller.path)
+    if store.location(dim_seller.path) is None:
+        unscored = literal_rows(
+            store.spark, [], "seller_id string, seller_risk_score double, trust_tier string"
+        )
+        stored = dim_seller(batch.limit(0), unscored)
+    else:
+        stored = store.read(dim_seller.path)
+    scores = stored.drop(*(name for name in updates.columns if name != "seller_id"))
     merged = scd1(stored.select(*updates.columns), updates, "seller_id", RECORD_ORDER)
-    if scores := [name for name in stored.columns if name not in updates.columns]:
-        merged = merged.join(stored.select("seller_id", *scores), "seller_id", "left")
-    return store.replace(dim_seller.path, merged)
+    return store.replace(dim_seller.path, merged.join(scores, "seller_id", "left"))

@@ -2,10 +2,10 @@
 
 Flagging records which rules a row breaks. Resolving applies their fixes and stamps the audit
 trail, while the flag, the reason codes and the original values stay. Both are single projections,
-and doing either of them again changes nothing.
+take all of a table's rules at once, and change nothing when done again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -66,13 +66,9 @@ def has_reason(reason: str | Column, among: str = REASONS) -> Column:
 
 def flag_anomalies(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the governance columns, with the reason code of every rule that a row breaks."""
-    found = [F.when(rule.matches, rule.reason) for rule in rules]
     if REASONS in df.columns:
-        known, still_open = _codes(REASONS), _codes(OPEN_REASONS)
-        new = F.array_except(F.array(*found), known)
-        codes = {REASONS: _comma_joined(known, new), OPEN_REASONS: _comma_joined(still_open, new)}
-        return _with_status(df.withColumns(codes))
-
+        return _flag_again(df, rules)
+    found = _comma_joined(F.when(rule.matches, rule.reason) for rule in rules)
     unresolved = {
         OPEN_REASONS: F.col(REASONS),
         "resolution_method": F.lit(None).cast("string"),
@@ -80,28 +76,29 @@ def flag_anomalies(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         CERTAINTY: F.lit(CONFIRMED),
     }
     missing = {name: value for name, value in unresolved.items() if name not in df.columns}
-    return _with_status(df.withColumn(REASONS, _comma_joined(*found)).withColumns(missing))
+    return _with_status(df.withColumn(REASONS, found).withColumns(missing))
 
 
 def resolve_anomalies(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Apply each rule to the rows that carry its code. Where two set a column, the first wins."""
     cases: dict[str, list[tuple[Column, Any]]] = {}
-    methods, settled = [], []
+    methods: dict[str, list[tuple[Column, Any]]] = {}
+    left_open = []
     for rule in rules:
         hit = has_reason(rule.reason)
-        methods.append(F.when(hit, rule.method))
-        settled.append(F.when(hit if rule.settles is None else hit & rule.settles, rule.reason))
         for column, value in {**rule.corrects, **rule.marks}.items():
             cases.setdefault(column, []).append((hit, value))
+        # A method that several rules share is recorded once.
+        name = rule.method if isinstance(rule.method, str) else rule.reason
+        methods.setdefault(name, []).append((hit, rule.method))
+        if rule.settles is not None:
+            left_open.append(F.when(hit & ~rule.settles, rule.reason))
 
-    is_flagged = F.col("anomaly_flag")
-    still_open = F.array_except(_codes(OPEN_REASONS), F.array(*settled))
-    applied = F.array_union(_codes("resolution_method"), F.array(*methods))
     resolved = _uncorrected(flagged, rules).withColumns(
         {
             **{column: first_match(found, F.col(column)) for column, found in cases.items()},
-            "resolution_method": F.when(is_flagged, _comma_joined(applied)),
-            OPEN_REASONS: F.when(is_flagged, _comma_joined(still_open)),
+            "resolution_method": _comma_joined(map(first_match, methods.values())),
+            OPEN_REASONS: _comma_joined(left_open),
         }
     )
     return _with_status(resolved)
@@ -123,11 +120,18 @@ def _uncorrected(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.withColumns(copies) if copies else df
 
 
-def _codes(column: str) -> Column:
-    return F.coalesce(F.split(column, ","), F.array())
+def _flag_again(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Keep the codes that rows have, as corrected rows no longer match, and open only new ones."""
+    reasons, still_open = [], []
+    for rule in rules:
+        was_found, was_open = has_reason(rule.reason), has_reason(rule.reason, OPEN_REASONS)
+        reasons.append(F.when(was_found | rule.matches, rule.reason))
+        still_open.append(F.when(was_open | (rule.matches & ~was_found), rule.reason))
+    codes = {REASONS: _comma_joined(reasons), OPEN_REASONS: _comma_joined(still_open)}
+    return _with_status(flagged.withColumns(codes))
 
 
-def _comma_joined(*parts: Column) -> Column:
+def _comma_joined(parts: Iterable[Column]) -> Column:
     return F.nullif(F.concat_ws(",", *parts), F.lit(""))
 
 

@@ -48,28 +48,34 @@ def _land_or_stop(warehouse: Warehouse) -> None:
         raise ParityError(f"Bronze row counts differ from the manifest for {names}")
 
 
+def _flag_silver(warehouse: Warehouse) -> None:
+    discover_anomalies(warehouse, also_store=PLAIN_SILVER)
+
+
+def _store_gold(warehouse: Warehouse) -> None:
+    warehouse.refresh_all(GOLD_TABLES)
+    describe_star(warehouse)
+
+
 def _store_marts(warehouse: Warehouse) -> None:
     warehouse.refresh_all(VIEWS)
     publish_views(warehouse)
     warehouse.save_report("kpi_views", describe_views(warehouse))
 
 
-def _store_gold(warehouse: Warehouse) -> None:
-    warehouse.refresh_all(GOLD_TABLES)
-    describe_star(warehouse)
+def _validate(warehouse: Warehouse) -> None:
+    # Views last only as long as a session, and a resumed load may be in a new one.
+    publish_views(warehouse)
+    validate(warehouse)
 
 
 STAGES = (
     Stage("bronze", _land_or_stop, SOURCES),
-    Stage(
-        "flag",
-        lambda warehouse: discover_anomalies(warehouse, also_store=PLAIN_SILVER),
-        (*FLAGGED, *PLAIN_SILVER),
-    ),
+    Stage("flag", _flag_silver, (*FLAGGED, *PLAIN_SILVER)),
     Stage("resolve", resolve_all_anomalies, GOVERNED),
     Stage("gold", _store_gold, GOLD_TABLES),
     Stage("marts", _store_marts, VIEWS),
-    Stage("validate", validate, ()),
+    Stage("validate", _validate, ()),
 )
 
 
@@ -87,8 +93,6 @@ def run_stages(warehouse: Warehouse, stop_after: str | None = None) -> list[str]
         if stage.name in finished:
             log.info("Stage %s is already finished", stage.name)
             warehouse.require(stage.stores)
-            if stage.stores is VIEWS:
-                publish_views(warehouse)
         else:
             log.info("Running stage %s", stage.name)
             stage.run(warehouse)

@@ -14,7 +14,7 @@ from tallyhouse.errors import CertaintyError, GrainError, ParityError
 from tallyhouse.gold import dimensions, incremental, inventory_facts, lookups, sales_facts
 from tallyhouse.gold.star import FACTS, STAR, rebuild_facts
 from tallyhouse.job_index import JOBS
-from tallyhouse.marts import finance, stock
+from tallyhouse.marts import finance, marketplace, stock
 from tallyhouse.marts.publish import VIEWS, publish_views
 from tallyhouse.plans.full_run import run_stages
 from tallyhouse.plans.warehouse import Warehouse
@@ -58,8 +58,8 @@ def load(spark, tmp_path_factory):
     """A load that was stopped twice: its folders, and the stages that each attempt ran."""
     folder = tmp_path_factory.mktemp("load")
     folders = write_extracts(folder / "source", **odd_tables(seed=2)), str(folder / "warehouse")
-    attempts = [run_stages(Warehouse(spark, *folders), stop) for stop in ("flag", "marts", None)]
-    return folders, attempts
+    stops = ("flag", "marts", None)
+    return folders, [run_stages(Warehouse(spark.newSession(), *folders), stop) for stop in stops]
 
 
 @pytest.fixture
@@ -227,6 +227,13 @@ def test_seller_batches_can_come_in_any_order_and_keep_stored_scores(spark, load
         assert rows(incremental.upsert_seller_batch(loaded.store, batch)) == built
 
 
+def test_sellers_that_were_only_upserted_count_as_low_risk(spark, extracts):
+    source = extracts(account_records=[dict(account_id="s", source_system="TS")])
+    warehouse = Warehouse(spark, source)
+    upserted = incremental.upsert_seller_batch(warehouse.store, warehouse[sellers.seller_records])
+    assert rows(marketplace.seller_risk_score_distribution(upserted)) == [("LOW", 1, "CONFIRMED")]
+
+
 def test_batches_merge_into_the_customers_of_a_full_load(spark, load):
     source, root = load[0]
     merged = JOBS["dim_customer_history_merge"](spark, source, warehouse_dir=root)
