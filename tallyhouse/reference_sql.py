@@ -31,5 +31,7 @@ def has_reference_sql(name: str) -> bool:
 
 def reference_sql(name: str) -> str:
     """One self-contained statement that computes the named result."""
-    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _with_dependencies(name).items())
+    steps = ",\n".join(
+        f"{step} AS MATERIALIZED (\n{text})" for step, text in _with_dependencies(name).items()
+    )
     return f"WITH {steps}\nSELECT * FROM {name}"
