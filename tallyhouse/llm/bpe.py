@@ -14,7 +14,7 @@ and a megabyte without a space does not take quadratic time.
 import base64
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
-from itertools import pairwise
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -34,7 +34,6 @@ LEAF_IDS = 1024
 
 _REMEMBERED_WINDOWS = 1 << 17
 _REMEMBERED_WINDOW_BYTES = 64
-_NO_MERGE = 1 << 31
 
 Ids = tuple[int, ...]
 
@@ -138,18 +137,25 @@ class TreeCodec:
 
     def _merge(self, piece: bytes) -> Ids:
         """Merge the neighbours of lowest rank, the leftmost first, until none can merge."""
-        rank_of = self._ranks.get
-        parts = [piece[place : place + 1] for place in range(len(piece))]
-        ranks = [rank_of(left + right, _NO_MERGE) for left, right in pairwise(parts)]
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            place = ranks.index(lowest)
-            merged = parts[place] = parts[place] + parts.pop(place + 1)
-            del ranks[place]
-            if place > 0:
-                ranks[place - 1] = rank_of(parts[place - 1] + merged, _NO_MERGE)
-            if place < len(ranks):
-                ranks[place] = rank_of(merged + parts[place + 1], _NO_MERGE)
-        return tuple(map(self._ranks.__getitem__, parts))
+        rank_of, size = self._ranks.get, len(piece)
+        # For the token at each byte, where it ends (0 if none starts there) and what precedes it.
+        ends, previous = [*range(1, size + 1), 0], list(range(-1, size))
+        merges = [
+            (rank, start, start + 2)
+            for start in range(size - 1)
+            if (rank := rank_of(piece[start : start + 2])) is not None
+        ]
+        heapify(merges)
+        while merges:
+            _, start, end = heappop(merges)
+            if not (middle := ends[start]) or ends[middle] != end:
+                continue
+            ends[start], ends[middle], previous[end] = end, 0, start
+            if start > 0 and (rank := rank_of(piece[previous[start] : end])) is not None:
+                heappush(merges, (rank, previous[start], end))
+            if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
+                heappush(merges, (rank, start, ends[end]))
+        return tuple([rank_of(piece[start:end]) for start, end in enumerate(ends) if end])
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:

@@ -54,7 +54,8 @@ SUBSTITUTIONS = str.maketrans("0134578@$!", "oieastbasi")
 
 _TO_LATIN = {ord(glyph): latin for latin, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _HOMOGLYPH = re.compile(f"[{''.join(HOMOGLYPHS.values())}]")
-_INVISIBLE = re.compile("[­​-‏⁠﻿]")
+# The soft hyphen, zero-width spaces and joiners, and direction marks.
+_INVISIBLE = re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]")
 _STAND_INS = re.compile("[0-9@$!][0-9@$!]*")
 _PUNCTUATION = regex.compile(r"[^a-z \p{L}\p{M}\p{N}]+")
 
