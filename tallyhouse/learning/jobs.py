@@ -17,7 +17,6 @@ from tallyhouse.session import materialise
 from tallyhouse.silver import clickstream, fulfilment, sales
 
 # Sessions that browse for longer than this before their first cart event behave alike.
-MAX_STEPS_TOLD_APART = 10
 
 
 def _quarter_of_day(instant: str) -> Column:
@@ -136,7 +135,7 @@ def learn_cart_abandonment(
         "device": or_unknown("device_type"),
         "campaign": or_unknown("utm_campaign"),
         "is_signed_in": F.col("signed_in_steps") > 0,
-        "steps_to_cart": F.least("steps", F.lit(MAX_STEPS_TOLD_APART)),
+        "steps_to_cart": _magnitude(F.col("steps")),
         "time_to_cart": _magnitude(seconds_between("started_ts", "first_cart.event_ts")),
         "time_of_day": _quarter_of_day("started_ts"),
     }

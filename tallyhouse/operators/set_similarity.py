@@ -1,16 +1,16 @@
 """An exact Jaccard self-join for short texts, such as names and addresses.
 
 1. Identical token sets collapse into one.
-2. With tokens ordered from rare to common, two similar sets must share their first common tokens
-   early in both. Those tokens are the blocking signature (prefix filtering: Bayardo et al., WWW
-   2007; Xiao et al., WWW 2008; with two-token signatures after Wang et al., SIGMOD 2012).
-3. Small blocks are compared in full. The members of a crowded block are instead grouped by every
-   intersection that they could have with a partner, and meet only the best member of each group.
-4. Every candidate is scored on its whole token set.
+2. With tokens ordered from rare to common, two similar sets must share their first common token
+   early in both. That token is their block (prefix filtering: Bayardo et al., WWW 2007).
+3. Within a block only the commoner tokens after it matter. Members that agree in those and in size
+   are one *variant*, so a crowd of near copies is compared as a handful, however long its sets are.
+4. A block of many variants sets aside the tokens that all of them hold and splits on the next
+   common one, for as long as that halves its work (after Wang et al., SIGMOD 2012).
+5. Every candidate is scored on its whole token set.
 """
 
 from fractions import Fraction
-from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +21,10 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialise
 
-CROWDED_BLOCK_SIZE = 64
+CROWDED_BLOCK_SIZE = 128
 
-# Longer sets would have too many token pairs, so they are blocked on single tokens.
-_MAX_SIZE_FOR_PAIR_SIGNATURES = 32
-# Sets with more possible intersections than this are compared with their blocks directly.
-_MAX_INTERSECTIONS_PER_SET = 4096
+# The members of a block have ``common`` tokens in common, and may share more of their ``rest``.
+_VARIANT = ("block", "common", "rest", "size")
 
 
 def link_similar_sets(
@@ -57,10 +55,9 @@ def link_similar_sets(
     distinct_sets = members.groupBy("text").agg(*named(id=F.min("id"), tokens=F.split("text", " ")))
     sets = materialise(_rarest_first(distinct_sets, least))
 
-    candidates = _candidates(sets, least, crowded_block_size)
+    candidates = _candidates(_blocks(sets, crowded_block_size), least, crowded_block_size)
     for side in ("left", "right"):
-        details = sets.select(*(F.col(name).alias(f"{side}_{name}") for name in sets.columns))
-        candidates = lookup(candidates, details, f"{side}_id", "inner")
+        candidates = lookup(candidates, _prefixed(sets, side), f"{side}_id", "inner")
     overlap = F.size(F.array_intersect("left_shared", "right_shared"))
     similarity = overlap / (F.col("left_size") + F.col("right_size") - overlap)
     similar = candidates.where(overlap >= _overlap_needed("left_size", "right_size", least))
@@ -91,102 +88,125 @@ def _rarest_first(sets: DataFrame, least: Fraction) -> DataFrame:
     )
 
 
-def _signatures(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Each ``opening`` that could be the first tokens which a set has in common with a partner.
+def _prefixed(df: DataFrame, side: str, *unless: str) -> DataFrame:
+    return df.toDF(*(name if name in unless else f"{side}_{name}" for name in df.columns))
 
-    From there their overlap can ``reach`` at most the opening and the ``rest`` after it. A pair is
-    found from its larger set, so a set ``is_target`` only where that is enough for a partner of at
-    least its own size.
-    """
-    size, shared, spare = F.col("size"), F.col("shared"), F.col("spare")
-    is_long = size > _MAX_SIZE_FOR_PAIR_SIGNATURES
-
-    def signed(openers: DataFrame, places: list[str], may_be_target: Column) -> DataFrame:
-        opening = [shared[F.col(place)] for place in places]
-        skipped = F.col(places[-1]) + 1 - len(places)
-        reach = F.size(shared) - skipped
-        return openers.select(
-            "id",
-            "size",
-            *named(
-                block=F.xxhash64(*opening),
-                opening=F.array(*opening),
-                rest=F.slice(shared, F.col(places[-1]) + 2, size),
-                reach=reach,
-                spare=spare - skipped,
-                is_target=may_be_target & (reach >= _overlap_needed("size", "size", least)),
-            ),
+
+def _tokens_of(text: str) -> Column:
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _blocks(sets: DataFrame, crowded_block_size: int) -> DataFrame:
+    """Each set in every block where it could meet a partner, with its variant there."""
+    unblocked = named(block=F.lit(""), common=F.lit(0), tokens="shared")
+    members = _by_next_token(sets.select("id", "size", "spare", *unblocked))
+    settled = []
+    while True:
+        crowded = _variant_counts(members).where(F.col("variants") > crowded_block_size)
+        if crowded.isEmpty():
+            return stack([*settled, members]).select("id", *_VARIANT)
+        crowds = lookup(members, crowded.select("block"), "block", "left_semi")
+        split = materialise(_by_next_token(_without_core(crowds)))
+        pairs = F.pow("variants", 2)
+        work = _variant_counts(split).groupBy("parent").agg(F.sum(pairs).alias("work"))
+        worth_splitting = materialise(
+            crowded.join(work.withColumnRenamed("parent", "block"), "block")
+            .where(2 * F.col("work") <= pairs)
+            .select("block")
         )
+        settled.append(lookup(members, worth_splitting, "block", "left_anti"))
+        members = lookup(split, worth_splitting.toDF("parent"), "parent", "left_semi")
 
-    firsts = sets.withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
-    seconds = firsts.where(size.between(2, int(_MAX_SIZE_FOR_PAIR_SIGNATURES / least))).withColumn(
-        "second", F.explode(F.sequence(F.col("first") + 1, spare + 1))
-    )
-    singles = signed(firsts.where(is_long), ["first"], is_long)
-    return stack([singles, signed(seconds, ["first", "second"], ~is_long)])
 
+def _variant_counts(members: DataFrame) -> DataFrame:
+    variant = F.xxhash64("rest", "size")
+    return members.groupBy("parent", "block").agg(F.count_distinct(variant).alias("variants"))
 
-def _candidates(sets: DataFrame, least: Fraction, crowded_block_size: int) -> DataFrame:
-    signatures = _signatures(sets, least)
-    targets = signatures.where("is_target").select(
-        "block", *named(right_id="id", right_size="size", right_reach="reach")
-    )
-    crowded = (
-        targets.groupBy("block")
-        .agg(*named(targets=F.count("*"), smallest_target=F.min("right_size")))
-        .where(F.col("targets") > crowded_block_size)
+
+def _without_core(members: DataFrame) -> DataFrame:
+    """Count as ``common`` what every member of a block holds, and list its other ``tokens``."""
+    listed = members.withColumn("tokens", _tokens_of("rest"))
+    holders = listed.select("block", F.explode("tokens").alias("token")).groupBy("block", "token")
+    cores = (
+        holders.count()
+        .join(members.groupBy("block").count(), ["block", "count"])
+        .groupBy("block")
+        .agg(F.collect_list("token").alias("core"))
     )
-    is_enumerable = F.col("size") <= _largest_enumerable_size(least)
-
-    is_smaller = F.struct(*named(size="right_size", id="right_id")) < F.struct("size", "id")
-    in_reach = F.least("reach", "right_reach") >= _overlap_needed("size", "right_size", least)
-    direct = (
-        lookup(signatures, crowded, "block", "left_anti", where=is_enumerable)
-        .join(targets, "block")
-        .where(is_smaller & in_reach)
-        .select(F.col("id").alias("left_id"), "right_id")
+    core = F.coalesce("core", F.array())
+    return lookup(listed, cores, "block").withColumns(
+        {"tokens": F.array_except("tokens", core), "common": F.col("common") + F.size(core)}
     )
-    crowds = lookup(signatures.where(is_enumerable), crowded, "block", "inner")
-    return stack([direct, _best_per_intersection(crowds, least)]).distinct()
 
 
-def _largest_enumerable_size(least: Fraction) -> int:
-    def intersections(size: int) -> int:
-        return sum(comb(size, lacking) for lacking in range(int(size * (1 - least)) + 1))
+def _by_next_token(members: DataFrame) -> DataFrame:
+    """Deal each member to a narrower block for every token that it could next share.
 
-    sizes = range(1, _MAX_INTERSECTIONS_PER_SET)
-    too_large = (size for size in sizes if intersections(size) > _MAX_INTERSECTIONS_PER_SET)
-    return next(too_large, _MAX_INTERSECTIONS_PER_SET) - 1
+    The tokens that it skips come out of its ``spare``. If it can spare them all, it also joins the
+    block of those that share no more.
+    """
+    skipped = F.col("skipped")
+    token = F.get("tokens", skipped)
+    skips = F.sequence(F.lit(0), F.least("spare", F.size("tokens")))
+    return members.withColumn("skipped", F.explode(skips)).select(
+        "id",
+        "size",
+        *named(
+            parent="block",
+            block=F.concat_ws(" ", "block", F.coalesce(token, F.lit(""))),
+            common=F.col("common") + token.isNotNull().cast("int"),
+            rest=F.array_join(F.slice("tokens", skipped + 2, F.col("size")), " "),
+            spare=F.col("spare") - skipped,
+        ),
+    )
 
 
-def _best_per_intersection(crowds: DataFrame, least: Fraction) -> DataFrame:
-    """Pair each set with the smallest set that contains each of its possible intersections.
+def _candidates(members: DataFrame, least: Fraction, slice_size: int) -> DataFrame:
+    """Pairs that include each member's best partner in its block, and connect what is similar.
 
-    Given their intersection, two sets are the more similar the smaller they are. So if any set
-    in such a group is a member's best partner, it is the smallest, with ties to the lowest id.
+    A variant's smallest id stands for it. Variants that resemble their block's ``hub`` are
+    connected through it, so of those another variant needs only the best.
     """
 
-    def with_token(chosen: Column, token: Column) -> Column:
-        growable = F.filter(chosen, lambda lacking: F.size(lacking) < F.col("spare"))
-        return F.concat(chosen, F.transform(growable, lambda some: F.array_append(some, token)))
-
-    nothing = F.array(F.array()).cast("array<array<string>>")
-    spare_in_block = F.col("reach") - _overlap_needed("size", "smallest_target", least)
-    common = F.concat_ws(" ", "opening", F.array_except("rest", "lacking"))
-    holders = (
-        crowds.withColumn("spare", F.least("spare", spare_in_block))
-        .where(F.col("spare") >= 0)
-        .withColumn("lacking", F.explode(F.aggregate("rest", nothing, with_token)))
-        .select("id", "size", *named(common=common, overlap=F.col("reach") - F.size("lacking")))
+    def overlap_with(side: str) -> Column:
+        return F.col("common") + F.size(F.array_intersect("tokens", f"{side}_tokens"))
+
+    def resembles(side: str) -> Column:
+        needed = _overlap_needed("size", f"{side}_size", least)
+        reach = F.col("common") + F.least(F.size("tokens"), F.size(f"{side}_tokens"))
+        return (reach >= needed) & (overlap_with(side) >= needed)
+
+    variants = members.groupBy(*_VARIANT).agg(*named(id=F.min("id"), tokens=_tokens_of("rest")))
+    hub = F.min(F.struct(*named(hub_size="size", hub_id="id", hub_tokens="tokens")))
+    slices = F.ceil(F.count("*") / slice_size)
+    blocks = variants.groupBy("block").agg(*named(hub=hub, slices=slices))
+    variants = materialise(
+        lookup(variants, blocks.select("block", "slices", "hub.*"), "block", "inner")
+        .withColumn("hub_id", F.when(resembles("hub"), F.col("hub_id")))
+        .drop("hub_size", "hub_tokens")
     )
-    smallest = (
-        holders.groupBy("common")
-        .agg(F.min(F.struct(*named(right_size="size", right_id="id"))).alias("best"))
-        .select("common", "best.*")
+
+    # A block that no split could thin out is at least compared by many tasks.
+    seekers = variants.withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
+    everywhere = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    partners = variants.select("block", everywhere, "id", "size", "tokens", "hub_id")
+    # The share of the two sizes that overlaps ranks partners just as their similarity does.
+    cost = -overlap_with("right") / (F.col("size") + F.col("right_size"))
+    route = F.coalesce("right_hub_id", "right_id")
+    nearest = (
+        seekers.join(_prefixed(partners, "right", "block", "slice"), ["block", "slice"])
+        .where((F.col("id") != F.col("right_id")) & resembles("right"))
+        .groupBy("block", F.col("id").alias("first_id"), route)
+        .agg(F.min(F.struct(cost, "right_id")).alias("best"))
     )
-    return (
-        lookup(holders, smallest, "common", "inner")
-        .where(F.col("id") != F.col("right_id"))
-        .where(F.col("overlap") >= _overlap_needed("size", "right_size", least))
-        .select(F.col("id").alias("left_id"), "right_id")
+    best = nearest.groupBy("block", "first_id").agg(F.min("best")["right_id"].alias("best_id"))
+
+    has_twins = F.col("common") + F.size("tokens") >= _overlap_needed("size", "size", least)
+    wanted = F.array(F.when(has_twins, F.col("first_id")), "hub_id", "best_id")
+    firsts = variants.withColumnRenamed("id", "first_id")
+    described = firsts.join(best, ["block", "first_id"], "left")
+    by_member = lookup(members, described.select(*_VARIANT, wanted.alias("wanted")), _VARIANT)
+    pairs = by_member.select("id", F.explode("wanted")).union(
+        nearest.select("first_id", "best.right_id")
     )
+    return pairs.toDF("left_id", "right_id").where(F.col("left_id") != F.col("right_id")).distinct()

@@ -142,6 +142,7 @@ class Policy:
     )
     estimate_band: Decimal = Decimal("0.35")
     ring_min_sellers: int = 2
+    contacts_for_full_engagement: int = 3
     listing_confidence_weights: tuple[tuple[str, float], ...] = (
         ("originality", 0.30),
         ("seller_standing", 0.25),

@@ -37,7 +37,6 @@ ACTIVITY_COUNTS = (*ORDER_COUNTS, "listing_count", "duplicate_count", *EVENT_COU
 
 # Scores are rounded before banding, so that floating-point noise cannot cross a boundary.
 SCORE_DECIMALS = 6
-CONTACTS_FOR_FULL_ENGAGEMENT = 3
 
 
 def review_untrusted_sellers() -> Rule:
@@ -189,7 +188,7 @@ def seller_trust(sellers: DataFrame, activity: DataFrame, policy: Policy) -> Dat
     )
 
 
-def confidence_components() -> dict[str, Column]:
+def confidence_components(policy: Policy) -> dict[str, Column]:
     """Five reasons to believe that an ad is a real offer, each from 0 to 1."""
     details = [
         F.col("asking_price") > 0,
@@ -210,7 +209,7 @@ def confidence_components() -> dict[str, Column]:
             0.5,
         ),
         "completeness": sum(_one_if(is_true(given)) for given in details) / len(details),
-        "engagement": unit_ratio("contact_count", F.lit(CONTACTS_FOR_FULL_ENGAGEMENT)),
+        "engagement": unit_ratio("contact_count", F.lit(policy.contacts_for_full_engagement)),
         "clean_record": 1 / (1 + objections),
     }
 
@@ -230,6 +229,6 @@ def listing_confidence(
         ads.join(doubts, "listing_id")
         .join(engagement, "listing_id", "left")
         .transform(lookup, standing, "seller_id")
-        .select("listing_id", *named(**confidence_components()))
+        .select("listing_id", *named(**confidence_components(policy)))
         .withColumns({"confidence": F.round(score, SCORE_DECIMALS), CERTAINTY: F.lit(ESTIMATED)})
     )

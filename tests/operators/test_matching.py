@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tests.support import by_key, rows
 def components_of(edges) -> dict:
     groups = {}
     for left, right in edges:
-        if left != right:
+        if right not in groups.get(left, {left}):
             merged = groups.get(left, {left}) | groups.get(right, {right})
             groups |= dict.fromkeys(merged, merged)
     return {node: min(group) for node, group in groups.items()}
@@ -88,16 +89,37 @@ def test_similar_sets_keep_best_partners_and_connectivity(spark, threshold, crow
     assert components_of(link[:2] for link in links) == components_of(similar)
 
 
-@pytest.mark.parametrize("shared_tokens", [10, 15])
-def test_a_crowd_of_near_copies_is_linked_without_listing_its_pairs(spark, shared_tokens):
+@pytest.mark.parametrize("threshold", [0.7, 0.9])
+@pytest.mark.parametrize("size", [11, 17, 30, 60])
+def test_a_crowd_of_near_copies_is_linked_without_listing_its_pairs(spark, size, threshold):
+    draw, base = random.Random(size), [f"w{number}" for number in range(size)]
+    # Each copy has one token changed, to one of its own or to one that a few others have too.
+    changes = [draw.choice([f"own{n}", f"flat{draw.randrange(200)}"]) for n in range(2000)]
+    sets = [{*draw.sample(base, size - 1), change} for change in changes]
+    frame = literal_rows(spark, enumerate(map(sorted, sets)), "id int, tokens array<string>")
+    links = rows(link_similar_sets(frame, "id", "tokens", threshold))
+    assert len(links) < 8 * len(sets)
+
+    holds = np.array([[token in tokens for token in {*base, *changes}] for tokens in sets], float)
+    overlaps = holds @ holds.T
+    scores = overlaps / (2 * size - overlaps) - np.eye(len(sets))
+    is_similar = scores >= threshold
+    partnered = np.flatnonzero(is_similar.any(axis=1))
+    assert best_partners(links) == {n: (-scores[n].max(), scores[n].argmax()) for n in partnered}
+    assert all(is_similar[left, right] for left, right, _ in links)
+    found = components_of(link[:2] for link in links)
+    component = np.array([found.get(number, number) for number in range(len(sets))])
+    assert not (is_similar & (component[:, None] != component)).any()
+
+
+@pytest.mark.parametrize("shared_tokens", [10, 15, 16, 59, 300])
+def test_copies_that_differ_only_in_a_token_of_their_own_need_one_link_each(spark, shared_tokens):
     shared = F.lit([f"w{number}" for number in range(shared_tokens)])
     crowd = spark.range(3000).withColumn(
         "tokens", F.sort_array(F.array_append(shared, F.col("id").cast("string")))
     )
-    links = rows(link_similar_sets(crowd, "id", "tokens", 0.7))
-    assert len(links) < 2 * 3000
-    partners = {node: partner for node, (_, partner) in best_partners(links).items()}
-    assert partners == {0: 1, **dict.fromkeys(range(1, 3000), 0)}
+    links = rows(link_similar_sets(crowd, "id", "tokens", 0.7), "left_id", "right_id")
+    assert links == [(number, 0) for number in range(1, 3000)]
 
 
 def test_a_threshold_that_blocking_cannot_honour_is_refused(spark):
