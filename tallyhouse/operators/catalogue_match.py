@@ -3,12 +3,14 @@
 Texts are compared in their normal ``form``: their distinct tokens, sorted and joined by spaces.
 Each distinct form is matched once, in two passes. The first looks only behind its rarest known
 token, which usually leads to the right entry and so sets a high ``bar``. The second lets the other
-tokens try to reach that bar, skipping whatever provably cannot, so the result is exact. Candidates
-are discarded inside the join and only the best are ever shuffled.
+tokens try to reach that bar, skipping whatever provably cannot, so the result is exact. It joins
+on the token and on a band of the sizes that can reach the bar, and scores a pair only behind the
+rarest token that it shares. Candidates are discarded inside the join and only the best are ever
+shuffled.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ _SLACK = 1e-9
 _LETTER_REPEATS = 6
 # Modulo this, no two digits or Latin letters share a bit.
 _LETTER_BITS = 39
+# Each band of sizes ends this many times higher than it starts.
+_BAND_RATIO = 1.15
 
 
 @dataclass(frozen=True)
@@ -34,15 +38,19 @@ class _Scorer:
         score: The similarity, over the text's columns and the entry's, which start with ``entry_``.
         floor: The lowest score that counts.
         token_may_reach: False if no entry first met through this token can reach the bar.
+        entry_sizes: The least and the greatest ``entry_size`` that can reach the bar.
+        entry_may_reach: A cheap test that every entry which reaches the bar passes.
         entry_reaches: Whether the score reaches the bar.
-        traits: Further columns that both sides derive from their form.
+        traits: Further columns that both sides derive from their form, including its ``size``.
     """
 
     score: Column
     floor: float
     token_may_reach: Column
+    entry_sizes: tuple[Column, Column]
+    entry_may_reach: Column
     entry_reaches: Column
-    traits: Mapping[str, Column] = field(default_factory=dict)
+    traits: Mapping[str, Column]
 
 
 def best_by_token_overlap(
@@ -52,12 +60,16 @@ def best_by_token_overlap(
 
     Ties go to the smallest key, and both are null if no entry shares a token.
     """
-    score = F.size(F.array_intersect("tokens", "entry_tokens")) / F.size("entry_tokens")
+    score = F.size(F.array_intersect("tokens", "entry_tokens")) / F.col("entry_size")
+    largest = F.floor(F.try_divide("tokens_left", "bar") + _SLACK)
     scorer = _Scorer(
         score,
         floor=0.0,
-        token_may_reach=F.col("tokens_left") + _SLACK >= F.col("bar") * F.col("shortest_entry"),
+        token_may_reach=F.lit(True),
+        entry_sizes=(F.lit(1), largest),
+        entry_may_reach=F.col("size") + _SLACK >= F.col("bar") * F.col("entry_size"),
         entry_reaches=score >= F.col("bar"),
+        traits={"size": F.size(F.split("form", " "))},
     )
     return _best_entry(rows, text, _postings(catalogue, key, name, scorer), scorer)
 
@@ -69,7 +81,7 @@ def best_by_edit_similarity(
 
     Ties go to the smallest key, and both are null if no entry reaches ``floor``.
     """
-    edits = F.floor((1 - F.col("bar")) * F.greatest("length", "entry_length") + _SLACK).cast("int")
+    edits = F.floor((1 - F.col("bar")) * F.greatest("size", "entry_size") + _SLACK).cast("int")
     # One edit changes the letter counts and the length by at most 2 in all. That is tested on bit
     # masks first, and spares most candidates the far dearer edit distance.
     differences = sum(
@@ -77,15 +89,20 @@ def best_by_edit_similarity(
             F.bit_count(F.col("letters")[level].bitwiseXOR(F.col("entry_letters")[level]))
             for level in range(_LETTER_REPEATS)
         ),
-        start=F.abs(F.col("length") - F.col("entry_length")),
+        start=F.abs(F.col("size") - F.col("entry_size")),
     )
     within_edits = F.call_function("levenshtein", F.col("form"), F.col("entry_form"), edits) >= 0
     scorer = _Scorer(
         edit_similarity("form", "entry_form"),
         floor,
         token_may_reach=F.col("bar") < 1,
-        entry_reaches=(differences <= 2 * edits) & within_edits,
-        traits={"length": F.length("form"), "letters": _letter_masks("form")},
+        entry_sizes=(
+            F.ceil(F.col("size") * F.col("bar") - _SLACK),
+            F.floor(F.try_divide("size", "bar") + _SLACK),
+        ),
+        entry_may_reach=differences <= 2 * edits,
+        entry_reaches=within_edits,
+        traits={"size": F.length("form"), "letters": _letter_masks("form")},
     )
     return _best_entry(rows, text, _postings(catalogue, key, name, scorer), scorer)
 
@@ -121,12 +138,16 @@ def _postings(catalogue: DataFrame, key: str, name: str, scorer: _Scorer) -> Dat
     return entries.withColumn("token", F.explode_outer("entry_tokens"))
 
 
+def _band(size: Column) -> Column:
+    return F.floor(F.log(_BAND_RATIO, size))
+
+
 def _best_entry(rows: DataFrame, text: str, postings: DataFrame, scorer: _Scorer) -> DataFrame:
     formed = rows.withColumn("_form", _normal_form(text))
     vocabulary = postings.groupBy("token").agg(
-        *named(entries=F.count("*"), shortest_entry=F.min(F.size("entry_tokens")))
+        *named(entries=F.count("*"), smallest=F.min("entry_size"), largest=F.max("entry_size"))
     )
-    rarest_first = F.sort_array(F.collect_list(F.struct("entries", "token", "shortest_entry")))
+    rarest_first = F.sort_array(F.collect_list(F.struct("entries", "token", "smallest", "largest")))
     queries = (
         _described(formed.select(F.col("_form").alias("form")).distinct(), scorer)
         .withColumn("token", F.explode_outer("tokens"))
@@ -144,19 +165,24 @@ def _best_entry(rows: DataFrame, text: str, postings: DataFrame, scorer: _Scorer
     seeded = (
         _described(queries, scorer)
         .withColumns({"token": F.col("known")[0]["token"], "bar": F.lit(scorer.floor)})
-        .transform(lookup, postings, "token", where=scorer.entry_reaches)
+        .transform(lookup, postings, "token", where=scorer.entry_may_reach & scorer.entry_reaches)
         .groupBy("form", "known")
         .agg(F.min(candidate).alias("seed"))
         .withColumn("bar", F.coalesce(-F.col("seed.cost"), F.lit(scorer.floor)))
     )
-    is_worth_trying = (F.col("rank") > 0) & scorer.token_may_reach
-    is_rival = ~F.col("entry_key").eqNullSafe(F.col("seed.key")) & scorer.entry_reaches
+    smallest = F.greatest(scorer.entry_sizes[0], "smallest")
+    largest = F.least(scorer.entry_sizes[1], "largest")
+    is_worth_trying = (F.col("rank") > 0) & scorer.token_may_reach & (smallest <= largest)
+    bands = F.when(is_worth_trying, F.sequence(_band(smallest), _band(largest)))
+    is_new = ~F.arrays_overlap("entry_tokens", F.slice(F.col("known")["token"], 1, F.col("rank")))
+    is_rival = scorer.entry_may_reach & is_new & scorer.entry_reaches
+    banded = postings.withColumn("band", _band(F.col("entry_size")))
     best = (
         _described(seeded, scorer)
         .select("*", F.posexplode("known").alias("rank", "probe"))
         .select("*", "probe.*", (F.size("known") - F.col("rank")).alias("tokens_left"))
-        .withColumn("token", F.when(is_worth_trying, F.col("token")))
-        .transform(lookup, postings, "token", where=is_rival)
+        .withColumn("band", F.explode_outer(bands))
+        .transform(lookup, banded, ["token", "band"], where=is_rival)
         .groupBy("form")
         .agg(F.min(F.least("seed", candidate)).alias("best"))
         .select(*named(_form="form", best_key="best.key", best_score=-F.col("best.cost")))
