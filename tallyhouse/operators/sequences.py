@@ -1,18 +1,18 @@
-"""Positions and neighbours within ordered groups, without giving a hot group to one task."""
+"""Positions, neighbours and totals within ordered groups, without giving a hot one to one task."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_present
+from tallyhouse.functions.columns import all_present, named
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.frames import stack
 from tallyhouse.operators.hot_keys import HotKeys, find_hot_keys
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialise, shuffle_partitions
 
 _SLICE = "_slice"
-_ROWS_BEFORE = "_rows_before"
 
 
 def with_neighbours(
@@ -22,107 +22,108 @@ def with_neighbours(
     *,
     before: Mapping[str, Column] | None = None,
     after: Mapping[str, Column] | None = None,
+    running: Mapping[str, Column] | None = None,
     position: str | None = None,
     hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add what precedes and follows each row among the rows with the same ``keys``.
 
     Each column of ``before`` gets the nearest non-null value of its expression on an earlier row,
-    and each of ``after`` that on a later row. ``position`` counts rows from 1. A row with a null
-    key belongs to no group and gets nulls.
+    each of ``after`` that on a later row, and each of ``running`` its sum up to and including the
+    row. ``position`` counts rows from 1. A row with a null key belongs to no group and gets nulls.
 
     Ordinary groups take one window. The rows of ``hot_keys``, which are looked for if not given,
     are cut into equal ranges of ``order`` that are scanned in parallel and then stitched together.
     """
     before, after = before or {}, after or {}
-    wanted = (keys, order, list(before), list(after), position)
-    has_key = all_present(keys)
-
-    def grouped(rows: DataFrame) -> DataFrame:
-        return rows.where(has_key).withColumns({**before, **after})
-
-    return (hot_keys or find_hot_keys(df, keys)).route(
-        df,
-        ordinary=lambda rows: stack([_scan(grouped(rows), *wanted), rows.where(~has_key)]),
-        hot=lambda rows: _scan_in_slices(grouped(rows), *wanted),
+    running = {name: or_zero(amount) for name, amount in (running or {}).items()}
+    if position:
+        running[position] = F.lit(1)
+    scan = _Scan(keys, order, list(before), list(after), list(running))
+    scanned = (hot_keys or find_hot_keys(df, keys)).route(
+        df.withColumns({**before, **after, **running}), ordinary=scan.whole, hot=scan.in_slices
     )
+    return scanned.withColumn(position, F.col(position).cast("int")) if position else scanned
 
 
-def _nearest(window: WindowSpec, before: list[str], after: list[str]) -> dict[str, Column]:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return {
-        **{name: F.last(name, ignorenulls=True).over(earlier) for name in before},
-        **{name: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window) for name in after},
-    }
-
-
-def _scan(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    before: list[str],
-    after: list[str],
-    position: str | None,
-) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    numbered = {position: F.row_number().over(window)} if position else {}
-    return df.withColumns({**_nearest(window, before, after), **numbered})
-
-
-def _scan_in_slices(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    before: list[str],
-    after: list[str],
-    position: str | None,
-) -> DataFrame:
-    slices = shuffle_partitions(df.sparkSession)
-    # Range bounds are sampled anew by every plan, so the slices are stored before they are used.
-    sliced = materialise(
-        df.repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's ``median`` and ``count`` of non-null values. No task has to hold a group."""
+    repeats = materialise(
+        df.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("repeats"))
     )
-    scanned = _scan(sliced, [*keys, _SLICE], order, before, after, position)
-    carried = _carry_across_slices(sliced, keys, order, before, after)
-
-    stitched = {name: F.coalesce(name, f"_carried_{name}") for name in (*before, *after)}
-    if position:
-        stitched[position] = (F.col(position) + or_zero(_ROWS_BEFORE)).cast("int")
-    joined = scanned.join(F.broadcast(carried), [*keys, _SLICE], "left")
-    return joined.withColumns(stitched).select(*scanned.columns).drop(_SLICE)
-
-
-def _carry_across_slices(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    before: list[str],
-    after: list[str],
-) -> DataFrame:
-    """What each piece of a cut group inherits from its other pieces.
+    counts = repeats.groupBy(*keys).agg(F.sum("repeats").alias("count"))
+    ranked = with_neighbours(repeats, keys, [value], running={"reached": F.col("repeats")})
+    twice_reached = 2 * F.col("reached")
+    lower = F.min(F.when(twice_reached >= F.col("count"), F.col(value)))
+    upper = F.min(F.when(twice_reached > F.col("count"), F.col(value)))
+    middles = lookup(ranked, counts, keys, "inner").groupBy(*keys, "count")
+    return middles.agg(*named(median=(lower + upper) / 2))
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """The columns that are to become their earlier value, their later value or their total."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    before: list[str]
+    after: list[str]
+    running: list[str]
+
+    def whole(self, df: DataFrame) -> DataFrame:
+        has_key = all_present(self.keys)
+        # Rows without a key are scattered, rather than set aside, so the input is read only once.
+        scatter = F.when(~has_key, F.xxhash64(*self.order))
+        scanned = self._over(Window.partitionBy(*self.keys, scatter).orderBy(*self.order))
+        return df.withColumns({name: F.when(has_key, value) for name, value in scanned.items()})
+
+    def in_slices(self, df: DataFrame) -> DataFrame:
+        ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *self.keys, *self.order)
+        # Range bounds are sampled anew by every plan, so the slices are stored before their use.
+        sliced = materialise(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        stitched = {
+            **{name: F.coalesce(name, f"_carried_{name}") for name in self.before + self.after},
+            **{name: F.col(name) + or_zero(f"_carried_{name}") for name in self.running},
+        }
+        return (
+            sliced.withColumns(self._over(window))
+            .join(F.broadcast(self._carry_across(sliced)), [*self.keys, _SLICE], "left")
+            .withColumns(stitched)
+            .select(*df.columns)
+        )
 
-    Only a group that opens some slice can have been cut, so there are at most two rows per slice
-    however large the table is.
-    """
-    openers = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
-
-    def place_if_present(name: str) -> Column:
-        return F.when(F.col(name).isNotNull(), F.struct(*order))
-
-    pieces = (
-        sliced.join(F.broadcast(openers), list(keys), "left_semi")
-        .groupBy(*keys, _SLICE)
-        .agg(
-            F.count("*").alias("_rows"),
-            *(F.max_by(name, place_if_present(name)).alias(name) for name in before),
-            *(F.min_by(name, place_if_present(name)).alias(name) for name in after),
+    def _over(self, window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        return {
+            **{name: F.last(name, ignorenulls=True).over(earlier) for name in self.before},
+            **{name: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window) for name in self.after},
+            **{name: F.sum(name).over(so_far) for name in self.running},
+        }
+
+    def _carry_across(self, sliced: DataFrame) -> DataFrame:
+        """What each piece of a cut group inherits from its other pieces.
+
+        Only a group that opens some slice can have been cut, so there are at most two rows per
+        slice however large the table is.
+        """
+        keys = list(self.keys)
+        openers = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
+
+        def place_if_present(name: str) -> Column:
+            return F.when(F.col(name).isNotNull(), F.struct(*self.order))
+
+        pieces = (
+            sliced.join(F.broadcast(openers), keys, "left_semi")
+            .groupBy(*keys, _SLICE)
+            .agg(
+                *(F.max_by(name, place_if_present(name)).alias(name) for name in self.before),
+                *(F.min_by(name, place_if_present(name)).alias(name) for name in self.after),
+                *(F.sum(name).alias(name) for name in self.running),
+            )
         )
-    )
-    window = Window.partitionBy(*keys).orderBy(_SLICE)
-    inherited = _nearest(window, before, after)
-    return pieces.select(
-        *keys,
-        _SLICE,
-        (F.sum("_rows").over(window) - F.col("_rows")).alias(_ROWS_BEFORE),
-        *(value.alias(f"_carried_{name}") for name, value in inherited.items()),
-    )
+        inherited = self._over(Window.partitionBy(*keys).orderBy(_SLICE))
+        inherited |= {name: inherited[name] - F.col(name) for name in self.running}
+        carried = (value.alias(f"_carried_{name}") for name, value in inherited.items())
+        return pieces.select(*keys, _SLICE, *carried)

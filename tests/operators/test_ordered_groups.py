@@ -1,6 +1,7 @@
 """Sequences, temporal joins and versioning, each against a brute-force version."""
 
 import random
+import statistics
 from datetime import datetime, timedelta
 from itertools import groupby
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.history import scd1, scd2
 from tallyhouse.operators.hot_keys import MAX_GROUP_ROWS_SETTING, find_hot_keys
-from tallyhouse.operators.sequences import with_neighbours
+from tallyhouse.operators.sequences import exact_medians, with_neighbours
 from tallyhouse.operators.temporal_joins import asof_join, nearest_join, point_in_time_join
 from tests.support import by_key, rows, settings
 
@@ -183,3 +184,19 @@ def test_an_upsert_takes_newer_nulls_but_not_older_values(spark):
     updates = literal_rows(spark, [("a", 1, "stale"), ("b", 2, None), ("c", 1, "new")], schema)
     merged = scd1(current, updates, "key", ["version"])
     assert rows(merged) == [("a", 2, "kept"), ("b", 2, None), ("c", 1, "new")]
+
+
+def test_running_totals_and_medians_equal_those_of_whole_groups(spark, either_plan):
+    draw = random.Random(7)
+    groups = {key: draw.choices(range(200), k=size) for key, size in enumerate([300, 301, 2, 1])}
+    records = [(key, *entry) for key, values in groups.items() for entry in enumerate(values)]
+    frame = literal_rows(spark, [*records, (None, 0, 5)], "key int, place int, value int")
+
+    summed = with_neighbours(frame, ["key"], ["place"], running={"total": F.col("value")})
+    assert rows(summed, "key", "place", "total") == [
+        *((key, place, sum(groups[key][: place + 1])) for key, place, _ in records),
+        (None, 0, None),
+    ]
+    assert rows(exact_medians(frame, ["key"], "value")) == [
+        (key, len(values), statistics.median(values)) for key, values in groups.items()
+    ]
