@@ -1,7 +1,8 @@
 """Keeping stored dimensions up to date from batches of changes.
 
 Batches may come in any order and more than once. Each step publishes atomically, so a batch that
-was stopped part-way is simply applied again.
+was stopped part-way is simply applied again. Only the hash buckets that a batch touches are read
+and rewritten.
 """
 
 from collections.abc import Sequence
@@ -31,21 +32,27 @@ def merge_customer_batch(store: TableStore, batch: DataFrame) -> DataFrame:
     A late record can turn a later one that changed nothing into a real change. The versions
     alone cannot tell, so the touched accounts are versioned anew from all their Silver records.
     """
-    if store.location(customer_records.path) is None:
-        records = store.replace(customer_records.path, batch)
-    else:
-        earlier = rows_of_other_keys(store.read(customer_records.path), batch, ["record_id"])
-        records = store.replace(customer_records.path, earlier.unionByName(batch))
 
+    def add_records(stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            return batch
+        return rows_of_other_keys(stored, batch, ["record_id"]).unionByName(batch)
+
+    records = store.update(customer_records.path, "account_id", batch, add_records)
     if store.location(dim_customer.path) is None:
-        return store.replace(dim_customer.path, dim_customer(records))
-    untouched = rows_of_other_keys(
-        store.read(dim_customer.path),
-        batch.withColumnRenamed("account_id", "customer_id"),
-        ["customer_id"],
-    )
-    reversioned = dim_customer(rows_of_keys(records, batch, ["account_id"]))
-    return store.replace(dim_customer.path, untouched.unionByName(reversioned))
+        records = store.read(customer_records.path)
+    else:
+        records = rows_of_keys(records, batch, ["account_id"])
+    accounts = records.select(F.col("account_id").alias("customer_id"))
+
+    def version_anew(stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            return dim_customer(records)
+        untouched = rows_of_other_keys(stored, accounts, ["customer_id"])
+        return untouched.unionByName(dim_customer(records))
+
+    store.update(dim_customer.path, "customer_id", accounts, version_anew)
+    return store.read(dim_customer.path)
 
 
 def upsert_seller_batch(store: TableStore, batch: DataFrame) -> DataFrame:
@@ -54,13 +61,16 @@ def upsert_seller_batch(store: TableStore, batch: DataFrame) -> DataFrame:
     Scores that a full build has stored stay with their sellers; new sellers have none yet.
     """
     updates = seller_members(batch)
-    if store.location(dim_seller.path) is None:
-        unscored = literal_rows(
-            store.spark, [], "seller_id string, seller_risk_score double, trust_tier string"
-        )
-        stored = dim_seller(batch.limit(0), unscored)
-    else:
-        stored = store.read(dim_seller.path)
-    scores = stored.drop(*(name for name in updates.columns if name != "seller_id"))
-    merged = scd1(stored.select(*updates.columns), updates, "seller_id", RECORD_ORDER)
-    return store.replace(dim_seller.path, merged.join(scores, "seller_id", "left"))
+
+    def upsert(stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            unscored = literal_rows(
+                store.spark, [], "seller_id string, seller_risk_score double, trust_tier string"
+            )
+            stored = dim_seller(batch.limit(0), unscored)
+        scores = stored.drop(*(name for name in updates.columns if name != "seller_id"))
+        merged = scd1(stored.select(*updates.columns), updates, "seller_id", RECORD_ORDER)
+        return merged.join(scores, "seller_id", "left")
+
+    store.update(dim_seller.path, "seller_id", updates, upsert)
+    return store.read(dim_seller.path)

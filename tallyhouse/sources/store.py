@@ -4,6 +4,9 @@
 beside it publishes that copy and records its schema. Readers take the highest published copy.
 A write that is stopped or fails its audit therefore leaves the table as it was, and a table can
 be rebuilt from itself. Nothing is ever deleted here; see :meth:`TableStore.superseded`.
+
+An update writes only the hash buckets that it touches. Its marker names, for every bucket, the
+copy that holds it.
 """
 
 import json
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
+from tallyhouse.sources.buckets import BUCKET, buckets_of, in_buckets
 
 # Tables are published side by side, and a metastore lets only one of them create their schema.
 _catalog_lock = threading.Lock()
@@ -44,23 +48,51 @@ class TableStore:
 
         ``audit`` sees the written rows before anyone else does, and refuses them by raising.
         """
-        folder = self._folder(name, max(self._versions(name), default=0) + 1)
+        folder = self._folder(name, self._next_version(name))
         rows.write.partitionBy(*partition_by).parquet(folder)
         written = self.spark.read.schema(rows.schema).parquet(folder)
         if audit:
             audit(written)
         files.create_text(self.spark, f"{folder}.json", rows.schema.json())
-        if self.schema_prefix:
-            self._point_view_at(name, folder, written)
+        self._point_view_at(name, folder, written)
         return written
 
+    def update(
+        self, name: str, key: str, batch: DataFrame, merge: Callable[[DataFrame | None], DataFrame]
+    ) -> DataFrame:
+        """Rewrite the buckets that the ``key`` values of a batch fall into, and return their rows.
+
+        ``merge`` gets the rows that those buckets hold, or None for a new table, and returns what
+        they are to hold. A table that was last stored whole is dealt into buckets on this occasion.
+        """
+        untouched, stored = {}, None
+        if self.location(name):
+            schema, copies = self._marker(name)
+            if copies is None:
+                stored = self.read(name)
+            else:
+                touched = {f"{BUCKET}={bucket}" for bucket in buckets_of(batch, key)}
+                untouched = {part: copy for part, copy in copies.items() if part not in touched}
+                stored = self._read_buckets(name, schema, dict(copies.items() - untouched.items()))
+
+        rows, version = merge(stored), self._next_version(name)
+        folder = self._folder(name, version)
+        in_buckets(rows, key).write.partitionBy(BUCKET).parquet(folder)
+        parts = [part for part in files.list_names(self.spark, folder) if part.startswith(BUCKET)]
+        written = dict.fromkeys(parts, version)
+        marker = {**rows.schema.jsonValue(), "buckets": untouched | written}
+        files.create_text(self.spark, f"{folder}.json", json.dumps(marker))
+        if self.schema_prefix:
+            pattern = ",".join(f"v{copy:06d}/{part}/*" for part, copy in marker["buckets"].items())
+            self._point_view_at(name, f"{self.root}/{name}/{{{pattern}}}", self.read(name))
+        return self._read_buckets(name, rows.schema, written)
+
     def read(self, name: str) -> DataFrame:
         """The table as last published."""
-        folder = self.location(name)
-        if folder is None:
-            raise FileNotFoundError(f"No table {name} is stored under {self.root}")
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{folder}.json")))
-        return self.spark.read.schema(schema).parquet(folder)
+        schema, copies = self._marker(name)
+        if copies is None:
+            return self.spark.read.schema(schema).parquet(self.location(name))
+        return self._read_buckets(name, schema, copies)
 
     def location(self, name: str) -> str | None:
         """The folder with the table's current files, or None if it was never published."""
@@ -69,19 +101,44 @@ class TableStore:
 
     def superseded(self, name: str) -> list[str]:
         """The folders of older copies, which a retention job may remove once nobody reads them."""
-        current = max(self._versions(name, ".json"), default=0)
-        return [self._folder(name, older) for older in self._versions(name) if older < current]
+        if self.location(name) is None:
+            return []
+        current, in_use = max(self._versions(name, ".json")), self._marker(name)[1] or {}
+        unused = (older for older in self._versions(name) if older not in in_use.values())
+        return [self._folder(name, older) for older in unused if older < current]
+
+    def catalog_name(self, name: str) -> str:
+        """The name under which a table is published, given a ``schema_prefix``."""
+        layer, _, table = name.partition("/")
+        return f"`{self.schema_prefix}_{layer}`.`{table}`"
+
+    def _marker(self, name: str) -> tuple[StructType, dict[str, int] | None]:
+        """The published schema and, for a table in buckets, the copy that holds each."""
+        folder = self.location(name)
+        if folder is None:
+            raise FileNotFoundError(f"No table {name} is stored under {self.root}")
+        marker = json.loads(files.read_text(self.spark, f"{folder}.json"))
+        return StructType.fromJson(marker), marker.get("buckets")
+
+    def _read_buckets(self, name: str, schema: StructType, copies: dict[str, int]) -> DataFrame:
+        folders = (f"{self._folder(name, copy)}/{part}" for part, copy in copies.items())
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _point_view_at(self, name: str, folder: str, written: DataFrame) -> None:
-        layer, _, table = name.partition("/")
-        schema = f"`{self.schema_prefix}_{layer}`"
+        if not self.schema_prefix:
+            return
+        view = self.catalog_name(name)
+        schema, home = view.partition(".")[0], f"{self.root}/catalog/{name.partition('/')[0]}"
         if written.inputFiles():
             query = f"SELECT * FROM parquet.`{folder}`"
         else:
             query = f"SELECT inline(CAST(array() AS array<{written.schema.simpleString()}>))"
         with _catalog_lock:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.`{table}` AS {query}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {home!r}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+    def _next_version(self, name: str) -> int:
+        return max(self._versions(name), default=0) + 1
 
     def _folder(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"

@@ -3,6 +3,9 @@
 A stream-to-stream join cannot take an answer back, yet a late event can change when, by whom and
 under which tag a session began. So both streams feed one stored table of evidence, and each batch
 decides again the orders of just the visitors whose evidence it changed.
+
+Evidence is bucketed by visitor, and a second table remembers under which visitor each session is
+filed. A batch reads only the buckets of its own sessions and visitors.
 """
 
 from typing import Unpack
@@ -13,12 +16,13 @@ from pyspark.sql import functions as F
 from tallyhouse.bronze import tables as bronze
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.governance import INFERRED, certainty
-from tallyhouse.operators.history import rows_of_keys
 from tallyhouse.policy import Policy
+from tallyhouse.session import materialise
 from tallyhouse.silver import clickstream, sales
 from tallyhouse.streaming.runner import StreamingJob, StreamOptions
 
 _ORDER = ("order_id", "visitor_id", "placed_ts")
+_FILING = ("session_id", "visitor_id")
 _DECISION = ("order_id", "attributed_session_id", "session_start")
 
 
@@ -47,17 +51,20 @@ def stream_campaign_attribution(
     with StreamingJob("campaign_attribution", spark, source_dir, **options) as job:
         policy = job.policy
         arriving = _evidence(job.read(bronze.ec_orders), job.read(bronze.web_events), policy)
-        evidence = job.table("evidence", arriving, ["order_id", "session_id"])
+        evidence = job.table("evidence", arriving, [*_FILING, "order_id"], bucketed_by="visitor_id")
+        filings = job.table(
+            "filings", arriving.select(*_FILING), ["session_id"], bucketed_by="session_id"
+        )
         decision = arriving.select("order_id", "session_id", "started_ts").toDF(*_DECISION)
         attributions = job.table("attributions", decision, ["order_id"])
 
         def revise(batch: DataFrame, batch_id: int) -> None:
-            changed = evidence.upsert(batch, batch_id)
-            if batch_id == 0:
-                relevant = changed
-            else:
-                replaced = rows_of_keys(evidence.read(batch_id), changed, ["session_id"])
-                relevant = rows_of_keys(evidence.read(), stack([changed, replaced]), ["visitor_id"])
+            arrived = materialise(batch)
+            filed = filings.upsert(arrived.dropna(subset="session_id").select(*_FILING), batch_id)
+            # A session that moved to another visitor stays with the former one, without its tag.
+            vacated = filings.read(batch_id, of=filed).subtract(filed)
+            changed = evidence.upsert(stack([arrived, vacated]), batch_id)
+            relevant = evidence.read(of=changed)
             orders = relevant.dropna(subset="order_id").select(*_ORDER)
             decided = clickstream.bridge_to_campaign(orders, relevant, policy)
             attributions.upsert(decided.select(*_DECISION), batch_id)

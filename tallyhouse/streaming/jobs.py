@@ -25,15 +25,15 @@ def stream_inventory_ledger(
     with StreamingJob("inventory_ledger", spark, source_dir, **options) as job:
         ledger = bronze.inventory_movements
         job.append("bronze", job.read_with_lineage(ledger))
-        movements = inventory.sign_movements(job.read(ledger), job.warehouse[bronze.ref_codes])
+        once = first_arrivals(job.read(ledger), ledger.grain)
+        movements = inventory.sign_movements(once, job.warehouse[bronze.ref_codes])
         shares = {
             "movement_count": F.lit(1).cast("long"),
             "net_quantity": or_zero("quantity_delta"),
             "unreferenced_picks": is_true(inventory.is_unreferenced_pick()).cast("long"),
         }
-        entries = movements.withColumns({"sku": or_unknown("sku"), **shares})
-        once = first_arrivals(entries.select("movement_id", *keys, *shares)).drop("movement_id")
-        table = job.upsert("daily_totals", once, keys, dict.fromkeys(shares, F.sum))
+        entries = movements.withColumns({"sku": or_unknown("sku"), **shares}).select(*keys, *shares)
+        table = job.upsert("daily_totals", entries, keys, dict.fromkeys(shares, F.sum))
     return table.read()
 
 
@@ -79,7 +79,7 @@ def stream_abandoned_carts(
         events = events.select("session_id", "event_id", "event_type_code", "event_ts")
         is_cart = is_true(is_event(*kinds.cart))
         # Only cart events are counted, so repeats of the others do no harm.
-        once = stack([first_arrivals(events.where(is_cart)), events.where(~is_cart)])
+        once = stack([first_arrivals(events.where(is_cart), ["event_id"]), events.where(~is_cart)])
         traits = {
             "first_cart_ts": (F.min, F.when(is_cart, F.col("event_ts"))),
             "last_event_ts": (F.max, F.col("event_ts")),

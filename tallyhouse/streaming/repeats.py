@@ -1,15 +1,17 @@
 """Dropping the rows that a feed sends again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_LANES = 64
+
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch that first brings it.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of a stream per key, in the micro-batch that first brings it. State is keys only.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate collapses them
-    beforehand, and in update mode a row is new exactly if all its copies have one batch time.
+    Copies are first dropped within lanes, so a flood of one row is not sent to a single task.
     """
-    timed = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    return timed.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
+    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Self, Unpack
+from typing import Any, Self, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,12 +92,10 @@ class StreamingJob:
         """As :meth:`read`, with the time of the micro-batch and the file of each row."""
         return with_lineage(self.read(source), F.current_timestamp())
 
-    def table(
-        self, name: str, like: DataFrame, keys: Sequence[str], combiners: Combiners | None = None
-    ) -> UpsertTable:
-        """A table of this job with the columns of ``like``."""
+    def table(self, name: str, like: DataFrame, keys: Sequence[str], **layout: Any) -> UpsertTable:
+        """A table of this job with the columns of ``like``; see :class:`UpsertTable`."""
         store = TableStore(self.warehouse.spark, self._folder)
-        return UpsertTable(store, name, like.schema, keys, combiners)
+        return UpsertTable(store, name, like.schema, keys, **layout)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append a stream to a Parquet folder, each row exactly once."""
@@ -108,7 +106,7 @@ class StreamingJob:
         self, name: str, rows: DataFrame, keys: Sequence[str], combiners: Combiners | None = None
     ) -> UpsertTable:
         """Keep a table equal to a streaming aggregate, or to the ``combiners`` of a stream."""
-        table = self.table(name, rows, keys, combiners)
+        table = self.table(name, rows, keys, combiners=combiners)
         self.on_updates(name, rows, table.upsert)
         return table
 

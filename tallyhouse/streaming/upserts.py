@@ -4,11 +4,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import literal_rows, stack_labelled
-from tallyhouse.operators.history import latest_per_key
+from tallyhouse.operators.history import latest_per_key, rows_of_keys
 from tallyhouse.sources import files
+from tallyhouse.sources.buckets import BUCKET, buckets_of, in_buckets
 from tallyhouse.sources.store import TableStore
 
 _CHANGES = "changes"
@@ -24,6 +26,8 @@ class UpsertTable:
     A key's latest row wins, unless ``combiners`` names an aggregate, such as ``sum`` or ``min``,
     for each other column. Every ``compact_every`` batches the changes are folded into a snapshot,
     which bounds the cost of reading. A batch that is replayed replaces its own earlier changes.
+
+    A table that is ``bucketed_by`` one of its keys can be read for just some values of that key.
     """
 
     store: TableStore
@@ -31,18 +35,22 @@ class UpsertTable:
     schema: StructType
     keys: Sequence[str]
     combiners: Combiners | None = None
+    bucketed_by: str | None = None
     compact_every: int = 20
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, which needs ``combiners`` if it has several rows per key."""
         changes = self._combined(rows) if self.combiners else rows
-        stored = self.store.replace(self._part(_CHANGES, batch_id), changes)
+        stored = self._write(_CHANGES, batch_id, changes)
         if (batch_id + 1) % self.compact_every == 0:
-            self.store.replace(self._part(_SNAPSHOTS, batch_id), self.read())
+            self._write(_SNAPSHOTS, batch_id, self.read())
         return stored
 
-    def read(self, before_batch: float = float("inf")) -> DataFrame:
-        """The table's current rows, or those that it had before a batch was applied."""
+    def read(self, before_batch: float = float("inf"), of: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or those that it had before a batch was applied.
+
+        With ``of``, only rows whose ``bucketed_by`` value occurs there are read and merged.
+        """
         snapshots = self._batches(_SNAPSHOTS, -1, before_batch)[-1:]
         changes = self._batches(_CHANGES, max(snapshots, default=-1), before_batch)
         parts = [
@@ -50,12 +58,23 @@ class UpsertTable:
             for kind, batch_ids in ((_SNAPSHOTS, snapshots), (_CHANGES, changes))
             for batch_id in batch_ids
         ]
-        if len(parts) <= 1:
-            return parts[0] if parts else literal_rows(self.store.spark, [], self.schema.toDDL())
-        revisions = stack_labelled(dict(enumerate(parts)), "_revision")
-        if self.combiners:
-            return self._combined(revisions)
-        return latest_per_key(revisions, self.keys, ["_revision"]).select(*self.schema.names)
+        if not parts:
+            return literal_rows(self.store.spark, [], self.schema.toDDL())
+        rows = stack_labelled(dict(enumerate(parts)), "_revision")
+        if of is not None:
+            nearby = rows.where(F.col(BUCKET).isin(buckets_of(of, self.bucketed_by)))
+            rows = rows_of_keys(nearby, of, [self.bucketed_by])
+        if len(parts) > 1 and self.combiners:
+            rows = self._combined(rows)
+        elif len(parts) > 1:
+            rows = latest_per_key(rows, self.keys, ["_revision"])
+        return rows.select(*self.schema.names)
+
+    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> DataFrame:
+        name = self._part(kind, batch_id)
+        if self.bucketed_by is None:
+            return self.store.replace(name, rows)
+        return self.store.replace(name, in_buckets(rows, self.bucketed_by), [BUCKET]).drop(BUCKET)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         merged = (combine(name).alias(name) for name, combine in self.combiners.items())

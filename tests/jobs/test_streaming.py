@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from tallyhouse.job_index import JOBS
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.reference_sql import reference_sql
+from tallyhouse.sources.buckets import BUCKET, buckets_of
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.attribution import stream_campaign_attribution
-from tallyhouse.streaming.jobs import stream_abandoned_carts, stream_order_milestones
+from tallyhouse.streaming.jobs import (
+    stream_abandoned_carts,
+    stream_inventory_ledger,
+    stream_order_milestones,
+)
 from tallyhouse.streaming.upserts import UpsertTable
 from tests.odd_rows import odd_tables
 from tests.support import assert_matches_sql, at, extract_table, rows, run_sql
@@ -105,6 +110,16 @@ def test_a_late_purchase_takes_a_cart_off_the_list(after_arrival):
     assert after_arrival(stream_abandoned_carts, web_events=[purchase]) == []
 
 
+def test_a_movement_that_is_resent_after_its_type_is_mapped_counts_once(after_arrival):
+    movement = dict(movement_type="PCK", quantity=2, sku="A", moved_at=at("2024-08-10"))
+    mapping = dict(code_set="STORE_MOVEMENT", code="PCK", canonical_code="PICK")
+    totals = [
+        after_arrival(stream_inventory_ledger, ref_codes=codes, inventory_movements=[movement])
+        for codes in ([], [mapping])
+    ]
+    assert totals == [[("STORE", "S1", "A", at("2024-08-10").date(), 1, 0, 0)]] * 2
+
+
 def test_a_late_earlier_pickup_undoes_a_correction(after_arrival):
     def scan(event_id, kind, day):
         time = f"{day}-Aug-2024"
@@ -146,3 +161,18 @@ def test_upserts_survive_compaction_and_replay(
         table.upsert(batch(number), number)
     assert rows(table.read()) == list(enumerate(at_the_end))
     assert rows(table.read(before_batch=3)) == list(enumerate(before_the_fourth))
+
+
+def test_reading_one_key_of_a_bucketed_table_opens_no_other_bucket(spark, tmp_path):
+    def batch(number):
+        return spark.range(200).withColumn("value", F.lit(number))
+
+    store = TableStore(spark, str(tmp_path))
+    table = UpsertTable(store, "t", batch(0).schema, ["id"], bucketed_by="id")
+    for number in range(2):
+        table.upsert(batch(number), number)
+    (bucket,) = buckets_of(spark.range(7, 8), "id")
+    for file in tmp_path.rglob("*.parquet"):
+        if file.parent.name != f"{BUCKET}={bucket}":
+            file.write_text("deliberately corrupted for the test")
+    assert rows(table.read(of=spark.range(7, 8))) == [(7, 1)]

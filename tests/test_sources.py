@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.bronze import tables as bronze
 from tallyhouse.bronze.text_landing import land_text_export
@@ -12,7 +13,7 @@ from tallyhouse.errors import ParityError
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import CHECKPOINT_DIR, materialise, shared_folder
 from tallyhouse.sources.extracts import read_extract
-from tallyhouse.sources.jdbc import embedded_database, read_table, write_table
+from tallyhouse.sources.jdbc import chunk_bounds, embedded_database, read_table, write_table
 from tallyhouse.sources.store import TableStore
 from tests.support import at, by_key, data_dir, rows
 
@@ -32,6 +33,19 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_read(spark, store):
     assert [Path(folder).name for folder in store.superseded("t")] == ["v000001"]
 
 
+def test_an_update_rewrites_only_its_buckets_and_the_catalog_follows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), schema_prefix="bucketed")
+    store.replace("gold/t", spark.range(500))
+    for number in (500, 501):
+        batch = spark.range(number, number + 1)
+        before = set(store.read("gold/t").inputFiles())
+        store.update("gold/t", "id", batch, batch.union)
+    after = set(store.read("gold/t").inputFiles())
+    assert len(before - after) == len(after - before) == 1 < len(after)
+    assert rows(spark.newSession().table("bucketed_gold.t"), "id") == rows(spark.range(502))
+    assert [Path(folder).name for folder in store.superseded("gold/t")] == ["v000001"]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     def refuse(written):
         raise ValueError("refused")
@@ -84,8 +98,23 @@ def test_rows_return_from_a_database_unchanged_at_any_chunk_size(spark, extracts
     with embedded_database(spark) as database:
         for sent, chunk_rows in ((ledger, 3), (ledger, 1000), (ledger.limit(0), 3)):
             write_table(sent, database, "ledger", chunk_rows)
-            received = read_table(spark, database, "ledger", "movement_id", chunk_rows)
-            assert rows(received) == rows(sent)
+            bounds = chunk_bounds(sent, "movement_id", chunk_rows)
+            assert rows(read_table(spark, database, "ledger", "movement_id", bounds)) == rows(sent)
+
+
+def test_a_table_is_written_by_several_tasks_and_read_in_even_chunks(spark):
+    ids = spark.range(1000).union(spark.range(10**15, 10**15 + 1)).coalesce(1)
+    tracker = spark.sparkContext.statusTracker()
+    with embedded_database(spark) as database:
+        write_table(ids, database, "ids", 100)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        last_job = tracker.getJobInfo(max(tracker.getJobIdsForGroup()))
+        assert tracker.getStageInfo(max(last_job.stageIds)).numTasks == database.max_writers > 1
+
+        chunks = read_table(spark, database, "ids", "id", chunk_bounds(ids, "id", 100))
+        sizes = [size for _, size in rows(chunks.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 1001
+    assert 85 <= min(sizes) <= max(sizes) <= 100
 
 
 def test_rows_inserted_twice_are_noticed_and_sent_again(spark, extracts, monkeypatch):
