@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.numbers import MONEY_TOTAL, total, total_or_zero
+from tallyhouse.functions.numbers import MONEY_TOTAL, or_zero, total, total_or_zero
 from tallyhouse.functions.text import or_unknown
 from tallyhouse.functions.times import phase_name
 from tallyhouse.marts.finance import daily_revenue
 from tallyhouse.marts.views import labelled
 from tallyhouse.operators.frames import aggregate_into_rows
-from tallyhouse.operators.governance import ESTIMATED, has_reason
+from tallyhouse.operators.governance import ESTIMATED, certainty, has_reason
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sequences import exact_medians
 from tallyhouse.operators.standardise import within_phases
 from tallyhouse.operators.temporal_joins import point_in_time_join
 from tallyhouse.plans.warehouse import Options, Warehouse
-from tallyhouse.silver import catalogue, classifieds, customers, reasons, sales, sellers
+from tallyhouse.session import materialise
+from tallyhouse.silver import catalogue, classifieds, customers, reasons, returns, sales, sellers
 
 
 def revenue_waterfall(
@@ -112,3 +114,42 @@ def confidence_weighted_classified_gmv(
         )
     )
     return labelled(figures, ESTIMATED, is_finance=True)
+
+
+def open_box_price_premium(
+    spark: SparkSession, source_dir: str, **options: Unpack[Options]
+) -> DataFrame:
+    """For each opened return that was shelved as new, how much more that asks of the next buyer.
+
+    What open-box goods are worth is the median share of the list price that classified ads ask
+    for them: for that product if it has such ads, and otherwise over all products.
+    """
+    warehouse = Warehouse(spark, source_dir, **options)
+    prices = warehouse[catalogue.current_products].select("sku", *named(new_price="list_price"))
+    new_price = F.col("new_price").cast("double")
+    offers = warehouse[classifieds.ads].where(
+        (F.col("condition_code") == "OPEN_BOX") & (F.col("asking_price") > 0)
+    )
+    matches = catalogue.title_matches(
+        offers, warehouse[catalogue.current_products], policy=warehouse.policy
+    )
+    comparables = materialise(
+        catalogue.matched_products(matches)
+        .join(offers.select("listing_id", "asking_price"), "listing_id")
+        .transform(lookup, prices.where(new_price > 0), "sku", "inner")
+        .select("sku", (F.col("asking_price").cast("double") / new_price).alias("share"))
+    )
+    overall = exact_medians(comparables.withColumn("sku", F.lit("")), ["sku"], "share")
+    share = F.coalesce("median", overall.select("median").scalar())
+    shelved = (
+        warehouse[returns.return_receipts.flagged]
+        .where(has_reason(reasons.OPEN_BOX_AS_NEW))
+        .select("return_id", "sku", *named(shelved_qty="restocked_qty"))
+        .transform(lookup, prices, "sku")
+    )
+    premium = F.col("shelved_qty") * new_price * (1 - F.col("open_box_share"))
+    return (
+        lookup(shelved, exact_medians(comparables, ["sku"], "share"), "sku")
+        .select(*shelved.columns, *named(comparable_count=or_zero("count"), open_box_share=share))
+        .select("*", premium.alias("price_premium"), certainty(ESTIMATED))
+    )

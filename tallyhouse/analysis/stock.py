@@ -1,4 +1,4 @@
-"""Gaps, outages, stockouts and levels in the daily stock snapshots."""
+"""Gaps, outages, stockouts and levels in the daily stock snapshots, and orders beyond them."""
 
 from typing import Unpack
 
@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import or_zero
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.governance import INFERRED, certainty
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sequences import with_neighbours
 from tallyhouse.operators.snapshots import fill_snapshot_gaps, find_runs, rollup_semi_additive
 from tallyhouse.plans.warehouse import Options, Warehouse
-from tallyhouse.silver import inventory
+from tallyhouse.session import materialise
+from tallyhouse.silver import inventory, sales
 
 PAIR = ("store_id", "sku")
 
@@ -100,3 +104,55 @@ def atp_semi_additive_rollup(
     stock = Warehouse(spark, source_dir, **options)[inventory.warehouse_inventory]
     own = stock.where(F.col("owner_seller_id").isNull()).withColumn("atp", or_zero("atp_qty"))
     return rollup_semi_additive(own, ["warehouse_id"], "snapshot_date", "atp")
+
+
+def oversold_order_lines(
+    spark: SparkSession, source_dir: str, **options: Unpack[Options]
+) -> DataFrame:
+    """The web order lines for own goods that the last known warehouse stock could not cover.
+
+    Each day, a product's lines claim its available-to-promise stock in the order of placing. A
+    product that no warehouse had counted before that day is not judged.
+    """
+    warehouse = Warehouse(spark, source_dir, **options)
+    day = ["sku", "order_date"]
+    lines = materialise(
+        sales.unnest_orders(warehouse[sales.placed_orders].where(F.col("seller_id").isNull()))
+        .where(F.col("quantity") > 0)
+        .select("order_id", "line_id", *day, "placed_ts", "quantity")
+    )
+    demand = lines.dropna(subset=day).groupBy(*day).agg(F.sum("quantity").alias("ordered"))
+    short_days = _short_days(demand, warehouse[inventory.warehouse_inventory])
+    queued = with_neighbours(
+        materialise(lookup(lines, short_days, day, "inner")),
+        day,
+        ["placed_ts", "order_id", "line_id"],
+        running={"demand_qty": F.col("quantity")},
+    )
+    excess = F.col("demand_qty") - F.col("available_qty")
+    return (
+        queued.where(excess > 0)
+        .drop("placed_ts")
+        .select("*", F.least(excess, "quantity").alias("short_qty"), certainty(INFERRED))
+    )
+
+
+def _short_days(demand: DataFrame, stock: DataFrame) -> DataFrame:
+    """The ``available_qty`` on each ``sku`` and ``order_date`` that had more ordered than that.
+
+    Every count becomes a change against its warehouse's previous one, effective the day after, so
+    that one running sum per product adds up counts of different ages.
+    """
+    counted = F.greatest("core_atp_qty", F.lit(0))
+    series = Window.partitionBy("sku", "warehouse_id").orderBy("snapshot_date")
+    change = counted - or_zero(F.lag(counted).over(series))
+    changes = stock.select("sku", *named(order_date=F.date_add("snapshot_date", 1), change=change))
+    available = F.sum("change").over(Window.partitionBy("sku").orderBy("order_date"))
+    return (
+        stack([changes, demand])
+        .groupBy("sku", "order_date")
+        .agg(*named(change=F.sum("change"), ordered=F.sum("ordered")))
+        .withColumn("available_qty", available)
+        .where(F.col("ordered") > F.col("available_qty"))
+        .select("sku", "order_date", "available_qty")
+    )

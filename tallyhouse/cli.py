@@ -7,6 +7,10 @@ from collections.abc import Sequence
 
 from tallyhouse.job_index import JOBS
 from tallyhouse.session import build_session
+from tallyhouse.sources.jdbc import Database
+
+_OPTIONS = {"warehouse_dir", "schema_prefix"}
+_OPTIONS_OF_SOME_JOBS = {"restart", "database"}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -18,6 +22,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("source_dir", help="the folder of Parquet extracts")
     run.add_argument("--warehouse-dir", help="where tables and stream checkpoints are kept")
     run.add_argument("--schema-prefix", help="also publish tables as PREFIX_<layer>.<table>")
+    run.add_argument("--restart", action="store_true", help="begin a new load instead of resuming")
+    run.add_argument("--database", type=Database, metavar="JDBC_URL", help="where to transfer to")
     run.add_argument("--output", help="write the result to this new Parquet folder")
     run.add_argument("--show", type=int, default=30, help="rows to print if there is no --output")
     return parser
@@ -25,22 +31,23 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out a command line."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     if arguments.command == "list":
         width = max(map(len, JOBS))
         for name, job in JOBS.items():
             print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
         return
 
+    job = JOBS[arguments.job]
+    given = {name: value for name, value in vars(arguments).items() if value}
+    for name in given.keys() & _OPTIONS_OF_SOME_JOBS - inspect.signature(job).parameters.keys():
+        parser.error(f"{arguments.job} takes no --{name}")
+    options = {name: given[name] for name in given.keys() & (_OPTIONS | _OPTIONS_OF_SOME_JOBS)}
+
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    spark = build_session(f"tallyhouse {arguments.job}")
-    result = JOBS[arguments.job](
-        spark,
-        arguments.source_dir,
-        warehouse_dir=arguments.warehouse_dir,
-        schema_prefix=arguments.schema_prefix,
-    )
+    result = job(build_session(f"tallyhouse {arguments.job}"), arguments.source_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column, first_match
-from tallyhouse.policy import SOURCE_TIME_FORMATS, Phase, TimeFormat
+from tallyhouse.policy import ONE_DAY, SOURCE_TIME_FORMATS, Phase, TimeFormat
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -63,6 +63,12 @@ def in_phase(day: ColumnOrName, phase: Phase) -> Column:
     return as_column(day).between(phase.first, phase.last)
 
 
+def during_phase(instant: ColumnOrName, phase: Phase) -> Column:
+    """Whether an instant's UTC date lies in the phase, in a form that a scan can skip files on."""
+    at = as_column(instant)
+    return (at >= utc_midnight(phase.first)) & (at < utc_midnight(phase.last + ONE_DAY))
+
+
 def phase_name(day: ColumnOrName, phases: Sequence[Phase]) -> Column:
     """The name of the phase that a date lies in, or null if it lies in none."""
     return first_match((in_phase(day, phase), phase.name) for phase in phases)

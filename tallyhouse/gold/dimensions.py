@@ -40,7 +40,7 @@ def dim_date(spark: SparkSession, policy: Policy) -> DataFrame:
 def dim_product(changes: DataFrame, codes: DataFrame) -> DataFrame:
     """Type 2: each version of a product, with its cost and three-level category.
 
-    ``product_key`` is the same in all versions, so join on it together with a validity test.
+    ``product_key`` is the same in all versions; sale lines name one by ``product_version_key``.
     """
     tracked = ["product_name", "brand", "category_code", "standard_cost"]
     return (
@@ -95,10 +95,17 @@ def dim_master_customer(accounts: DataFrame, master: DataFrame, links: DataFrame
                 identity_confidence=F.coalesce(F.min("score"), F.lit(1.0)),
             )
         )
-        .withColumn("customer_key", surrogate_key("master_id"))
+        .withColumn("master_customer_key", surrogate_key("master_id"))
     )
 
 
+@gold_table(reads=[customers.customer_master], grain=["account_id"])
+def bridge_account_master(master: DataFrame) -> DataFrame:
+    """Leads from the ``customer_key`` of a fact, which names an account, to the person."""
+    keys = surrogate_keys(customer_key="account_id", master_customer_key="master_id")
+    return master.select("account_id", "master_id", *keys)
+
+
 def seller_members(records: DataFrame) -> DataFrame:
     """Seller records as rows of the seller dimension, without the scores."""
     return records.select(

@@ -1,22 +1,66 @@
 """Facts about browsing, classified ads, sellers and customer feedback."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.keys import surrogate_keys
+from tallyhouse.functions.columns import first_match
+from tallyhouse.functions.keys import surrogate_key, surrogate_keys
 from tallyhouse.functions.times import seconds_between, utc_date
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.governance import CERTAINTY, CONFIRMED, REASONS, certainty
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sequences import with_neighbours
 from tallyhouse.operators.snapshots import fill_snapshot_gaps
 from tallyhouse.operators.standardise import with_code_attributes
 from tallyhouse.plans.tables import gold_table
 from tallyhouse.policy import Policy
-from tallyhouse.silver import catalogue, classifieds, clickstream, feedback, sales, sellers
+from tallyhouse.silver import (
+    catalogue,
+    classifieds,
+    clickstream,
+    customers,
+    feedback,
+    fulfilment,
+    sales,
+    sellers,
+)
+
+
+def _promotion_key(codes: DataFrame, policy: Policy) -> Column:
+    """Traffic with the campaign's tag belongs to the first of the campaign's promo codes."""
+    of_campaign = (F.col("code_set") == "PROMOTION") & (F.col("parent_code") == "CAMPAIGN")
+    key = codes.where(of_campaign).agg(surrogate_key(F.min("code"))).scalar()
+    return F.when(F.col("utm_campaign") == policy.campaign_tag, key).alias("promotion_key")
+
+
+def _with_product(ads: DataFrame, matches: DataFrame) -> DataFrame:
+    products = catalogue.matched_products(matches)
+    keyed = products.select("listing_id", *surrogate_keys(product_key="sku"))
+    return lookup(ads, keyed, "listing_id")
+
+
+def _with_risk_tier(rows: DataFrame, trust: DataFrame) -> DataFrame:
+    tiers = trust.select("seller_id", *surrogate_keys(seller_risk_tier_key="trust_tier"))
+    return lookup(rows, tiers, "seller_id")
 
 
-@gold_table(reads=[clickstream.page_events], grain=["session_id"], dated_by="session_date")
-def fact_web_session(events: DataFrame, policy: Policy) -> DataFrame:
+def _with_channel_and_seller(feedback: DataFrame, orders: DataFrame) -> DataFrame:
+    """Feedback is about the channel and the seller of its order, not about how it was sent."""
+    channels = [
+        (F.col("delivery_method") == "BOPIS", "BOPIS"),
+        (F.col("seller_id").isNotNull(), "MARKETPLACE"),
+    ]
+    channel = first_match(channels, sales.WEB_CHANNEL)
+    keys = surrogate_keys(channel_key=channel, seller_key="seller_id")
+    return lookup(feedback, orders.select("order_id", *keys), "order_id")
+
+
+@gold_table(
+    reads=[clickstream.page_events, catalogue.code_lists],
+    grain=["session_id"],
+    dated_by="session_date",
+)
+def fact_web_session(events: DataFrame, codes: DataFrame, policy: Policy) -> DataFrame:
     """One visit to the shop: how it began, how long it took and whether a cart was left behind."""
     sessions = clickstream.summarise_sessions(
         events, policy, page_count=F.count("*"), ended_ts=F.max("event_ts")
@@ -31,6 +75,7 @@ def fact_web_session(events: DataFrame, policy: Policy) -> DataFrame:
             customer_key="customer_id",
             channel_key=F.lit(sales.WEB_CHANNEL),
         ),
+        _promotion_key(codes, policy),
         seconds_between("started_ts", "ended_ts").alias("duration_seconds"),
         "page_count",
         "has_cart",
@@ -44,7 +89,7 @@ def fact_web_session(events: DataFrame, policy: Policy) -> DataFrame:
 @gold_table(
     reads=[clickstream.page_events, catalogue.code_lists], grain=["event_id"], dated_by="event_date"
 )
-def fact_web_page_event(events: DataFrame, codes: DataFrame) -> DataFrame:
+def fact_web_page_event(events: DataFrame, codes: DataFrame, policy: Policy) -> DataFrame:
     """One shop event, with its place in the session, its time on page and its funnel stage."""
     ordered = with_neighbours(
         events.drop("visitor_id", "device_type"),
@@ -72,15 +117,22 @@ def fact_web_page_event(events: DataFrame, codes: DataFrame) -> DataFrame:
             step_key="event_type_code",
             channel_key=F.lit(sales.WEB_CHANNEL),
         ),
+        _promotion_key(codes, policy),
         seconds_between("event_ts", "next_event_ts").alias("seconds_on_page"),
         certainty(CONFIRMED),
     )
 
 
-@gold_table(reads=[classifieds.listing_events], grain=["event_id"], dated_by="event_date")
-def fact_classified_listing_event(events: DataFrame) -> DataFrame:
+@gold_table(
+    reads=[classifieds.listing_events, catalogue.title_matches, sellers.seller_trust],
+    grain=["event_id"],
+    dated_by="event_date",
+)
+def fact_classified_listing_event(
+    events: DataFrame, matches: DataFrame, trust: DataFrame
+) -> DataFrame:
     """One engagement with a classified ad. Its value, if it has one, is only an estimate."""
-    return events.select(
+    return _with_risk_tier(_with_product(events, matches), trust).select(
         "event_id",
         "listing_id",
         "event_type_code",
@@ -93,22 +145,42 @@ def fact_classified_listing_event(events: DataFrame) -> DataFrame:
             listing_condition_key="condition_code",
             channel_key=F.lit(classifieds.SITE),
         ),
+        "product_key",
+        "seller_risk_tier_key",
         "estimated_value",
         REASONS,
         CERTAINTY,
     )
 
 
-@gold_table(reads=[classifieds.classified_listings], grain=["listing_id"], dated_by="created_date")
-def fact_classified_listing_snapshot(listings: DataFrame) -> DataFrame:
-    """The latest state of one classified ad."""
-    return listings.select(
+@gold_table(
+    reads=[
+        classifieds.classified_listings,
+        catalogue.title_matches,
+        sellers.seller_trust,
+        customers.hashed_account_links,
+    ],
+    grain=["listing_id"],
+    dated_by="created_date",
+)
+def fact_classified_listing_snapshot(
+    listings: DataFrame, matches: DataFrame, trust: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """The latest state of one classified ad. Its customer is the one behind its seller."""
+    people = accounts.select(
+        F.col("account_id").alias("seller_id"), *surrogate_keys(customer_key="customer_id")
+    )
+    linked = _with_risk_tier(_with_product(listings, matches), trust)
+    return lookup(linked, people, "seller_id").select(
         "listing_id",
         "seller_id",
         "created_date",
         *surrogate_keys(
             date_key="created_date", seller_key="seller_id", listing_condition_key="condition_code"
         ),
+        "product_key",
+        "seller_risk_tier_key",
+        "customer_key",
         "status_code",
         "asking_price",
         "relist_count",
@@ -170,29 +242,32 @@ def fact_listing_daily_snapshot(ads: DataFrame, events: DataFrame, policy: Polic
 
 
 @gold_table(
-    reads=[sellers.seller_activity], grain=["seller_id", "week_start"], dated_by="week_start"
+    reads=[sellers.seller_activity, sellers.seller_trust],
+    grain=["seller_id", "week_start"],
+    dated_by="week_start",
 )
-def fact_seller_performance_snapshot(activity: DataFrame) -> DataFrame:
+def fact_seller_performance_snapshot(activity: DataFrame, trust: DataFrame) -> DataFrame:
     """One seller in one week: the numerators and denominators of the risk signals."""
     keys = surrogate_keys(date_key="week_start", seller_key="seller_id")
-    return activity.select("*", *keys, certainty(CONFIRMED))
+    return _with_risk_tier(activity, trust).select("*", *keys, certainty(CONFIRMED))
 
 
-@gold_table(reads=[feedback.reviews], grain=["review_id"], dated_by="review_date")
-def fact_customer_review(reviews: DataFrame) -> DataFrame:
+@gold_table(
+    reads=[feedback.reviews, fulfilment.order_fulfilment],
+    grain=["review_id"],
+    dated_by="review_date",
+)
+def fact_customer_review(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """One review, which counts as verified only if it was not written before delivery."""
-    return reviews.select(
+    return _with_channel_and_seller(reviews, orders).select(
         "review_id",
         "order_id",
         "sku",
         "review_ts",
         "review_date",
-        *surrogate_keys(
-            date_key="review_date",
-            product_key="sku",
-            customer_key="customer_id",
-            seller_key="seller_id",
-        ),
+        *surrogate_keys(date_key="review_date", product_key="sku", customer_key="customer_id"),
+        "seller_key",
+        "channel_key",
         "stars",
         "days_post_delivery",
         "is_verified_purchase",
@@ -202,16 +277,22 @@ def fact_customer_review(reviews: DataFrame) -> DataFrame:
     )
 
 
-@gold_table(reads=[feedback.support_cases], grain=["case_id"], dated_by="opened_date")
-def fact_customer_complaint(cases: DataFrame) -> DataFrame:
+@gold_table(
+    reads=[feedback.support_cases, fulfilment.order_fulfilment],
+    grain=["case_id"],
+    dated_by="opened_date",
+)
+def fact_customer_complaint(cases: DataFrame, orders: DataFrame) -> DataFrame:
     """One support case. Count distinct ``canonical_case_id`` values to count incidents."""
-    return cases.select(
+    return _with_channel_and_seller(cases, orders).select(
         "case_id",
         "canonical_case_id",
         "order_id",
         "opened_ts",
         "opened_date",
         *surrogate_keys(date_key="opened_date", customer_key="customer_id"),
+        "seller_key",
+        "channel_key",
         "category",
         "channel",
         "outcome",

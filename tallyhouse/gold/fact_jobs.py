@@ -11,7 +11,8 @@ from tallyhouse.gold import engagement_facts, inventory_facts, sales_facts
 from tallyhouse.operators.governance import CERTAINTY, CLASSIFICATION, REASONS
 from tallyhouse.plans.tables import Table
 from tallyhouse.plans.warehouse import MONTH_PARTITION, Options, Warehouse
-from tallyhouse.silver.clickstream import SESSION_TRAITS
+from tallyhouse.session import materialise
+from tallyhouse.silver.clickstream import SESSION_TRAITS, page_events
 from tallyhouse.silver.sellers import ACTIVITY_COUNTS
 
 
@@ -184,7 +185,10 @@ def fact_web_page_event(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
     """Shop events, with their position in the session, time on page and funnel stage."""
-    return _stored(engagement_facts.fact_web_page_event, spark, source_dir, options).select(
+    warehouse = Warehouse(spark, source_dir, **options)
+    # The events are probed for crawlers before they are ordered, but deduplicated only once.
+    warehouse.provide(page_events, materialise(warehouse[page_events]))
+    return warehouse.refresh(engagement_facts.fact_web_page_event).select(
         "event_id",
         "session_id",
         "event_no",
@@ -201,14 +205,14 @@ def fact_web_page_event(
 def fact_classified_listing_event(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Engagement with classified ads, keyed to date, seller, customer and condition."""
+    """Engagement with classified ads, keyed to date, product, seller, risk tier and customer."""
     return _stored(engagement_facts.fact_classified_listing_event, spark, source_dir, options)
 
 
 def fact_classified_listing_snapshot(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """The latest state of each classified ad, keyed to date, seller and condition."""
+    """The latest state of each classified ad, keyed to product, seller, risk tier and customer."""
     return _stored(engagement_facts.fact_classified_listing_snapshot, spark, source_dir, options)
 
 
@@ -231,12 +235,12 @@ def fact_seller_performance_snapshot(
 def fact_customer_review(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Reviews with their corrected verified mark, keyed to date, product, customer and seller."""
+    """Reviews, with the verified mark corrected, keyed to product, customer, seller and channel."""
     return _stored(engagement_facts.fact_customer_review, spark, source_dir, options)
 
 
 def fact_customer_complaint(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Support cases with their canonical case, keyed to date and customer."""
+    """Support cases with their canonical case, keyed to date, customer, seller and channel."""
     return _stored(engagement_facts.fact_customer_complaint, spark, source_dir, options)

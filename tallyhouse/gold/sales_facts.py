@@ -1,7 +1,8 @@
 """Facts about selling, paying, delivering and returning.
 
-Facts hash their dimension keys from natural codes instead of looking them up. They also keep
-those codes and the Silver names of their measures, so an analysis runs on either layer.
+Facts hash their dimension keys from natural codes instead of looking them up; only the version
+keys of sale lines need their dimensions. Facts also keep those codes and the Silver names of their
+measures, so an analysis runs on either layer.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from tallyhouse.functions.keys import surrogate_keys
 from tallyhouse.functions.numbers import MONEY
 from tallyhouse.functions.text import is_blank
 from tallyhouse.functions.times import utc_date
+from tallyhouse.gold.dimensions import dim_customer, dim_product
+from tallyhouse.gold.members import version_keys, with_version
 from tallyhouse.operators.governance import (
     CERTAINTY,
     CLASSIFICATION,
@@ -23,7 +26,6 @@ from tallyhouse.operators.governance import (
 )
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.standardise import with_code_attributes
-from tallyhouse.operators.temporal_joins import point_in_time_join
 from tallyhouse.plans.tables import gold_table
 from tallyhouse.policy import Policy
 from tallyhouse.silver import catalogue, clickstream, fulfilment, reasons, returns, sales
@@ -50,31 +52,45 @@ def _receipt_keys() -> list[Column]:
     )
 
 
+def _attributions(campaign_orders: DataFrame) -> DataFrame:
+    verdict = named(campaign_attribution=CLASSIFICATION, attribution_confidence="confidence")
+    return campaign_orders.select("order_id", *verdict)
+
+
+def with_cost_of_goods(lines: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
+    """Give receipt lines their ``cogs_amount``, by the product version in force at the sale."""
+    priced = with_version(lines, products, "sku", "txn_ts", "standard_cost", *attributes)
+    cost = F.col("quantity") * F.col("standard_cost")
+    return priced.withColumn("cogs_amount", cost.cast(MONEY))
+
+
 @gold_table(
-    reads=[sales.receipt_lines, catalogue.product_changes],
+    reads=[sales.receipt_lines, dim_product, dim_customer],
     grain=["txn_id", "line_id"],
     dated_by="sale_date",
 )
-def fact_store_sale_line(lines: DataFrame, products: DataFrame, policy: Policy) -> DataFrame:
+def fact_store_sale_line(
+    lines: DataFrame, products: DataFrame, customers: DataFrame, policy: Policy
+) -> DataFrame:
     """One receipt line, with tax at the standard rate and the cost in force when it was sold."""
-    costs = products.select("sku", "changed_at", "change_id", "standard_cost")
-    return point_in_time_join(lines, costs, "sku", "txn_ts", "changed_at", "change_id").select(
+    costed = with_cost_of_goods(lines, products, "product_version_key")
+    return with_version(costed, customers, "customer_id", "txn_ts", "customer_version_key").select(
         "txn_id",
         "line_id",
         "sale_date",
+        F.col("txn_ts").alias("sale_ts"),
         "store_id",
         "customer_id",
         "sku",
         *_receipt_keys(),
         *surrogate_keys(product_key="sku"),
+        *version_keys(is_guest=F.lit(False)),
         "quantity",
         "gross_amount",
         "discount_amount",
         "net_amount",
-        *named(
-            tax_amount=(F.col("net_amount") * F.lit(policy.tax_rate)).cast(MONEY),
-            cogs_amount=(F.col("quantity") * F.col("standard_cost")).cast(MONEY),
-        ),
+        (F.col("net_amount") * F.lit(policy.tax_rate)).cast(MONEY).alias("tax_amount"),
+        "cogs_amount",
         certainty(CONFIRMED),
     )
 
@@ -95,13 +111,37 @@ def fact_pos_transaction(receipts: DataFrame) -> DataFrame:
     )
 
 
-@gold_table(reads=[sales.ec_orders], grain=["order_id", "line_id"], dated_by="order_date")
-def fact_ecommerce_order_line(orders: DataFrame) -> DataFrame:
+@gold_table(
+    reads=[
+        sales.ec_orders,
+        fulfilment.order_fulfilment,
+        clickstream.campaign_orders,
+        dim_product,
+        dim_customer,
+    ],
+    grain=["order_id", "line_id"],
+    dated_by="order_date",
+)
+def fact_ecommerce_order_line(
+    orders: DataFrame,
+    fulfilled: DataFrame,
+    campaign_orders: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+) -> DataFrame:
     """One web order line, with gross value and confirmed revenue side by side."""
-    return sales.unnest_orders(orders.select("*", *_web_order_keys())).select(
+    headers = (
+        with_version(orders, customers, "customer_id", "placed_ts", "customer_version_key")
+        .join(fulfilled.select("order_id", "payment_method"), "order_id", "left")
+        .join(_attributions(campaign_orders), "order_id", "left")
+        .select("*", *_web_order_keys(), *surrogate_keys(payment_method_key="payment_method"))
+    )
+    lines = sales.unnest_orders(headers)
+    return with_version(lines, products, "sku", "placed_ts", "product_version_key").select(
         "order_id",
         "line_id",
         "order_date",
+        F.col("placed_ts").alias("sale_ts"),
         "sku",
         "date_key",
         *surrogate_keys(product_key="sku"),
@@ -110,10 +150,14 @@ def fact_ecommerce_order_line(orders: DataFrame) -> DataFrame:
         "promotion_key",
         "delivery_method_key",
         "channel_key",
+        "payment_method_key",
+        *version_keys(is_guest=has_reason(reasons.PLACEHOLDER_CUSTOMER)),
         "order_status",
         "quantity",
         "line_subtotal_excl_tax",
         "confirmed_revenue_excl_tax",
+        "campaign_attribution",
+        "attribution_confidence",
         CERTAINTY,
     )
 
@@ -123,11 +167,7 @@ def fact_ecommerce_order_line(orders: DataFrame) -> DataFrame:
 )
 def fact_ec_order(orders: DataFrame, campaign_orders: DataFrame) -> DataFrame:
     """One web order, with its tax, its confirmed revenue and any campaign attribution."""
-    attributions = campaign_orders.select(
-        "order_id",
-        *named(campaign_attribution=CLASSIFICATION, attribution_confidence="confidence"),
-    )
-    return orders.join(attributions, "order_id", "left").select(
+    return orders.join(_attributions(campaign_orders), "order_id", "left").select(
         "order_id",
         "order_date",
         *_web_order_keys(),
@@ -234,12 +274,12 @@ def fact_delivery(shipments: DataFrame, orders: DataFrame, codes: DataFrame) ->
 
 
 @gold_table(
-    reads=[returns.return_requests, catalogue.code_lists],
+    reads=[returns.returned_sales, catalogue.code_lists],
     grain=["return_id"],
     dated_by="request_date",
 )
 def fact_return_line(requests: DataFrame, codes: DataFrame) -> DataFrame:
-    """One returned product, with its total refund and who was at fault."""
+    """One returned product, with its refunds by the period they fall in, and who was at fault."""
     blamed = with_code_attributes(
         requests, "reason_code", codes, "RETURN_REASON", fault="parent_code"
     )
@@ -257,9 +297,13 @@ def fact_return_line(requests: DataFrame, codes: DataFrame) -> DataFrame:
             channel_key="original_channel",
             return_reason_key="reason_code",
             listing_condition_key="condition_on_receipt",
+            customer_key="customer_id",
+            delivery_method_key="delivery_method",
         ),
         "quantity",
         "refund_amount",
+        "revenue_impact_original_period",
+        "revenue_impact_return_period",
         "fault",
         certainty(CONFIRMED),
     )

@@ -4,16 +4,23 @@ from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.gold import dimensions, engagement_facts, inventory_facts, lookups, sales_facts
+from tallyhouse.gold import (
+    dimensions,
+    engagement_facts,
+    inventory_facts,
+    lookups,
+    members,
+    sales_facts,
+)
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.plans.tables import Table
 from tallyhouse.plans.warehouse import Warehouse
 
+VERSIONED_DIMENSIONS = (dimensions.dim_product, dimensions.dim_customer)
 DIMENSIONS = (
     dimensions.dim_date,
     lookups.dim_lookups,
-    dimensions.dim_product,
-    dimensions.dim_customer,
+    *VERSIONED_DIMENSIONS,
     dimensions.dim_seller,
 )
 FACTS = (
@@ -34,10 +41,39 @@ FACTS = (
 )
 STAR = (*DIMENSIONS, *FACTS)
 
+# The whole model adds what the marts do not need, and has each small dimension under its own name.
+MODEL_DIMENSIONS = (
+    *(dimension for dimension in DIMENSIONS if dimension is not lookups.dim_lookups),
+    *lookups.SMALL_DIMENSIONS,
+    dimensions.dim_master_customer,
+)
+MODEL_FACTS = (
+    *FACTS,
+    sales_facts.fact_ec_order,
+    sales_facts.fact_pos_transaction,
+    sales_facts.fact_payment,
+    sales_facts.fact_delivery,
+    sales_facts.fact_refund,
+    engagement_facts.fact_listing_daily_snapshot,
+)
+MEMBERS = (members.dim_product_member, members.dim_customer_member)
+
 
 def feeds_of(tables: Iterable[Table]) -> list[Table]:
-    """The Silver tables that these Gold tables read directly."""
-    return list(dict.fromkeys(feed for table in tables for feed in table.reads))
+    """The tables of the layer below that these read, directly or through their own layer."""
+    feeds = (
+        feed
+        for table in tables
+        for parent in table.reads
+        for feed in (feeds_of([parent]) if parent.layer == table.layer else [parent])
+    )
+    return list(dict.fromkeys(feeds))
+
+
+def build_from_silver(warehouse: Warehouse, tables: Collection[Table]) -> None:
+    """Replace Gold tables from stored Silver, first building any Silver table that is missing."""
+    missing = warehouse.attach(feeds_of(tables))
+    warehouse.refresh_all([*missing, *tables])
 
 
 def describe_star(warehouse: Warehouse) -> DataFrame:
@@ -56,12 +92,14 @@ def describe_star(warehouse: Warehouse) -> DataFrame:
 
 
 def rebuild_facts(warehouse: Warehouse, corrected: Collection[Table]) -> DataFrame:
-    """Replace just the stored facts that read a ``corrected`` table, and report on all of them.
+    """Replace just the stored facts that a ``corrected`` table feeds, and report on all of them.
 
+    Silver tables that lie between the two are replaced first, so no fact is left stale.
     Corrections change values, never rows, so a fact whose row count would change is refused.
     """
     before = warehouse.count_rows(FACTS)
-    affected = [fact for fact in FACTS if any(feed in corrected for feed in fact.reads)]
+    steps = (*feeds_of(FACTS), *FACTS)
+    affected = [table for table in steps if not table.ancestors().isdisjoint(corrected)]
     warehouse.refresh_all(affected, expected_rows=before)
     after = warehouse.count_rows(FACTS)
     deltas = literal_rows(

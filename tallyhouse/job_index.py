@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.analysis import campaign, journeys, revenue, service, stock
+from tallyhouse.analysis import campaign, claims, journeys, people, revenue, service, stock
 from tallyhouse.bronze import jobs as bronze_jobs
 from tallyhouse.gold import dimension_jobs, fact_jobs
 from tallyhouse.learning import jobs as learning_jobs
@@ -31,6 +31,8 @@ _MODULES = (
     kpi_jobs,
     revenue,
     campaign,
+    claims,
+    people,
     stock,
     journeys,
     service,

@@ -12,7 +12,7 @@ from tallyhouse.gold.engagement_facts import (
     fact_web_session,
 )
 from tallyhouse.gold.sales_facts import fact_order_fulfilment, fact_store_sale_line
-from tallyhouse.marts.views import kpi_view
+from tallyhouse.marts.views import kpi_view, shared_figures
 from tallyhouse.operators.frames import stack_labelled
 from tallyhouse.operators.governance import INFERRED
 from tallyhouse.operators.joins import lookup
@@ -23,6 +23,7 @@ from tallyhouse.silver.clickstream import is_event
 MAX_DAYS_FROM_VIEW_TO_PURCHASE = 2
 
 
+@shared_figures(reads=[fact_web_session])
 def cart_figures(sessions: DataFrame) -> DataFrame:
     """One row of session counts. Steps are counted independently, as tracking loses some."""
     return sessions.agg(
@@ -35,6 +36,7 @@ def cart_figures(sessions: DataFrame) -> DataFrame:
     )
 
 
+@shared_figures(reads=[fact_order_fulfilment])
 def fulfilment_figures(orders: DataFrame, policy: Policy) -> DataFrame:
     """One row on the given orders; filter them first to report on one delivery method."""
     seconds_to_capture = seconds_between("placed_ts", "captured_ts")
@@ -99,16 +101,16 @@ def follow_up_figures(page_events: DataFrame, ad_events: DataFrame, policy: Poli
     )
 
 
-@kpi_view(reads=[fact_web_session])
-def cart_abandonment_rate(sessions: DataFrame) -> DataFrame:
+@kpi_view(reads=[cart_figures])
+def cart_abandonment_rate(figures: DataFrame) -> DataFrame:
     """Sessions that filled a cart and did not purchase, over those that filled one."""
-    return cart_figures(sessions).select("abandoned_numerator", "cart_sessions_denominator")
+    return figures.select("abandoned_numerator", "cart_sessions_denominator")
 
 
-@kpi_view(reads=[fact_web_session])
-def checkout_conversion_rate(sessions: DataFrame) -> DataFrame:
+@kpi_view(reads=[cart_figures])
+def checkout_conversion_rate(figures: DataFrame) -> DataFrame:
     """Sessions that purchased, over those that were seen to start the checkout."""
-    return cart_figures(sessions).select("purchase_numerator", "checkout_init_denominator")
+    return figures.select("purchase_numerator", "checkout_init_denominator")
 
 
 @kpi_view(reads=[fact_web_page_event, fact_web_session, fact_store_sale_line], level=INFERRED)
@@ -151,22 +153,22 @@ def browse_online_contact_classified_rate(
     return contact_day_figures(page_events, ad_events, policy)
 
 
-@kpi_view(reads=[fact_order_fulfilment])
-def bopis_pickup_readiness_time(orders: DataFrame, policy: Policy) -> DataFrame:
+@kpi_view(reads=[fulfilment_figures])
+def bopis_pickup_readiness_time(figures: DataFrame) -> DataFrame:
     """Mean hours from placing to payment, after which an order of any kind can be made ready."""
-    return fulfilment_figures(orders, policy).select("avg_readiness_hours", "readiness_orders")
+    return figures.select("avg_readiness_hours", "readiness_orders")
 
 
-@kpi_view(reads=[fact_order_fulfilment])
-def on_time_delivery_rate(orders: DataFrame, policy: Policy) -> DataFrame:
+@kpi_view(reads=[fulfilment_figures])
+def on_time_delivery_rate(figures: DataFrame) -> DataFrame:
     """Orders delivered within the promised hours, over all delivered orders."""
-    return fulfilment_figures(orders, policy).select("on_time_numerator", "delivered_denominator")
+    return figures.select("on_time_numerator", "delivered_denominator")
 
 
-@kpi_view(reads=[fact_order_fulfilment])
-def payment_failure_rate(orders: DataFrame, policy: Policy) -> DataFrame:
+@kpi_view(reads=[fulfilment_figures])
+def payment_failure_rate(figures: DataFrame) -> DataFrame:
     """Orders whose payment was never captured, over all orders."""
-    return fulfilment_figures(orders, policy).select("failed_numerator", "attempts_denominator")
+    return figures.select("failed_numerator", "attempts_denominator")
 
 
 VIEWS = (

@@ -12,7 +12,7 @@ from tallyhouse.gold.sales_facts import (
     fact_return_line,
     fact_store_sale_line,
 )
-from tallyhouse.marts.views import kpi_view
+from tallyhouse.marts.views import kpi_view, shared_figures
 from tallyhouse.operators.frames import stack_labelled
 from tallyhouse.operators.governance import ESTIMATED, has_reason
 from tallyhouse.operators.standardise import within_phases
@@ -20,7 +20,6 @@ from tallyhouse.policy import Phase, Policy
 from tallyhouse.silver import reasons, sales
 
 ALL_CHANNELS = "ALL"
-SALES_FACTS = (fact_ecommerce_order_line, fact_store_sale_line)
 
 
 def _also_overall(by_channel: DataFrame) -> DataFrame:
@@ -32,15 +31,29 @@ def _is_overall() -> Column:
     return F.col("channel") == ALL_CHANNELS
 
 
-def daily_revenue(lines: DataFrame) -> DataFrame:
-    """Conformed sale lines reduced to ``gross`` and ``net`` per channel and date."""
-    sums = named(gross=F.sum("gross"), net=F.sum("net"))
+def daily_revenue(lines: DataFrame, **measures: Column) -> DataFrame:
+    """Conformed sale lines reduced to ``gross``, ``net`` and ``measures`` per channel and date."""
+    sums = named(gross=F.sum("gross"), net=F.sum("net"), **measures)
     return lines.groupBy("channel", "sale_date").agg(*sums)
 
 
-def revenue_by_phase(web: DataFrame, store: DataFrame, policy: Policy) -> DataFrame:
+@shared_figures(reads=[fact_ecommerce_order_line, fact_store_sale_line])
+def daily_sales(web: DataFrame, store: DataFrame) -> DataFrame:
+    """Per channel and date, the sums behind every view on sales. Web cost is unknown."""
+    lines = sales.conform_lines(
+        web.withColumns({"cogs_amount": F.lit(0), "is_cancelled": sales.is_cancelled()}),
+        store.withColumn("is_cancelled", F.lit(False)),
+        keep=["cogs_amount", "is_cancelled"],
+    )
+    return daily_revenue(
+        lines,
+        margin=F.sum(F.col("net") - or_zero("cogs_amount")),
+        cancelled=F.sum(F.when(F.col("is_cancelled"), F.col("gross"))),
+    )
+
+
+def revenue_by_phase(daily: DataFrame, policy: Policy) -> DataFrame:
     """Gross sale value and net confirmed revenue per phase, for each channel and overall."""
-    daily = daily_revenue(sales.conform_lines(web, store))
     return (
         _also_overall(within_phases(daily, "sale_date", policy.calendar.phases))
         .groupBy("channel", "campaign_phase")
@@ -48,59 +61,52 @@ def revenue_by_phase(web: DataFrame, store: DataFrame, policy: Policy) -> DataFr
     )
 
 
-def margin_by_channel(web: DataFrame, store: DataFrame) -> DataFrame:
-    """Revenue, and revenue less known cost, for each channel and overall. Web cost is unknown."""
-    lines = sales.conform_lines(web.withColumn("cogs_amount", F.lit(0)), store, ["cogs_amount"])
-    sums = named(net=F.sum("net"), margin=F.sum(F.col("net") - or_zero("cogs_amount")))
-    return (
-        _also_overall(lines.groupBy("channel").agg(*sums))
-        .groupBy("channel")
-        .agg(*named(revenue_denominator=total("net"), margin_numerator=total("margin")))
-    )
+def margin_by_channel(daily: DataFrame) -> DataFrame:
+    """Revenue, and revenue less known cost, for each channel and overall."""
+    sums = named(revenue_denominator=total("net"), margin_numerator=total("margin"))
+    return _also_overall(daily).groupBy("channel").agg(*sums)
 
 
-@kpi_view(reads=SALES_FACTS, is_finance=True)
-def gsv(web: DataFrame, store: DataFrame, policy: Policy) -> DataFrame:
+@kpi_view(reads=[daily_sales], is_finance=True)
+def gsv(daily: DataFrame, policy: Policy) -> DataFrame:
     """Gross sale value: what was sold, before cancellations and discounts."""
-    return revenue_by_phase(web, store, policy).where(~_is_overall()).drop("ncr")
+    return revenue_by_phase(daily, policy).where(~_is_overall()).drop("ncr")
 
 
-@kpi_view(reads=SALES_FACTS, is_finance=True)
-def ncr(web: DataFrame, store: DataFrame, policy: Policy) -> DataFrame:
+@kpi_view(reads=[daily_sales], is_finance=True)
+def ncr(daily: DataFrame, policy: Policy) -> DataFrame:
     """Net confirmed revenue: after cancellations and discounts, but before refunds."""
-    return revenue_by_phase(web, store, policy).where(~_is_overall()).drop("gsv")
+    return revenue_by_phase(daily, policy).where(~_is_overall()).drop("gsv")
 
 
-@kpi_view(reads=SALES_FACTS, is_finance=True)
-def confirmed_gmv(web: DataFrame, store: DataFrame, policy: Policy) -> DataFrame:
+@kpi_view(reads=[daily_sales], is_finance=True)
+def confirmed_gmv(daily: DataFrame, policy: Policy) -> DataFrame:
     """Merchandise value that payments confirm, over both channels. Classifieds never count."""
-    overall = revenue_by_phase(web, store, policy).where(_is_overall())
+    overall = revenue_by_phase(daily, policy).where(_is_overall())
     return overall.select("campaign_phase", F.col("ncr").alias("confirmed_gmv"))
 
 
-@kpi_view(reads=[fact_ecommerce_order_line, fact_return_line], is_finance=True)
-def revenue_leakage(web: DataFrame, returns: DataFrame) -> DataFrame:
+@kpi_view(reads=[daily_sales, fact_return_line], is_finance=True)
+def revenue_leakage(daily: DataFrame, returns: DataFrame) -> DataFrame:
     """Revenue lost to cancelled web orders and to refunds."""
     losses = {
-        "CANCELLATION": web.where(sales.is_cancelled()).agg(
-            total_or_zero("line_subtotal_excl_tax").alias("leakage_amount")
-        ),
+        "CANCELLATION": daily.agg(total_or_zero("cancelled").alias("leakage_amount")),
         "RETURN_REFUND": returns.agg(total_or_zero("refund_amount").alias("leakage_amount")),
     }
     return stack_labelled(losses, "leakage_type")
 
 
-@kpi_view(reads=SALES_FACTS, is_finance=True)
-def gross_margin_by_channel(web: DataFrame, store: DataFrame) -> DataFrame:
+@kpi_view(reads=[daily_sales], is_finance=True)
+def gross_margin_by_channel(daily: DataFrame) -> DataFrame:
     """Margin and revenue of each channel."""
-    channels = margin_by_channel(web, store).where(~_is_overall())
+    channels = margin_by_channel(daily).where(~_is_overall())
     return channels.withColumnRenamed("margin_numerator", "gross_margin_numerator")
 
 
-@kpi_view(reads=SALES_FACTS, is_finance=True)
-def net_margin_after_fulfilment(web: DataFrame, store: DataFrame) -> DataFrame:
+@kpi_view(reads=[daily_sales], is_finance=True)
+def net_margin_after_fulfilment(daily: DataFrame) -> DataFrame:
     """Margin and revenue overall. No source reports fulfilment cost, so none is deducted."""
-    overall = margin_by_channel(web, store).where(_is_overall())
+    overall = margin_by_channel(daily).where(_is_overall())
     return overall.select(*named(net_margin_numerator="margin_numerator"), "revenue_denominator")
 
 
@@ -119,19 +125,18 @@ def estimated_classified_gmv(events: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-@kpi_view(reads=[fact_ecommerce_order_line], is_finance=True)
-def campaign_incremental_revenue(web: DataFrame, policy: Policy) -> DataFrame:
+@kpi_view(reads=[daily_sales], is_finance=True)
+def campaign_incremental_revenue(daily: DataFrame, policy: Policy) -> DataFrame:
     """Web revenue in the campaign beyond what as many baseline trading days brought in."""
 
     def revenue_and_days(phase: Phase) -> tuple[Column, Column]:
-        is_within = in_phase("order_date", phase)
+        is_within = in_phase("sale_date", phase)
         return total(F.when(is_within, F.col("net"))), F.sum(F.when(is_within, 1)).cast("int")
 
     campaign, campaign_days = revenue_and_days(policy.calendar.campaign)
     baseline, baseline_days = revenue_and_days(policy.calendar.baseline)
     expected = baseline * campaign_days / baseline_days
-    daily = web.groupBy("order_date").agg(F.sum("confirmed_revenue_excl_tax").alias("net"))
-    return daily.agg(
+    return daily.where(F.col("channel") == sales.WEB_CHANNEL).agg(
         *named(
             campaign_ncr=campaign,
             baseline_normalised_ncr=expected.cast(MONEY_TOTAL),

@@ -9,13 +9,14 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.gold.sales_facts import fact_store_sale_line
+from tallyhouse.gold.sales_facts import with_cost_of_goods
 from tallyhouse.marts import commerce, finance, marketplace, stock
 from tallyhouse.marts.views import labelled
 from tallyhouse.operators.frames import combine_figures
 from tallyhouse.operators.governance import INFERRED
 from tallyhouse.plans.warehouse import Options, Warehouse
 from tallyhouse.silver import (
+    catalogue,
     classifieds,
     clickstream,
     fulfilment,
@@ -31,8 +32,8 @@ def kpi_revenue_by_channel_phase(
 ) -> DataFrame:
     """Gross sale value and net confirmed revenue per channel and campaign phase."""
     warehouse = Warehouse(spark, source_dir, **options)
-    web, store = warehouse[sales.order_lines], warehouse[sales.receipt_lines]
-    return labelled(finance.revenue_by_phase(web, store, warehouse.policy), is_finance=True)
+    daily = finance.daily_revenue(warehouse[sales.sale_lines])
+    return labelled(finance.revenue_by_phase(daily, warehouse.policy), is_finance=True)
 
 
 def kpi_revenue_leakage(
@@ -40,7 +41,9 @@ def kpi_revenue_leakage(
 ) -> DataFrame:
     """Revenue lost to cancellations and to refunds."""
     warehouse = Warehouse(spark, source_dir, **options)
-    return finance.revenue_leakage(warehouse[sales.order_lines], warehouse[returns.return_requests])
+    lost = warehouse[sales.order_lines].where(sales.is_cancelled())
+    cancelled = lost.select(F.col("line_subtotal_excl_tax").alias("cancelled"))
+    return finance.revenue_leakage(cancelled, warehouse[returns.return_requests])
 
 
 def kpi_margin_by_channel(
@@ -48,8 +51,12 @@ def kpi_margin_by_channel(
 ) -> DataFrame:
     """Margin and revenue as numerator and denominator, per channel and overall."""
     warehouse = Warehouse(spark, source_dir, **options)
-    web, store = warehouse[sales.order_lines], warehouse[fact_store_sale_line]
-    return labelled(finance.margin_by_channel(web, store), is_finance=True)
+    costs = warehouse[catalogue.product_changes].withColumnsRenamed(
+        {"changed_at": "valid_from", "change_id": "version_no"}
+    )
+    store = with_cost_of_goods(warehouse[sales.receipt_lines], costs)
+    daily = finance.daily_sales(warehouse[sales.order_lines], store)
+    return labelled(finance.margin_by_channel(daily), is_finance=True)
 
 
 def kpi_estimated_classified_gmv(
@@ -66,8 +73,8 @@ def kpi_campaign_incremental_revenue(
 ) -> DataFrame:
     """Web revenue in the campaign beyond the baseline run rate."""
     warehouse = Warehouse(spark, source_dir, **options)
-    lines = warehouse[sales.order_lines]
-    return finance.campaign_incremental_revenue(lines, policy=warehouse.policy)
+    daily = finance.daily_revenue(warehouse[sales.sale_lines])
+    return finance.campaign_incremental_revenue(daily, policy=warehouse.policy)
 
 
 def kpi_available_to_promise(
@@ -89,17 +96,13 @@ def kpi_inventory_accuracy(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
     """How many daily store stock positions needed neither correction nor reconstruction."""
-    positions = Warehouse(spark, source_dir, **options)[inventory.store_inventory.flagged]
-    return stock.inventory_accuracy_rate(positions)
+    counts = Warehouse(spark, source_dir, **options)[inventory.store_counts]
+    return labelled(stock.accuracy_of_counts(counts))
 
 
 def kpi_returns(spark: SparkSession, source_dir: str, **options: Unpack[Options]) -> DataFrame:
     """How long returns take, how many reach into a later month and how many change channel."""
-    warehouse = Warehouse(spark, source_dir, **options)
-    figures = combine_figures(
-        stock.return_figures(warehouse[returns.return_requests]),
-        stock.later_period_returns(warehouse[returns.refunds.flagged]),
-    )
+    figures = stock.return_figures(Warehouse(spark, source_dir, **options)[returns.returned_sales])
     return labelled(figures.withColumn("conversion_certainty", F.lit(INFERRED)))
 
 
@@ -141,7 +144,7 @@ def kpi_fulfilment(spark: SparkSession, source_dir: str, **options: Unpack[Optio
     """Readiness time, on-time delivery and payment failure over all web orders."""
     warehouse = Warehouse(spark, source_dir, **options)
     orders = warehouse[fulfilment.order_deliveries]
-    return labelled(commerce.fulfilment_figures(orders, warehouse.policy))
+    return labelled(commerce.fulfilment_figures(orders, policy=warehouse.policy))
 
 
 def kpi_classified_health(

@@ -10,7 +10,7 @@ from tallyhouse.gold.engagement_facts import (
     fact_classified_listing_event,
     fact_classified_listing_snapshot,
 )
-from tallyhouse.marts.views import kpi_view
+from tallyhouse.marts.views import kpi_view, shared_figures
 from tallyhouse.operators.frames import combine_figures
 from tallyhouse.operators.governance import INFERRED, has_reason
 from tallyhouse.policy import Policy
@@ -19,6 +19,7 @@ from tallyhouse.silver.clickstream import is_event
 from tallyhouse.silver.sellers import SCORE_DECIMALS
 
 
+@shared_figures(reads=[fact_classified_listing_snapshot])
 def listing_figures(listings: DataFrame) -> DataFrame:
     """One row that counts all ads, the active ones and those that repeat or copy another."""
     was_relisted = has_reason(reasons.RELISTED) | (F.col("relist_count") > 0)
@@ -40,30 +41,29 @@ def contact_figures(events: DataFrame, policy: Policy) -> DataFrame:
     return contacts.agg(F.count("*").alias("contact_numerator"))
 
 
-@kpi_view(reads=[fact_classified_listing_snapshot])
+@kpi_view(reads=[listing_figures])
 def active_listing_count(listings: DataFrame) -> DataFrame:
     """Ads that are on offer."""
-    return listing_figures(listings).select("active_listings")
+    return listings.select("active_listings")
 
 
-@kpi_view(reads=[fact_classified_listing_snapshot, fact_classified_listing_event])
+@kpi_view(reads=[listing_figures, fact_classified_listing_event])
 def listing_contact_rate(listings: DataFrame, events: DataFrame, policy: Policy) -> DataFrame:
     """Buyer contacts, over active ads."""
-    figures = combine_figures(listing_figures(listings), contact_figures(events, policy))
+    figures = combine_figures(listings, contact_figures(events, policy))
     return figures.select("contact_numerator", *named(active_listing_denominator="active_listings"))
 
 
-@kpi_view(reads=[fact_classified_listing_snapshot])
+@kpi_view(reads=[listing_figures])
 def relisting_rate(listings: DataFrame) -> DataFrame:
     """Ads declared or found to be relisted, over all ads."""
-    figures = listing_figures(listings)
-    return figures.select("relisted_numerator", *named(listing_denominator="total_listings"))
+    return listings.select("relisted_numerator", *named(listing_denominator="total_listings"))
 
 
-@kpi_view(reads=[fact_classified_listing_snapshot])
+@kpi_view(reads=[listing_figures])
 def duplicate_listing_inflation_factor(listings: DataFrame) -> DataFrame:
     """All ads, over those that are neither relisted nor part of a ring."""
-    return listing_figures(listings).select("total_listings", "deduplicated_listings")
+    return listings.select("total_listings", "deduplicated_listings")
 
 
 @kpi_view(reads=[dim_seller])
@@ -73,10 +73,10 @@ def seller_risk_score_distribution(sellers: DataFrame, policy: Policy) -> DataFr
     return sellers.groupBy(tier.alias("risk_tier")).agg(F.count("*").alias("seller_count"))
 
 
-@kpi_view(reads=[fact_classified_listing_snapshot], level=INFERRED)
+@kpi_view(reads=[listing_figures], level=INFERRED)
 def validated_report_rate(listings: DataFrame) -> DataFrame:
     """Doubtful ads that a photo shared with another seller corroborates, over all doubtful ads."""
-    return listing_figures(listings).select("corroborated_numerator", "flagged_denominator")
+    return listings.select("corroborated_numerator", "flagged_denominator")
 
 
 VIEWS = (

@@ -17,12 +17,17 @@ VIEWS = (*finance.VIEWS, *stock.VIEWS, *commerce.VIEWS, *marketplace.VIEWS)
 GOLD_FEEDS = tuple(feeds_of(VIEWS))
 
 
-def publish_views(warehouse: Warehouse, views: Sequence[KpiView] = VIEWS) -> None:
-    """Create or replace the views in the session, or none of them if one lacks its labels."""
+def check_labels(warehouse: Warehouse, views: Sequence[KpiView] = VIEWS) -> None:
+    """Raise :class:`CertaintyError` if a view does not say how far it can be relied on."""
     for view in views:
         required = {CERTAINTY, CONFIRMED_TRANSACTION} if view.is_finance else {CERTAINTY}
         if missing := required - set(warehouse[view].columns):
             raise CertaintyError(f"{view.name} lacks {', '.join(sorted(missing))}")
+
+
+def publish_views(warehouse: Warehouse, views: Sequence[KpiView] = VIEWS) -> None:
+    """Create or replace the views in the session, or none of them if one lacks its labels."""
+    check_labels(warehouse, views)
     for view in views:
         warehouse[view].createOrReplaceTempView(view.name)
 

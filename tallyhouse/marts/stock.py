@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.numbers import rounded_mean
+from tallyhouse.functions.numbers import or_zero, rounded_mean
 from tallyhouse.gold.inventory_facts import (
     fact_store_inventory_snapshot,
     fact_warehouse_inventory_snapshot,
 )
-from tallyhouse.gold.sales_facts import fact_refund, fact_return_line
-from tallyhouse.marts.views import kpi_view
-from tallyhouse.operators.frames import combine_figures
+from tallyhouse.gold.sales_facts import fact_return_line
+from tallyhouse.marts.views import kpi_view, shared_figures
 from tallyhouse.operators.governance import INFERRED, has_reason
-from tallyhouse.silver import reasons
+from tallyhouse.silver import inventory, reasons
 
 
+@shared_figures(reads=[fact_warehouse_inventory_snapshot])
 def daily_availability(warehouse_stock: DataFrame) -> DataFrame:
     """Per date: positions with nothing to promise, and those that promised from an empty shelf."""
     return warehouse_stock.groupBy("snapshot_date").agg(
@@ -27,8 +27,9 @@ def daily_availability(warehouse_stock: DataFrame) -> DataFrame:
     )
 
 
+@shared_figures(reads=[fact_return_line])
 def return_figures(returns: DataFrame) -> DataFrame:
-    """One row: how many returns there were, how long they took and how many came back in store."""
+    """One row: the returns, their duration, and those made in store or paid in a later month."""
     cycle_days = F.datediff("receipt_date", "request_date")
     return returns.agg(
         *named(
@@ -36,35 +37,55 @@ def return_figures(returns: DataFrame) -> DataFrame:
             restocked_returns=F.count(cycle_days),
             avg_cycle_days=rounded_mean(cycle_days),
             boris_returns=F.count_if("is_boris_return"),
+            converted_numerator=F.count_if(F.col("revenue_impact_return_period") > 0),
         )
     )
 
 
-def later_period_returns(refunds: DataFrame) -> DataFrame:
-    """One row: the returns that cost money in a later month than their sale."""
-    impacts = refunds.groupBy("return_id").agg(F.sum("revenue_impact_return_period").alias("later"))
-    return impacts.agg(F.count_if(F.col("later") > 0).alias("converted_numerator"))
+def accuracy_of_counts(counts: DataFrame) -> DataFrame:
+    """The figures of :func:`inventory_accuracy_rate`, without building the missing days."""
+    days = F.datediff(F.max("snapshot_date"), F.min("snapshot_date")) + 1
+    series = counts.groupBy("store_id", "sku").agg(
+        *named(days=days, sent=F.count("*"), negative=F.count_if(inventory.has_negative_count()))
+    )
+    days, sent, negative = (or_zero(F.sum(name)) for name in ("days", "sent", "negative"))
+    return series.agg(
+        *named(
+            accurate_numerator=sent - negative,
+            snapshot_denominator=days,
+            negative_snapshots=negative,
+            reconstructed_snapshots=days - sent,
+        )
+    )
 
 
-@kpi_view(reads=[fact_warehouse_inventory_snapshot])
+@kpi_view(reads=[fact_warehouse_inventory_snapshot], atp_measures=["atp_qty"])
 def atp_sku_loc_date(stock: DataFrame) -> DataFrame:
     """Available-to-promise stock at its own grain, so that nothing is summed across dates."""
     return stock.select("sku", *named(location_id="warehouse_id"), "snapshot_date", "atp_qty")
 
 
-@kpi_view(reads=[fact_warehouse_inventory_snapshot])
-def stockout_rate(stock: DataFrame) -> DataFrame:
+@kpi_view(reads=[daily_availability], counts=["stockout_numerator", "sku_day_denominator"])
+def stockout_rate(daily: DataFrame) -> DataFrame:
     """Warehouse positions with nothing to promise, over all positions of the date."""
-    return daily_availability(stock).drop("oversell_risk_snapshots")
+    return daily.drop("oversell_risk_snapshots")
 
 
-@kpi_view(reads=[fact_warehouse_inventory_snapshot])
-def oversell_count(stock: DataFrame) -> DataFrame:
+@kpi_view(reads=[daily_availability], counts=["oversell_risk_snapshots"])
+def oversell_count(daily: DataFrame) -> DataFrame:
     """Positions that offered stock they did not have. They count even once corrected."""
-    return daily_availability(stock).select("snapshot_date", "oversell_risk_snapshots")
+    return daily.select("snapshot_date", "oversell_risk_snapshots")
 
 
-@kpi_view(reads=[fact_store_inventory_snapshot])
+@kpi_view(
+    reads=[fact_store_inventory_snapshot],
+    counts=[
+        "accurate_numerator",
+        "snapshot_denominator",
+        "negative_snapshots",
+        "reconstructed_snapshots",
+    ],
+)
 def inventory_accuracy_rate(stock: DataFrame) -> DataFrame:
     """Store positions that needed neither correction nor reconstruction, over all of them."""
     return stock.agg(
@@ -77,23 +98,22 @@ def inventory_accuracy_rate(stock: DataFrame) -> DataFrame:
     )
 
 
-@kpi_view(reads=[fact_return_line])
-def return_to_restock_cycle_time(returns: DataFrame) -> DataFrame:
+@kpi_view(reads=[return_figures])
+def return_to_restock_cycle_time(figures: DataFrame) -> DataFrame:
     """Mean days from a return's request to the receipt of the goods."""
-    return return_figures(returns).select("avg_cycle_days", "restocked_returns")
+    return figures.select("avg_cycle_days", "restocked_returns")
 
 
-@kpi_view(reads=[fact_return_line, fact_refund], level=INFERRED)
-def open_box_conversion_rate(returns: DataFrame, refunds: DataFrame) -> DataFrame:
+@kpi_view(reads=[return_figures], level=INFERRED)
+def open_box_conversion_rate(figures: DataFrame) -> DataFrame:
     """Resale is not tracked, so returns with an impact on a later period stand in for it."""
-    figures = combine_figures(return_figures(returns), later_period_returns(refunds))
     return figures.select("converted_numerator", "returns_denominator")
 
 
-@kpi_view(reads=[fact_return_line])
-def boris_count(returns: DataFrame) -> DataFrame:
+@kpi_view(reads=[return_figures])
+def boris_count(figures: DataFrame) -> DataFrame:
     """Goods bought online and returned in a store."""
-    return return_figures(returns).select("boris_returns")
+    return figures.select("boris_returns")
 
 
 VIEWS = (

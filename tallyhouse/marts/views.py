@@ -15,10 +15,19 @@ CONFIRMED_TRANSACTION = "is_confirmed_transaction"
 
 @dataclass(frozen=True, eq=False, repr=False)
 class KpiView(Table):
-    """A view of the marts layer, with its certainty and whether it reports money to finance."""
+    """A view of the marts layer.
+
+    Attributes:
+        level: How certain its figures are.
+        is_finance: Whether it reports money to finance.
+        atp_measures: Of a view over stock snapshots, the columns of available-to-promise stock.
+        counts: Of such a view, all other numeric columns.
+    """
 
     level: str = CONFIRMED
     is_finance: bool = False
+    atp_measures: Sequence[str] = ()
+    counts: Sequence[str] = ()
 
 
 def labelled(figures: DataFrame, level: str = CONFIRMED, is_finance: bool = False) -> DataFrame:
@@ -27,8 +36,17 @@ def labelled(figures: DataFrame, level: str = CONFIRMED, is_finance: bool = Fals
     return figures.select("*", *is_paid, certainty(level))
 
 
+def shared_figures(*, reads: Sequence[Table]) -> Callable[[Builder], Table]:
+    """Declare an aggregate that several views draw on, so that a load scans its facts once."""
+    return table(MARTS, reads=reads, is_costly=True)
+
+
 def kpi_view(
-    *, reads: Sequence[Table], level: str = CONFIRMED, is_finance: bool = False
+    *,
+    reads: Sequence[Table],
+    level: str = CONFIRMED,
+    is_finance: bool = False,
+    **measures: Sequence[str],
 ) -> Callable[[Builder], KpiView]:
     """Declare the decorated function as the labelled view ``vw_<its name>``."""
 
@@ -39,6 +57,7 @@ def kpi_view(
             return labelled(figures(*inputs, policy=policy), level, is_finance)
 
         name = f"vw_{figures.name}"
-        return KpiView(MARTS, name, (), build, figures.reads, level=level, is_finance=is_finance)
+        traits = dict(level=level, is_finance=is_finance, **measures)
+        return KpiView(MARTS, name, (), build, figures.reads, **traits)
 
     return declare

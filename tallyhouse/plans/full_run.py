@@ -13,7 +13,7 @@ from tallyhouse.errors import ParityError
 from tallyhouse.functions.numbers import total_or_zero
 from tallyhouse.gold.star import STAR, describe_star, feeds_of
 from tallyhouse.marts import finance
-from tallyhouse.marts.publish import GOLD_FEEDS, VIEWS, describe_views, publish_views
+from tallyhouse.marts.publish import VIEWS, describe_views, publish_views
 from tallyhouse.operators.frames import stack_labelled
 from tallyhouse.operators.governance import certainty
 from tallyhouse.plans.tables import Table
@@ -26,11 +26,11 @@ from tallyhouse.quality.anomalies import (
 )
 from tallyhouse.quality.validation import validate
 from tallyhouse.sources import files
+from tallyhouse.sources.extracts import extracts_fingerprint
 
 log = logging.getLogger(__name__)
 
-GOLD_TABLES = tuple(dict.fromkeys([*STAR, *GOLD_FEEDS]))
-PLAIN_SILVER = tuple(table for table in feeds_of(GOLD_TABLES) if table not in GOVERNED)
+PLAIN_SILVER = tuple(table for table in feeds_of(STAR) if table not in GOVERNED)
 
 
 class Stage(NamedTuple):
@@ -53,7 +53,7 @@ def _flag_silver(warehouse: Warehouse) -> None:
 
 
 def _store_gold(warehouse: Warehouse) -> None:
-    warehouse.refresh_all(GOLD_TABLES)
+    warehouse.refresh_all(STAR)
     describe_star(warehouse)
 
 
@@ -73,21 +73,24 @@ STAGES = (
     Stage("bronze", _land_or_stop, SOURCES),
     Stage("flag", _flag_silver, (*FLAGGED, *PLAIN_SILVER)),
     Stage("resolve", resolve_all_anomalies, GOVERNED),
-    Stage("gold", _store_gold, GOLD_TABLES),
+    Stage("gold", _store_gold, STAR),
     Stage("marts", _store_marts, VIEWS),
     Stage("validate", _validate, ()),
 )
 
 
-def run_stages(warehouse: Warehouse, stop_after: str | None = None) -> list[str]:
+def run_stages(
+    warehouse: Warehouse, stop_after: str | None = None, restart: bool = False
+) -> list[str]:
     """Run the load, at most through the stage ``stop_after``, and name the stages that ran.
 
-    If the latest load of this warehouse is unfinished and had the same source folder and policy,
-    its finished stages are read back rather than redone. Otherwise a new load begins.
+    If the latest load of this warehouse is unfinished and had the same source files and policy,
+    its finished stages are read back rather than redone. Otherwise, or on ``restart``, a new load
+    begins.
     """
     if stop_after not in (None, *(stage.name for stage in STAGES)):
         raise ValueError(f"There is no stage {stop_after}")
-    run_folder = _open_run(warehouse)
+    run_folder = _open_run(warehouse, restart)
     finished, ran = files.list_names(warehouse.spark, run_folder), []
     for stage in STAGES:
         if stage.name in finished:
@@ -103,15 +106,16 @@ def run_stages(warehouse: Warehouse, stop_after: str | None = None) -> list[str]
     return ran
 
 
-def _open_run(warehouse: Warehouse) -> str:
+def _open_run(warehouse: Warehouse, restart: bool) -> str:
     """The folder of the load to continue or begin. It holds one marker per finished stage."""
     spark, runs = warehouse.spark, f"{warehouse.store.root}/runs"
-    settings = f"{warehouse.source_dir}\n{warehouse.policy!r}"
+    fingerprint = extracts_fingerprint(spark, warehouse.source_dir)
+    settings = f"{warehouse.source_dir}\n{fingerprint}\n{warehouse.policy!r}"
     number = max((int(name) for name in files.list_names(spark, runs) if name.isdigit()), default=0)
     latest = f"{runs}/{number:06d}"
     markers = files.list_names(spark, latest)
-    is_unfinished = "settings" in markers and STAGES[-1].name not in markers
-    if is_unfinished and files.read_text(spark, f"{latest}/settings") == settings:
+    may_resume = "settings" in markers and STAGES[-1].name not in markers and not restart
+    if may_resume and files.read_text(spark, f"{latest}/settings") == settings:
         return latest
     fresh = f"{runs}/{number + 1:06d}"
     files.create_text(spark, f"{fresh}/settings", settings)

@@ -4,25 +4,26 @@ from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.gold.star import FACTS, STAR, describe_star, feeds_of, rebuild_facts
-from tallyhouse.marts.publish import GOLD_FEEDS, describe_views, publish_views
-from tallyhouse.plans.full_run import GOLD_TABLES, headline_figures, run_stages
+from tallyhouse.gold import links, star
+from tallyhouse.marts.publish import GOLD_FEEDS, VIEWS, check_labels, describe_views, publish_views
+from tallyhouse.plans.catalog import DEFAULT_SCHEMA_PREFIX, describe_catalog, publish_model
+from tallyhouse.plans.full_run import headline_figures, run_stages
 from tallyhouse.plans.tables import GovernedTable
 from tallyhouse.plans.warehouse import Options, Warehouse
 from tallyhouse.quality.anomalies import correct_tables
-from tallyhouse.quality.coverage import star_key_coverage
+from tallyhouse.quality.coverage import DIMENSION_OF_KEY, model_key_coverage
 from tallyhouse.quality.validation import validate
 
 
 def warehouse_full_run(
-    spark: SparkSession, source_dir: str, **options: Unpack[Options]
+    spark: SparkSession, source_dir: str, restart: bool = False, **options: Unpack[Options]
 ) -> DataFrame:
     """Load Bronze, Silver, Gold and the marts, validate them and return the headline figures.
 
     Each stage reads the stored layer before it. Run it again with the same ``warehouse_dir`` to
-    resume a load that was stopped.
+    resume a load that was stopped. It starts over if the extracts have changed, or on ``restart``.
     """
-    run_stages(Warehouse(spark, source_dir, **options))
+    run_stages(Warehouse(spark, source_dir, **options), restart=restart)
     return headline_figures(spark)
 
 
@@ -31,9 +32,8 @@ def gold_star_schema_build(
 ) -> DataFrame:
     """Build the star schema from stored Silver, and count each table's rows and grain values."""
     warehouse = Warehouse(spark, source_dir, **options)
-    missing = warehouse.attach(feeds_of(STAR))
-    warehouse.refresh_all([*missing, *STAR])
-    return describe_star(warehouse)
+    star.build_from_silver(warehouse, star.STAR)
+    return star.describe_star(warehouse)
 
 
 def gold_partial_rebuild(
@@ -44,23 +44,62 @@ def gold_partial_rebuild(
     Facts that are not stored yet are first built from Silver as it is before the corrections.
     """
     warehouse = Warehouse(spark, source_dir, **options)
-    feeds = feeds_of(FACTS)
+    feeds = star.feeds_of(star.FACTS)
     governed = [feed for feed in feeds if isinstance(feed, GovernedTable)]
-    warehouse.require(feed.flagged if feed in governed else feed for feed in feeds)
-    for feed in governed:
+    # A feed that is made from a corrected table is not stored until that has been corrected.
+    primary = [feed for feed in feeds if feed.ancestors().isdisjoint(governed)]
+    warehouse.require(feed.flagged if feed in governed else feed for feed in primary)
+    for feed in sorted(governed, key=lambda feed: feed not in primary):
         warehouse.provide(feed, warehouse[feed.flagged])
-    warehouse.require(FACTS)
+    warehouse.require([*star.VERSIONED_DIMENSIONS, *star.FACTS])
+
+    correct_tables(warehouse, [feed for feed in governed if feed in primary])
+    return star.rebuild_facts(warehouse, governed)
+
+
+def gold_point_in_time_joins(
+    spark: SparkSession, source_dir: str, **options: Unpack[Options]
+) -> DataFrame:
+    """Key every sale line to its product version, its customer version and its master customer."""
+    warehouse = Warehouse(spark, source_dir, **options)
+    star.build_from_silver(warehouse, links.SALES_STAR)
+    return links.sale_lines_with_members(warehouse)
+
+
+def gold_bus_matrix_links(
+    spark: SparkSession, source_dir: str, **options: Unpack[Options]
+) -> DataFrame:
+    """Build the facts that reach a dimension through another source, and count rows per member."""
+    warehouse = Warehouse(spark, source_dir, **options)
+    star.build_from_silver(warehouse, [*star.VERSIONED_DIMENSIONS, *links.DERIVED_LINKS])
+    return links.count_derived_links(warehouse)
+
+
+def warehouse_catalog_publish(
+    spark: SparkSession, source_dir: str, **options: Unpack[Options]
+) -> DataFrame:
+    """Load the whole model from stored Silver into the catalog, and count it from a new session.
 
-    correct_tables(warehouse, governed)
-    return rebuild_facts(warehouse, governed)
+    Gold goes to the schema ``<schema_prefix>_gold`` and the marts to ``<schema_prefix>_marts``.
+    """
+    options["schema_prefix"] = options.get("schema_prefix") or DEFAULT_SCHEMA_PREFIX
+    warehouse = Warehouse(spark, source_dir, **options)
+    publish_model(warehouse)
+    return describe_catalog(warehouse)
 
 
 def publish_kpi_marts(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Publish the 28 KPI views over stored Gold, and list them with their labels and rows."""
+    """Publish the 28 KPI views over stored Gold, and list them with their labels and rows.
+
+    With a ``schema_prefix`` they are also stored, for any session to read from the catalog.
+    """
     warehouse = Warehouse(spark, source_dir, **options)
-    warehouse.require(GOLD_FEEDS)
+    warehouse.require([*star.VERSIONED_DIMENSIONS, *GOLD_FEEDS])
+    if options.get("schema_prefix"):
+        check_labels(warehouse)
+        warehouse.refresh_all(VIEWS)
     publish_views(warehouse)
     return describe_views(warehouse)
 
@@ -70,7 +109,7 @@ def gold_validation_suite(
 ) -> DataFrame:
     """Run the ten checks on stored Gold and its marts, and report each as passed or failed."""
     warehouse = Warehouse(spark, source_dir, **options)
-    warehouse.require(GOLD_TABLES)
+    warehouse.require(star.STAR)
     publish_views(warehouse)
     return validate(warehouse).drop("check_name")
 
@@ -80,6 +119,6 @@ def gold_key_coverage(
 ) -> DataFrame:
     """For every dimension key of every stored fact, count the rows that find no member."""
     warehouse = Warehouse(spark, source_dir, **options)
-    warehouse.require(STAR)
-    report = warehouse.save_report("key_coverage", star_key_coverage(warehouse))
+    warehouse.require([*DIMENSION_OF_KEY.values(), *star.MODEL_FACTS])
+    report = warehouse.save_report("key_coverage", model_key_coverage(warehouse))
     return report.orderBy("fact", "key_column")

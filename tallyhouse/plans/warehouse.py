@@ -5,6 +5,7 @@ import threading
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from concurrent.futures import Future
+from datetime import UTC, datetime
 from functools import partial
 from typing import TypedDict
 
@@ -14,10 +15,15 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ParityError
 from tallyhouse.functions.times import in_phase
 from tallyhouse.operators.checks import GrainCount, assert_grain, row_counts
-from tallyhouse.plans.tables import BRONZE, GOLD, Table
+from tallyhouse.plans.tables import BRONZE, GOLD, GovernedTable, Table
 from tallyhouse.policy import DEFAULT_POLICY, Phase, Policy
 from tallyhouse.session import apply_defaults, scratch_folder, side_by_side
-from tallyhouse.sources.extracts import LINEAGE_COLUMNS, read_extract
+from tallyhouse.sources.extracts import (
+    LINEAGE_COLUMNS,
+    discover_extract,
+    read_extract,
+    with_lineage,
+)
 from tallyhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -106,11 +112,22 @@ class Warehouse:
 
         A Gold table that breaks its grain is refused, as is any table that does not have the
         ``expected_rows``. The earlier copy then stays in place.
+
+        A stored flagged twin is replaced along with its corrected table, or a later resolution
+        would start from older rows.
         """
-        rows, partition_by = self._plan(table), []
+        if isinstance(table, GovernedTable) and self._is_stored_but_not_read(table.flagged):
+            self.refresh(table.flagged)
+        if table.layer == BRONZE:
+            extract = discover_extract(self.spark, self.source_dir, table.name)
+            rows = with_lineage(extract, datetime.now(UTC))
+        else:
+            rows = self._plan(table)
+        partition_by = [MONTH_PARTITION] if table.dated_by else []
         if table.dated_by:
-            rows = rows.withColumn(MONTH_PARTITION, F.trunc(table.dated_by, "month"))
-            partition_by = [MONTH_PARTITION]
+            # Gathered by month, or every task would write a file for each.
+            dated = rows.withColumn(MONTH_PARTITION, F.trunc(table.dated_by, "month"))
+            rows = dated.hint("rebalance", MONTH_PARTITION)
         audit = partial(self._audit, table, expected_rows)
         self.provide(table, self.store.replace(table.path, rows, partition_by, audit))
         log.info("Replaced %s", table.path)
@@ -137,7 +154,11 @@ class Warehouse:
                 outcomes[table].set_exception(error)
                 raise
 
-        side_by_side(self.spark, refresh_when_ready, outcomes)
+        def followers(table: Table) -> int:
+            return sum(table in other.ancestors() for other in outcomes)
+
+        # A table has more followers than any of them, so it starts before they wait for it.
+        side_by_side(self.spark, refresh_when_ready, sorted(outcomes, key=followers, reverse=True))
 
     def count_rows(self, tables: Iterable[Table]) -> dict[Table, int]:
         """The number of rows in each table, counted in one job."""
@@ -160,6 +181,9 @@ class Warehouse:
         if rows != expected_rows:
             raise ParityError(f"{table.path} has {rows} rows instead of {expected_rows}")
 
+    def _is_stored_but_not_read(self, table: Table) -> bool:
+        return table not in self._provided and self.store.location(table.path) is not None
+
     def _steps_of(self, table: Table, stored: Collection[Table]) -> set[Table]:
         """The tables that are computed on the way to this one, rather than read."""
         computed = (step for step in table.reads if not (step in stored or step in self._provided))

@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.gold import dimensions, lookups
-from tallyhouse.gold.star import FACTS
+from tallyhouse.gold.star import MEMBERS, MODEL_FACTS
 from tallyhouse.operators.frames import stack, stack_labelled
 from tallyhouse.plans.warehouse import Warehouse
 
+DIMENSION_OF_KEY = {
+    "date_key": dimensions.dim_date,
+    "product_key": dimensions.dim_product,
+    "customer_key": dimensions.dim_customer,
+    "seller_key": dimensions.dim_seller,
+    **{dimension.grain[0]: dimension for dimension in (*lookups.SMALL_DIMENSIONS, *MEMBERS)},
+}
+
 
 def key_coverage(facts: Mapping[str, DataFrame], members: Mapping[str, DataFrame]) -> DataFrame:
     """For each ``*_key`` column of each non-empty fact: its rows, nulls and orphans.
@@ -46,16 +54,9 @@ def key_coverage(facts: Mapping[str, DataFrame], members: Mapping[str, DataFrame
     )
 
 
-def star_key_coverage(warehouse: Warehouse) -> DataFrame:
-    """:func:`key_coverage` of the star schema. Guests have no account, so they are orphans."""
-    keyed = {
-        "date_key": dimensions.dim_date,
-        "product_key": dimensions.dim_product,
-        "customer_key": dimensions.dim_customer,
-        "seller_key": dimensions.dim_seller,
-        **{dimension.grain[0]: dimension for dimension in lookups.SMALL_DIMENSIONS},
-    }
-    members = {key: warehouse[dimension].select(key) for key, dimension in keyed.items()}
+def model_key_coverage(warehouse: Warehouse) -> DataFrame:
+    """:func:`key_coverage` of all facts. Guests are orphans by ``customer_key``, an account."""
+    members = {key: warehouse[dimension].select(key) for key, dimension in DIMENSION_OF_KEY.items()}
     nodes = stack(members[key].toDF("node_key") for key in ("store_key", "warehouse_key"))
-    facts = {fact.name: warehouse[fact] for fact in FACTS}
+    facts = {fact.name: warehouse[fact] for fact in MODEL_FACTS}
     return key_coverage(facts, {**members, "node_key": nodes})

@@ -5,6 +5,8 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.bronze import tables as bronze
+from tallyhouse.functions.times import during_phase
 from tallyhouse.operators.checks import broken_identities
 from tallyhouse.plans.warehouse import Options, Warehouse
 from tallyhouse.quality import anomalies, silver_report
@@ -36,8 +38,9 @@ def anomaly_impact(spark: SparkSession, source_dir: str, **options: Unpack[Optio
 def silver_quality_report(
     spark: SparkSession, source_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Profile six stored Silver tables: reasons, completeness and nulls in key columns."""
+    """Profile six stored Silver tables: reasons, completeness against Bronze, and null keys."""
     warehouse = Warehouse(spark, source_dir, **options)
+    warehouse.require(silver_report.BRONZE_INPUTS)
     warehouse.require(silver_report.ORIGINS)
     return silver_report.profile_silver(warehouse)
 
@@ -47,8 +50,11 @@ def inventory_reconciliation(
 ) -> DataFrame:
     """The store and product pairs whose counted stock and ledger disagree over the campaign."""
     warehouse = Warehouse(spark, source_dir, **options)
-    stock, movements = warehouse[inventory.store_inventory], warehouse[inventory.signed_movements]
-    return reconcile_inventory(stock, movements, warehouse.policy.calendar.campaign)
+    campaign = warehouse.policy.calendar.campaign
+    counts = inventory.store_counts_around(warehouse[bronze.inventory_snapshots], campaign)
+    stock = inventory.store_inventory(counts, policy=warehouse.policy)
+    movements = warehouse[inventory.signed_movements].where(during_phase("moved_at", campaign))
+    return reconcile_inventory(stock, movements, campaign)
 
 
 def receipt_arithmetic_check(

@@ -20,6 +20,7 @@ ORIGINS = {
     classifieds.classified_listings: (bronze.listings, f"site = '{classifieds.SITE}'"),
     classifieds.listing_events: (bronze.web_events, f"site = '{classifieds.SITE}'"),
 }
+BRONZE_INPUTS = (bronze.ref_codes, *(source for source, _ in ORIGINS.values()))
 
 # The columns whose nulls are counted, by the name of the metric.
 WATCHED_COLUMNS = {

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyhouse.functions.columns import is_true
 from tallyhouse.gold import engagement_facts, inventory_facts, sales_facts
@@ -38,6 +39,10 @@ CAMPAIGN_FACTS = (
     inventory_facts.fact_store_inventory_snapshot,
     engagement_facts.fact_web_session,
 )
+STOCK_SNAPSHOTS = {
+    inventory_facts.fact_store_inventory_snapshot,
+    inventory_facts.fact_warehouse_inventory_snapshot,
+}
 
 
 def _empty_among(tables: Mapping[str, DataFrame]) -> Offenders:
@@ -74,18 +79,27 @@ def store_lines_add_up(warehouse: Warehouse) -> Offenders:
 
 
 def stock_is_not_summed_across_dates(warehouse: Warehouse) -> Offenders:
-    """A view that shows available-to-promise stock has, on every date, just that date's total."""
+    """A view that shows available-to-promise stock has, on every date, just that date's total.
+
+    A view over a stock snapshot must declare each of its numbers, as such stock or as a count. One
+    whose numbers differ from those declared is an offender, so renaming a sum does not hide it.
+    """
     stock = warehouse[inventory_facts.fact_warehouse_inventory_snapshot]
-    deducted = stock.select("snapshot_date", (-F.col("atp_qty")).alias("atp_qty"))
     offenders = {}
-    for view in VIEWS:
+    for view in (view for view in VIEWS if view.ancestors() & STOCK_SNAPSHOTS):
         published = warehouse.spark.table(view.name)
-        if "atp_qty" not in published.columns:
-            continue
-        balance = stack([published, deducted])
-        daily = balance.groupBy("snapshot_date").agg(F.sum("atp_qty").alias("excess"))
-        wrong = daily.agg(F.count_if(F.col("excess") != 0).alias("dates_off"))
-        offenders[view.name] = wrong.where(F.col("dates_off") > 0)
+        numbers = {f.name for f in published.schema if isinstance(f.dataType, NumericType)}
+        if undeclared := numbers ^ {*view.atp_measures, *view.counts}:
+            offenders[view.name] = literal_rows(
+                warehouse.spark, [(sorted(undeclared),)], "not_as_declared array<string>"
+            )
+        elif view.atp_measures:
+            deducted = stock.withColumns(dict.fromkeys(view.atp_measures, -F.col("atp_qty")))
+            balance = stack([published, deducted.select("snapshot_date", *view.atp_measures)])
+            excess = sum(F.abs(F.sum(measure)) for measure in view.atp_measures)
+            daily = balance.groupBy("snapshot_date").agg(excess.alias("excess"))
+            wrong = daily.agg(F.count_if(F.col("excess") != 0).alias("dates_off"))
+            offenders[view.name] = wrong.where(F.col("dates_off") > 0)
     return offenders
 
 

@@ -20,6 +20,7 @@ R = TypeVar("R")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+MAX_JOBS_AT_ONCE = 16
 
 # What the jobs rely on. Each applies only where the cluster has not chosen a value itself.
 DEFAULT_SETTINGS = {
@@ -107,8 +108,10 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 def side_by_side(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Call ``work`` on every item at once, so that independent Spark jobs share the cluster."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    """Call ``work`` on several items at once, so that independent Spark jobs share the cluster.
+
+    Items start in their order, so the work on one may wait for that on an earlier one.
+    """
+    with ThreadPoolExecutor(max_workers=MAX_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -52,15 +52,15 @@ def product_changes(changes: DataFrame) -> DataFrame:
 
 
 @silver_table(reads=[product_changes], grain=["sku"])
-def product_names(changes: DataFrame) -> DataFrame:
-    """The current name of each product."""
+def current_products(changes: DataFrame) -> DataFrame:
+    """The current name and list price of each product."""
     order = ["changed_at", "change_id"]
-    current = latest_per_key(changes.select("sku", "product_name", *order), ["sku"], order)
-    return current.drop(*order)
+    details = changes.select("sku", "product_name", "list_price", *order)
+    return latest_per_key(details, ["sku"], order).drop(*order)
 
 
 @governed_table(
-    reads=[bronze.listings, product_names], grain=["listing_id"], rules=[apply_canonical_product]
+    reads=[bronze.listings, current_products], grain=["listing_id"], rules=[apply_canonical_product]
 )
 def product_master(listings: DataFrame, products: DataFrame) -> DataFrame:
     """Marketplace offers with the product they claim to be and the one their title is most like."""
@@ -76,7 +76,7 @@ def product_master(listings: DataFrame, products: DataFrame) -> DataFrame:
 
 
 @governed_table(
-    reads=[classifieds.ads, product_names], grain=["listing_id"], rules=[classify_title_matches]
+    reads=[classifieds.ads, current_products], grain=["listing_id"], rules=[classify_title_matches]
 )
 def title_matches(ads: DataFrame, products: DataFrame, policy: Policy) -> DataFrame:
     """Classified ads with the catalogue product that their free-text title probably means."""
@@ -86,3 +86,8 @@ def title_matches(ads: DataFrame, products: DataFrame, policy: Policy) -> DataFr
     )
     unmatched = F.lit("UNMATCHED").alias(CLASSIFICATION)
     return matched.select("listing_id", *named(sku="best_key", score="best_score"), unmatched)
+
+
+def matched_products(matches: DataFrame) -> DataFrame:
+    """``listing_id`` and ``sku`` of the title matches that need no review."""
+    return matches.where(F.col(CLASSIFICATION) == "MATCHED").select("listing_id", "sku")

@@ -94,6 +94,12 @@ def session_starts(sessions: DataFrame) -> DataFrame:
     return materialise(sessions.select("session_id", "visitor_id", "started_ts", "utm_campaign"))
 
 
+@silver_table(reads=[sessions], grain=["session_id"])
+def campaign_session_starts(sessions: DataFrame, policy: Policy) -> DataFrame:
+    """The starts of just the sessions that began under the campaign's tag."""
+    return session_starts(sessions.where(F.col("utm_campaign") == policy.campaign_tag))
+
+
 def bridge_orders(orders: DataFrame, sessions: DataFrame, policy: Policy) -> DataFrame:
     """Give each order its visitor's latest session that began within the attribution window."""
     starts = sessions.select(
@@ -125,7 +131,9 @@ def bridge_to_campaign(orders: DataFrame, sessions: DataFrame, policy: Policy) -
 
 
 @governed_table(
-    reads=[sales.coded_orders, session_starts], grain=["order_id"], rules=[attribute_to_campaign]
+    reads=[sales.coded_orders, campaign_session_starts],
+    grain=["order_id"],
+    rules=[attribute_to_campaign],
 )
 def campaign_orders(orders: DataFrame, sessions: DataFrame, policy: Policy) -> DataFrame:
     """Campaign-time orders without a promo code, with the tagged session that preceded them."""

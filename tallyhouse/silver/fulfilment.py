@@ -159,10 +159,12 @@ def shipments(events: DataFrame) -> DataFrame:
 
 @silver_table(reads=[sales.placed_orders, timed_events], grain=["order_id"], is_costly=True)
 def order_timeline(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """Each web order with its milestones as the feeds stamped them."""
+    """Each web order with its milestones as the feeds stamped them, and how it was first paid."""
+    capture_id = F.when(F.col("event_type") == "CAPTURED", F.col("event_id"))
     milestones = events.groupBy(F.col("order_ref").alias("order_number")).agg(
         *(milestone(name) for name in MILESTONES),
         F.min("carrier_code").alias("carrier_code"),
+        F.min_by("payment_method", capture_id).alias("payment_method"),
         F.bool_or(F.col("event_type") == "BOPIS_COLLECTED").alias("has_collection_scan"),
     )
     headers = orders.select(

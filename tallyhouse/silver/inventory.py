@@ -12,7 +12,7 @@ from tallyhouse.operators.snapshots import fill_snapshot_gaps
 from tallyhouse.operators.standardise import normalise_codes
 from tallyhouse.operators.temporal_joins import nearest_join
 from tallyhouse.plans.tables import governed_table, silver_table
-from tallyhouse.policy import Policy
+from tallyhouse.policy import ONE_DAY, Phase, Policy
 from tallyhouse.silver import reasons, sales
 
 COUNTED = ("physical_qty", "sellable_qty")
@@ -48,7 +48,8 @@ def _counts_not_below_zero() -> dict[str, Column]:
     return {quantity: not_below_zero(quantity) for quantity in COUNTED}
 
 
-def _has_negative_count() -> Column:
+def has_negative_count() -> Column:
+    """Whether a snapshot claims less than nothing."""
     return (F.col("physical_qty") < 0) | (F.col("sellable_qty") < 0)
 
 
@@ -56,7 +57,7 @@ def fix_negative_store_stock() -> Rule:
     """A shelf cannot hold less than nothing; more was sold than the books knew of."""
     return Rule(
         reasons.NEGATIVE_STOCK,
-        matches=_has_negative_count() & ~F.col("is_reconstructed"),
+        matches=has_negative_count() & ~F.col("is_reconstructed"),
         method="CORRECTED_ATP_TO_ZERO",
         corrects=_counts_not_below_zero(),
         marks={"oversell_flag": True},
@@ -89,7 +90,7 @@ def fix_negative_warehouse_stock() -> Rule:
     """Nor can anything be promised from a position that is already oversold."""
     return Rule(
         reasons.NEGATIVE_STOCK,
-        matches=_has_negative_count(),
+        matches=has_negative_count(),
         method="CORRECTED_ATP_TO_ZERO",
         corrects={**_counts_not_below_zero(), "atp_qty": 0},
         marks=_NO_ATP,
@@ -116,6 +117,21 @@ def store_counts(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def store_counts_around(snapshots: DataFrame, window: Phase) -> DataFrame:
+    """As few of :func:`store_counts` as give the same stock on the dates of a window.
+
+    All counts before it become the last of them, dated the day before, and all those after it one
+    on the day after. They shrink to that before the shuffle, however long the history is.
+    """
+    day = F.col("snapshot_date")
+    clamped = F.least(F.greatest(day, F.lit(window.first - ONE_DAY)), F.lit(window.last + ONE_DAY))
+    return (
+        snapshots.where(F.col("node_type") == "STORE")
+        .groupBy(F.col("node_id").alias("store_id"), "sku", clamped.alias("snapshot_date"))
+        .agg(*(F.max_by(quantity, day).alias(quantity) for quantity in COUNTED))
+    )
+
+
 @governed_table(
     reads=[store_counts],
     grain=["store_id", "sku", "snapshot_date"],

@@ -1,6 +1,6 @@
 """Returned goods: the request, the receipt of the goods and the refunds paid."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bronze import tables as bronze
@@ -47,16 +47,23 @@ def recognise_refund_period() -> Rule:
     )
 
 
+def _month_of(instant: Column) -> Column:
+    return F.trunc(utc_date(instant), "month")
+
+
+def _total_of(refunds: Column) -> Column:
+    return F.aggregate(
+        F.array_compact(refunds["refund_amount"]),
+        F.lit(None).cast(MONEY),
+        lambda so_far, amount: (or_zero(so_far) + amount).cast(MONEY),
+    )
+
+
 @silver_table(reads=[bronze.rr_returns], grain=["return_id"])
 def return_requests(returns: DataFrame, policy: Policy) -> DataFrame:
     """Returns with their dates, the channel that sold the goods and the total refunded."""
     sold_online = F.col("order_id").isNotNull()
     sold_in_store = F.col("txn_id").isNotNull()
-    refunded = F.aggregate(
-        F.array_compact("refunds.refund_amount"),
-        F.lit(None).cast(MONEY),
-        lambda so_far, amount: (or_zero(so_far) + amount).cast(MONEY),
-    )
     return returns.withColumns(
         {
             "request_date": utc_date(parse_time_text("request_time", policy.time_formats)),
@@ -65,7 +72,7 @@ def return_requests(returns: DataFrame, policy: Policy) -> DataFrame:
                 [(sold_online, sales.WEB_CHANNEL), (sold_in_store, sales.STORE_CHANNEL)]
             ),
             "is_boris_return": is_true(sold_online & (F.col("return_channel") == "STORE")),
-            "refund_amount": refunded,
+            "refund_amount": _total_of(F.col("refunds")),
         }
     ).withColumn("receipt_date", utc_date("receipt_ts"))
 
@@ -88,34 +95,48 @@ def return_receipts(returns: DataFrame) -> DataFrame:
     )
 
 
-@governed_table(
-    reads=[return_requests, sales.placed_orders, sales.timed_receipts],
-    grain=["return_id", "refund_no"],
-    rules=[recognise_refund_period],
+@silver_table(
+    reads=[return_requests, sales.placed_orders, sales.timed_receipts], grain=["return_id"]
 )
-def refunds(returns: DataFrame, orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Each refund, charged to the month of its sale or, if paid later, to the month of paying."""
+def returned_sales(
+    returns: DataFrame, orders: DataFrame, receipts: DataFrame, policy: Policy
+) -> DataFrame:
+    """Each return with its sale's month, customer and delivery, and its impact on both periods."""
+    buyer = F.when(sales.is_guest(policy), sales.guest_id()).otherwise(F.col("customer_id"))
+    web_sale = named(
+        sale_id="order_id",
+        sale_date="order_date",
+        customer_id=buyer,
+        is_guest=sales.is_guest(policy),
+    )
+    store_sale = named(sale_id="txn_id", is_guest=F.lit(False))
     channels = {
-        sales.WEB_CHANNEL: orders.select(*named(sale_id="order_id", sale_date="order_date")),
-        sales.STORE_CHANNEL: receipts.select(*named(sale_id="txn_id", sale_date="sale_date")),
+        sales.WEB_CHANNEL: orders.select(*web_sale, "delivery_method"),
+        sales.STORE_CHANNEL: receipts.select(*store_sale, "sale_date", "customer_id"),
     }
-    sale_id = F.coalesce("order_id", "txn_id").alias("sale_id")
-    paid = explode_numbered(
-        returns.select("return_id", "original_channel", sale_id, "sku", "paid_amount", "refunds"),
-        "refunds",
-        "refund_no",
+    keyed = returns.withColumn("sale_id", F.coalesce("order_id", "txn_id"))
+    later = F.filter("refunds", lambda paid: _month_of(paid["refunded_at"]) > F.col("sale_month"))
+    earlier = or_zero("refund_amount") - F.col("revenue_impact_return_period")
+    return (
+        lookup(keyed, stack_labelled(channels, "original_channel"), ["sale_id", "original_channel"])
+        .withColumn("sale_month", F.trunc("sale_date", "month"))
+        .withColumn("revenue_impact_return_period", or_zero(_total_of(later)))
+        .withColumn("revenue_impact_original_period", earlier.cast(MONEY))
     )
+
+
+@governed_table(
+    reads=[returned_sales], grain=["return_id", "refund_no"], rules=[recognise_refund_period]
+)
+def refunds(returns: DataFrame) -> DataFrame:
+    """Each refund, charged to the month of its sale or, if paid later, to the month of paying."""
+    details = ["return_id", "original_channel", "sale_id", "sale_month", "sku", "paid_amount"]
     is_later = F.col("recognised_month") > F.col("sale_month")
     amount = or_zero("refund_amount")
     return (
-        lookup(paid, stack_labelled(channels, "original_channel"), ["sale_id", "original_channel"])
+        explode_numbered(returns.select(*details, "refunds"), "refunds", "refund_no")
         .withColumn("refund_date", utc_date("refunded_at"))
-        .withColumns(
-            {
-                "sale_month": F.trunc("sale_date", "month"),
-                "recognised_month": F.trunc("refund_date", "month"),
-            }
-        )
+        .withColumn("recognised_month", _month_of(F.col("refunded_at")))
         .withColumns(
             {
                 "revenue_impact_original_period": F.when(is_later, 0).otherwise(amount),

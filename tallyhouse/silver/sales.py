@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bronze import tables as bronze
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import is_true, named
 from tallyhouse.functions.numbers import MONEY, or_zero
 from tallyhouse.functions.times import parse_time_text, utc_date
 from tallyhouse.operators.frames import explode_numbered, stack_labelled
@@ -49,14 +49,23 @@ def zero_cancelled_receipts() -> Rule:
     return _zero_cancelled_revenue("status_code", "confirmed_excl_tax")
 
 
+def is_guest(policy: Policy) -> Column:
+    """Whether a raw web order or support case names the placeholder that all guests share."""
+    return is_true(F.col("customer_id") == policy.guest_placeholder)
+
+
+def guest_id() -> Column:
+    """The customer id of a guest's web order: its session, or else the order itself."""
+    return F.concat(F.lit("GUEST-"), F.coalesce("session_id", "order_number"))
+
+
 def rekey_guests(policy: Policy) -> Rule:
     """Guests all check out under a real customer's id. Each session becomes its own customer."""
-    guest_id = F.concat(F.lit("GUEST-"), F.coalesce("session_id", "order_number"))
     return Rule(
         reasons.PLACEHOLDER_CUSTOMER,
-        matches=F.col("customer_id") == policy.guest_placeholder,
+        matches=is_guest(policy),
         method="REKEYED_GUEST_BUCKET",
-        corrects={"customer_id": guest_id},
+        corrects={"customer_id": guest_id()},
     )
 
 

@@ -1,20 +1,7 @@
--- uses: dim_seller_upsert, fact_seller_performance_snapshot
-WITH signals AS (
-    SELECT seller_id, unnest([
-        {weight: 0.20, part: sum(cancelled_count), whole: sum(order_count)},
-        {weight: 0.20, part: sum(late_count), whole: sum(delivered_count)},
-        {weight: 0.15, part: sum(complaint_count), whole: sum(order_count)},
-        {weight: 0.12, part: sum(duplicate_count), whole: sum(listing_count)},
-        {weight: 0.10, part: sum(report_count), whole: sum(listing_count)},
-        {weight: 0.10, part: sum(return_count), whole: sum(order_count)},
-        {weight: 0.08, part: sum(moderation_count), whole: sum(listing_count)},
-        {weight: 0.05, part: sum(chat_count - reply_count), whole: sum(chat_count)}
-    ], recursive := true)
-    FROM fact_seller_performance_snapshot
-    GROUP BY seller_id
-), risks AS (
+-- uses: dim_seller_upsert, seller_signals
+WITH risks AS (
     SELECT seller_id, sum(weight * least(greatest(part / whole, 0), 1)) AS risk
-    FROM signals WHERE whole > 0 GROUP BY seller_id
+    FROM seller_signals WHERE whole > 0 GROUP BY seller_id
 )
 SELECT seller_id, coalesce(risk, 0) AS seller_risk_score, 1 - seller_risk_score AS trust_score,
        CASE WHEN round(trust_score, 6) < 0.20 THEN 'SUSPENDED'

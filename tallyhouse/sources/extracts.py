@@ -35,6 +35,14 @@ def read_manifest(spark: SparkSession, source_dir: str) -> dict[str, int] | None
     return {name.lower(): rows for name, rows in listed.items()}
 
 
+def extracts_fingerprint(spark: SparkSession, source_dir: str) -> int | None:
+    """A hash of the names, sizes and times of the files that the extracts and manifest are in."""
+    wanted = {MANIFEST, *(f"{name}.parquet" for name in SOURCE_SCHEMAS)}
+    paths = [f"{source_dir}/{name}" for name in wanted & {*files.list_names(spark, source_dir)}]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def stream_extract(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int
 ) -> DataFrame:

@@ -20,6 +20,7 @@ JOBS_THAT_ORDER_GROUPS = [
     "dim_product_history",
     "fact_web_page_event",
     "revenue_by_category_and_tier",
+    "oversold_order_lines",
 ]
 
 

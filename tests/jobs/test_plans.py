@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from tallyhouse.gold.engagement_facts import fact_web_session
+from tallyhouse.gold.star import MEMBERS, MODEL_DIMENSIONS, MODEL_FACTS
 from tallyhouse.job_index import JOBS
+from tallyhouse.marts import finance
 from tallyhouse.marts.publish import VIEWS
-from tallyhouse.plans.full_run import GOLD_TABLES
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.anomalies import GOVERNED
+from tallyhouse.sources.store import TableStore
 from tests.support import data_dir, settings
 
 
@@ -26,7 +29,7 @@ def test_no_table_needs_all_pairs_python_or_a_broadcast(spark, plan_of):
     without_partitions = r"windowspecdefinition\(\w+#\d+L? (ASC|DESC)"
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         warehouse = Warehouse(spark, data_dir("sf0.001"))
-        for table in (*GOVERNED, *GOLD_TABLES, *VIEWS):
+        for table in (*GOVERNED, *MODEL_DIMENSIONS, *MEMBERS, *MODEL_FACTS, *VIEWS):
             plan = plan_of(warehouse[table])
             assert not re.search(f"{unscalable}|{without_partitions}", plan), table
 
@@ -42,3 +45,41 @@ def test_revenue_reads_only_what_it_adds_up_and_parses_each_time_once(spark, pla
 def test_site_filters_reach_the_scan(spark, plan_of):
     plan = plan_of(JOBS["kpi_cart_and_checkout"](spark, data_dir("sf0.001")))
     assert re.search(r"PushedFilters: .*EqualTo\(site,SHOP\)", plan)
+
+
+def test_reconciliation_scans_only_the_movements_of_its_window(spark, plan_of):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = plan_of(JOBS["inventory_reconciliation"](spark, data_dir("sf0.001")))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(moved_at,.*LessThan\(moved_at,", plan)
+
+
+def test_page_events_are_ordered_from_one_read_of_their_one_deduplication(
+    spark, plan_of, monkeypatch
+):
+    plans = []
+
+    def explain_instead(store, name, rows, *layout):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(TableStore, "replace", explain_instead)
+    JOBS["fact_web_page_event"](spark, data_dir("sf0.001"))
+    (plan,) = plans
+    assert "web_events" not in plan
+    assert len(re.findall("ReadSchema: .*event_ts", plan)) == 1
+
+
+def test_stored_sales_views_share_one_daily_aggregate(spark):
+    warehouse = Warehouse(spark, data_dir("sf0.001"))
+    warehouse.refresh_all([finance.gsv, finance.gross_margin_by_channel])
+    assert all("daily_sales" in file for file in warehouse[finance.ncr].inputFiles())
+
+
+def test_a_fact_is_one_file_per_month_however_many_tasks_compute_it(spark):
+    many_tasks = {
+        "spark.sql.shuffle.partitions": 64,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, many_tasks):
+        sessions = Warehouse(spark, data_dir("sf0.01")).refresh(fact_web_session)
+    assert len(sessions.inputFiles()) == sessions.select("partition_month").distinct().count()

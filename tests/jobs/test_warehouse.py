@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.bronze import tables as bronze
 from tallyhouse.errors import CertaintyError, GrainError, ParityError
 from tallyhouse.gold import dimensions, incremental, inventory_facts, lookups, sales_facts
-from tallyhouse.gold.star import FACTS, STAR, rebuild_facts
+from tallyhouse.gold.star import MODEL_FACTS, STAR, rebuild_facts
 from tallyhouse.job_index import JOBS
 from tallyhouse.marts import finance, marketplace, stock
 from tallyhouse.marts.publish import VIEWS, publish_views
@@ -139,6 +139,24 @@ def test_every_check_fails_on_the_fault_it_is_for(spark, loaded):
     assert json.loads(empty_table) == {"table_name": emptied.name, "row_count": 0}
 
 
+@pytest.mark.parametrize("view", [stock.atp_sku_loc_date, stock.stockout_rate], ids=str)
+def test_a_sum_of_stock_is_caught_under_another_name(loaded, view):
+    positions = loaded[inventory_facts.fact_warehouse_inventory_snapshot]
+    summed = positions.groupBy("sku").agg(F.sum("atp_qty").alias("total_atp"))
+    summed.createOrReplaceTempView(view.name)
+    offenders = validation.stock_is_not_summed_across_dates(loaded)
+    assert [name for name, found in offenders.items() if not found.isEmpty()] == [view.name]
+
+
+def test_marts_that_are_published_with_a_prefix_outlive_the_session(spark, load):
+    source, root = load[0]
+    listed = JOBS["publish_kpi_marts"](spark, source, warehouse_dir=root, schema_prefix="lasting")
+    visitor = spark.newSession()
+    assert by_key(listed, "view_name", "row_count") == {
+        view.name: len(visitor.table(f"lasting_marts.{view.name}").collect()) for view in VIEWS
+    }
+
+
 def test_a_rebuild_replaces_only_the_facts_of_corrected_tables(loaded):
     before = {table: loaded.store.location(table.path) for table in STAR}
     rebuild_facts(loaded, [sales.ec_orders])
@@ -175,7 +193,15 @@ def test_the_small_dimensions_share_out_all_members(spark):
 
 
 def test_key_coverage_equals_a_count_by_hand(spark, load, loaded):
+    source, root = load[0]
+    coverage = rows(JOBS["gold_key_coverage"](spark, source, warehouse_dir=root))
+    assert len({fact for fact, *_ in coverage}) == 20
+
     members = defaultdict(set)
+    for subject in ("product", "customer"):
+        stored = loaded.store.read(f"gold/dim_{subject}_member")
+        column = f"{subject}_version_key"
+        members[column] = {key for (key,) in rows(stored, column)}
     for dimension, key in rows(loaded[lookups.dim_lookups], "dimension_name", "member_key"):
         members[f"{dimension.removeprefix('dim_')}_key"].add(key)
     for subject in ("date", "product", "customer", "seller"):
@@ -184,15 +210,15 @@ def test_key_coverage_equals_a_count_by_hand(spark, load, loaded):
     members["node_key"] = members["store_key"] | members["warehouse_key"]
 
     expected = []
-    for fact in FACTS:
-        for column, values in loaded[fact].toArrow().to_pydict().items():
+    for fact in MODEL_FACTS:
+        for column, values in loaded.store.read(fact.path).toArrow().to_pydict().items():
             if column.endswith("_key"):
                 known = members["date_key" if column.endswith("date_key") else column]
                 orphans = [value for value in values if value and value not in known]
                 counts = len(values), values.count(None), len(orphans), len(set(orphans))
                 expected.append((fact.name, column, *counts))
-    source, root = load[0]
-    assert rows(JOBS["gold_key_coverage"](spark, source, warehouse_dir=root)) == sorted(expected)
+    assert coverage == sorted(expected)
+    assert {row[3:] for row in coverage if row[1].endswith("version_key")} == {(0, 0, 0)}
 
 
 @pytest.mark.parametrize("label", ["metric_certainty_level", "is_confirmed_transaction"])

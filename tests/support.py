@@ -53,7 +53,10 @@ _FILLERS = {
 
 def data_dir(scale: str) -> str:
     """The folder of sample extracts at a scale such as ``sf0.01``."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(folder) / scale)
 
 
 def at(text: str) -> datetime:
@@ -92,10 +95,9 @@ def by_key(df: DataFrame, key: str, *columns: str) -> dict:
 def run_sql(sql: str, source_dir: str) -> pa.Table:
     """Run a statement on DuckDB over the extracts in a folder."""
     with duckdb.connect() as database:
-        for name in SOURCE_SCHEMAS:
-            path = Path(source_dir) / f"{name}.parquet"
+        for path in Path(source_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 
