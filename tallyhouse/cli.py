@@ -3,47 +3,57 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from tallyhouse.job_index import JOBS
+from tallyhouse.plans.warehouse import Options
 from tallyhouse.session import build_session
 from tallyhouse.sources.jdbc import Database
 
-_OPTIONS = {"warehouse_dir", "schema_prefix"}
-_OPTIONS_OF_SOME_JOBS = {"restart", "database"}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+_JOB_OPTIONS = ("warehouse_dir", "schema_prefix", "restart", "database", "out_dir")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job and what it does")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("source_dir", help="the folder of Parquet extracts")
     run.add_argument("--warehouse-dir", help="where tables and stream checkpoints are kept")
     run.add_argument("--schema-prefix", help="also publish tables as PREFIX_<layer>.<table>")
     run.add_argument("--restart", action="store_true", help="begin a new load instead of resuming")
     run.add_argument("--database", type=Database, metavar="JDBC_URL", help="where to transfer to")
+    run.add_argument("--out-dir", help="the new folder for a job that writes files of its own")
     run.add_argument("--output", help="write the result to this new Parquet folder")
     run.add_argument("--show", type=int, default=30, help="rows to print if there is no --output")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def _takes(job: Callable[..., DataFrame], option: str) -> bool:
+    parameters = inspect.signature(job).parameters
+    return option in parameters or ("options" in parameters and option in Options.__annotations__)
+
+
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Carry out a command line."""
-    parser = _parser()
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        width = max(map(len, JOBS))
-        for name, job in JOBS.items():
+        width = max(map(len, jobs))
+        for name, job in jobs.items():
             print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job = JOBS[arguments.job]
-    given = {name: value for name, value in vars(arguments).items() if value}
-    for name in given.keys() & _OPTIONS_OF_SOME_JOBS - inspect.signature(job).parameters.keys():
-        parser.error(f"{arguments.job} takes no --{name}")
-    options = {name: given[name] for name in given.keys() & (_OPTIONS | _OPTIONS_OF_SOME_JOBS)}
+    job = jobs[arguments.job]
+    options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name))}
+    for name in options:
+        if not _takes(job, name):
+            parser.error(f"{arguments.job} takes no --{name.replace('_', '-')}")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)

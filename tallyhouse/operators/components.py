@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import materialise
+from tallyhouse.session import materialise, release
 
 MIN_NODES_TO_RETIRE = 1_000_000
 
@@ -46,11 +46,15 @@ def connected_components(
         node_count, restless_count = nodes.agg(F.count("*"), F.count_if("is_restless")).first()
         if restless_count == 0:
             break
+        spent = [links]
         if node_count >= max(min_nodes_to_retire, 4 * restless_count):
             open_parents = materialise(_open_parents(links, nodes))
-            finished.append(lookup(links, open_parents, "parent", "left_anti"))
+            finished.append(materialise(lookup(links, open_parents, "parent", "left_anti")))
             links = lookup(links, open_parents, "parent", "left_semi")
+            spent.append(open_parents)
         links = materialise(_join_parents(_skip_to_grandparents(links)))
+        for step in spent:
+            release(step)
 
     stars = stack([links, *finished])
     leaves = stars.select("node", F.col("parent").alias("component"))

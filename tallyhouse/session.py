@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ DEFAULT_SETTINGS = {
 }
 
 _shared_folder_lock = threading.Lock()
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(
@@ -104,7 +106,14 @@ def materialise(df: DataFrame) -> DataFrame:
     path = scratch_folder(df.sparkSession, "step")
     df.write.parquet(path)
     files.remove_at_exit(df.sparkSession, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    step = df.sparkSession.read.schema(df.schema).parquet(path)
+    _step_folders[step] = path
+    return step
+
+
+def release(step: DataFrame) -> None:
+    """Remove a result of :func:`materialise` early, once no plan reads it any more."""
+    files.remove(step.sparkSession, _step_folders.pop(step))
 
 
 def side_by_side(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -37,6 +37,13 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     file_system.deleteOnExit(path)
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this run has written."""
+    file_system, path = _locate(spark, own_folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The contents of a small text file."""
     file_system, path = _locate(spark, file)

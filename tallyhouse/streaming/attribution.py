@@ -17,7 +17,7 @@ from tallyhouse.bronze import tables as bronze
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.governance import INFERRED, certainty
 from tallyhouse.policy import Policy
-from tallyhouse.session import materialise
+from tallyhouse.session import materialise, release
 from tallyhouse.silver import clickstream, sales
 from tallyhouse.streaming.runner import StreamingJob, StreamOptions
 
@@ -64,6 +64,7 @@ def stream_campaign_attribution(
             # A session that moved to another visitor stays with the former one, without its tag.
             vacated = filings.read(batch_id, of=filed).subtract(filed)
             changed = evidence.upsert(stack([arrived, vacated]), batch_id)
+            release(arrived)
             relevant = evidence.read(of=changed)
             orders = relevant.dropna(subset="order_id").select(*_ORDER)
             decided = clickstream.bridge_to_campaign(orders, relevant, policy)

@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tallyhouse.operators.catalogue_match import best_by_edit_similarity, best_b
 from tallyhouse.operators.components import MIN_NODES_TO_RETIRE, connected_components
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.set_similarity import CROWDED_BLOCK_SIZE, link_similar_sets
+from tallyhouse.session import shared_folder
 from tests.support import by_key, rows
 
 
@@ -57,6 +59,13 @@ def test_components_of_chains_hubs_and_pairs(spark, min_nodes_to_retire):
     assert by_key(found, "node", "component") == components_of(edges)
 
 
+def test_only_the_last_pass_over_a_graph_stays_on_disk(spark):
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.glob("step-*"))
+    connected_components(literal_rows(spark, pairwise(range(20)), "a int, b int"), "a", "b")
+    assert len(set(scratch.glob("step-*")) - before) == 1
+
+
 def test_a_graph_without_edges_has_no_components(spark):
     assert rows(connected_components(literal_rows(spark, [], "a int, b int"), "a", "b")) == []
 

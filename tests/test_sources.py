@@ -168,3 +168,16 @@ def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys, monkeypat
     assert "kpi_revenue_leakage" in capsys.readouterr().out
     main(["run", "kpi_revenue_leakage", data_dir("sf0.001"), "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
+
+def test_the_command_line_passes_only_the_options_that_a_job_takes(spark, capsys, monkeypatch):
+    def transfer(spark, source_dir, database=None, **options):
+        return spark.range(1).select(F.lit(f"{database.url} {options}"))
+
+    monkeypatch.setattr("tallyhouse.cli.build_session", lambda name: spark)
+    command, jobs = ["run", "transfer", "extracts"], {"transfer": transfer}
+    main([*command, "--database", "jdbc:example", "--schema-prefix", "shop"], jobs)
+    assert "jdbc:example {'schema_prefix': 'shop'}" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main([*command, "--restart"], jobs)
+    assert "transfer takes no --restart" in capsys.readouterr().err
