@@ -25,7 +25,7 @@ from pyspark.sql import Column, SparkSession
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.llm.tasks import Texts, over_arrays, over_texts
-from tallyhouse.llm.word_cache import WordCache
+from tallyhouse.llm.word_cache import ID_LISTS, WordCache
 
 # The split pattern that the rank files were made with. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,19 +84,19 @@ class TreeCodec:
         self._spellings = pa.array(map(self._tokens.get, range(max(self._tokens) + 2)), pa.binary())
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._merge_short = lru_cache(_REMEMBERED_WINDOWS)(self._merge)
-        self._words = WordCache(lambda words: list(map(self.encode_text, words)))
+        self._words = WordCache(lambda words: pa.array(map(self.encode_text, words), ID_LISTS))
 
     def encode_all(self, texts: Texts) -> pa.ListArray:
         """The ids of each text."""
         return self._words.encode(texts)
 
-    def encode_text(self, text: bytes) -> list[int]:
+    def encode_text(self, text: bytes) -> Ids:
         """The ids of one text. A match of the split pattern that is a token is taken whole."""
         ids = []
         for match in self._split(text.decode(errors="surrogateescape")):
             piece = match.encode(errors="surrogateescape")
             ids += (self._ranks[piece],) if piece in self._ranks else self.encode_bytes(piece)
-        return ids
+        return tuple(ids)
 
     def encode_bytes(self, piece: bytes) -> Ids:
         """What merging the bytes by rank gives, computed from the halves."""

@@ -26,11 +26,21 @@ class Texts:
     data: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Texts":
+        """A view of an array that has no nulls."""
+        texts = texts.cast(pa.large_binary())
+        _, offset_buffer, data_buffer = texts.buffers()
+        offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
+        data = np.frombuffer(data_buffer or b"", np.uint8)
+        return cls(data[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
     def __iter__(self) -> Iterator[bytes]:
-        return (self.data[start:end].tobytes() for start, end in pairwise(self.offsets.tolist()))
+        data = self.data.tobytes()
+        return (data[start:end] for start, end in pairwise(self.offsets.tolist()))
 
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
@@ -42,14 +52,9 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
 
 def text_chunks(texts: pa.Array) -> Iterator[Texts]:
     """Cut an array without nulls into runs of whole texts, of about ``CHUNK_BYTES`` each."""
-    if len(texts) == 0:
-        return
-    texts = texts.cast(pa.large_binary())
-    _, offset_buffer, data_buffer = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
-    data = np.frombuffer(data_buffer or b"", np.uint8)
-    for first, end in pairwise(run_bounds(offsets[:-1] // CHUNK_BYTES)):
-        yield Texts(data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first])
+    if len(texts):
+        for first, end in pairwise(run_bounds(Texts.of(texts).offsets[:-1] // CHUNK_BYTES)):
+            yield Texts.of(texts[first:end])
 
 
 def utf8(text: ColumnOrName) -> Column:

@@ -15,11 +15,10 @@ written in parallel and only once. Any id is reached by arithmetic, without unpa
 """
 
 import json
-import os
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -31,8 +30,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.functions.columns import named
-from tallyhouse.llm.tasks import Batches, Texts, over_batches, run_bounds, text_chunks, utf8
-from tallyhouse.llm.word_cache import ID_LISTS, WordCache
+from tallyhouse.llm.library_encoder import encoder_for
+from tallyhouse.llm.tasks import Batches, over_batches, run_bounds, text_chunks, utf8
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.sources import files
 
@@ -105,7 +104,7 @@ def write_token_files(
         text_hash=F.xxhash64(text_col),
         origin=F.spark_partition_id(),
     )
-    rows = docs.select(*order, utf8(text_col).alias("text"))
+    rows = docs.select(*order, utf8(F.make_valid_utf8(text_col)).alias("text"))
     keys = rows.columns[:-1]
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
     pack = partial(
@@ -161,43 +160,6 @@ class TokenFiles:
         )
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[Texts], pa.ListArray]:
-    """One encoder per worker, so that the words it has met outlast a task."""
-    # A task has one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[bytes]) -> list[list[int]]:
-        strings = [text.decode(errors="replace") for text in texts]
-        return [
-            encoding.ids
-            for start in range(0, len(strings), 1024)
-            for encoding in tokenizer.encode_batch_fast(
-                strings[start : start + 1024], add_special_tokens=False
-            )
-        ]
-
-    if _encodes_word_by_word(json.loads(definition)):
-        return WordCache(encode).encode
-    return lambda texts: pa.array(encode(list(texts)), ID_LISTS)
-
-
-def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether nothing but the usual byte-level split comes before the tokenizer's model."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and all(token["special"] for token in definition["added_tokens"])
-    )
-
-
 def _pack_part(
     batches: Batches, definition: Broadcast, bits: int, end_id: int, block_ids: int
 ) -> Batches:
@@ -226,7 +188,7 @@ def _tokenized(batches: Batches, definition: Broadcast) -> Iterator[tuple[pa.Arr
     for batch in batches:
         done = 0
         for texts in text_chunks(batch["text"]):
-            yield batch["doc_id"][done : done + len(texts)], _encoder(definition.value)(texts)
+            yield batch["doc_id"][done : done + len(texts)], encoder_for(definition.value)(texts)
             done += len(texts)
 
 

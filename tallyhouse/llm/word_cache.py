@@ -5,7 +5,7 @@ character into white space. A text can therefore be cut wherever white space fol
 else, and the ids of the pieces put together are exactly the ids of the whole.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from tallyhouse.llm.tasks import Texts
 CACHE_BYTES = 48 << 20
 ID_LISTS = pa.list_(pa.int32())
 
+Encoder = Callable[[Texts], pa.ListArray]
+
 # The last byte but one of every white space character outside ASCII, in UTF-8.
 _MAY_PRECEDE_WIDE_SPACE_END = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
@@ -23,11 +25,7 @@ _MAY_PRECEDE_WIDE_SPACE_END = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 class WordCache:
     """Tokenizes texts through ``encode_words``, remembering up to about ``max_bytes`` of words."""
 
-    def __init__(
-        self,
-        encode_words: Callable[[list[bytes]], list[Sequence[int]]],
-        max_bytes: int = CACHE_BYTES,
-    ):
+    def __init__(self, encode_words: Encoder, max_bytes: int = CACHE_BYTES):
         self._encode_words, self._max_bytes = encode_words, max_bytes
         self._known = pa.record_batch(
             {"word": pa.array([], pa.large_binary()), "ids": pa.array([], ID_LISTS)}
@@ -35,7 +33,9 @@ class WordCache:
 
     def encode(self, texts: Texts) -> pa.ListArray:
         """The ids of each text."""
-        cuts = _word_bounds(texts)
+        is_cut = safe_cuts(texts.data)
+        is_cut[texts.offsets] = True
+        cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         by_word = self._ids_of(words.dictionary).take(words.indices)
@@ -53,7 +53,7 @@ class WordCache:
 
         is_new = places < 0
         new_words = words.filter(is_new)
-        new_ids = pa.array(self._encode_words(new_words.to_pylist()), ID_LISTS)
+        new_ids = self._encode_words(Texts.of(new_words))
         places[is_new] = len(known) + np.arange(len(new_words))
         self._known = pa.concat_batches(
             [known, pa.record_batch({"word": new_words, "ids": new_ids})]
@@ -61,13 +61,11 @@ class WordCache:
         return self._known["ids"].take(places)
 
 
-def _word_bounds(texts: Texts) -> np.ndarray:
-    """The ends of the texts, and each space or line feed that surely follows no white space."""
-    data = texts.data
+def safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Which offsets, the end included, have a space or line feed that follows no white space."""
     spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last, last_but_one = data[spaces - 1], data[spaces - 2]
     may_be_wide_space = (last >= 0x80) & _MAY_PRECEDE_WIDE_SPACE_END[last_but_one]
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[spaces[(last > ord(" ")) & ~may_be_wide_space]] = True
-    is_bound[texts.offsets] = True
-    return np.flatnonzero(is_bound)
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[spaces[(last > ord(" ")) & ~may_be_wide_space]] = True
+    return is_safe

@@ -16,17 +16,20 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm import jobs, tasks
 from tallyhouse.llm.bpe import SPLIT_PATTERN, BytePairTokenizer, TreeCodec, parse_ranks
+from tallyhouse.llm.library_encoder import encoder_for
 from tallyhouse.llm.token_files import TokenFiles, pack_ids, unpack_ids, write_token_files
-from tallyhouse.llm.word_cache import WordCache
+from tallyhouse.llm.word_cache import ID_LISTS, WordCache
 from tallyhouse.operators.frames import literal_rows
+from tallyhouse.sources.extracts import discover_extract
 from tests.llm.support import AWKWARD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import by_key, data_dir, rows, settings
 
 RANKS_FILE = jobs.tokenizer_path(jobs.RANKS_FILE)
 TOKENIZER_FILE = jobs.tokenizer_path(jobs.TOKENIZER_FILE)
 SEPARATE_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+SPACED_ALPHABET = " \n\t\r'sltda1.é東\x1c\x85\xa0\N{EM SPACE}\N{OGHAM SPACE MARK}"
 
-spaced_text = st.text(" \n\t\r'sltda1.é東\x1c\x85\xa0\N{EM SPACE}\N{OGHAM SPACE MARK}", max_size=30)
+spaced_text = st.text(SPACED_ALPHABET, max_size=30)
 
 
 def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
@@ -80,7 +83,7 @@ def test_joining_is_a_monoid_that_gives_the_plain_encoding_under_any_ranks(seed)
 def test_a_very_long_piece_is_encoded_and_decoded(codecs, unit):
     codec, library = codecs
     text = (unit * 100_003)[:100_003]
-    ids = codec.encode_text(text.encode())
+    ids = list(codec.encode_text(text.encode()))
     assert ids == library.encode_ordinary(text)
     assert codec.decode_all(pa.array([[], ids])).to_pylist() == [b"", text.encode()]
 
@@ -88,7 +91,7 @@ def test_a_very_long_piece_is_encoded_and_decoded(codecs, unit):
 def test_a_full_cache_and_small_chunks_change_nothing(codecs, monkeypatch):
     codec, library = codecs
     monkeypatch.setattr(tasks, "CHUNK_BYTES", 700)
-    cache = WordCache(lambda words: list(map(codec.encode_text, words)), max_bytes=2000)
+    cache = WordCache(lambda words: pa.array(map(codec.encode_text, words), ID_LISTS), 2000)
     texts = [prose(seed, seed % 5 * 40) for seed in range(40)]
     assert encode_in_chunks(cache.encode, texts) == list(map(library.encode_ordinary, texts))
 
@@ -112,7 +115,7 @@ def test_ids_that_spell_nothing_decode_to_null(spark):
 
 
 def test_the_sample_documents_get_the_digests_of_tiktoken(spark, codecs):
-    docs = rows(jobs.read_table(spark, data_dir("sf0.01"), "documents"), "doc_id", "text")
+    docs = rows(discover_extract(spark, data_dir("sf0.01"), "documents"), "doc_id", "text")
     expected = []
     for doc_id, text in docs:
         ids = codecs[1].encode_ordinary(text)
@@ -121,6 +124,14 @@ def test_the_sample_documents_get_the_digests_of_tiktoken(spark, codecs):
     assert rows(jobs.bpe_round_trip(spark, data_dir("sf0.01"))) == expected
 
 
+def test_words_encoded_in_runs_get_the_ids_of_their_whole_texts():
+    chance = random.Random(0)
+    texts = ["".join(chance.choices(SPACED_ALPHABET, k=chance.randrange(40))) for _ in range(5000)]
+    encode = encoder_for(Path(TOKENIZER_FILE).read_text(encoding="utf-8"))
+    expected = [ids[:-1] for ids in library_ids(TOKENIZER_FILE, texts, 0)]
+    assert encode_in_chunks(encode, texts) == encode_in_chunks(encode, texts) == expected
+
+
 def test_ids_are_packed_least_significant_bit_first():
     assert pack_ids(np.array([0b101, 0b011, 0b110]), 3) == bytes([0b10_011_101, 0b1])
 
@@ -166,7 +177,7 @@ def test_an_empty_corpus_gives_a_valid_empty_folder(spark, tmp_path):
 
 
 def test_the_sample_documents_come_back_from_two_bytes_per_id(spark, tmp_path):
-    docs = rows(jobs.read_table(spark, data_dir("sf0.01"), "documents"), "doc_id", "text")
+    docs = rows(discover_extract(spark, data_dir("sf0.01"), "documents"), "doc_id", "text")
     id_lists = library_ids(TOKENIZER_FILE, [text for _, text in docs], 0)
     starts = list(accumulate(map(len, id_lists), initial=0))
     with settings(spark, SEPARATE_PARTS):
