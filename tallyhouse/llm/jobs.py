@@ -22,6 +22,7 @@ from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.token_files import write_token_files
 from tallyhouse.llm.toxicity import Lexicon, score_toxicity
 from tallyhouse.session import scratch_folder
+from tallyhouse.sources.extracts import discover_extract
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -38,26 +39,26 @@ TOPIC_KEYWORDS = {
 
 def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, source_dir, "documents"))
+    groups = near_duplicate_groups(discover_extract(spark, source_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def highest_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every twentieth embedding, exactly the 20 best others, in integer steps of 1/64."""
-    embeddings = read_table(spark, source_dir, "embeddings")
+    embeddings = discover_extract(spark, source_dir, "embeddings")
     vectors = embeddings.withColumn("embedding", quantise("embedding", 64))
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every fiftieth embedding, the 5 nearest by cosine that the Hilbert curves find."""
-    vectors = read_table(spark, source_dir, "embeddings")
+    vectors = discover_extract(spark, source_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
 def document_shards(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the documents as shards, and list from the files where each lies and its size."""
-    docs = read_table(spark, source_dir, "documents")
+    docs = discover_extract(spark, source_dir, "documents")
     stored = write_shards(docs, out_dir or scratch_folder(spark, "shards"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return stored.select("doc_id", "shard", n_bytes.alias("n_bytes"))
@@ -65,7 +66,7 @@ def document_shards(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's toxicity. The third that is ``held_out`` of learning measures its quality."""
-    docs = read_table(spark, source_dir, "documents")
+    docs = discover_extract(spark, source_dir, "documents")
     scored = score_toxicity(docs, toxicity_lexicon(docs, source_dir))
     return scored.select(
         "doc_id",
@@ -85,7 +86,7 @@ def packed_token_ids(
 ) -> DataFrame:
     """Write the documents as bit-packed ids, and read back each one's place and checksum."""
     stored = write_token_files(
-        read_table(spark, source_dir, "documents"),
+        discover_extract(spark, source_dir, "documents"),
         out_dir or scratch_folder(spark, "tokens"),
         tokenizer_path(TOKENIZER_FILE, tokenizer_dir),
         END_OF_DOCUMENT_ID,
@@ -97,7 +98,7 @@ def packed_token_ids(
 
 def raked_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's chance and fate in a sample that evens out sources, languages and topics."""
-    docs = read_table(spark, source_dir, "documents")
+    docs = discover_extract(spark, source_dir, "documents")
     described = docs.withColumns({"topic": document_topic(), "n_tokens": word_count("text")})
     marginals = [Marginal("topic"), Marginal("lang"), Marginal("source")]
     probability = keep_probability(described, marginals, "n_tokens")
@@ -112,7 +113,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes they decode to."""
     tokenizer = BytePairTokenizer(spark, tokenizer_path(RANKS_FILE, tokenizer_dir))
-    docs = read_table(spark, source_dir, "documents")
+    docs = discover_extract(spark, source_dir, "documents")
     coded = docs.select("doc_id", tokenizer.round_trip("text").alias("coded"))
     decimal_ids = F.concat_ws(",", F.col("coded.token_ids").cast("array<string>"))
     return coded.select(
@@ -127,13 +128,13 @@ def bpe_round_trip(
 
 def texts_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's text without the lines that ten or more sources share."""
-    cleaned = remove_boilerplate(read_table(spark, source_dir, "documents"))
+    cleaned = remove_boilerplate(discover_extract(spark, source_dir, "documents"))
     return cleaned.select("doc_id", "text", "lines_removed")
 
 
 def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's language. The quarter ``held_out`` of learning measures its quality."""
-    docs = read_table(spark, source_dir, "documents")
+    docs = discover_extract(spark, source_dir, "documents")
     held_out = _in_fold(2, of=4)
     model = train_language_model(docs.where(~held_out))
     return identify_language(docs, model).select(
@@ -141,11 +142,6 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A table of the source folder."""
-    return spark.read.parquet(f"{source_dir}/{name}.parquet")
-
-
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     """A vocabulary file in ``tokenizer_dir``, or in the folder that ``TOKENIZER_DIR`` names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
@@ -156,7 +152,7 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 def toxicity_lexicon(docs: DataFrame, source_dir: str) -> Lexicon:
     """The lexicon learned from those labels of the source folder that are not held out."""
-    labels = read_table(docs.sparkSession, source_dir, "labels")
+    labels = discover_extract(docs.sparkSession, source_dir, "labels")
     return learn_lexicon(docs, labels.where(~_held_out_of_toxicity()))
 
 

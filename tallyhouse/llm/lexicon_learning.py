@@ -45,9 +45,9 @@ def learn_lexicon(
     a term that clean texts use repeatedly and toxic ones never. There are at most ``max_terms`` of
     each.
 
-    Null ids and labels are ignored, and an id with both labels is toxic. A term must occur in two
-    different toxic texts. Without examples of both classes the lexicon is empty and finds nothing
-    toxic.
+    Null ids and labels are ignored. A repeated id is one example, with the text that sorts first,
+    and is toxic if any of its labels says so. A term must occur in two different toxic texts.
+    Without examples of both classes the lexicon is empty and finds nothing toxic.
     """
     examples = _examples(docs, labels, max_examples, id_col, text_col, label_col)
     lengths = examples.groupBy("toxic").agg(F.sum(F.size(F.split("words", " "))))
@@ -80,7 +80,11 @@ def _examples(
         .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     )
     chosen = materialise(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    sample = texts.join(F.broadcast(chosen), "doc_id")
+    sample = (
+        texts.join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
+    )
     return materialise(
         sample.select("toxic", *named(example=F.xxhash64("text"), words=folded("text")))
     )

@@ -4,8 +4,10 @@ Only fingerprints are shuffled to find the groups, and copies collapse to one fi
 any two are compared.
 """
 
+import re
+from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
 _HASH_SEED = 42
-_SHINGLES_AT_ONCE = np.iinfo(np.uint16).max
+# A stretch of whole words, too few of them for a count in 16 bits to overflow.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
 def simhash(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -99,12 +102,21 @@ def _fingerprints(texts: Texts, shingle_words: int) -> pa.Array:
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = zip(*(islice(words, skipped, None) for skipped in range(width)), strict=False)
-    hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED))
     votes, voters = np.zeros(64, np.int64), 0
-    while len(block := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), np.uint64)):
-        votes += np.unpackbits(block.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        voters += len(block)
+    for shingles in _shingles_by_stretch(text, shingle_words):
+        hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED))
+        bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.uint16)
+        voters += len(bits)
     return 2 * votes > voters
+
+
+def _shingles_by_stretch(text: bytes, width: int) -> Iterator[Iterator[tuple[bytes, ...]]]:
+    """All shingles of a text, without ever holding all the words of a very long one."""
+    words, has_shingles = [], False
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(len(words) - width + 1, 0) :] + stretch[0].lower().split()
+        has_shingles |= len(words) >= width
+        yield zip(*(words[skipped:] for skipped in range(width)), strict=False)
+    if words and not has_shingles:
+        yield iter([tuple(words)])

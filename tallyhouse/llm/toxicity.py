@@ -58,6 +58,7 @@ _HOMOGLYPH = re.compile(f"[{''.join(HOMOGLYPHS.values())}]")
 _INVISIBLE = re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]")
 _STAND_INS = re.compile("[0-9@$!][0-9@$!]*")
 _PUNCTUATION = regex.compile(r"[^a-z \p{L}\p{M}\p{N}]+")
+_GAPS = re.compile("  +")
 
 
 def fold(text: str) -> str:
@@ -72,7 +73,7 @@ def fold(text: str) -> str:
     text = text.lower()
     if not text.isascii() and _HOMOGLYPH.search(text):
         text = text.translate(_TO_LATIN)
-    return " ".join(_PUNCTUATION.sub(" ", _STAND_INS.sub(_as_letters, text)).split())
+    return _GAPS.sub(" ", _PUNCTUATION.sub(" ", _STAND_INS.sub(_as_letters, text))).strip()
 
 
 def _as_letters(match: re.Match) -> str:

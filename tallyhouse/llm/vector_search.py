@@ -44,17 +44,14 @@ class SearchSpace:
         """Prepare two frames of ``(id, vector)``."""
         if k < 1:
             raise ValueError("k must be at least 1")
-        place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-        returnable = vectors.withColumn("place", place).where(F.col("place") <= k + 1)
+        place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        returnable = vectors.distinct().withColumn("place", place).where(F.col("place") <= k + 1)
         unsigned_zeros = F.transform("vector", lambda x: F.when(x == 0, F.abs(x)).otherwise(x))
         queries = queries.withColumn("vector", unsigned_zeros)
         points, probes = side_by_side(
             vectors.sparkSession,
             materialise,
-            [
-                returnable.select("id", "vector").distinct(),
-                queries.groupBy("vector").agg(F.min("id").alias("id")),
-            ],
+            [returnable.drop("place"), queries.groupBy("vector").agg(F.min("id").alias("id"))],
         )
         both = stack_labelled({True: points, False: probes}, "is_point")
         point_count, width = both.agg(F.count_if("is_point"), F.max(F.size("vector"))).first()
@@ -87,7 +84,7 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def best_hits(hits: DataFrame, by: str, k: int) -> DataFrame:
-    """The ``k`` highest scores per ``by`` with their ``rank``: each id once, ties to smaller ids."""
+    """The ``k`` highest scores per ``by`` with their ``rank``: ids once, ties to the smaller."""
     rank = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), "vec_id"))
     once = hits.repartition(by).groupBy(by, "vec_id").agg(F.max("score").alias("score"))
     return once.withColumn("rank", rank).where(F.col("rank") <= k)

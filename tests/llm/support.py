@@ -31,7 +31,7 @@ AWKWARD_TEXTS = [
 # Names that the operators use for their own working columns, and names that need quoting.
 CLASHING_NAMES = [
     *"id group rank score count position tokens value_0 fingerprint bytes vector a.b".split(),
-    *"_row_key _ROW_KEY_ _reference__row_key _cuts _all_lines _lines_removed _coded".split(),
+    *"_row_key _ROW_KEY_ _reference__row_key _cuts _lines_removed _coded".split(),
     *"_slot _found _bucket _serial _position _slice _verdict".split(),
 ]
 

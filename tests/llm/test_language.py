@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import jobs, ppm
 from tallyhouse.llm.language import identify_language, train_language_model
 from tallyhouse.llm.tasks import text_chunks
+from tallyhouse.sources.extracts import discover_extract
 from tests.llm.support import (
     AWKWARD_TEXTS,
     assert_clashing_columns_intact,
@@ -100,7 +101,7 @@ def test_a_model_of_nothing_determines_nothing(spark):
 
 
 def test_held_out_sample_documents_get_their_language(spark):
-    truth = jobs.read_table(spark, data_dir("sf0.01"), "documents")
+    truth = discover_extract(spark, data_dir("sf0.01"), "documents")
     found = jobs.predicted_languages(spark, data_dir("sf0.01")).where("held_out")
     outcomes = rows(found.join(truth, "doc_id"), "lang", "lang_pred")
     assert 200 < len(outcomes) < 300

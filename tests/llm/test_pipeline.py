@@ -3,11 +3,11 @@ from itertools import pairwise
 import pytest
 
 import corpus_pipeline
-from tallyhouse.llm import jobs
 from tallyhouse.llm.line_dedup import remove_boilerplate
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.session import materialise
+from tallyhouse.sources.extracts import discover_extract
 from tests.llm.support import (
     AWKWARD_TEXTS,
     assert_clashing_columns_intact,
@@ -32,7 +32,7 @@ def source_folder(tmp_path, docs) -> str:
 @pytest.fixture(scope="module")
 def stages(spark) -> dict:
     """Each stage's input and output on the sample documents."""
-    frames = [jobs.read_table(spark, data_dir("sf0.01"), "documents")]
+    frames = [discover_extract(spark, data_dir("sf0.01"), "documents")]
     for _, stage in corpus_pipeline.STAGES:
         frames.append(materialise(stage(spark, frames[-1], data_dir("sf0.01"))))
     return dict(zip(dict(corpus_pipeline.STAGES), pairwise(frames), strict=True))
@@ -43,7 +43,7 @@ def test_all_stages_but_the_last_keep_the_columns(stages):
 
 
 def test_toxic_documents_go_and_clean_ones_stay(spark, stages):
-    labels = jobs.read_table(spark, data_dir("sf0.01"), "labels")
+    labels = discover_extract(spark, data_dir("sf0.01"), "labels")
     toxic, clean = ids(labels.where("toxic = 1")), ids(labels.where("toxic = 0"))
     kept = ids(stages["toxicity"][1])
     assert len(toxic & kept) <= 0.15 * len(toxic)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import jobs
 from tallyhouse.llm.sharding import assign_shards, write_shards
 from tallyhouse.operators.hot_keys import MAX_GROUP_ROWS_SETTING
+from tallyhouse.sources.extracts import discover_extract
 from tests.llm.support import assert_clashing_columns_intact, documents, with_clashing_columns
 from tests.support import by_key, data_dir, rows, settings
 
@@ -71,6 +72,6 @@ def test_an_empty_corpus_has_no_shards(spark, tmp_path):
 
 
 def test_the_job_lists_every_sample_document(spark):
-    docs = jobs.read_table(spark, data_dir("sf0.001"), "documents")
+    docs = discover_extract(spark, data_dir("sf0.001"), "documents")
     listed = jobs.document_shards(spark, data_dir("sf0.001"))
     assert rows(listed, "doc_id", "n_bytes") == rows(docs.select("doc_id", F.octet_length("text")))

@@ -11,6 +11,7 @@ from tallyhouse.llm import jobs
 from tallyhouse.llm.pigeonring import hamming_links
 from tallyhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tallyhouse.operators.frames import literal_rows
+from tallyhouse.sources.extracts import discover_extract
 from tests.llm.support import (
     AWKWARD_TEXTS,
     assert_clashing_columns_intact,
@@ -63,7 +64,8 @@ def flipped(value: int, bits) -> int:
 
 
 def test_fingerprints_follow_their_definition(spark):
-    texts = [*AWKWARD_TEXTS, "One TWO three four", "x y z x y z x y z", prose(1, 70_000)]
+    long_texts = [prose(1, 70_000), "a " * 70_000, "a" + " " * 200_000 + "b", "c" * 70_000 + " d e"]
+    texts = [*AWKWARD_TEXTS, "One TWO three four", "x y z x y z x y z", *long_texts]
     found = documents(spark, enumerate(texts)).withColumn("print", simhash("text"))
     assert {key: value % 2**64 for key, value in by_key(found, "doc_id", "print").items()} == {
         number: plain_simhash(text) for number, text in enumerate(texts)
@@ -94,7 +96,7 @@ def test_a_crowd_gets_its_true_components_from_far_fewer_links_than_pairs(spark)
 
 
 def test_the_sample_documents_get_the_components_of_all_pairs(spark):
-    texts = by_key(jobs.read_table(spark, data_dir("sf0.1"), "documents"), "doc_id", "text")
+    texts = by_key(discover_extract(spark, data_dir("sf0.1"), "documents"), "doc_id", "text")
     prints = {doc_id: plain_simhash(text) for doc_id, text in texts.items()}
     components = smallest_reachable(prints, all_close_pairs(prints, 3))
     assert len(set(components.values())) < len(set(prints.values()))

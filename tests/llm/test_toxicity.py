@@ -6,6 +6,7 @@ from tallyhouse.llm import jobs
 from tallyhouse.llm.lexicon_learning import learn_lexicon
 from tallyhouse.llm.toxicity import Lexicon, drop_toxic, fold, score_toxicity
 from tallyhouse.operators.frames import literal_rows
+from tallyhouse.sources.extracts import discover_extract
 from tests.llm.support import (
     AWKWARD_TEXTS,
     assert_clashing_columns_intact,
@@ -92,7 +93,7 @@ def test_too_few_examples_give_a_lexicon_that_rejects_nothing(spark, verdicts):
 
 def test_held_out_sample_documents_are_told_apart(spark):
     scores = jobs.toxicity_scores(spark, data_dir("sf0.1"))
-    truth = jobs.read_table(spark, data_dir("sf0.1"), "labels")
+    truth = discover_extract(spark, data_dir("sf0.1"), "labels")
     outcomes = rows(scores.where("held_out").join(truth, "doc_id"), "predicted", "toxic")
     caught = outcomes.count((1, 1))
     assert caught / (caught + outcomes.count((1, 0))) >= 0.93

@@ -9,6 +9,7 @@ from tallyhouse.llm.ball_tree import BallTree, quantise, top_inner_products
 from tallyhouse.llm.hilbert import hilbert_keys, nearest_neighbours
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.reference_sql import reference_sql
+from tallyhouse.sources.extracts import discover_extract
 from tests.llm.support import sql_rows, with_clashing_columns
 from tests.support import assert_same, by_key, data_dir, rows
 
@@ -61,7 +62,7 @@ def test_top_products_over_three_waves_of_shards_equal_brute_force(spark):
 
 
 def test_the_sample_embeddings_get_the_products_of_the_sql(spark):
-    embeddings = jobs.read_table(spark, data_dir("sf0.01"), "embeddings")
+    embeddings = discover_extract(spark, data_dir("sf0.01"), "embeddings")
     expected = sql_rows(reference_sql("highest_inner_products"), embeddings=embeddings)
     assert rows(jobs.highest_inner_products(spark, data_dir("sf0.01"))) == expected
 
@@ -109,7 +110,7 @@ def test_the_hilbert_curve_visits_every_cell_in_single_steps(axes, bits):
 
 
 def test_the_sample_embeddings_get_their_neighbours_with_exact_cosines(spark):
-    embeddings = jobs.read_table(spark, data_dir("sf0.1"), "embeddings")
+    embeddings = discover_extract(spark, data_dir("sf0.1"), "embeddings")
     records = by_key(embeddings, "vec_id", "embedding")
     queries = [(key, vector) for key, vector in records.items() if key % 50 == 0]
     found = rows(jobs.nearest_embeddings(spark, data_dir("sf0.1")))
