@@ -16,7 +16,8 @@ from tallyhouse.llm.mixing import Marginal, sample_to_targets, word_count
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.tasks import utf8
 from tallyhouse.llm.toxicity import drop_toxic
-from tallyhouse.session import materialise
+from tallyhouse.session import materialise, release
+from tallyhouse.sources.extracts import discover_extract
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,8 +74,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put the folder's documents through every stage, storing each result as Parquet."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    """Put the folder's documents through every stage.
+
+    Each result is stored as Parquet in the shared folder, until the next one has been.
+    """
+    docs = source = discover_extract(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        result = materialise(stage(spark, docs, sf_dir))
+        if docs is not source:
+            release(docs)
+        docs = result
     return docs
