@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_BYTES = 8
 LEAF_IDS = 1024
 
-_REMEMBERED_WINDOWS = 1 << 17
+_REMEMBERED_WINDOWS = 1 << 16
 _REMEMBERED_WINDOW_BYTES = 64
 
 Ids = tuple[int, ...]

@@ -7,6 +7,7 @@ nodes and broadcast, and documents are scored where they lie.
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ MAX_NODES = 2_000_000
 MAX_LANGUAGES = 1000
 
 _LEVELS_PER_DOUBLING = 4
+_WINDOWS_PER_SUM = 32
+_COUNT_COLUMNS = ["lang", "gram", "uses"]
 
 
 @dataclass(frozen=True)
@@ -113,13 +116,21 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
 
 def _count_grams(batches: Batches, order: int) -> Batches:
+    """Add up the counts of several windows at a time, as they are mostly of the same grams."""
+    windows = _grams_by_window(batches, order)
+    while some := list(islice(windows, _WINDOWS_PER_SUM)):
+        grouped = pa.Table.from_batches(some).group_by(["lang", "gram"], use_threads=False)
+        yield from grouped.aggregate([("uses", "sum")]).rename_columns(_COUNT_COLUMNS).to_batches()
+
+
+def _grams_by_window(batches: Batches, order: int) -> Batches:
     for batch in batches:
         for lang in batch["lang"].unique():
             for texts in text_chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):
                 for _, grams in gram_windows(texts, order):
                     distinct, uses = pc.value_counts(grams).flatten()
                     langs = pa.repeat(lang, len(distinct))
-                    yield pa.record_batch({"lang": langs, "gram": distinct, "uses": uses})
+                    yield pa.record_batch([langs, distinct, uses], _COUNT_COLUMNS)
 
 
 def _lowest_levels_kept(nodes: DataFrame, max_nodes: int) -> dict[str, int]:

@@ -13,10 +13,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.tasks import Texts, run_bounds
+from tallyhouse.llm.tasks import CHUNK_BYTES, Texts, run_bounds
 
 MAX_ORDER = 6
-WINDOW_BYTES = 1 << 21
+# A little more than a chunk, so that only a very long text takes several windows.
+WINDOW_BYTES = CHUNK_BYTES * 5 // 4
 
 _AFTER_EVERY_GRAM = np.iinfo(np.int64).max
 

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 import tallyhouse
 from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.session import apply_defaults
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+# Spark's own limit would have every task hold several copies of 64 MB outside the heap.
+ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)}
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -66,7 +69,7 @@ def over_arrays(
     column: Column, work: Callable[[pa.Array], Iterable[pa.Array]], returns: str
 ) -> Column:
     """A column of type ``returns``, which ``work`` yields piece by piece for each Arrow batch."""
-    _make_library_importable(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     @F.arrow_udf(returns)
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -83,12 +86,13 @@ def over_texts(text: ColumnOrName, work: Callable[[Texts], pa.Array], returns: s
 
 def over_batches(df: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The rows that ``work`` makes of the Arrow batches of each partition."""
-    _make_library_importable(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     return df.mapInArrow(work, schema)
 
 
-def _make_library_importable(spark: SparkSession) -> None:
-    """Have workers look where this process found the library, in case it is not installed."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep batches small, and let workers find the library where this process did."""
+    apply_defaults(spark, ARROW_SETTINGS)
     root = str(Path(tallyhouse.__file__).resolve().parents[1])
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]

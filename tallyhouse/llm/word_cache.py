@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from tallyhouse.llm.tasks import Texts
 
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 40 << 20
 ID_LISTS = pa.list_(pa.int32())
 
 Encoder = Callable[[Texts], pa.ListArray]
@@ -27,9 +27,7 @@ class WordCache:
 
     def __init__(self, encode_words: Encoder, max_bytes: int = CACHE_BYTES):
         self._encode_words, self._max_bytes = encode_words, max_bytes
-        self._known = pa.record_batch(
-            {"word": pa.array([], pa.large_binary()), "ids": pa.array([], ID_LISTS)}
-        )
+        self._known = pa.schema({"word": pa.large_binary(), "ids": ID_LISTS}).empty_table()
 
     def encode(self, texts: Texts) -> pa.ListArray:
         """The ids of each text."""
@@ -43,22 +41,20 @@ class WordCache:
         return pa.ListArray.from_arrays(text_starts, by_word.values)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. What is known is only appended to, and never copied."""
         known = self._known
-        while len(known) and known.nbytes > self._max_bytes:
-            # Common words are met early, so the later half is the one to forget.
-            known = known[: len(known) // 2]
-        asked = pc.index_in(known["word"], value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-
-        is_new = places < 0
-        new_words = words.filter(is_new)
+        asked = pc.index_in(known["word"], value_set=words)
+        known_places = asked.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), known_places)
+        new_words = words.take(new_places)
         new_ids = self._encode_words(Texts.of(new_words))
-        places[is_new] = len(known) + np.arange(len(new_words))
-        self._known = pa.concat_batches(
-            [known, pa.record_batch({"word": new_words, "ids": new_ids})]
-        )
-        return self._known["ids"].take(places)
+        ids = pa.concat_arrays([*known["ids"].filter(asked.is_valid()).chunks, new_ids])
+
+        while len(known) and known.nbytes > self._max_bytes:
+            # Common words are met early, so the last quarter is the one to forget.
+            known = known[: len(known) * 3 // 4]
+        self._known = pa.concat_tables([known, pa.table({"word": new_words, "ids": new_ids})])
+        return ids.take(np.argsort(np.concatenate([known_places, new_places])))
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
