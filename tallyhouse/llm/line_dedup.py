@@ -8,7 +8,7 @@ threshold to trust are counted exactly. Everything here is built-in Spark expres
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
@@ -45,23 +45,17 @@ def remove_boilerplate(
     lines = materialise(_lines(docs, id_col, text_col, site_col))
     boilerplate = widespread_lines(lines, min_sites, sketch_bits)
 
-    key, cuts, all_lines = (unused_name(docs, name) for name in ("row_key", "cuts", "all_lines"))
+    key, cuts = unused_name(docs, "row_key"), unused_name(docs, "cuts")
     removals = (
         lookup(lines, boilerplate, "line_hash", "left_semi")
         .groupBy(F.col("row_key").alias(key))
         .agg(F.collect_set("position").alias(cuts))
     )
     marked = lookup(docs.withColumn(key, row_key(id_col, text_col)), removals, key)
-    is_cut = F.col(cuts).isNotNull()
-    marked = marked.withColumn(all_lines, F.when(is_cut, F.split(text_col, "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), cuts)
-    cleaned = F.array_join(F.transform(staying, lambda place: F.col(all_lines)[place]), "\n")
-    return marked.withColumns(
-        {
-            text_col: F.when(is_cut, cleaned).otherwise(F.col(text_col)),
-            count_col: or_zero(F.array_size(cuts)),
-        }
-    ).drop(key, cuts, all_lines)
+    text = F.col(text_col)
+    cleaned = F.when(F.col(cuts).isNull(), text).otherwise(_without_lines(text, F.col(cuts)))
+    counted = {text_col: cleaned, count_col: or_zero(F.array_size(cuts))}
+    return marked.withColumns(counted).drop(key, cuts)
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -96,3 +90,12 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFr
     return lines.where(content != "").select(
         "row_key", "site", "position", F.xxhash64(content).alias("line_hash")
     )
+
+
+def _without_lines(text: Column, positions: Column) -> Column:
+    def rejoin(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.array_join(F.transform(staying, lambda place: lines[place]), "\n")
+
+    # A lambda variable, unlike a column, cannot be inlined and so split again for every line.
+    return F.transform(F.array(F.split(text, "\n")), rejoin)[0]

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import jobs
 from tallyhouse.llm.line_dedup import remove_boilerplate, widespread_lines
 from tallyhouse.reference_sql import reference_sql
+from tallyhouse.sources.extracts import discover_extract
 from tests.llm.support import (
     assert_clashing_columns_intact,
     documents,
@@ -54,7 +55,8 @@ def test_exact_counts_settle_what_a_coarse_sketch_gets_wrong(spark):
 def test_a_very_long_document_keeps_its_other_lines_in_order(spark):
     own = [f"line {number}" for number in range(60_000)]
     pages = [(1, "\nMenu\n".join(own), "en", "a"), (2, "Menu", "en", "b")]
-    cleaned = remove_boilerplate(documents(spark, pages), min_sites=2)
+    # Spark pushes this filter into the cleaning, which must not make that quadratic.
+    cleaned = remove_boilerplate(documents(spark, pages), min_sites=2).where("text <> 'Menu'")
     assert rows(cleaned, "text", "lines_removed") == [("", 1), ("\n".join(own), 59_999)]
 
 
@@ -63,7 +65,7 @@ def test_an_empty_corpus_stays_empty(spark):
 
 
 def test_the_sample_documents_are_cleaned_as_by_the_sql(spark):
-    docs = jobs.read_table(spark, data_dir("sf0.01"), "documents")
+    docs = discover_extract(spark, data_dir("sf0.01"), "documents")
     cleaned = rows(jobs.texts_without_boilerplate(spark, data_dir("sf0.01")))
     assert cleaned == sql_rows(reference_sql("texts_without_boilerplate"), documents=docs)
     assert 0 < sum(removed > 0 for *_, removed in cleaned) < len(cleaned)
