@@ -138,7 +138,7 @@ class Warehouse:
     ) -> None:
         """Refresh several tables side by side. One that is made from another waits for it.
 
-        A costly step that several of them would each compute is stored once as well.
+        Costly tables start first. A costly step that several would each compute is stored too.
         """
         wanted = list(tables)
         uses = Counter(step for table in wanted for step in self._steps_of(table, wanted))
@@ -154,11 +154,12 @@ class Warehouse:
                 outcomes[table].set_exception(error)
                 raise
 
-        def followers(table: Table) -> int:
-            return sum(table in other.ancestors() for other in outcomes)
+        def urgency(table: Table) -> tuple[bool, int]:
+            followers = [other for other in outcomes if table in other.ancestors()]
+            return any(step.is_costly for step in (table, *followers)), len(followers)
 
-        # A table has more followers than any of them, so it starts before they wait for it.
-        side_by_side(self.spark, refresh_when_ready, sorted(outcomes, key=followers, reverse=True))
+        # A table is more urgent than any that follows it, so it starts before they wait for it.
+        side_by_side(self.spark, refresh_when_ready, sorted(outcomes, key=urgency, reverse=True))
 
     def count_rows(self, tables: Iterable[Table]) -> dict[Table, int]:
         """The number of rows in each table, counted in one job."""

@@ -76,7 +76,10 @@ def product_master(listings: DataFrame, products: DataFrame) -> DataFrame:
 
 
 @governed_table(
-    reads=[classifieds.ads, current_products], grain=["listing_id"], rules=[classify_title_matches]
+    reads=[classifieds.ads, current_products],
+    grain=["listing_id"],
+    rules=[classify_title_matches],
+    is_costly=True,
 )
 def title_matches(ads: DataFrame, products: DataFrame, policy: Policy) -> DataFrame:
     """Classified ads with the catalogue product that their free-text title probably means."""

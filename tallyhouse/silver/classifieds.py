@@ -146,7 +146,9 @@ def listing_events(events: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-@governed_table(reads=[ads, shared_photos], grain=["seller_id"], rules=[flag_listing_rings])
+@governed_table(
+    reads=[ads, shared_photos], grain=["seller_id"], rules=[flag_listing_rings], is_costly=True
+)
 def ring_sellers(ads: DataFrame, photos: DataFrame) -> DataFrame:
     """Sellers with a shared photo, the ring they belong to and how closely their posts coincide.
 

@@ -125,7 +125,10 @@ def merge_links(customers: DataFrame, policy: Policy) -> DataFrame:
 
 
 @governed_table(
-    reads=[current_customers, merge_links], grain=["account_id"], rules=[merge_identities]
+    reads=[current_customers, merge_links],
+    grain=["account_id"],
+    rules=[merge_identities],
+    is_costly=True,
 )
 def customer_master(customers: DataFrame, links: DataFrame) -> DataFrame:
     """Each account with its master, the smallest id among all accounts linked to it."""
