@@ -8,6 +8,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.tasks import Texts
@@ -21,6 +22,7 @@ def encoder_for(definition: str) -> Encoder:
     """The encoder of a tokenizer in JSON. A worker keeps it, so its words outlast a task.
 
     It encodes whole texts, adds no special tokens and takes their spellings as ordinary text.
+    Bytes that are not UTF-8 become replacement characters.
     """
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -32,9 +34,11 @@ def encoder_for(definition: str) -> Encoder:
     def encode(text: bytes) -> list[int]:
         return tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
 
-    if not _is_plain_byte_level(json.loads(definition)):
-        return lambda texts: pa.array(map(encode, texts), ID_LISTS)
+    parts = json.loads(definition)
+    if not _is_plain_byte_level(parts):
+        return lambda texts: pa.array(map(encode, _well_formed(texts)), ID_LISTS)
 
+    tokenizer.model = _without_own_cache(parts["model"])
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -48,7 +52,19 @@ def encoder_for(definition: str) -> Encoder:
         word_starts = np.searchsorted(np.cumsum(token_bytes[ids]), words.offsets, side="right")
         return pa.ListArray.from_arrays(word_starts.astype(np.int32), ids)
 
-    return WordCache(encode_words).encode
+    cache = WordCache(encode_words)
+    return lambda texts: cache.encode(_well_formed(texts))
+
+
+def _well_formed(texts: Texts) -> Texts:
+    return Texts.of(pa.array([text.decode(errors="replace") for text in texts], pa.large_string()))
+
+
+def _without_own_cache(model: dict) -> BPE:
+    """The library is only ever asked for new words, so looking them up would waste its time."""
+    merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    whole_words_first = model.get("ignore_merges", False)
+    return BPE(model["vocab"], merges, cache_capacity=0, ignore_merges=whole_words_first)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
