@@ -14,4 +14,6 @@ def unused_name(df: DataFrame, wanted: str) -> str:
 
 def row_key(id_col: str, text_col: str) -> Column:
     """A short key that is never null and tells rows apart even where ids repeat or are missing."""
-    return F.struct(F.xxhash64(id_col).alias("id_hash"), F.xxhash64(text_col).alias("text_hash"))
+    hashes = F.struct(F.xxhash64(id_col), F.xxhash64(text_col))
+    # Typed as it comes back from Parquet, or joining the two would cost a cast and a new shuffle.
+    return hashes.cast("struct<id_hash: long, text_hash: long>")

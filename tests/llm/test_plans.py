@@ -7,6 +7,8 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.job_index import jobs_in
 from tallyhouse.llm import jobs
+from tallyhouse.llm.simhash import drop_near_duplicates
+from tallyhouse.sources.extracts import discover_extract
 from tests.support import data_dir, settings
 
 JOBS = jobs_in(jobs)
@@ -34,3 +36,10 @@ def test_every_step_of_a_job_has_a_plan_that_scales(spark, capsys, monkeypatch,
     if name in SCORED_IN_PLACE:
         assert "Exchange" not in last_plan
         assert last_plan.count("ArrowEvalPython") == 1
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, capsys):
+    docs = discover_extract(spark, data_dir("sf0.001"), "documents")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        drop_near_duplicates(docs).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput.*(?:text|first)#", capsys.readouterr().out)) == 1
