@@ -19,8 +19,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "2m",
-            # Thousands of tiny queries spend more in the optimising compiler than it saves them.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
