@@ -10,7 +10,6 @@ from tallyhouse.plans.catalog import DEFAULT_SCHEMA_PREFIX, describe_catalog, pu
 from tallyhouse.plans.full_run import headline_figures, run_stages
 from tallyhouse.plans.tables import GovernedTable
 from tallyhouse.plans.warehouse import Options, Warehouse
-from tallyhouse.quality.anomalies import correct_tables
 from tallyhouse.quality.coverage import DIMENSION_OF_KEY, model_key_coverage
 from tallyhouse.quality.validation import validate
 
@@ -53,7 +52,7 @@ def gold_partial_rebuild(
         warehouse.provide(feed, warehouse[feed.flagged])
     warehouse.require([*star.VERSIONED_DIMENSIONS, *star.FACTS])
 
-    correct_tables(warehouse, [feed for feed in governed if feed in primary])
+    warehouse.correct([feed for feed in governed if feed in primary])
     return star.rebuild_facts(warehouse, governed)
 
 

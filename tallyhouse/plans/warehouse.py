@@ -3,10 +3,9 @@
 import logging
 import threading
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from datetime import UTC, datetime
-from functools import partial
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from tallyhouse.sources.extracts import (
     read_extract,
     with_lineage,
 )
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Draft, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -116,22 +115,9 @@ class Warehouse:
         A stored flagged twin is replaced along with its corrected table, or a later resolution
         would start from older rows.
         """
-        if isinstance(table, GovernedTable) and self._is_stored_but_not_read(table.flagged):
-            self.refresh(table.flagged)
-        if table.layer == BRONZE:
-            extract = discover_extract(self.spark, self.source_dir, table.name)
-            rows = with_lineage(extract, datetime.now(UTC))
-        else:
-            rows = self._plan(table)
-        partition_by = [MONTH_PARTITION] if table.dated_by else []
-        if table.dated_by:
-            # Gathered by month, or every task would write a file for each.
-            dated = rows.withColumn(MONTH_PARTITION, F.trunc(table.dated_by, "month"))
-            rows = dated.hint("rebalance", MONTH_PARTITION)
-        audit = partial(self._audit, table, expected_rows)
-        self.provide(table, self.store.replace(table.path, rows, partition_by, audit))
-        log.info("Replaced %s", table.path)
-        return self[table]
+        draft = self._draft(table)
+        self._audit(table, expected_rows, draft.rows)
+        return self._publish(table, draft)
 
     def refresh_all(
         self, tables: Iterable[Table], expected_rows: Mapping[Table, int] | None = None
@@ -161,26 +147,53 @@ class Warehouse:
         # A table is more urgent than any that follows it, so it starts before they wait for it.
         side_by_side(self.spark, refresh_when_ready, sorted(outcomes, key=urgency, reverse=True))
 
+    def correct(self, tables: Sequence[GovernedTable]) -> None:
+        """Store the corrected form of flagged tables. If one gains or loses a row, store none.
+
+        All are written first, so that a single query counts them and their flagged twins.
+        """
+        drafts = dict(zip(tables, side_by_side(self.spark, self._draft, tables), strict=True))
+        flagged = {table.flagged: self[table.flagged] for table in tables}
+        counts = _count_rows(flagged | {table: draft.rows for table, draft in drafts.items()})
+        for table in tables:
+            _check_parity(table, counts[table], counts[table.flagged])
+        side_by_side(self.spark, lambda table: self._publish(table, drafts[table]), tables)
+
     def count_rows(self, tables: Iterable[Table]) -> dict[Table, int]:
         """The number of rows in each table, counted in one job."""
-        by_path = {table.path: table for table in tables}
-        if not by_path:
-            return {}
-        counts = row_counts({path: self[table] for path, table in by_path.items()})
-        return {by_path[path]: rows for path, rows in counts.collect()}
+        return _count_rows({table: self[table] for table in tables})
 
     def save_report(self, name: str, report: DataFrame) -> DataFrame:
         """Replace the stored report of a stage or check, and return it as stored."""
         return self.store.replace(f"reports/{name}", report)
 
+    def _draft(self, table: Table) -> Draft:
+        if isinstance(table, GovernedTable) and self._is_stored_but_not_read(table.flagged):
+            self.refresh(table.flagged)
+        if table.layer == BRONZE:
+            extract = discover_extract(self.spark, self.source_dir, table.name)
+            rows = with_lineage(extract, datetime.now(UTC))
+        else:
+            rows = self._plan(table)
+        if not table.dated_by:
+            return self.store.draft(table.path, rows)
+        dated = rows.withColumn(MONTH_PARTITION, F.trunc(table.dated_by, "month"))
+        # Gathered by month, or every task would write a file for each.
+        gathered = dated.hint("rebalance", MONTH_PARTITION)
+        return self.store.draft(table.path, gathered, [MONTH_PARTITION])
+
+    def _publish(self, table: Table, draft: Draft) -> DataFrame:
+        self.provide(table, self.store.publish(draft))
+        log.info("Replaced %s", table.path)
+        return self[table]
+
     def _audit(self, table: Table, expected_rows: int | None, written: DataFrame) -> None:
         if table.layer == GOLD:
             self.grain_counts[table] = assert_grain(written, table.grain, table.name)
         if expected_rows is None:
             return
         rows = self.grain_counts[table].rows if table.layer == GOLD else written.count()
-        if rows != expected_rows:
-            raise ParityError(f"{table.path} has {rows} rows instead of {expected_rows}")
+        _check_parity(table, rows, expected_rows)
 
     def _is_stored_but_not_read(self, table: Table) -> bool:
         return table not in self._provided and self.store.location(table.path) is not None
@@ -199,3 +212,15 @@ class Warehouse:
                 plan = table.compute(inputs, self.policy)
             self._plans.setdefault((table, inputs), plan)
         return self._plans[table, inputs]
+
+
+def _count_rows(frames: Mapping[Table, DataFrame]) -> dict[Table, int]:
+    if not frames:
+        return {}
+    counts = dict(row_counts({table.path: rows for table, rows in frames.items()}).collect())
+    return {table: counts[table.path] for table in frames}
+
+
+def _check_parity(table: Table, rows: int, expected_rows: int) -> None:
+    if rows != expected_rows:
+        raise ParityError(f"{table.path} has {rows} rows instead of {expected_rows}")

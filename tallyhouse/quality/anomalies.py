@@ -136,15 +136,9 @@ def discover_anomalies(warehouse: Warehouse, also_store: Sequence[Table] = ()) -
     return _save_summary(warehouse, "anomaly_discovery", affected.drop("successfully_resolved"))
 
 
-def correct_tables(warehouse: Warehouse, tables: Sequence[GovernedTable]) -> None:
-    """Store the corrected form of flagged tables, refusing any that gains or loses a row."""
-    flagged_rows = warehouse.count_rows(table.flagged for table in tables)
-    warehouse.refresh_all(tables, {table: flagged_rows[table.flagged] for table in tables})
-
-
 def resolve_all_anomalies(warehouse: Warehouse) -> DataFrame:
     """Correct every flagged table, then store and return flagged against resolved rows."""
-    correct_tables(warehouse, GOVERNED)
+    warehouse.correct(GOVERNED)
     summary = summarise_anomalies({table.name: warehouse[table] for table in GOVERNED})
     return _save_summary(warehouse, "anomaly_resolution", summary)
 

@@ -25,6 +25,16 @@ from tallyhouse.sources.buckets import BUCKET, buckets_of, in_buckets
 _catalog_lock = threading.Lock()
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A copy of a table that has been written, but that no reader sees yet."""
+
+    name: str
+    folder: str
+    schema: StructType
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class TableStore:
     """The tables under one root folder, each named like ``silver/ec_orders``.
@@ -48,14 +58,22 @@ class TableStore:
 
         ``audit`` sees the written rows before anyone else does, and refuses them by raising.
         """
+        draft = self.draft(name, rows, partition_by)
+        if audit:
+            audit(draft.rows)
+        return self.publish(draft)
+
+    def draft(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
+        """Write ``rows`` as the table's next copy, and leave the table as it is."""
         folder = self._folder(name, self._next_version(name))
         rows.write.partitionBy(*partition_by).parquet(folder)
-        written = self.spark.read.schema(rows.schema).parquet(folder)
-        if audit:
-            audit(written)
-        files.create_text(self.spark, f"{folder}.json", rows.schema.json())
-        self._point_view_at(name, folder, written)
-        return written
+        return Draft(name, folder, rows.schema, self.spark.read.schema(rows.schema).parquet(folder))
+
+    def publish(self, draft: Draft) -> DataFrame:
+        """Make a draft the table's contents and return them."""
+        files.create_text(self.spark, f"{draft.folder}.json", draft.schema.json())
+        self._point_view_at(draft.name, draft.folder, draft.rows)
+        return draft.rows
 
     def update(
         self, name: str, key: str, batch: DataFrame, merge: Callable[[DataFrame | None], DataFrame]

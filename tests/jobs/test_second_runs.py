@@ -1,11 +1,14 @@
 """Jobs that meet what an earlier job, or an earlier version of the extracts, left behind."""
 
+from dataclasses import replace
+
 import pytest
 
-from tallyhouse.errors import GrainError
+from tallyhouse.errors import GrainError, ParityError
 from tallyhouse.job_index import JOBS
 from tallyhouse.plans.full_run import run_stages
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.silver import sales
 from tallyhouse.sources.store import TableStore
 from tests.support import by_key, rows
 
@@ -39,6 +42,18 @@ def test_a_resolution_run_does_not_roll_back_a_newer_silver_table(run, store):
     assert rows(store.read("silver/ec_orders"), "order_id") == [(1,), (2,), (3,)]
 
 
+def test_no_correction_is_published_if_one_of_them_loses_a_row(spark, extracts, store):
+    warehouse = Warehouse(spark, extracts(ec_orders=orders(1, 2)), store.root)
+    sound = [sales.pos_transactions, sales.ec_orders]
+    lossy = replace(sales.ec_orders, build=lambda flagged: flagged.where("order_id = 1"))
+    with pytest.raises(ParityError, match="silver/ec_orders has 1 rows instead of 2"):
+        warehouse.correct([sales.pos_transactions, lossy])
+    assert [store.location(table.path) for table in sound] == [None, None]
+
+    warehouse.correct(sound)
+    assert [store.read(table.path).count() for table in sound] == [0, 2]
+
+
 def test_a_load_that_broke_a_grain_succeeds_once_the_extract_is_repaired(run):
     with pytest.raises(GrainError):
         run("warehouse_full_run", ec_orders=orders(1, 1))
