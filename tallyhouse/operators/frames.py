@@ -1,7 +1,6 @@
 """Changing the shape of frames: stacking, unnesting and laying out figures."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -12,7 +11,12 @@ from pyspark.sql.types import StructType
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Every union analyses all that it holds, so adding one frame at a time would be quadratic.
+    middle = (len(frames) + 1) // 2
+    return stack(frames[:middle]).unionByName(stack(frames[middle:]), allowMissingColumns=True)
 
 
 def stack_labelled(frames: Mapping[Any, DataFrame], label: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Each check gives its offending rows by the table they were found in, and passes if there are none.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from tallyhouse.operators.governance import CERTAINTY, ESTIMATED, UNRELIABLE
 from tallyhouse.operators.joins import find_orphans
 from tallyhouse.plans.warehouse import Warehouse, rows_dated_in
 from tallyhouse.quality.reconciliation import reconcile_inventory
+from tallyhouse.session import materialise, side_by_side
 
 Offenders = Mapping[str, DataFrame]
 
@@ -172,12 +173,13 @@ def validate(warehouse: Warehouse) -> DataFrame:
     """
     numbered = dict(enumerate(CHECKS, start=1))
     as_json = F.to_json(F.struct("*"), {"timeZone": "UTC"}).alias("offending_row")
-    found = {
-        number: stack_labelled(
-            {subject: rows.select(as_json) for subject, rows in check(warehouse).items()}, "subject"
-        )
-        for number, check in numbered.items()
-    }
+
+    def run(check: Callable[[Warehouse], Offenders]) -> DataFrame:
+        by_subject = {subject: rows.select(as_json) for subject, rows in check(warehouse).items()}
+        return materialise(stack_labelled(by_subject, "subject"))
+
+    # As one query, all the checks would be planned anew whenever a shuffle of one of them ended.
+    found = dict(zip(numbered, side_by_side(warehouse.spark, run, CHECKS), strict=True))
     offenders = warehouse.save_report("validation_offenders", stack_labelled(found, "check_no"))
 
     names = [(number, check.__name__) for number, check in numbered.items()]

@@ -45,7 +45,8 @@ def build_session(
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
-            # A load plans and compiles hundreds of queries; these three keep that cheap.
+            # A load plans and compiles hundreds of queries; these four keep that cheap.
+            "spark.sql.ui.explainMode": "simple",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",

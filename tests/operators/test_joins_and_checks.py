@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import GrainError, ParityError
 from tallyhouse.operators import checks
-from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.frames import literal_rows, stack
 from tallyhouse.operators.governance import Rule, apply_rules, flag_anomalies, has_reason
 from tallyhouse.operators.joins import find_orphans, join_on_business_key, lookup
 from tallyhouse.operators.profiles import estimate_column_profile, profile_columns
@@ -14,6 +14,22 @@ from tallyhouse.operators.snapshots import fill_snapshot_gaps, rollup_semi_addit
 from tests.support import by_key, rows, settings
 
 
+def test_stacked_frames_have_their_columns_in_the_order_first_seen(spark):
+    layouts = ["a", "ba", "c", "a", "db"]
+    stacked = stack(
+        spark.range(1).select(*(F.lit(number).alias(name) for name in names))
+        for number, names in enumerate(layouts)
+    )
+    assert stacked.columns == ["a", "b", "c", "d"]
+    assert rows(stacked) == [
+        (0, None, None, None),
+        (1, 1, None, None),
+        (3, None, None, None),
+        (None, 4, None, 4),
+        (None, None, 2, None),
+    ]
+
+
 def test_a_hot_key_is_split_even_against_a_freshly_grouped_reference(spark, capsys):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     facts = spark.range(0, 60_000, numPartitions=8).withColumn("key", key)
