@@ -7,6 +7,8 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.job_index import JOBS
+from tallyhouse.marts.marketplace import seller_risk_score_distribution
+from tallyhouse.operators.frames import literal_rows
 from tests.support import at, by_key, rows
 
 
@@ -273,6 +275,60 @@ def test_classified_health_subtracts_every_member_of_a_ring(run):
     assert rows(figures) == [(4, 2, 2, 1, 2, 2, 2, "INFERRED", "CONFIRMED")]
 
 
+def test_a_risk_band_starts_at_its_bound_after_rounding_to_six_decimals(spark):
+    scores = [None, 0.0, 0.399999, 0.3999996, 0.4, 0.649999, 0.6499996, 0.65, 0.9, 1.0]
+    sellers = literal_rows(spark, [(score,) for score in scores], "seller_risk_score double")
+    bands = by_key(seller_risk_score_distribution(sellers), "risk_tier", "seller_count")
+    assert bands == {"LOW": 3, "MEDIUM": 3, "HIGH": 4}
+
+
+def test_a_receipt_total_is_split_into_tax_and_revenue(run):
+    receipts = [
+        receipt(total_incl_tax=105.0, tax_amount=5.0),
+        receipt(total_incl_tax=118.0),
+        receipt(total_incl_tax=59.0, status_code="void"),
+        receipt(),
+    ]
+    fact = run("fact_pos_transaction", pos_transactions=receipts)
+    assert by_key(fact, "txn_id", "tax_amount", "amount_excl_tax", "confirmed_excl_tax") == {
+        1: (5, 100, 100),
+        2: (18, 100, 100),
+        3: (9, 50, 0),
+        4: (None, None, None),
+    }
+
+
+def test_an_order_header_keeps_its_gross_value_and_tells_guests_apart(run):
+    orders = [
+        order(customer_id="c"),
+        order(20.0, order_status="CNL", customer_id="9999", session_id="s"),
+        order(None, customer_id="9999"),
+    ]
+    fact = run("fact_ec_order", ec_orders=orders)
+    assert by_key(fact, "order_id", "subtotal_excl_tax", "confirmed_subtotal", "customer_key") == {
+        1: (10, 10, key("c")),
+        2: (20, 0, key("GUEST-s")),
+        3: (None, None, key("GUEST-EC-3")),
+    }
+
+
+def test_only_a_capture_on_a_cancelled_order_is_owed_back(run):
+    sent = [(1, "CAPTURED"), (2, "CAPTURED"), (2, "REFUNDED"), (2, "FAILED"), (7, "CAPTURED")]
+    fact = run(
+        "fact_payment",
+        ec_orders=[order(), order(order_status="CNL")],
+        order_events=[scan(*event, source_system="PG", amount=10.0) for event in sent],
+    )
+    amounts = ("charged_amount", "refunded_amount", "reversal_liability")
+    assert by_key(fact, "event_id", "order_id", *amounts) == {
+        1: (1, 10, 0, 0),
+        2: (2, 10, 0, 10),
+        3: (2, 0, 10, 0),
+        4: (2, 0, 0, 0),
+        5: (None, 10, 0, 0),
+    }
+
+
 def test_claimed_revenue_is_bridged_to_what_is_confirmed(run):
     bridge = run(
         "claimed_revenue_bridge",
