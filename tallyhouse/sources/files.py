@@ -18,6 +18,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def total_bytes(spark: SparkSession, file_or_folder: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, path = _locate(spark, file_or_folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def create_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a file that appears complete or not at all."""
     file_system, path = _locate(spark, file)
