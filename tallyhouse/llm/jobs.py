@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import is_true, named
 from tallyhouse.llm.ball_tree import quantise, top_inner_products
 from tallyhouse.llm.bpe import BytePairTokenizer
+from tallyhouse.llm.documents import read_documents
 from tallyhouse.llm.hilbert import nearest_neighbours
 from tallyhouse.llm.language import identify_language, train_language_model
 from tallyhouse.llm.lexicon_learning import learn_lexicon
@@ -98,7 +99,7 @@ def packed_token_ids(
 
 def raked_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's chance and fate in a sample that evens out sources, languages and topics."""
-    docs = discover_extract(spark, source_dir, "documents")
+    docs = read_documents(spark, source_dir)
     described = docs.withColumns({"topic": document_topic(), "n_tokens": word_count("text")})
     marginals = [Marginal("topic"), Marginal("lang"), Marginal("source")]
     probability = keep_probability(described, marginals, "n_tokens")
@@ -113,7 +114,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes they decode to."""
     tokenizer = BytePairTokenizer(spark, tokenizer_path(RANKS_FILE, tokenizer_dir))
-    docs = discover_extract(spark, source_dir, "documents")
+    docs = read_documents(spark, source_dir)
     coded = docs.select("doc_id", tokenizer.round_trip("text").alias("coded"))
     decimal_ids = F.concat_ws(",", F.col("coded.token_ids").cast("array<string>"))
     return coded.select(
@@ -134,7 +135,7 @@ def texts_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame
 
 def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's language. The quarter ``held_out`` of learning measures its quality."""
-    docs = discover_extract(spark, source_dir, "documents")
+    docs = read_documents(spark, source_dir)
     held_out = _in_fold(2, of=4)
     model = train_language_model(docs.where(~held_out))
     return identify_language(docs, model).select(
