@@ -17,7 +17,13 @@ from tallyhouse.llm.hilbert import nearest_neighbours
 from tallyhouse.llm.language import identify_language, train_language_model
 from tallyhouse.llm.lexicon_learning import learn_lexicon
 from tallyhouse.llm.line_dedup import remove_boilerplate
-from tallyhouse.llm.mixing import Marginal, is_drawn, keep_probability, keyword_topic, word_count
+from tallyhouse.llm.mixing import (
+    Marginal,
+    is_drawn,
+    keyword_topic,
+    with_keep_probability,
+    word_count,
+)
 from tallyhouse.llm.sharding import write_shards
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.token_files import write_token_files
@@ -102,8 +108,7 @@ def raked_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_documents(spark, source_dir)
     described = docs.withColumns({"topic": document_topic(), "n_tokens": word_count("text")})
     marginals = [Marginal("topic"), Marginal("lang"), Marginal("source")]
-    probability = keep_probability(described, marginals, "n_tokens")
-    calibrated = described.withColumn("keep_probability", probability)
+    calibrated = with_keep_probability(described, marginals, "n_tokens")
     return calibrated.withColumn("kept", is_drawn("keep_probability")).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "keep_probability", "kept"
     )

@@ -4,25 +4,33 @@ Targets are marginals: so many of the tokens from each source, so many in each l
 each topic. Raking finds a factor for every value such that keeping a document with the product of
 its factors meets all of them at once.
 
-One aggregation counts the tokens. The table that is raked has a row per combination of named
-values, so its size does not depend on the corpus, and documents are sampled without a shuffle.
+One aggregation counts the tokens of each cell, that is each combination of values. A small table of
+cells is raked in memory and broadcast, so documents are sampled without a shuffle. A large one is
+raked by the same steps as grouped sums and joins, and is then joined to the documents.
 """
 
+import math
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column, first_match
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.session import materialise
+from tallyhouse.llm.frames import unused_name
+from tallyhouse.operators.joins import lookup
+from tallyhouse.session import materialise, release
 
 KEEP_SHARE = 0.6
 IDENTITY = ("doc_id", "text")
+# Decides only where the cells are raked, not what comes of it.
+CELLS_IN_MEMORY = 200_000
 
 _MAX_SWEEPS = 2000
 _TOLERANCE = 1e-9
@@ -34,15 +42,14 @@ class Marginal:
     """The wanted split of tokens over the values of ``column``.
 
     ``weights`` names values and their relative weights; all other values, and null, are pooled
-    and weigh ``others``. Without ``weights``, the ``max_values`` largest values and the pool each
-    weigh their tokens to the power ``exponent``, which lifts the small ones.
+    and weigh ``others``. Without ``weights``, every value, and null as one more, weighs its tokens
+    to the power ``exponent``, which lifts the small ones.
     """
 
     column: ColumnOrName
     weights: Mapping[str, float] | None = None
     others: float = 0.0
     exponent: float = 0.7
-    max_values: int = 64
 
 
 def word_count(text: ColumnOrName) -> Column:
@@ -67,9 +74,10 @@ def sample_to_targets(
     identity: Sequence[str] = IDENTITY,
     seed: int = 0,
 ) -> DataFrame:
-    """The rows, unchanged, that are drawn at their :func:`keep_probability`."""
-    probability = keep_probability(docs, marginals, tokens, keep_share)
-    return docs.where(is_drawn(probability, identity, seed))
+    """The rows, unchanged, that are drawn at the chance :func:`with_keep_probability` gives."""
+    probability = unused_name(docs, "probability")
+    calibrated = with_keep_probability(docs, marginals, tokens, keep_share, probability)
+    return calibrated.where(is_drawn(probability, identity, seed)).drop(probability)
 
 
 def is_drawn(
@@ -84,13 +92,14 @@ def is_drawn(
     return draw < as_column(probability)
 
 
-def keep_probability(
+def with_keep_probability(
     docs: DataFrame,
     marginals: Sequence[Marginal],
     tokens: ColumnOrName,
     keep_share: float = KEEP_SHARE,
-) -> Column:
-    """Each document's calibrated probability of being kept, as a column of ``docs``.
+    probability_col: str = "keep_probability",
+) -> DataFrame:
+    """Add ``probability_col``: each document's calibrated probability of being kept.
 
     In expectation the kept documents hold ``keep_share`` of all ``tokens``, split as every
     marginal asks. No document is repeated: a value with fewer tokens than its target is kept
@@ -100,31 +109,18 @@ def keep_probability(
     Null tokens count as none, and a document without tokens is drawn like others with its values.
     Repeated rows count each time. The input may be empty.
     """
-    values = [as_column(marginal.column).cast("string") for marginal in marginals]
-    keys = [f"value_{place}" for place in range(len(marginals))]
+    own_cell = F.array(*map(_class_of, marginals))
     cells = materialise(
-        docs.select(*values, or_zero(tokens))
-        .toDF(*keys, "tokens")
-        .groupBy(*keys)
-        .agg(F.sum("tokens").alias("tokens"))
-    )
-    names = [_named_values(cells, *pair) for pair in zip(keys, marginals, strict=True)]
-    pooled = cells.groupBy(*map(_class_of, map(F.col, keys), names)).agg(F.sum("tokens"))
-    table = np.array(sorted(pooled.collect()), float).reshape(-1, len(keys) + 1)
-    classes, supply = table[:, :-1].T.astype(int), table[:, -1]
-
-    supplies = [np.bincount(c, supply, len(n) + 1) for c, n in zip(classes, names, strict=True)]
-    weights = list(map(_weights, marginals, supplies))
-    wanted = [have[weight > 0].sum() for have, weight in zip(supplies, weights, strict=True)]
-    budget = min(keep_share * supply.sum(), *wanted)
-    targets = [_share_out(budget, *pair) for pair in zip(weights, supplies, strict=True)]
-    factors = rake(classes, supply, targets, [(weight > 0) * 1.0 for weight in weights])
-
-    own_factors = (
-        F.lit(factor.tolist())[_class_of(value, named)]
-        for factor, value, named in zip(factors, values, names, strict=True)
+        docs.select(own_cell, or_zero(tokens))
+        .toDF("cell", "tokens")
+        .groupBy("cell")
+        .agg(F.sum("tokens").cast("double").alias("tokens"))
     )
-    return F.least(F.lit(1.0), reduce(operator.mul, own_factors))
+    calibrate = _rake_in_memory if cells.count() <= CELLS_IN_MEMORY else _rake_by_joins
+    cell, chance = unused_name(docs, "cell"), unused_name(docs, "chance")
+    chances = calibrate(cells, marginals, keep_share).toDF(cell, chance)
+    joined = lookup(docs.withColumn(cell, own_cell), chances, cell)
+    return joined.withColumn(probability_col, F.col(chance)).drop(cell, chance)
 
 
 def rake(
@@ -145,37 +141,124 @@ def rake(
             expected = np.bincount(classes[place], supply * np.minimum(products, 1), len(target))
             ratio = np.divide(target, expected, out=np.ones(len(target)), where=expected > 0)
             factors[place] = np.minimum(factors[place] * ratio, _MAX_FACTOR)
-            worst = max(worst, np.abs(ratio - 1).max())
+            worst = max(worst, np.abs(ratio - 1).max(initial=0))
         if worst < _TOLERANCE:
             break
     return factors
 
 
-def _named_values(cells: DataFrame, key: str, marginal: Marginal) -> list[str]:
-    if marginal.weights is not None:
-        return list(marginal.weights)
-    totals = cells.dropna(subset=[key]).groupBy(key).agg(F.sum("tokens").alias("tokens"))
-    return [row[key] for row in totals.orderBy(F.desc("tokens"), key).take(marginal.max_values)]
+def _class_of(marginal: Marginal) -> Column:
+    """A row's value, or null if the marginal has weights and they do not name it."""
+    value = as_column(marginal.column).cast("string")
+    return value if marginal.weights is None else F.when(value.isin(list(marginal.weights)), value)
 
 
-def _class_of(value: Column, names: list[str]) -> Column:
-    """A value's place in ``names`` from 1, or 0 for the pool."""
-    return or_zero(F.array_position(F.lit(names).cast("array<string>"), value)).cast("int")
+def _classes(cells: DataFrame, place: int, marginal: Marginal) -> DataFrame:
+    """The ``(value, supply, weight)`` of each class of the marginal at ``place`` in the cells."""
+    if marginal.weights is None:
+        weight = F.greatest("supply", F.lit(1.0)) ** marginal.exponent
+    else:
+        names = F.lit(list(marginal.weights)).cast("array<string>")
+        weights = F.lit([float(weight) for weight in (marginal.others, *marginal.weights.values())])
+        weight = weights[or_zero(F.array_position(names, F.col("value"))).cast("int")]
+    by_value = cells.groupBy(F.col("cell")[place].alias("value"))
+    return by_value.agg(F.sum("tokens").alias("supply")).withColumn("weight", weight)
 
 
-def _weights(marginal: Marginal, supplies: np.ndarray) -> np.ndarray:
-    if marginal.weights is None:
-        return np.maximum(supplies, 1) ** marginal.exponent
-    return np.array([marginal.others, *marginal.weights.values()], float)
+def _rake_in_memory(
+    cells: DataFrame, marginals: Sequence[Marginal], keep_share: float
+) -> DataFrame:
+    """``(cell, probability)`` for cells that are few enough to collect and broadcast."""
+    table = cells.coalesce(1).sortWithinPartitions("cell").toArrow()
+    supply = table["tokens"].to_numpy()
+    classes, supplies, weights = [], [], []
+    for place, marginal in enumerate(marginals):
+        known = _classes(cells, place, marginal).toArrow()
+        values = pc.list_element(table["cell"], place)
+        classes.append(pc.index_in(values, known["value"].combine_chunks()).to_numpy())
+        supplies.append(known["supply"].to_numpy())
+        weights.append(known["weight"].to_numpy())
+
+    wanted = [have[weight > 0].sum() for have, weight in zip(supplies, weights, strict=True)]
+    budget = min(keep_share * supply.sum(), *wanted)
+    targets = [_share_out(budget, *pair) for pair in zip(weights, supplies, strict=True)]
+    factors = rake(np.array(classes), supply, targets, [(weight > 0) * 1.0 for weight in weights])
+    products = np.prod([f[c] for f, c in zip(factors, classes, strict=True)], axis=0)
+    raked = pa.table({"cell": table["cell"], "probability": np.minimum(products, 1)})
+    return F.broadcast(cells.sparkSession.createDataFrame(raked))
+
+
+def _rake_by_joins(cells: DataFrame, marginals: Sequence[Marginal], keep_share: float) -> DataFrame:
+    """``(cell, probability)`` by the steps of :func:`rake`, collecting only single figures."""
+    places = range(len(marginals))
+    product = reduce(operator.mul, (F.col(f"factor_{place}") for place in places))
+    probability = F.least(product, F.lit(1.0))
+    state = materialise(_with_targets(cells, marginals, keep_share))
+    for _ in range(_MAX_SWEEPS):
+        for place in places:
+            key, factor = f"class_{place}", f"factor_{place}"
+            expected = F.sum(F.col("tokens") * probability)
+            ratio = F.when(expected > 0, F.max(f"target_{place}") / expected).otherwise(1.0)
+            ratios = state.groupBy(key).agg(ratio.alias("ratio"))
+            adjusted = {
+                factor: F.least(F.col(factor) * F.col("ratio"), F.lit(_MAX_FACTOR)),
+                "worst": F.greatest(F.abs(F.col("ratio") - 1), "worst" if place else F.lit(0.0)),
+            }
+            earlier = state
+            state = materialise(lookup(state, ratios, key).withColumns(adjusted).drop("ratio"))
+            release(earlier)
+        if state.agg(F.max("worst")).first()[0] < _TOLERANCE:
+            break
+    return state.select("cell", probability.alias("probability"))
+
+
+def _with_targets(cells: DataFrame, marginals: Sequence[Marginal], keep_share: float) -> DataFrame:
+    """Give each cell, for every marginal, its class and that class's target and first factor."""
+    tables = [materialise(_classes(cells, *pair)) for pair in enumerate(marginals)]
+    wanted = [t.where(F.col("weight") > 0).agg(or_zero(F.sum("supply"))).first()[0] for t in tables]
+    budget = min(keep_share * cells.agg(F.sum("tokens")).first()[0], *wanted)
+    for place, classes in enumerate(tables):
+        key = f"class_{place}"
+        # Inside an array, null equals null.
+        targets = classes.select(
+            F.array("value").alias(key),
+            _share_out_table(budget, classes).alias(f"target_{place}"),
+            (F.col("weight") > 0).cast("double").alias(f"factor_{place}"),
+        )
+        cells = lookup(cells.withColumn(key, F.array(F.col("cell")[place])), targets, key)
+    return cells
 
 
 def _share_out(budget: float, weights: np.ndarray, supplies: np.ndarray) -> np.ndarray:
     """Split a budget by weight, giving no class more than it has."""
-    targets = np.zeros(len(weights))
-    wanted = np.flatnonzero(weights > 0)
-    scarcest_first = wanted[np.argsort(supplies[wanted] / weights[wanted])]
-    for done, place in enumerate(scarcest_first):
-        fair_share = budget * weights[place] / weights[scarcest_first[done:]].sum()
-        targets[place] = min(supplies[place], fair_share)
-        budget -= targets[place]
-    return targets
+
+    def split(rate: float) -> tuple[float, float]:
+        is_whole = supplies <= rate * weights
+        return math.fsum(supplies[is_whole]), math.fsum(weights[~is_whole])
+
+    return np.minimum(supplies, _tokens_per_weight(budget, split) * weights)
+
+
+def _share_out_table(budget: float, classes: DataFrame) -> Column:
+    """As :func:`_share_out`, as a column of ``classes``."""
+    supply, weight = F.col("supply"), F.col("weight")
+
+    def split(rate: float) -> tuple[float, float]:
+        is_whole = supply <= rate * weight
+        parts = F.when(is_whole, supply), F.when(~is_whole, weight)
+        return classes.agg(*(or_zero(F.sum(part)) for part in parts)).first()
+
+    return F.least(supply, _tokens_per_weight(budget, split) * weight)
+
+
+def _tokens_per_weight(budget: float, split: Callable[[float], tuple[float, float]]) -> float:
+    """The rate that spends the budget, raised until no further class runs out of tokens.
+
+    ``split`` gives the tokens of the classes that a rate takes whole, and the weight of the rest.
+    """
+    rate = 0.0
+    while True:
+        taken, weight_left = split(rate)
+        if not weight_left or (raised := (budget - taken) / weight_left) <= rate:
+            return rate
+        rate = raised

@@ -2,13 +2,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jobs, mixing
 from tallyhouse.llm.mixing import (
     Marginal,
-    keep_probability,
     keyword_topic,
     rake,
     sample_to_targets,
+    with_keep_probability,
     word_count,
 )
 from tests.llm.support import assert_clashing_columns_intact, documents, with_clashing_columns
@@ -46,10 +46,11 @@ def test_raking_meets_both_marginals_and_keeps_the_odds_ratio():
 
 def test_expected_tokens_meet_all_three_marginals(corpus):
     budget = 0.2 * corpus.agg(F.sum("tokens")).first()[0]
-    expected = keep_probability(corpus, MARGINALS, "tokens", keep_share=0.2) * F.col("tokens")
+    calibrated = with_keep_probability(corpus, MARGINALS, "tokens", keep_share=0.2)
+    expected = F.col("keep_probability") * F.col("tokens")
     for column, weights in TARGETS.items():
         wanted = {value: weight * budget for value, weight in weights.items()}
-        assert totals(corpus, column, expected) == pytest.approx(wanted, rel=1e-6)
+        assert totals(calibrated, column, expected) == pytest.approx(wanted, rel=1e-6)
 
 
 def test_the_sample_is_near_its_targets_however_it_is_partitioned(corpus):
@@ -64,20 +65,52 @@ def test_the_sample_is_near_its_targets_however_it_is_partitioned(corpus):
 
 def test_a_scarce_value_is_kept_whole_and_an_unnamed_one_left_out(corpus):
     marginal = Marginal("source", {"web": 1, "wiki": 1, "absent": 1})
-    probability = keep_probability(corpus, [marginal], F.lit(1), keep_share=0.5)
-    assert totals(corpus, "source", probability) == pytest.approx(
+    calibrated = with_keep_probability(corpus, [marginal], F.lit(1), keep_share=0.5)
+    assert totals(calibrated, "source", "keep_probability") == pytest.approx(
         {"wiki": 6000, "web": 24_000, "books": 0}
     )
 
 
-def test_tempering_pools_the_values_beyond_the_largest(corpus):
-    marginal = Marginal("source", exponent=0.0, max_values=1)
-    probability = keep_probability(corpus, [marginal], F.lit(1), keep_share=0.3)
-    assert totals(corpus, "source", probability) == pytest.approx(
+def test_values_that_the_weights_do_not_name_share_one_target(corpus):
+    marginal = Marginal("source", {"web": 1}, others=1)
+    calibrated = with_keep_probability(corpus, [marginal], F.lit(1), keep_share=0.3)
+    assert totals(calibrated, "source", "keep_probability") == pytest.approx(
         {"web": 9000, "books": 6000, "wiki": 3000}
     )
 
 
+def test_each_of_a_thousand_sources_meets_its_own_target(spark, tmp_path):
+    tail = [(n, "word " * (10 + n % 5), "en", f"site{n}" if n else None) for n in range(999)]
+    docs = documents(spark, [*tail, (999, "word " * 6000, "en", "hot")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    mixture = jobs.raked_mixture(spark, str(tmp_path))
+    supply = totals(mixture, "source", "n_tokens")
+    scale = 0.6 * sum(supply.values()) / sum(tokens**0.7 for tokens in supply.values())
+    expected = totals(mixture, "source", F.col("n_tokens") * F.col("keep_probability"))
+    assert expected["hot"] / 6000 == pytest.approx(scale * 6000**-0.3)
+    assert expected == pytest.approx({name: scale * tokens**0.7 for name, tokens in supply.items()})
+
+
+def test_raking_by_joins_equals_raking_in_memory(spark, monkeypatch):
+    docs = spark.range(6000).selectExpr(
+        "id AS doc_id",
+        "CASE WHEN id < 2000 THEN 'hot' WHEN id < 5900 THEN string(id DIV 12) END AS source",
+        "CASE WHEN id % 4 < 2 OR id < 200 THEN 'en' WHEN id % 4 = 2 THEN 'de' END AS lang",
+        "IF(id DIV 12 = 300, 0, 10 + id % 13) AS tokens",
+    )
+    tempered = [Marginal("lang"), Marginal("source")]
+    scarce = [Marginal("source", {"hot": 1, "200": 1, "absent": 1})]
+
+    def probabilities(marginals):
+        calibrated = with_keep_probability(docs, marginals, "tokens", keep_share=0.2)
+        return by_key(calibrated, "doc_id", "keep_probability")
+
+    in_memory = probabilities(tempered), probabilities(scarce)
+    monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", 0)
+    assert probabilities(tempered) == pytest.approx(in_memory[0], rel=1e-9)
+    assert probabilities(scarce) == pytest.approx(in_memory[1], rel=1e-9)
+
+
 def test_odd_rows_are_all_kept_when_everything_is_asked_for(spark):
     odd = [(1, None, None, None), (None, "", "de", "b"), (2, "a b"), (2, "a b"), (3, "c " * 10**5)]
     docs = with_clashing_columns(documents(spark, odd))
