@@ -155,9 +155,12 @@ def _places(space: SearchSpace, grids: _Grids) -> DataFrame:
     """For each point and probe, its ``places``: how many points precede it, curve after curve.
 
     Only keys are sorted. They are cut into ranges, which are counted and numbered in parallel.
+
+    Equal keys are ordered by a hash of the vector. A probe thus lies where a point with its vector
+    does, which is where windows are measured from, and each curve mixes a crowd in another way.
     """
     entry = ["is_probe", "id", "vector_hash"]
-    order = ["curve", "key", F.desc("is_probe"), "id", "vector_hash"]
+    order = ["curve", "key", F.xxhash64("curve", "vector_hash"), F.desc("is_probe"), "id"]
     keys = over_arrays(F.col("vector"), lambda batch: [grids.keys(batch)], "array<long>")
     keyed = _entries(space).select(*entry, keys.alias("keys"))
     # Range bounds are sampled anew by every plan, so the ranges are stored before they are used.

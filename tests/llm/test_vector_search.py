@@ -138,6 +138,16 @@ def test_a_crowd_of_copies_finds_its_smallest_ids(spark):
     ]
 
 
+@pytest.mark.parametrize("noise", [1e-3, 1e-5])
+def test_a_crowd_of_near_copies_finds_its_neighbours(spark, noise):
+    points = clusters(3000, 24, 0.15)
+    points[::3] = points[0] + noise * np.random.default_rng(1).normal(size=(1000, 24))
+    records = list(enumerate(points.tolist()))
+    frames = vectors(spark, records, "double"), vectors(spark, records[::30], "double")
+    found = rows(nearest_neighbours(*frames, 5))
+    assert recall(found, brute_force(records, records[::30], 5, cosine)) >= 0.9
+
+
 def test_neighbours_of_odd_rows(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [2.0]), (4, [-1.0, 1.0]), (5, [3.0, 4.0])]
     odd = [*usable[:4], usable[0], (5, [3e200, 4e200]), (6, [0.0, 0.0]), (7, []), (None, [1.0])]
