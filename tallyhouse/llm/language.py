@@ -1,10 +1,10 @@
 """Language identification: a text is in the language whose PPM model codes it in the fewest bits.
 
-Training is one aggregation over all labelled text. The trees are then pruned to a fixed number of
-nodes and broadcast, and documents are scored where they lie.
+Training is one aggregation over all labelled text, and every count is kept. Small trees are
+broadcast, and documents are scored where they lie. Large ones stay a table, to which the grams of
+the documents are joined.
 """
 
-from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -12,32 +12,39 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import is_true, named
 from tallyhouse.llm.frames import unused_name
 from tallyhouse.llm.ppm import MAX_ORDER, ContextTree, code_lengths, gram_windows
 from tallyhouse.llm.tasks import Batches, Texts, over_batches, over_texts, text_chunks, utf8
-from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialise
 
 UNDETERMINED = "und"
 ORDER = 3
+# Decides only whether the counts are broadcast or joined, not what comes of them.
 MAX_NODES = 2_000_000
 MAX_LANGUAGES = 1000
 
-_LEVELS_PER_DOUBLING = 4
 _WINDOWS_PER_SUM = 32
 _COUNT_COLUMNS = ["lang", "gram", "uses"]
+# Decimals add up alike in any order, so a tie between languages stays one.
+_EXACT_BITS = "decimal(17, 14)"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A frozen tree of byte contexts, up to ``order`` long, for each language."""
+    """A frozen tree of byte contexts, up to ``order`` long, for each language.
+
+    A model that is too large to broadcast has no ``trees``, but a ``table`` of their nodes as
+    ``(lang, gram, uses)``.
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    table: DataFrame | None = None
 
     def classify(self, texts: Texts) -> pa.Array:
         """Each text's cheapest language, and its posterior probability under equal priors."""
@@ -47,6 +54,34 @@ class LanguageModel:
         cheapest = pa.array(languages).take(bits.argmin(axis=0))
         return pc.make_struct(cheapest, posterior, field_names=["lang", "score"])
 
+    def joined_bits(self, grams: DataFrame) -> DataFrame:
+        """``(gram, lang, bits)``: :meth:`ContextTree.bits` of distinct grams, from ``table``."""
+        nodes = self.table.withColumnRenamed("gram", "node")
+        node, uses, kinds = F.col("node"), F.col("uses"), F.col("kinds")
+        context = F.shiftright(node, 8).alias("context")
+        shorter = F.coalesce(F.try_element_at(_suffixes(node, self.order), F.lit(-2)), node)
+        shorter_uses = nodes.select("lang", *named(shorter=node, shorter_uses=uses))
+        contexts = (
+            lookup(nodes.withColumn("shorter", shorter), shorter_uses, ["lang", "shorter"])
+            .groupBy("lang", context)
+            .agg(*named(kinds=F.count("*"), total=F.sum(uses), shorter=F.sum("shorter_uses")))
+        )
+        asked = grams.select("gram", F.explode(_suffixes(F.col("gram"), self.order)).alias("node"))
+        known = lookup(asked.select("*", context), contexts, "context", "inner")
+
+        longest_first = Window.partitionBy("gram", "lang").orderBy(node.desc())
+        escapes = kinds - F.lag(kinds, default=0).over(longest_first)
+        total = F.col("total") - F.lag("shorter", default=0).over(longest_first) + escapes
+        odds = F.greatest(total, F.lit(1)) / F.greatest(F.coalesce(uses, escapes), F.lit(1))
+        unseen_bytes = F.when((F.col("context") == 1) & uses.isNull(), 256 - kinds).otherwise(1)
+        is_open = F.lag(uses).over(longest_first).isNull()
+        return (
+            lookup(known, nodes, ["lang", "node"])
+            .withColumn("bits", F.when(is_open, F.log2(odds * unseen_bytes)).cast(_EXACT_BITS))
+            .groupBy("gram", "lang")
+            .agg(F.sum("bits").cast(_EXACT_BITS).alias("bits"))
+        )
+
 
 def train_language_model(
     docs: DataFrame,
@@ -57,9 +92,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the bytes that follow each context in every whole text that has a language.
 
-    Repeated rows count each time; null and empty texts add nothing. The languages, of which there
-    may be ``MAX_LANGUAGES``, share ``max_nodes`` equally. One that has more nodes loses its rarest,
-    whose bytes are then coded from shorter contexts. An empty input gives a model of no language.
+    Repeated rows count each time; null and empty texts add nothing. There may be ``MAX_LANGUAGES``
+    languages. If they have over ``max_nodes`` nodes in all, the model stays a table in the shared
+    folder. An empty input gives a model of no language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
@@ -69,20 +104,18 @@ def train_language_model(
         partial(_count_grams, order=order),
         "lang string, gram long, uses long",
     )
-    markers = [1 << 8 * length for length in range(1, order + 2)]
-    suffixes = (F.when(F.col("gram") >= m, F.col("gram") % m + m) for m in markers)
     nodes = materialise(
-        longest.withColumn("gram", F.explode(F.array(*suffixes)))
-        .where(F.col("gram").isNotNull())
+        longest.withColumn("gram", F.explode(_suffixes(F.col("gram"), order)))
         .groupBy("lang", "gram")
         .agg(F.sum("uses").alias("uses"))
-        .withColumn("level", F.floor(F.log2("uses") * _LEVELS_PER_DOUBLING))
     )
-    floors = _lowest_levels_kept(nodes, max_nodes)
-    lowest = literal_rows(docs.sparkSession, floors.items(), "lang string, lowest long")
-    kept = nodes.join(F.broadcast(lowest), "lang").where(F.col("level") >= F.col("lowest"))
-    table = kept.select("lang", "gram", "uses").toArrow()
-    parts = {lang: table.filter(pc.equal(table["lang"], lang)) for lang in floors}
+    sizes = dict(nodes.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"The documents are labelled with over {MAX_LANGUAGES} languages")
+    if sum(sizes.values()) > max_nodes:
+        return LanguageModel(order, {}, nodes)
+    table = nodes.toArrow()
+    parts = {lang: table.filter(pc.equal(table["lang"], lang)) for lang in sizes}
     trees = {
         lang: ContextTree(part["gram"].to_numpy(), part["uses"].to_numpy())
         for lang, part in parts.items()
@@ -96,16 +129,19 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     Ties go to the language that sorts first. A text that is null or has no letter is ``und`` with
     score 0, and so is every text under a model of no language. An empty input gives no rows.
     """
-    if not model.trees:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     verdict = unused_name(docs, "verdict")
-    classified = docs.withColumn(
-        verdict,
-        over_texts(
-            text_col, lambda texts: shared.value.classify(texts), "lang string, score double"
-        ),
-    )
+    if model.table is not None:
+        classified = _classify_by_joins(docs, model, text_col, verdict)
+    elif model.trees:
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+        classified = docs.withColumn(
+            verdict,
+            over_texts(
+                text_col, lambda texts: shared.value.classify(texts), "lang string, score double"
+            ),
+        )
+    else:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
     has_letter = is_true(F.col(text_col).rlike(r"\p{L}"))
     return classified.withColumns(
         {
@@ -133,16 +169,51 @@ def _grams_by_window(batches: Batches, order: int) -> Batches:
                     yield pa.record_batch([langs, distinct, uses], _COUNT_COLUMNS)
 
 
-def _lowest_levels_kept(nodes: DataFrame, max_nodes: int) -> dict[str, int]:
-    """For each language, the level of frequency from which its nodes fit its share."""
-    levels = 64 * _LEVELS_PER_DOUBLING
-    histograms = defaultdict(lambda: np.zeros(levels + 1, np.int64))
-    counted = nodes.groupBy("lang", "level").count()
-    for lang, level, count in counted.take(MAX_LANGUAGES * levels + 1):
-        histograms[lang][level] = count
-        if len(histograms) > MAX_LANGUAGES:
-            raise ValueError(f"The documents are labelled with over {MAX_LANGUAGES} languages")
-    return {
-        lang: int(np.argmax(np.cumsum(counts[::-1])[::-1] <= max_nodes / len(histograms)))
-        for lang, counts in histograms.items()
-    }
+def _suffixes(gram: Column, order: int) -> Column:
+    """A gram's suffixes from the shortest to the gram itself."""
+    markers = [1 << 8 * length for length in range(1, order + 2)]
+    return F.array_compact(F.array(*(F.when(gram >= m, gram % m + m) for m in markers)))
+
+
+def _classify_by_joins(
+    docs: DataFrame, model: LanguageModel, text_col: str, verdict_col: str
+) -> DataFrame:
+    """Add what :meth:`LanguageModel.classify` would, or null for an empty text."""
+    digest = F.unhex(F.sha2(utf8(text_col), 256))
+    texts = docs.select(*named(digest=digest, text=utf8(text_col))).distinct()
+    # A number stands for each text beside its many grams, being far shorter than the digest.
+    texts = materialise(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    grams = over_batches(
+        texts.select("text_id", "text"),
+        partial(_grams_by_text, order=model.order),
+        "text_id long, gram long, uses long",
+    )
+    costs = materialise(model.joined_bits(grams.select("gram").distinct()))
+    excess = F.col("bits") - F.min("bits").over(Window.partitionBy("text_id"))
+    verdict = named(
+        lang=F.min_by("lang", F.struct("bits", "lang")), score=1 / F.sum(F.pow(0.5, "excess"))
+    )
+    verdicts = (
+        lookup(grams, costs, "gram", "inner")
+        .groupBy("text_id", "lang")
+        .agg(F.sum(F.col("uses") * F.col("bits")).alias("bits"))
+        .withColumn("excess", excess)
+        .groupBy("text_id")
+        .agg(F.struct(*verdict).alias(verdict_col))
+    )
+    key = unused_name(docs, "digest")
+    by_digest = texts.join(verdicts, "text_id").select(F.col("digest").alias(key), verdict_col)
+    return lookup(docs.withColumn(key, digest), by_digest, key).drop(key)
+
+
+def _grams_by_text(batches: Batches, order: int) -> Batches:
+    """How often each text uses each gram. A very long text has a row per window that uses it."""
+    for batch in batches:
+        texts = Texts.of(batch["text"])
+        for start, grams in gram_windows(texts, order):
+            lengths = np.diff(np.clip(texts.offsets - start, 0, len(grams)))
+            owners = np.repeat(batch["text_id"].to_numpy(), lengths)
+            used = pa.table({"text_id": owners, "gram": grams})
+            grouped = used.group_by(used.column_names, use_threads=False)
+            counted = grouped.aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "uses"}).to_batches()

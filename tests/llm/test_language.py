@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs, ppm
-from tallyhouse.llm.language import identify_language, train_language_model
+from tallyhouse.llm.language import MAX_NODES, identify_language, train_language_model
 from tallyhouse.llm.tasks import text_chunks
 from tallyhouse.sources.extracts import discover_extract
 from tests.llm.support import (
@@ -48,10 +48,11 @@ def plain_code_length(training: list[str], text: str, order: int) -> float:
     return bits
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+@pytest.fixture(scope="module", params=[MAX_NODES, 1])
+def model(spark, request):
     unusable = [(None, None, "aa"), (1, "", "cc"), (2, "unlabelled", None)]
-    return train_language_model(with_clashing_columns(documents(spark, TRAINING + unusable)))
+    docs = with_clashing_columns(documents(spark, TRAINING + unusable))
+    return train_language_model(docs, max_nodes=request.param)
 
 
 @pytest.mark.parametrize("order", [0, 3, 6])
@@ -68,12 +69,33 @@ def test_code_lengths_are_exactly_those_of_plain_ppm(spark, monkeypatch, order):
 
 
 @pytest.mark.parametrize("max_nodes", [10**6, 80, 1])
-def test_probabilities_sum_to_one_however_far_the_trees_are_pruned(spark, max_nodes):
-    trees = train_language_model(documents(spark, TRAINING), max_nodes=max_nodes).trees
-    assert sum(map(len, trees.values())) <= max_nodes
-    for context in (b"", b"k", b"kal", b"xne", b"\xff\xff\xff"):
-        grams = (int.from_bytes(b"\x01" + context) << 8) + np.arange(256)
-        assert np.exp2(-trees["aa"].bits(grams)).sum() == pytest.approx(1)
+def test_probabilities_sum_to_one_however_few_nodes_may_be_broadcast(spark, max_nodes):
+    model = train_language_model(documents(spark, TRAINING), max_nodes=max_nodes)
+    assert sum(map(len, model.trees.values())) <= max_nodes
+    contexts = (b"", b"k", b"kal", b"xne", b"\xff\xff\xff")
+    grams = np.concatenate([(int.from_bytes(b"\x01" + c) << 8) + np.arange(256) for c in contexts])
+    if model.trees:
+        bits = model.trees["aa"].bits(grams)
+    else:
+        joined = model.joined_bits(spark.createDataFrame(pa.table({"gram": grams})))
+        costs = dict(joined.where("lang = 'aa'").select("gram", "bits").collect())
+        bits = np.array([costs[gram] for gram in grams], float)
+    assert np.exp2(-bits).reshape(-1, 256).sum(axis=1) == pytest.approx([1] * len(contexts))
+
+
+@pytest.mark.parametrize("order", [0, 3, 6])
+def test_a_model_too_large_to_broadcast_scores_with_all_its_counts(spark, order):
+    model = train_language_model(documents(spark, TRAINING), order, max_nodes=10)
+    texts = ["ne", "ne ne", "nene q", "k", "ü", "katz", "schlo ne", "東京", "ne ne ne mi tz"]
+    found = identify_language(documents(spark, enumerate(texts)), model)
+    examples = {lang: [text for _, text, own in TRAINING if own == lang] for lang in SYLLABLES}
+    outcomes = found.select("text", "lang_pred", "lang_score").collect()
+    assert len(outcomes) == len(texts)
+    for text, predicted, score in outcomes:
+        bits = {lang: plain_code_length(examples[lang], text, order) for lang in SYLLABLES}
+        assert predicted == min(bits, key=bits.get)
+        odds = sum(2 ** (bits[predicted] - other) for other in bits.values())
+        assert score == pytest.approx(1 / odds, rel=1e-9)
 
 
 def test_odd_rows_get_a_language_or_none(spark, model):
@@ -88,9 +110,10 @@ def test_odd_rows_get_a_language_or_none(spark, model):
     assert identify_language(documents(spark, []), model).collect() == []
 
 
-def test_a_tie_goes_to_the_first_language(spark):
+@pytest.mark.parametrize("max_nodes", [MAX_NODES, 1])
+def test_a_tie_goes_to_the_first_language(spark, max_nodes):
     docs = documents(spark, [(1, "same", "zz"), (2, "same", "yy")])
-    found = identify_language(docs, train_language_model(docs))
+    found = identify_language(docs, train_language_model(docs, max_nodes=max_nodes))
     assert rows(found, "lang_pred", "lang_score") == [("yy", 0.5)] * 2
 
 
