@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from datetime import UTC, datetime
+from functools import partial
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tallyhouse.operators.checks import GrainCount, assert_grain, row_counts
 from tallyhouse.plans.tables import BRONZE, GOLD, GovernedTable, Table
 from tallyhouse.policy import DEFAULT_POLICY, Phase, Policy
 from tallyhouse.session import apply_defaults, scratch_folder, side_by_side
+from tallyhouse.sources import files
 from tallyhouse.sources.extracts import (
     LINEAGE_COLUMNS,
     discover_extract,
@@ -28,6 +30,8 @@ from tallyhouse.sources.store import Draft, TableStore
 log = logging.getLogger(__name__)
 
 MONTH_PARTITION = "partition_month"
+# Dimension keys make a fact's shuffle ten times its input or more, so this much fills one task.
+MAX_INPUT_BYTES_TO_GATHER = 4 * 2**20
 
 
 def rows_dated_in(df: DataFrame, day: str, phase: Phase) -> DataFrame:
@@ -115,9 +119,8 @@ class Warehouse:
         A stored flagged twin is replaced along with its corrected table, or a later resolution
         would start from older rows.
         """
-        draft = self._draft(table)
-        self._audit(table, expected_rows, draft.rows)
-        return self._publish(table, draft)
+        audit = partial(self._audit, table, expected_rows)
+        return self._adopt(table, self.store.replace(table.path, *self._laid_out(table), audit))
 
     def refresh_all(
         self, tables: Iterable[Table], expected_rows: Mapping[Table, int] | None = None
@@ -168,6 +171,10 @@ class Warehouse:
         return self.store.replace(f"reports/{name}", report)
 
     def _draft(self, table: Table) -> Draft:
+        return self.store.draft(table.path, *self._laid_out(table))
+
+    def _laid_out(self, table: Table) -> tuple[DataFrame, list[str]]:
+        """The rows to store for a table, and the columns to partition them by."""
         if isinstance(table, GovernedTable) and self._is_stored_but_not_read(table.flagged):
             self.refresh(table.flagged)
         if table.layer == BRONZE:
@@ -176,14 +183,19 @@ class Warehouse:
         else:
             rows = self._plan(table)
         if not table.dated_by:
-            return self.store.draft(table.path, rows)
+            return rows, []
         dated = rows.withColumn(MONTH_PARTITION, F.trunc(table.dated_by, "month"))
-        # Gathered by month, or every task would write a file for each.
-        gathered = dated.hint("rebalance", MONTH_PARTITION)
-        return self.store.draft(table.path, gathered, [MONTH_PARTITION])
+        # Every task writes a file for each of its months, so a small table is gathered by month.
+        # The tasks of a large one fill their files anyway, and are spared shuffling every key.
+        if files.fit_within(self.spark, rows.inputFiles(), MAX_INPUT_BYTES_TO_GATHER):
+            dated = dated.hint("rebalance", MONTH_PARTITION)
+        return dated, [MONTH_PARTITION]
 
     def _publish(self, table: Table, draft: Draft) -> DataFrame:
-        self.provide(table, self.store.publish(draft))
+        return self._adopt(table, self.store.publish(draft))
+
+    def _adopt(self, table: Table, stored: DataFrame) -> DataFrame:
+        self.provide(table, stored)
         log.info("Replaced %s", table.path)
         return self[table]
 

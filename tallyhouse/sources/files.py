@@ -1,6 +1,9 @@
 """Marker files and scratch folders on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Iterable
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +27,12 @@ def total_bytes(spark: SparkSession, file_or_folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def fit_within(spark: SparkSession, uris: Iterable[str], max_bytes: int) -> bool:
+    """Whether files, named as ``inputFiles`` names them, hold at most this many bytes in all."""
+    sizes = (total_bytes(spark, unquote(uri)) for uri in uris)
+    return all(so_far <= max_bytes for so_far in accumulate(sizes))
+
+
 def create_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a file that appears complete or not at all."""
     file_system, path = _locate(spark, file)
