@@ -27,6 +27,11 @@ def surrogate_keys(**natural_keys: ColumnOrName) -> list[Column]:
     return [surrogate_key(natural).alias(name) for name, natural in natural_keys.items()]
 
 
+def version_key(code: ColumnOrName, valid_from: ColumnOrName) -> Column:
+    """The surrogate key of the version of an entity that began at an instant."""
+    return surrogate_key(code, F.unix_micros(valid_from))
+
+
 def row_fingerprint(columns: Sequence[str]) -> Column:
     """A 64-bit hash of a row that, unlike a plain one, also tells which of its values are null."""
     return F.xxhash64(*columns, *(F.isnull(name) for name in columns))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.keys import surrogate_key, surrogate_keys
+from tallyhouse.functions.keys import surrogate_key, surrogate_keys, version_key
 from tallyhouse.functions.times import phase_name
 from tallyhouse.operators.history import scd2
 from tallyhouse.operators.standardise import with_code_attributes
@@ -54,7 +54,7 @@ def dim_product(changes: DataFrame, codes: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "product_key": surrogate_key("sku"),
-                "product_version_key": surrogate_key("sku", F.unix_micros("valid_from")),
+                "product_version_key": version_key("sku", "valid_from"),
             }
         )
     )
@@ -68,7 +68,7 @@ def dim_customer(records: DataFrame) -> DataFrame:
     return versions.withColumnRenamed("account_id", "customer_id").withColumns(
         {
             "customer_key": surrogate_key("customer_id"),
-            "customer_version_key": surrogate_key("customer_id", F.unix_micros("valid_from")),
+            "customer_version_key": version_key("customer_id", "valid_from"),
         }
     )
 

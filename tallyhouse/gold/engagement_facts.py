@@ -1,9 +1,12 @@
-"""Facts about browsing, classified ads, sellers and customer feedback."""
+"""Facts about browsing, classified ads, sellers and customer feedback.
+
+Joins carry natural codes. Keys are hashed after the last of them, as a hash does not compress.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import first_match
+from tallyhouse.functions.columns import first_match, named
 from tallyhouse.functions.keys import surrogate_key, surrogate_keys
 from tallyhouse.functions.times import seconds_between, utc_date
 from tallyhouse.operators.frames import stack
@@ -34,14 +37,12 @@ def _promotion_key(codes: DataFrame, policy: Policy) -> Column:
 
 
 def _with_product(ads: DataFrame, matches: DataFrame) -> DataFrame:
-    products = catalogue.matched_products(matches)
-    keyed = products.select("listing_id", *surrogate_keys(product_key="sku"))
-    return lookup(ads, keyed, "listing_id")
+    products = catalogue.matched_products(matches).withColumnRenamed("sku", "matched_sku")
+    return lookup(ads, products, "listing_id")
 
 
 def _with_risk_tier(rows: DataFrame, trust: DataFrame) -> DataFrame:
-    tiers = trust.select("seller_id", *surrogate_keys(seller_risk_tier_key="trust_tier"))
-    return lookup(rows, tiers, "seller_id")
+    return lookup(rows, trust.select("seller_id", "trust_tier"), "seller_id")
 
 
 def _with_channel_and_seller(feedback: DataFrame, orders: DataFrame) -> DataFrame:
@@ -51,8 +52,9 @@ def _with_channel_and_seller(feedback: DataFrame, orders: DataFrame) -> DataFram
         (F.col("seller_id").isNotNull(), "MARKETPLACE"),
     ]
     channel = first_match(channels, sales.WEB_CHANNEL)
-    keys = surrogate_keys(channel_key=channel, seller_key="seller_id")
-    return lookup(feedback, orders.select("order_id", *keys), "order_id")
+    codes = orders.select("order_id", *named(order_channel=channel, order_seller="seller_id"))
+    keys = surrogate_keys(channel_key="order_channel", seller_key="order_seller")
+    return lookup(feedback, codes, "order_id").select("*", *keys)
 
 
 @gold_table(
@@ -144,9 +146,9 @@ def fact_classified_listing_event(
             customer_key="customer_id",
             listing_condition_key="condition_code",
             channel_key=F.lit(classifieds.SITE),
+            product_key="matched_sku",
+            seller_risk_tier_key="trust_tier",
         ),
-        "product_key",
-        "seller_risk_tier_key",
         "estimated_value",
         REASONS,
         CERTAINTY,
@@ -167,20 +169,20 @@ def fact_classified_listing_snapshot(
     listings: DataFrame, matches: DataFrame, trust: DataFrame, accounts: DataFrame
 ) -> DataFrame:
     """The latest state of one classified ad. Its customer is the one behind its seller."""
-    people = accounts.select(
-        F.col("account_id").alias("seller_id"), *surrogate_keys(customer_key="customer_id")
-    )
+    people = accounts.select(F.col("account_id").alias("seller_id"), "customer_id")
     linked = _with_risk_tier(_with_product(listings, matches), trust)
     return lookup(linked, people, "seller_id").select(
         "listing_id",
         "seller_id",
         "created_date",
         *surrogate_keys(
-            date_key="created_date", seller_key="seller_id", listing_condition_key="condition_code"
+            date_key="created_date",
+            seller_key="seller_id",
+            listing_condition_key="condition_code",
+            product_key="matched_sku",
+            seller_risk_tier_key="trust_tier",
+            customer_key="customer_id",
         ),
-        "product_key",
-        "seller_risk_tier_key",
-        "customer_key",
         "status_code",
         "asking_price",
         "relist_count",
@@ -206,11 +208,7 @@ def fact_listing_daily_snapshot(ads: DataFrame, events: DataFrame, policy: Polic
     """
     last_date = F.least(utc_date("closed_at"), F.lit(policy.calendar.last_trading_day))
     spans = ads.select(
-        "listing_id",
-        "created_date",
-        last_date.alias("last_date"),
-        "asking_price",
-        *surrogate_keys(seller_key="seller_id"),
+        "listing_id", "created_date", last_date.alias("last_date"), "asking_price", "seller_id"
     )
     ends = F.explode(F.array("created_date", "last_date")).alias("event_date")
     so_far = Window.partitionBy("listing_id").orderBy("snapshot_date")
@@ -224,6 +222,7 @@ def fact_listing_daily_snapshot(ads: DataFrame, events: DataFrame, policy: Polic
         .join(spans, "listing_id")
         .where(F.col("snapshot_date").between(F.col("created_date"), F.col("last_date")))
         .withColumn("contacts_to_date", F.sum("contact_count").over(so_far))
+        .withColumn("seller_key", surrogate_key("seller_id"))
     )
     return fill_snapshot_gaps(notable_days, ["listing_id"], "snapshot_date").select(
         "listing_id",
@@ -248,8 +247,10 @@ def fact_listing_daily_snapshot(ads: DataFrame, events: DataFrame, policy: Polic
 )
 def fact_seller_performance_snapshot(activity: DataFrame, trust: DataFrame) -> DataFrame:
     """One seller in one week: the numerators and denominators of the risk signals."""
-    keys = surrogate_keys(date_key="week_start", seller_key="seller_id")
-    return _with_risk_tier(activity, trust).select("*", *keys, certainty(CONFIRMED))
+    keys = surrogate_keys(
+        seller_risk_tier_key="trust_tier", date_key="week_start", seller_key="seller_id"
+    )
+    return _with_risk_tier(activity, trust).select(*activity.columns, *keys, certainty(CONFIRMED))
 
 
 @gold_table(

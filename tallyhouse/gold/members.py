@@ -8,7 +8,7 @@ therefore neither loses nor multiplies a line.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.keys import surrogate_key
+from tallyhouse.functions.keys import surrogate_key, version_key
 from tallyhouse.gold.dimensions import dim_customer, dim_product
 from tallyhouse.operators.frames import literal_rows, stack
 from tallyhouse.operators.temporal_joins import point_in_time_join
@@ -25,19 +25,24 @@ def stand_in_key(subject: str, member: str | Column) -> Column:
 
 
 def with_version(
-    sales: DataFrame, versions: DataFrame, key: str, instant: str, *attributes: str
+    sales: DataFrame, versions: DataFrame, key: str, instant: str, *attributes: str | Column
 ) -> DataFrame:
     """Add attributes of the version of each sale's ``key`` that was valid at its ``instant``."""
     narrow = versions.select(key, "valid_from", "version_no", *attributes)
     return point_in_time_join(sales, narrow, key, instant, "valid_from", "version_no")
 
 
+def version_start(subject: str) -> Column:
+    """The attribute that :func:`version_keys` needs. It is an eighth as wide as the key itself."""
+    return F.col("valid_from").alias(f"{subject}_since")
+
+
 def version_keys(is_guest: Column) -> list[Column]:
     """Both version keys of a sale line, with a stand-in wherever no version applies."""
-    product = F.coalesce("product_version_key", stand_in_key("product", UNKNOWN))
+    product = F.coalesce(version_key("sku", "product_since"), stand_in_key("product", UNKNOWN))
     customer = F.coalesce(
         F.when(is_guest, stand_in_key("customer", GUEST)),
-        "customer_version_key",
+        version_key("customer_id", "customer_since"),
         stand_in_key("customer", UNKNOWN),
     )
     return [product.alias("product_version_key"), customer.alias("customer_version_key")]

@@ -14,7 +14,7 @@ from tallyhouse.functions.numbers import MONEY
 from tallyhouse.functions.text import is_blank
 from tallyhouse.functions.times import utc_date
 from tallyhouse.gold.dimensions import dim_customer, dim_product
-from tallyhouse.gold.members import version_keys, with_version
+from tallyhouse.gold.members import version_keys, version_start, with_version
 from tallyhouse.operators.governance import (
     CERTAINTY,
     CLASSIFICATION,
@@ -57,7 +57,7 @@ def _attributions(campaign_orders: DataFrame) -> DataFrame:
     return campaign_orders.select("order_id", *verdict)
 
 
-def with_cost_of_goods(lines: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
+def with_cost_of_goods(lines: DataFrame, products: DataFrame, *attributes: Column) -> DataFrame:
     """Give receipt lines their ``cogs_amount``, by the product version in force at the sale."""
     priced = with_version(lines, products, "sku", "txn_ts", "standard_cost", *attributes)
     cost = F.col("quantity") * F.col("standard_cost")
@@ -73,8 +73,9 @@ def fact_store_sale_line(
     lines: DataFrame, products: DataFrame, customers: DataFrame, policy: Policy
 ) -> DataFrame:
     """One receipt line, with tax at the standard rate and the cost in force when it was sold."""
-    costed = with_cost_of_goods(lines, products, "product_version_key")
-    return with_version(costed, customers, "customer_id", "txn_ts", "customer_version_key").select(
+    costed = with_cost_of_goods(lines, products, version_start("product"))
+    versioned = with_version(costed, customers, "customer_id", "txn_ts", version_start("customer"))
+    return versioned.select(
         "txn_id",
         "line_id",
         "sale_date",
@@ -131,13 +132,16 @@ def fact_ecommerce_order_line(
 ) -> DataFrame:
     """One web order line, with gross value and confirmed revenue side by side."""
     headers = (
-        with_version(orders, customers, "customer_id", "placed_ts", "customer_version_key")
+        with_version(orders, customers, "customer_id", "placed_ts", version_start("customer"))
         .join(fulfilled.select("order_id", "payment_method"), "order_id", "left")
         .join(_attributions(campaign_orders), "order_id", "left")
+    )
+    lines = (
+        sales.unnest_orders(headers)
+        .transform(with_version, products, "sku", "placed_ts", version_start("product"))
         .select("*", *_web_order_keys(), *surrogate_keys(payment_method_key="payment_method"))
     )
-    lines = sales.unnest_orders(headers)
-    return with_version(lines, products, "sku", "placed_ts", "product_version_key").select(
+    return lines.select(
         "order_id",
         "line_id",
         "order_date",

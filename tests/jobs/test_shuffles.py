@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyhouse.gold.inventory_facts import fact_inventory_transaction
+from tallyhouse.gold.star import MODEL_FACTS
 from tallyhouse.plans.warehouse import MONTH_PARTITION, Warehouse
 from tallyhouse.sources.store import TableStore
 from tests.support import CODES, at, rows, settings, write_extracts
@@ -51,3 +52,12 @@ def test_only_a_small_fact_is_shuffled_by_month(spark, tmp_path, plan_of, monkey
     assert rows(large) == rows(small)
     folders = {file.split("/")[-2] for file in large.inputFiles()}
     assert folders == {f"{MONTH_PARTITION}=2024-0{month}-01" for month in (7, 8)}
+
+
+def test_no_fact_carries_a_hashed_key_through_a_shuffle(spark, extracts, plan_of):
+    warehouse = Warehouse(spark, extracts())
+    for fact in MODEL_FACTS:
+        keys = {column for column in warehouse[fact].columns if column.endswith("_key")}
+        shuffles = shuffles_in(plan_of(warehouse[fact]))
+        assert keys and shuffles, fact
+        assert not keys & set().union(*shuffles), fact
