@@ -29,6 +29,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 encoding, this one has statistics that time filters can skip on.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Snappy cannot shrink hex keys or ids at all, and they are most of what a load writes.
+    "spark.sql.parquet.compression.codec": "zstd",
     # Lets a task write the months of a year without first sorting all its rows by month.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }

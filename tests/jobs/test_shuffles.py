@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.gold.inventory_facts import fact_inventory_transaction
 from tallyhouse.gold.star import MODEL_FACTS
 from tallyhouse.plans.warehouse import MONTH_PARTITION, Warehouse
@@ -61,3 +62,9 @@ def test_no_fact_carries_a_hashed_key_through_a_shuffle(spark, extracts, plan_of
         shuffles = shuffles_in(plan_of(warehouse[fact]))
         assert keys and shuffles, fact
         assert not keys & set().union(*shuffles), fact
+
+
+def test_a_stored_key_takes_far_fewer_bytes_than_it_has_digits(spark, tmp_path):
+    keys = spark.range(0, 10_000, numPartitions=1).select(surrogate_key("id").alias("key"))
+    Warehouse(spark, tmp_path, str(tmp_path)).store.replace("gold/keys", keys)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 40 * 10_000
