@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.text import tidy_code
 
 
@@ -14,6 +15,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     where: Column | None = None,
+    scatter_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a reference with few rows per key.
 
@@ -21,10 +23,16 @@ def lookup(
     splits the hot partitions of ``rows``, but only where both sides come straight from a shuffle,
     and a reference that was just grouped on the key does not. Also joining on a hash of the key
     gives it that shuffle without changing which rows match. ``where`` narrows the matches further.
+
+    Rows with a null key match nothing, yet would all meet in one task. Where there can be many,
+    ``scatter_by`` names columns of ``rows`` by which they are dealt out instead.
     """
     aliases = {key: f"_reference_{key}" for key in ([on] if isinstance(on, str) else on)}
     conditions = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-    conditions.append(_key_hash(aliases.keys()) == _key_hash(aliases.values()))
+    place = _key_hash(aliases.keys())
+    if scatter_by:
+        place = F.when(all_present(list(aliases)), place).otherwise(F.hash(*scatter_by))
+    conditions.append(place == _key_hash(aliases.values()))
     if where is not None:
         conditions.append(where)
     joined = rows.join(reference.withColumnsRenamed(aliases), conditions, how)

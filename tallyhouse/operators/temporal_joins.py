@@ -76,7 +76,7 @@ def point_in_time_join(
         versions = long_histories.ordinary_rows(changes).withColumn("_until", until)
         at = F.col(row_time)
         in_force = (at >= F.col(changed_at)) & ~is_true(at >= F.col("_until"))
-        return lookup(some, versions, key, where=in_force).drop("_until")
+        return lookup(some, versions, key, where=in_force, scatter_by=[row_time]).drop("_until")
 
     def by_timeline(some: DataFrame) -> DataFrame:
         versions = long_histories.hot_rows(changes)

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.gold.inventory_facts import fact_inventory_transaction
 from tallyhouse.gold.star import MODEL_FACTS
+from tallyhouse.operators.temporal_joins import point_in_time_join
 from tallyhouse.plans.warehouse import MONTH_PARTITION, Warehouse
 from tallyhouse.sources.store import TableStore
 from tests.support import CODES, at, rows, settings, write_extracts
@@ -68,3 +70,21 @@ def test_a_stored_key_takes_far_fewer_bytes_than_it_has_digits(spark, tmp_path):
     keys = spark.range(0, 10_000, numPartitions=1).select(surrogate_key("id").alias("key"))
     Warehouse(spark, tmp_path, str(tmp_path)).store.replace("gold/keys", keys)
     assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 40 * 10_000
+
+
+def test_sales_without_a_customer_do_not_meet_in_one_task(spark):
+    sales = spark.range(4000).select(
+        F.when(F.col("id") < 3, "c").alias("customer"), F.timestamp_seconds("id").alias("sold_at")
+    )
+    changes = spark.range(1, 3).select(
+        F.lit("c").alias("customer"),
+        F.timestamp_seconds("id").alias("changed_at"),
+        F.col("id").alias("tier"),
+        "id",
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        joined = point_in_time_join(sales, changes, "customer", "sold_at", "changed_at", "id")
+        per_task = [n for (n,) in rows(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 4000
+    assert max(per_task) < 1000
+    assert rows(joined.dropna(subset="customer"), "tier") == [(1,), (2,), (None,)]
