@@ -1,6 +1,6 @@
 """Following the stored facts to their dimensions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
@@ -8,9 +8,10 @@ from tallyhouse.gold import engagement_facts, members, sales_facts
 from tallyhouse.gold.dimensions import bridge_account_master, dim_customer, dim_product
 from tallyhouse.gold.star import MEMBERS
 from tallyhouse.operators.checks import assert_same_rows
-from tallyhouse.operators.frames import stack_labelled
+from tallyhouse.operators.frames import stack, stack_labelled
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.session import materialise
 from tallyhouse.silver import sales
 
 SALES_STAR = (
@@ -74,19 +75,33 @@ def sale_lines_with_members(warehouse: Warehouse) -> DataFrame:
     }
     lines = stack_labelled(channels, "channel")
 
-    def described(subject: str, versions: DataFrame, attribute: str) -> DataFrame:
+    def described(subject: str, attribute: str) -> list[str | Column]:
         since = F.col("valid_from").alias(f"{subject}_valid_from")
-        return versions.select(f"{subject}_version_key", f"{subject}_member", since, attribute)
+        return [f"{subject}_version_key", f"{subject}_member", since, attribute]
 
-    products = described("product", warehouse[members.dim_product_member], "category_code")
-    customers = described("customer", warehouse[members.dim_customer_member], "loyalty_tier")
+    products = warehouse[members.dim_product_member].select(described("product", "category_code"))
     masters = warehouse[bridge_account_master].select("customer_key", "master_id")
+    versions = warehouse[members.dim_customer_member]
+    customer = described("customer", "loyalty_tier")
+    customers = lookup(versions, masters, "customer_key").select(*customer, "master_id")
+
+    # A version brings its account's master along, so only lines with a stand-in need the bridge.
+    # Either way, a line meets just one table that grows with the customers.
+    is_stand_in = F.col("customer_version_key").isin(
+        *(members.stand_in_key("customer", kind) for kind in (members.GUEST, members.UNKNOWN))
+    )
+    with_version = lookup(lines.where(~is_stand_in), customers, "customer_version_key", "inner")
+    with_stand_in = lookup(
+        lookup(lines.where(is_stand_in), masters, "customer_key", scatter_by=["sale_id"]),
+        versions.where(is_stand_in).select(customer),
+        "customer_version_key",
+        "inner",
+    )
     line = ["channel", "sale_id", "line_id"]
-    joined = (
-        lines.transform(lookup, products, "product_version_key", "inner")
-        .transform(lookup, customers, "customer_version_key", "inner")
-        .transform(lookup, masters, "customer_key")
-        .select(*line, *products.columns, *customers.columns, "master_id", "revenue")
+    joined = materialise(
+        stack([with_version, with_stand_in])
+        .transform(lookup, products, "product_version_key", "inner")
+        .select(*line, *products.columns, *customers.columns, "revenue")
     )
     assert_same_rows(joined, lines.select(*line, "revenue"), "The star join of sale lines")
     return joined

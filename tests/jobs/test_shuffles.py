@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key
+from tallyhouse.gold import dimensions, links, members, sales_facts
 from tallyhouse.gold.inventory_facts import fact_inventory_transaction
 from tallyhouse.gold.star import MODEL_FACTS
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.temporal_joins import point_in_time_join
 from tallyhouse.plans.warehouse import MONTH_PARTITION, Warehouse
 from tallyhouse.sources.store import TableStore
@@ -88,3 +90,37 @@ def test_sales_without_a_customer_do_not_meet_in_one_task(spark):
     assert sum(per_task) == 4000
     assert max(per_task) < 1000
     assert rows(joined.dropna(subset="customer"), "tier") == [(1,), (2,), (None,)]
+
+
+def test_sale_lines_are_checked_and_returned_from_one_join(spark, tmp_path, plan_of):
+    warehouse = Warehouse(spark, tmp_path)
+    version = literal_rows(
+        spark,
+        [("p1", "KETTLE", "c1", "c", "GOLD", "master")],
+        "product_version_key string, category_code string, customer_version_key string, "
+        "customer_key string, loyalty_tier string, master_id string",
+    ).withColumn("valid_from", F.timestamp_seconds(F.lit(0)))
+    warehouse.provide(dimensions.dim_product, version)
+    warehouse.provide(dimensions.dim_customer, version.drop("master_id"))
+    warehouse.provide(dimensions.bridge_account_master, version)
+    sold = [(1, "c", None), (2, "c", "UNKNOWN"), (3, None, "UNKNOWN"), (4, "guest", "GUEST")]
+    stand_in = members.stand_in_key("customer", F.col("kind"))
+    lines = literal_rows(spark, sold, "line_id int, customer_key string, kind string").withColumns(
+        {
+            "product_version_key": F.lit("p1"),
+            "customer_version_key": F.coalesce(stand_in, F.lit("c1")),
+            **dict.fromkeys(["order_id", "txn_id"], F.lit(1)),
+            **dict.fromkeys(["net_amount", "confirmed_revenue_excl_tax"], F.lit(5)),
+        }
+    )
+    warehouse.provide(sales_facts.fact_store_sale_line, lines.where("line_id < 4"))
+    warehouse.provide(sales_facts.fact_ecommerce_order_line, lines.where("line_id = 4"))
+
+    joined = links.sale_lines_with_members(warehouse)
+    assert shuffles_in(plan_of(joined)) == []
+    assert rows(joined, "line_id", "customer_member", "loyalty_tier", "master_id") == [
+        (1, "VERSION", "GOLD", "master"),
+        (2, "UNKNOWN", None, "master"),
+        (3, "UNKNOWN", None, None),
+        (4, "GUEST", None, None),
+    ]
