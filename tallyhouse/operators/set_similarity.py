@@ -7,7 +7,9 @@
    are one *variant*, so a crowd of near copies is compared as a handful, however long its sets are.
 4. A block of many variants sets aside the tokens that all of them hold and splits on the next
    common one, for as long as that halves its work (after Wang et al., SIGMOD 2012).
-5. Every candidate is scored on its whole token set.
+5. Blocks fill up as the input grows, but nearly all their pairs are ruled out by comparing 64-bit
+   masks of their tokens (after Sandes et al., Information Systems 2020).
+6. Every candidate is scored on its whole token set.
 """
 
 from fractions import Fraction
@@ -96,13 +98,28 @@ def _tokens_of(text: str) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def _token_mask(tokens: str) -> Column:
+    """One of 64 bits for each token. A bit that another mask lacks is a token not shared."""
+
+    def add_token(mask: Column, token: Column) -> Column:
+        place = F.pmod(F.hash(token), F.lit(64))
+        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    return F.aggregate(tokens, F.lit(0).cast("long"), add_token)
+
+
+def _most_shared(tokens: str, mask: str, other_mask: str) -> Column:
+    return F.size(tokens) - F.bit_count(F.col(mask).bitwiseAND(F.bitwise_not(other_mask)))
+
+
 def _blocks(sets: DataFrame, crowded_block_size: int) -> DataFrame:
     """Each set in every block where it could meet a partner, with its variant there."""
     unblocked = named(block=F.lit(""), common=F.lit(0), tokens="shared")
     members = _by_next_token(sets.select("id", "size", "spare", *unblocked))
     settled = []
     while True:
-        crowded = _variant_counts(members).where(F.col("variants") > crowded_block_size)
+        is_crowded = F.col("variants") > crowded_block_size
+        crowded = materialise(_variant_counts(members).where(is_crowded))
         if crowded.isEmpty():
             return stack([*settled, members]).select("id", *_VARIANT)
         crowds = lookup(members, crowded.select("block"), "block", "left_semi")
@@ -172,41 +189,55 @@ def _candidates(members: DataFrame, least: Fraction, slice_size: int) -> DataFra
         return F.col("common") + F.size(F.array_intersect("tokens", f"{side}_tokens"))
 
     def resembles(side: str) -> Column:
-        needed = _overlap_needed("size", f"{side}_size", least)
-        reach = F.col("common") + F.least(F.size("tokens"), F.size(f"{side}_tokens"))
-        return (reach >= needed) & (overlap_with(side) >= needed)
+        return overlap_with(side) >= _overlap_needed("size", f"{side}_size", least)
 
-    variants = members.groupBy(*_VARIANT).agg(*named(id=F.min("id"), tokens=_tokens_of("rest")))
-    hub = F.min(F.struct(*named(hub_size="size", hub_id="id", hub_tokens="tokens")))
+    # Tokens are shuffled as text, which is a fraction of the size of their array.
+    variants = materialise(
+        members.groupBy(*_VARIANT).agg(*named(id=F.min("id"), member_count=F.count("*")))
+    )
+    hub = F.min(F.struct(*named(hub_size="size", hub_id="id", hub_rest="rest")))
     slices = F.ceil(F.count("*") / slice_size)
     blocks = variants.groupBy("block").agg(*named(hub=hub, slices=slices))
     variants = materialise(
         lookup(variants, blocks.select("block", "slices", "hub.*"), "block", "inner")
+        .withColumns({"tokens": _tokens_of("rest"), "hub_tokens": _tokens_of("hub_rest")})
         .withColumn("hub_id", F.when(resembles("hub"), F.col("hub_id")))
-        .drop("hub_size", "hub_tokens")
+        .withColumn("mask", _token_mask("tokens"))
+        .drop("tokens", "hub_size", "hub_rest", "hub_tokens")
     )
 
+    def dealt_to(place: Column) -> DataFrame:
+        dealt = variants.withColumn("slice", place).repartition("block", "slice")
+        return dealt.withColumn("tokens", _tokens_of("rest"))
+
     # A block that no split could thin out is at least compared by many tasks.
-    seekers = variants.withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    partners = variants.select("block", everywhere, "id", "size", "tokens", "hub_id")
+    seekers = dealt_to(F.pmod(F.xxhash64("id"), "slices"))
+    partners = dealt_to(F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    reach = F.col("common") + F.least(
+        _most_shared("tokens", "mask", "right_mask"),
+        _most_shared("right_tokens", "right_mask", "mask"),
+    )
+    may_resemble = reach >= _overlap_needed("size", "right_size", least)
     # The share of the two sizes that overlaps ranks partners just as their similarity does.
     cost = -overlap_with("right") / (F.col("size") + F.col("right_size"))
     route = F.coalesce("right_hub_id", "right_id")
     nearest = (
         seekers.join(_prefixed(partners, "right", "block", "slice"), ["block", "slice"])
-        .where((F.col("id") != F.col("right_id")) & resembles("right"))
+        .where((F.col("id") != F.col("right_id")) & may_resemble & resembles("right"))
         .groupBy("block", F.col("id").alias("first_id"), route)
         .agg(F.min(F.struct(cost, "right_id")).alias("best"))
     )
     best = nearest.groupBy("block", "first_id").agg(F.min("best")["right_id"].alias("best_id"))
 
-    has_twins = F.col("common") + F.size("tokens") >= _overlap_needed("size", "size", least)
-    wanted = F.array(F.when(has_twins, F.col("first_id")), "hub_id", "best_id")
-    firsts = variants.withColumnRenamed("id", "first_id")
+    twin_overlap = F.col("common") + F.size(_tokens_of("rest"))
+    has_twins = twin_overlap >= _overlap_needed("size", "size", least)
+    wanted = F.array(F.when(has_twins, F.col("first_id")), "hub_id", "best_id").alias("wanted")
+    firsts = variants.where(F.col("member_count") > 1).withColumnRenamed("id", "first_id")
     described = firsts.join(best, ["block", "first_id"], "left")
-    by_member = lookup(members, described.select(*_VARIANT, wanted.alias("wanted")), _VARIANT)
-    pairs = by_member.select("id", F.explode("wanted")).union(
-        nearest.select("first_id", "best.right_id")
+    by_member = lookup(members, described.select(*_VARIANT, wanted), _VARIANT, "inner")
+    pairs = (
+        by_member.select("id", F.explode("wanted"))
+        .union(variants.select("id", "hub_id"))
+        .union(nearest.select("first_id", "best.right_id"))
     )
     return pairs.toDF("left_id", "right_id").where(F.col("left_id") != F.col("right_id")).distinct()

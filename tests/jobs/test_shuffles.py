@@ -10,6 +10,7 @@ from tallyhouse.gold import dimensions, links, members, sales_facts
 from tallyhouse.gold.inventory_facts import fact_inventory_transaction
 from tallyhouse.gold.star import MODEL_FACTS
 from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.set_similarity import link_similar_sets
 from tallyhouse.operators.temporal_joins import point_in_time_join
 from tallyhouse.plans.warehouse import MONTH_PARTITION, Warehouse
 from tallyhouse.sources.store import TableStore
@@ -124,3 +125,17 @@ def test_sale_lines_are_checked_and_returned_from_one_join(spark, tmp_path, plan
         (3, "UNKNOWN", None, None),
         (4, "GUEST", None, None),
     ]
+
+
+def test_sets_are_shuffled_as_text_and_compared_by_their_masks_first(spark, plan_of):
+    def words(first: int, last: int) -> list[str]:
+        return sorted(f"w{number}" for number in range(first, last))
+
+    # The longer sets have more tokens than a mask has bits.
+    sets = [words(0, 9), words(1, 10), words(5, 14), words(100, 190), words(110, 200)]
+    records = literal_rows(spark, enumerate(sets), "id int, words array<string>")
+    similar = link_similar_sets(records, "id", "words", 0.8)
+    plan = plan_of(similar)
+    assert not any({"tokens", "right_tokens"} & columns for columns in shuffles_in(plan))
+    assert re.search("Join condition: .*bit_count.*array_intersect", plan)
+    assert {(*sorted(pair), score) for *pair, score in rows(similar)} == {(0, 1, 0.8), (3, 4, 0.8)}
