@@ -1,5 +1,6 @@
-"""Column profiles and foreign key discovery, each in one scan of every table."""
+"""Column profiles and foreign key discovery, over all columns of a table at once."""
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 from itertools import chain, count
@@ -14,9 +15,15 @@ from tallyhouse.functions.keys import row_fingerprint
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import tidy_code
 from tallyhouse.operators.frames import aggregate_into_rows, literal_rows, stack
+from tallyhouse.operators.hot_keys import find_hot_keys
+from tallyhouse.session import side_by_side
 
 # 2**14 registers give a standard error of about 0.8%.
 SKETCH_PRECISION = 14
+# A column with up to this many distinct values is counted by the tasks that read it.
+MAX_VALUES_TO_COUNT_IN_PLACE = 100_000
+# The values of other columns are first dealt out, so that a task counts about this many.
+VALUES_PER_TASK = 1_000_000
 
 
 class ColumnRef(NamedTuple):
@@ -43,6 +50,8 @@ def _value_counts(df: DataFrame, numbers: Mapping[str, int]) -> DataFrame:
     """How often each column, by its number, holds each value.
 
     Columns of one type share a ``slot_`` for their values, which keeps the shuffled rows narrow.
+    A task keeps a counter for each value that it meets, so columns of many values are dealt out
+    before they are counted. Only their frequent values, which would crowd a task, are not.
     """
     values = {field.name: _comparable(field) for field in _scalar_fields(df)}
     empty = {kind: F.lit(None).cast(kind) for kind, _ in values.values()}
@@ -53,8 +62,23 @@ def _value_counts(df: DataFrame, numbers: Mapping[str, int]) -> DataFrame:
         contents = [F.lit(numbers[name]), *(empty | {kind: value}).values()]
         return F.named_struct(*chain.from_iterable(zip(labels, contents, strict=True)))
 
-    cells = F.array(*(cell(name, *value) for name, value in values.items()))
-    return df.select(F.inline(cells)).groupBy("column_no", *slots).count()
+    def cells_of(names: Sequence[str]) -> DataFrame:
+        return df.select(F.inline(F.array(*(cell(name, *values[name]) for name in names))))
+
+    def counted(cells: DataFrame) -> DataFrame:
+        return cells.groupBy("column_no", *slots).count()
+
+    sizes = df.agg(*(F.approx_count_distinct(name).alias(name) for name in values)).first()
+    varied = [name for name in values if sizes[name] > MAX_VALUES_TO_COUNT_IN_PLACE]
+    plain = [name for name in values if name not in varied]
+    counts = [counted(cells_of(plain))] if plain else []
+    if varied:
+        cells = cells_of(varied).withColumn("cell", F.xxhash64("column_no", *slots))
+        frequent = find_hot_keys(cells, ["cell"])
+        tasks = math.ceil(df.count() * len(varied) / VALUES_PER_TASK)
+        dealt = frequent.ordinary_rows(cells).repartition(tasks, "column_no", *slots)
+        counts += [counted(dealt), counted(frequent.hot_rows(cells))]
+    return stack(counts)
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyhouse.gold import dimensions, links, members, sales_facts
 from tallyhouse.gold.inventory_facts import fact_inventory_transaction
 from tallyhouse.gold.star import MODEL_FACTS
 from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.profiles import profile_columns
 from tallyhouse.operators.set_similarity import link_similar_sets
 from tallyhouse.operators.temporal_joins import point_in_time_join
 from tallyhouse.plans.warehouse import MONTH_PARTITION, Warehouse
@@ -139,3 +140,15 @@ def test_sets_are_shuffled_as_text_and_compared_by_their_masks_first(spark, plan
     assert not any({"tokens", "right_tokens"} & columns for columns in shuffles_in(plan))
     assert re.search("Join condition: .*bit_count.*array_intersect", plan)
     assert {(*sorted(pair), score) for *pair, score in rows(similar)} == {(0, 1, 0.8), (3, 4, 0.8)}
+
+
+def test_columns_of_many_values_are_dealt_out_before_they_are_counted(spark, plan_of):
+    sparse = F.when(F.col("id") % 2 == 1, F.col("id").cast("string"))
+    table = spark.range(400_000).withColumns({"sparse": sparse, "digit": F.col("id") % 10})
+    profile = profile_columns({"t": table})
+    assert {"column_no", "slot_bigint", "slot_string"} in shuffles_in(plan_of(profile))
+    assert rows(profile) == [
+        ("t", "digit", 400_000, 0, 10, False, "0", "9"),
+        ("t", "id", 400_000, 0, 400_000, True, "0", "399999"),
+        ("t", "sparse", 400_000, 200_000, 200_000, False, "1", "99999"),
+    ]
