@@ -7,6 +7,7 @@ from typing import Unpack
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.bronze import tables as bronze
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import MONEY_TOTAL, or_zero, total_or_zero
 from tallyhouse.functions.times import hours_between
@@ -24,7 +25,7 @@ from tallyhouse.operators.governance import (
 from tallyhouse.operators.standardise import within_phases
 from tallyhouse.plans.warehouse import Options, Warehouse
 from tallyhouse.policy import Policy
-from tallyhouse.session import materialise, side_by_side
+from tallyhouse.session import materialise
 from tallyhouse.silver import (
     catalogue,
     classifieds,
@@ -63,7 +64,6 @@ def ambiguity_alternatives_impact(
     policy = warehouse.policy
     nothing, score = F.lit(0), F.col("score")
     is_attributed = F.col(CLASSIFICATION) == "ATTRIBUTED"
-    is_damage = F.col("movement_type") == "DMG"
     figures = {
         "B1": warehouse[clickstream.campaign_orders].agg(
             _sum_if(is_attributed, "confirmed_subtotal"), nothing
@@ -71,10 +71,7 @@ def ambiguity_alternatives_impact(
         "B2": warehouse[returns.refunds.flagged].agg(
             nothing, _sum_if(has_reason(reasons.REFUND_PERIOD), "refund_amount")
         ),
-        "B3": warehouse[inventory.signed_movements].agg(
-            _sum_if(is_damage, "quantity"),
-            _sum_if(is_damage | inventory.is_unreferenced_pick(), "quantity"),
-        ),
+        "B3": _units_lost(warehouse),
         "B4": warehouse[catalogue.title_matches.flagged].agg(
             F.count_if(score >= policy.title_match_score),
             F.count_if(score >= policy.title_review_score),
@@ -196,18 +193,36 @@ def _fulfilled_pickups(warehouse: Warehouse) -> DataFrame:
     return warehouse[fulfilment.order_fulfilment.flagged].where(fulfilment.is_fulfilled_pickup())
 
 
+def _units_lost(warehouse: Warehouse) -> DataFrame:
+    """Damaged units, and those together with the picks that name no order.
+
+    Copies of a movement are all of one kind, so only these kinds are shuffled to count each once.
+    """
+    ledger, codes = warehouse[bronze.inventory_movements], warehouse[bronze.ref_codes]
+    is_damage = F.col("movement_type") == "DMG"
+    may_be_lost = is_damage | inventory.is_unreferenced_pick()
+    typed = inventory.sign_movements(ledger.withColumn("as_sent", F.struct("*")), codes)
+    losses = inventory.signed_movements(typed.where(may_be_lost).select("as_sent.*"), codes)
+    return losses.agg(_sum_if(is_damage, "quantity"), _sum_if(may_be_lost, "quantity"))
+
+
 def _people_by_threshold(warehouse: Warehouse) -> DataFrame:
-    """Master customers as merged, and if the matches left for review were merged too."""
-    accounts, policy = warehouse[customers.current_customers], warehouse.policy
+    """Master customers as merged, and if the matches left for review were merged too.
 
-    def people(min_score: float) -> DataFrame:
-        links = customers.link_accounts(accounts, min_score, policy)
+    An account without a match at the lower threshold has none at the higher one either.
+    """
+    accounts, policy = warehouse[customers.current_customers], warehouse.policy
+    thresholds = (policy.identity_merge_score, policy.identity_review_score)
+    is_node = F.col("account_id") == F.col("node")
+    people, candidates = {}, accounts
+    for min_score in sorted(set(thresholds)):
+        links = customers.link_accounts(candidates, min_score, policy)
         linked = connected_components(links, "left_id", "right_id")
         absorbed = linked.where(F.col("node") != F.col("component"))
-        return accounts.join(absorbed, F.col("account_id") == F.col("node"), "left_anti")
-
-    thresholds = (policy.identity_merge_score, policy.identity_review_score)
-    return _both(F.count("*"), *side_by_side(warehouse.spark, people, thresholds))
+        people[min_score] = accounts.join(absorbed, is_node, "left_anti")
+        if min_score < max(thresholds):
+            candidates = materialise(accounts.join(linked, is_node, "left_semi"))
+    return _both(F.count("*"), *(people[min_score] for min_score in thresholds))
 
 
 def _offline_value_by_weights(warehouse: Warehouse) -> DataFrame:

@@ -9,6 +9,7 @@ from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.gold import dimensions, links, members, sales_facts
 from tallyhouse.gold.inventory_facts import fact_inventory_transaction
 from tallyhouse.gold.star import MODEL_FACTS
+from tallyhouse.job_index import JOBS
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.profiles import profile_columns
 from tallyhouse.operators.set_similarity import link_similar_sets
@@ -152,3 +153,16 @@ def test_columns_of_many_values_are_dealt_out_before_they_are_counted(spark, pla
         ("t", "id", 400_000, 0, 400_000, True, "0", "399999"),
         ("t", "sparse", 400_000, 200_000, 200_000, False, "1", "99999"),
     ]
+
+
+def test_only_movements_that_may_be_losses_are_deduplicated(spark, extracts, plan_of):
+    def move(number: int, kind: str, quantity: int, **more) -> dict:
+        when = dict(moved_at=at("2024-08-01"))
+        return dict(movement_id=number, movement_type=kind, quantity=quantity, **when, **more)
+
+    lost = [move(1, " dmg", 1), move(2, "PICK", 10), move(3, "PCK", 100, node_type="WAREHOUSE")]
+    kept = [move(4, "PICK", 1000, reference_number="EC-1"), move(5, "RCVD", 1000)]
+    source = extracts(inventory_movements=[*lost, *lost, *kept])
+    impact = JOBS["ambiguity_alternatives_impact"](spark, source).where("anomaly_code = 'B3'")
+    assert re.search("Condition : .*DMG", plan_of(impact))
+    assert rows(impact, "chosen_value", "alternative_value") == [(1, 111)]
