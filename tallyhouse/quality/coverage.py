@@ -4,16 +4,20 @@ Facts hash their keys instead of looking them up, so nothing else notices a code
 knows. A dashboard's inner join would silently lose those rows.
 """
 
+import operator
+import re
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import is_true, named
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.gold import dimensions, lookups
 from tallyhouse.gold.star import MEMBERS, MODEL_FACTS
-from tallyhouse.operators.frames import stack, stack_labelled
+from tallyhouse.operators.frames import aggregate_into_rows, stack, stack_labelled
 from tallyhouse.plans.warehouse import Warehouse
 
 DIMENSION_OF_KEY = {
@@ -23,35 +27,62 @@ DIMENSION_OF_KEY = {
     "seller_key": dimensions.dim_seller,
     **{dimension.grain[0]: dimension for dimension in (*lookups.SMALL_DIMENSIONS, *MEMBERS)},
 }
+# These repeat too little to shrink by being counted, so it pays to pack them for the shuffle.
+KEYS_OF_MANY_VALUES = ("customer_key", "customer_version_key", "seller_key")
 
 
 def key_coverage(facts: Mapping[str, DataFrame], members: Mapping[str, DataFrame]) -> DataFrame:
     """For each ``*_key`` column of each non-empty fact: its rows, nulls and orphans.
 
     ``members`` gives the known values of each key by its name. A role such as ``placed_date_key``
-    is checked against ``date_key``. Facts are read once and counted per value before the join.
+    is checked against ``date_key``. Every key column is read once and shuffled once.
     """
+    uses = defaultdict(dict)
+    for name, fact in facts.items():
+        for column in (column for column in fact.columns if column.endswith("_key")):
+            uses[re.sub(".*_date_key", "date_key", column)][name, column] = fact.select(column)
+    coverage = stack(_coverage_of(key, uses[key], members.get(key)) for key in uses)
+    return coverage.where(F.col("row_count") > 0)
 
-    def keys_of(fact: DataFrame) -> DataFrame:
-        keys = [name for name in fact.columns if name.endswith("_key")]
-        return fact.unpivot([], keys, "key_column", "value").groupBy("key_column", "value").count()
-
-    used = stack_labelled({name: keys_of(fact) for name, fact in facts.items()}, "fact")
-    known = stack_labelled({key: df.toDF("value") for key, df in members.items()}, "dimension_key")
-    is_orphan = F.col("value").isNotNull() & F.col("is_known").isNull()
-    return (
-        used.withColumn("dimension_key", F.regexp_replace("key_column", ".*_date_key", "date_key"))
-        .join(known.distinct().withColumn("is_known", F.lit(True)), known.columns, "left")
-        .groupBy("fact", "key_column")
-        .agg(
-            *named(
-                row_count=F.sum("count"),
-                null_rows=or_zero(F.sum(F.when(F.col("value").isNull(), F.col("count")))),
-                orphan_rows=or_zero(F.sum(F.when(is_orphan, F.col("count")))),
-                orphan_values=F.count_if(is_orphan),
-            )
+
+def _coverage_of(
+    key: str, uses: Mapping[tuple[str, str], DataFrame], known: DataFrame | None
+) -> DataFrame:
+    """The coverage of all key columns that point at one dimension, by fact and column name.
+
+    They are grouped by value together with the members, with a count for each, so need no join.
+    """
+    counted = {f"rows_{number}": use for number, use in enumerate(uses)}
+    sources = [*uses.values()] if known is None else [*uses.values(), known]
+    values = stack_labelled({no: df.toDF("value") for no, df in enumerate(sources)}, "source")
+    counts = (
+        F.count_if(F.col("source") == number).alias(name)
+        for number, name in enumerate([*counted, "members"])
+    )
+    forms = _packed(F.col("value")) if key in KEYS_OF_MANY_VALUES else {"text": F.col("value")}
+    per_value = values.groupBy(*named(**forms)).agg(*counts)
+    is_null = reduce(operator.and_, map(F.isnull, forms))
+    is_orphan = ~is_null & (F.col("members") == 0)
+    figures = (
+        named(
+            fact=F.lit(fact),
+            key_column=F.lit(column),
+            row_count=F.sum(rows),
+            null_rows=or_zero(F.sum(F.when(is_null, F.col(rows)))),
+            orphan_rows=or_zero(F.sum(F.when(is_orphan, F.col(rows)))),
+            orphan_values=F.count_if(is_orphan & (F.col(rows) > 0)),
         )
+        for rows, (fact, column) in counted.items()
     )
+    return aggregate_into_rows(per_value, figures)
+
+
+def _packed(key: Column) -> dict[str, Column]:
+    """A hex key as its ``digest``, which is half as long, and any other as its ``text``."""
+    text = key.cast("string")
+    digest = F.unhex(text)
+    is_hex = is_true(F.lower(F.hex(digest)) == text)
+    return {"digest": F.when(is_hex, digest), "text": F.when(~is_hex, text)}
 
 
 def model_key_coverage(warehouse: Warehouse) -> DataFrame:
