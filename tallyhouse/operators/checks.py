@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
 from tallyhouse.errors import GrainError, ParityError
 from tallyhouse.functions.columns import named
@@ -69,10 +70,29 @@ def repeated_keys(df: DataFrame, grain: Sequence[str]) -> DataFrame:
     return df.groupBy(*grain).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
+def count_grain(df: DataFrame, grain: Sequence[str]) -> GrainCount:
+    """Count rows and grain values exactly. Null is a value like any other.
+
+    The last whole number or date of the grain is shuffled as a bit of a mask, so that up to 64
+    neighbouring ids or days take one row.
+    """
+    others, number = list(grain), F.lit(0)
+    for name, field in zip(grain, df.select(*grain).schema, strict=True):
+        if isinstance(field.dataType, IntegralType | DateType):
+            others = [other for other in grain if other != name]
+            number = F.unix_date(name) if isinstance(field.dataType, DateType) else F.col(name)
+    place = or_zero(F.pmod(number, F.lit(64))).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    masks = df.groupBy(*others, F.shiftright(number, 6)).agg(
+        *named(_rows=F.count("*"), _mask=F.bit_or(bit))
+    )
+    totals = masks.agg(or_zero(F.sum("_rows")), or_zero(F.sum(F.bit_count("_mask"))))
+    return GrainCount(*totals.first())
+
+
 def assert_grain(df: DataFrame, grain: Sequence[str], name: str = "The table") -> GrainCount:
     """Count rows and grain values, and raise :class:`GrainError` if they differ."""
-    per_value = df.groupBy(*grain).count()
-    counted = GrainCount(*per_value.agg(or_zero(F.sum("count")), F.count("*")).first())
+    counted = count_grain(df, grain)
     if counted.rows != counted.distinct:
         raise GrainError(
             f"{name} has {counted.rows} rows for {counted.distinct} values of {', '.join(grain)}"

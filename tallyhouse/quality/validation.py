@@ -15,10 +15,11 @@ from tallyhouse.gold.dimensions import dim_date
 from tallyhouse.gold.star import FACTS, STAR
 from tallyhouse.marts.publish import VIEWS
 from tallyhouse.marts.views import CONFIRMED_TRANSACTION
-from tallyhouse.operators.checks import broken_identities, repeated_keys, row_counts
+from tallyhouse.operators.checks import broken_identities, count_grain, repeated_keys, row_counts
 from tallyhouse.operators.frames import literal_rows, stack, stack_labelled
 from tallyhouse.operators.governance import CERTAINTY, ESTIMATED, UNRELIABLE
 from tallyhouse.operators.joins import find_orphans
+from tallyhouse.plans.tables import Table
 from tallyhouse.plans.warehouse import Warehouse, rows_dated_in
 from tallyhouse.quality.reconciliation import reconcile_inventory
 from tallyhouse.session import materialise, side_by_side
@@ -67,8 +68,17 @@ def dates_are_in_the_calendar(warehouse: Warehouse) -> Offenders:
 
 
 def grains_are_unique(warehouse: Warehouse) -> Offenders:
-    """No fact has two rows for one value of its grain."""
-    return {fact.name: repeated_keys(warehouse[fact], fact.grain) for fact in FACTS}
+    """No fact has two rows for one value of its grain.
+
+    Counting the values shuffles far less than listing them, so only a fact with repeats is listed.
+    """
+
+    def repeats_in(fact: Table) -> tuple[str, DataFrame]:
+        rows, distinct = count_grain(warehouse[fact], fact.grain)
+        repeats = repeated_keys(warehouse[fact], fact.grain)
+        return fact.name, repeats if rows > distinct else repeats.limit(0)
+
+    return dict(side_by_side(warehouse.spark, repeats_in, FACTS))
 
 
 def store_lines_add_up(warehouse: Warehouse) -> Offenders:
