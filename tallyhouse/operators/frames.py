@@ -38,6 +38,19 @@ def aggregate_into_rows(
     return laid_out.select(*by, F.inline_outer("_rows"))
 
 
+def distinct_in_bundles(
+    df: DataFrame, shared: Sequence[str], cut_by: Sequence[Column] = ()
+) -> DataFrame:
+    """As ``distinct``, but rows that agree in the ``shared`` columns are shuffled as one bundle.
+
+    They also come out side by side, which makes storing them and shuffling them again cheaper.
+    A bundle is held in memory, so ``shared`` and ``cut_by`` together must bound its distinct rows.
+    """
+    rest = F.struct(*(name for name in df.columns if name not in shared))
+    bundles = df.groupBy(*shared, *cut_by).agg(F.sort_array(F.collect_set(rest)).alias("_rows"))
+    return bundles.select(*shared, F.inline_outer("_rows")).select(*df.columns)
+
+
 def explode_numbered(
     df: DataFrame, column: str, position: str, keep_empty: bool = False
 ) -> DataFrame:

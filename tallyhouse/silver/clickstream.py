@@ -7,6 +7,7 @@ from tallyhouse.bronze import tables as bronze
 from tallyhouse.functions.columns import is_true, named
 from tallyhouse.functions.text import is_blank
 from tallyhouse.functions.times import utc_date
+from tallyhouse.operators.frames import distinct_in_bundles
 from tallyhouse.operators.governance import CERTAINTY, CLASSIFICATION, CONFIRMED, INFERRED, Rule
 from tallyhouse.operators.standardise import within_phases
 from tallyhouse.operators.temporal_joins import asof_join
@@ -19,6 +20,9 @@ from tallyhouse.silver import reasons, sales
 SESSION_TRAITS = ("visitor_id", "customer_id", "utm_campaign", "device_type")
 EVENT_ORDER = ("event_ts", "event_id")
 
+# A session is deduplicated in ranges of 16,384 event ids, so not even a crawler's can fill a task.
+_ID_BITS_PER_BUNDLE = 14
+
 
 def is_event(*event_types: str) -> Column:
     """Whether a clickstream event is of one of these types."""
@@ -55,10 +59,11 @@ def attribute_to_campaign(policy: Policy) -> Rule:
 @silver_table(reads=[bronze.web_events], grain=["event_id"])
 def page_events(events: DataFrame) -> DataFrame:
     """Events of the shop, each once."""
+    id_range = F.shiftright("event_id", _ID_BITS_PER_BUNDLE)
     return (
         events.where(F.col("site") == "SHOP")
         .select("session_id", *EVENT_ORDER, "event_type_code", "sku", *SESSION_TRAITS)
-        .distinct()
+        .transform(distinct_in_bundles, ["session_id", *SESSION_TRAITS], cut_by=[id_range])
         .withColumn("event_date", utc_date("event_ts"))
     )
 

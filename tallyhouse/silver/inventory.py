@@ -7,6 +7,7 @@ from tallyhouse.bronze import tables as bronze
 from tallyhouse.functions.columns import first_match
 from tallyhouse.functions.text import is_blank, tidy_code
 from tallyhouse.functions.times import seconds_between, utc_date
+from tallyhouse.operators.frames import distinct_in_bundles
 from tallyhouse.operators.governance import CERTAINTY, CLASSIFICATION, INFERRED, Rule
 from tallyhouse.operators.snapshots import fill_snapshot_gaps
 from tallyhouse.operators.standardise import normalise_codes
@@ -109,11 +110,14 @@ def classify_unreferenced_picks() -> Rule:
 
 @silver_table(reads=[bronze.inventory_snapshots], grain=["store_id", "sku", "snapshot_date"])
 def store_counts(snapshots: DataFrame) -> DataFrame:
-    """The snapshots that stores really sent, each once."""
+    """The snapshots that stores really sent, each once.
+
+    A series has at most a row per date. It ends up in one task, so needs no shuffle to be ordered.
+    """
     return (
         snapshots.where(F.col("node_type") == "STORE")
         .select(F.col("node_id").alias("store_id"), "sku", "snapshot_date", *COUNTED)
-        .distinct()
+        .transform(distinct_in_bundles, ["store_id", "sku"])
     )
 
 
