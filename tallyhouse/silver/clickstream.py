@@ -56,7 +56,7 @@ def attribute_to_campaign(policy: Policy) -> Rule:
     )
 
 
-@silver_table(reads=[bronze.web_events], grain=["event_id"])
+@silver_table(reads=[bronze.web_events], grain=["event_id"], is_costly=True)
 def page_events(events: DataFrame) -> DataFrame:
     """Events of the shop, each once."""
     id_range = F.shiftright("event_id", _ID_BITS_PER_BUNDLE)
